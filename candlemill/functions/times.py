@@ -1,8 +1,7 @@
 """Arithmetic on UTC timestamps without a zone.
 
 ``date_trunc``, ``unix_millis`` and ``timestampdiff`` all pass through the session's time zone and go wrong
-around its clock changes. These functions use intervals only, so the zone never matters and no job has to
-change it.
+around its clock changes. These functions give the same results in any zone, so no job has to change it.
 """
 
 from __future__ import annotations
@@ -48,12 +47,19 @@ def duration_text(length: timedelta) -> str:
     return f"{length // MICROSECOND} microseconds"
 
 
+def _epoch_micros(time: Column | str) -> Column:
+    exact = F.call_function("div", column(time) - moment(EPOCH), span(MICROSECOND))
+    # In a UTC session a plain cast is right too, and much faster. Catalyst keeps only one of the two.
+    return F.when(F.expr("current_timezone() IN ('UTC', 'Etc/UTC')"), F.unix_micros(column(time).cast("timestamp_ltz"))).otherwise(exact)
+
+
 def to_epoch(time: Column | str, unit: timedelta) -> Column:
     """Whole units since 1970, rounded down."""
-    # Counting from year 1 keeps the dividend positive, so truncating division rounds down.
-    shift = (EPOCH - datetime.min) // unit
-    since = column(time) - moment(EPOCH - shift * unit)
-    return F.call_function("div", since, span(unit)) - shift
+    if unit == MICROSECOND:
+        return _epoch_micros(time)
+    # Counting from before year 1 keeps the dividend positive, so truncating division rounds down.
+    size, shift = unit // MICROSECOND, (EPOCH - datetime.min) // unit + 1
+    return F.call_function("div", _epoch_micros(time) + shift * size, F.lit(size)) - shift
 
 
 def from_epoch(count: Column | str, unit: timedelta) -> Column:

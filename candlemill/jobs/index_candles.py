@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,15 +12,15 @@ from candlemill import schemas
 from candlemill.functions.intervals import check_interval
 from candlemill.functions.keys import index_data_id
 from candlemill.functions.times import HOUR, floor_time, moment, span
+from candlemill.jobs import marks
 from candlemill.jobs.loading import LoadReport, already_stored, during, not_stored
 from candlemill.operators import gaps, index_pages
 from candlemill.operators.bars import resample
-from candlemill.operators.high_water import past_marks, series_marks
+from candlemill.operators.high_water import past_marks
 from candlemill.operators.ordering import first_per_key
-from candlemill.schemas import FETCH_ORDER, INDEX_KEY, INT, LONG, OHLC, PRICES, SERIES, TEXT, TIME, record
-from candlemill.session import cached, materialize
-from candlemill.sources.database import Database, KeyedTable
-from candlemill.sources.store import Store
+from candlemill.schemas import FETCH_ORDER, INDEX_KEY, LONG, OHLC, PRICES, SERIES, TEXT, TIME, record
+from candlemill.session import cached, materialize, together
+from candlemill.sources.store import Store, yearly_layout
 from candlemill.sources.table import Layout, Written
 
 MISSING_RANGES = Layout(
@@ -29,18 +28,14 @@ MISSING_RANGES = Layout(
 )
 
 BAR_KEY = [*SERIES, "bar_start"]
-HOURLY_BARS = Layout(
-    "index_hourly_bars",
-    record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, candles=LONG),
-    {"year": (INT, "year(bar_start)")},
-    BAR_KEY,
+HOURLY_BARS = yearly_layout(
+    "index_hourly_bars", record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, candles=LONG), "bar_start"
 )
 
 
 def _append_past_marks(store: Store, bars: DataFrame) -> Written:
-    table = store.index_data
-    due = past_marks(bars, series_marks(table.read()))
-    return table.append(index_pages.first_versions(due, offers=F.count("*")), totals=["offers"])
+    due = index_pages.first_versions(past_marks(bars, marks.of_index_series(store)), offers=F.count("*"))
+    return store.index_data.append(due, totals=["offers"])
 
 
 def load(store: Store, raw_klines: DataFrame, until: datetime, interval: str = "1m") -> LoadReport:
@@ -50,9 +45,12 @@ def load(store: Store, raw_klines: DataFrame, until: datetime, interval: str = "
     """
     check_interval(interval)
     with cached(index_pages.read_pages(raw_klines)) as pages:
-        quarantined = store.set_aside("raw_klines", index_pages.rejects(pages))
         bars = index_pages.landed_bars(pages, interval).where(F.col("timestamp") < moment(until))
-        appended = _append_past_marks(store, bars)
+        quarantined, appended = together(
+            store.spark,
+            lambda: store.set_aside("raw_klines", index_pages.rejects(pages)),
+            lambda: _append_past_marks(store, bars),
+        )
     return LoadReport(appended, appended.totals["offers"] - appended.count, quarantined)
 
 
@@ -72,7 +70,8 @@ def load_as_fetched(store: Store, raw_klines: DataFrame, cutoffs: Sequence[datet
         appended = _append_past_marks(store, bars.where(F.col("cutoff") == moment(each)))
         stored = stored.union(appended.rows.select(*INDEX_KEY, moment(each)))
 
-    candles = bars.select(*INDEX_KEY, "cutoff").distinct().join(stored.distinct(), INDEX_KEY, "left")
+    taken = bars.select(*INDEX_KEY, "cutoff").distinct()
+    candles = taken.join(already_stored(stored, bars, INDEX_KEY), INDEX_KEY, "left")
     outcomes = candles.selectExpr(*SERIES, "cutoff", "stored_at", "true AS taken")
     additions = stored.selectExpr(*SERIES, "stored_at AS cutoff", "timestamp")
     loads = (
@@ -136,29 +135,3 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
     with cached(resample(new.union(touched), ["1h"])) as rebuilt:
         store.table(HOURLY_BARS).upsert(rebuilt, BAR_KEY)
     return table.append(new)
-
-
-def write_to_database(index_data: DataFrame, database: Database) -> DataFrame:
-    """Offer candles to one keyed table per year, ``index_data_<year>``, and account for each series.
-
-    ``written`` counts the rows that the database then holds over the offered stretch of time, and
-    ``failed`` the offered rows beyond those.
-    """
-    year = F.year("timestamp").alias("year")
-    years = index_data.groupBy(year).agg(F.min("timestamp"), F.max("timestamp")).collect()
-    read_back = [index_data.select(*schemas.INDEX_DATA.names).where("false")]
-    for number, first, last in sorted(years):
-        table = KeyedTable(f"index_data_{number}", schemas.INDEX_DATA, INDEX_KEY, first, last)
-        database.insert_new(table, during(index_data, first, last).dropDuplicates(INDEX_KEY))
-        read_back.append(database.read(table))
-
-    table_name = F.concat(F.lit("index_data_"), F.year("timestamp")).alias("table_name")
-    offered = index_data.groupBy(table_name, *SERIES).agg(F.count("*").alias("offered"))
-    stored = reduce(DataFrame.unionByName, read_back).groupBy(table_name, *SERIES).agg(
-        F.count("*").alias("written"),
-        F.expr("count_if(close IS NULL) AS null_closes"),
-        F.max("timestamp").alias("last_timestamp"),
-    )
-    return offered.join(stored, ["table_name", *SERIES], "left").fillna(0).selectExpr(
-        "table_name", *SERIES, "written", "greatest(offered - written, 0) AS failed", "null_closes", "last_timestamp"
-    )

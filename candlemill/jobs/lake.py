@@ -13,7 +13,7 @@ from candlemill.jobs.loading import LoadReport, not_stored
 from candlemill.operators import index_pages
 from candlemill.operators.instruments import misfiled, with_true_price_index
 from candlemill.schemas import INDEX_KEY, OPTION_KEY
-from candlemill.session import cached
+from candlemill.session import cached, together
 from candlemill.sources.store import MARKET_DATA, Store
 from candlemill.sources.table import Written
 
@@ -43,14 +43,19 @@ def load_index_candles(store: Store, raw_klines: DataFrame, until: datetime | No
     store.check_readable(MARKET_DATA)
     table = store.market_data
     with cached(index_pages.read_pages(raw_klines)) as pages:
-        quarantined = store.set_aside("raw_klines", index_pages.rejects(pages))
         bars = index_pages.landed_bars(pages, "1m")
         if until is not None:
             bars = bars.where(F.col("timestamp") < moment(until))
-        with cached(index_pages.first_versions(bars)) as offered:
-            new = not_stored(table.read().where("p_instrument_type = 'index'"), offered, INDEX_KEY)
-            appended = table.append(index_pages.as_market_data(new))
-        return LoadReport(appended, bars.count() - appended.count, quarantined)
+
+        def append() -> Written:
+            with cached(index_pages.first_versions(bars)) as offered:
+                new = not_stored(table.read().where("p_instrument_type = 'index'"), offered, INDEX_KEY)
+                return table.append(index_pages.as_market_data(new))
+
+        appended, offers, quarantined = together(
+            store.spark, append, bars.count, lambda: store.set_aside("raw_klines", index_pages.rejects(pages))
+        )
+    return LoadReport(appended, offers - appended.count, quarantined)
 
 
 def compact(store: Store) -> DataFrame:

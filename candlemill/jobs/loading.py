@@ -46,7 +46,7 @@ def during(stored: DataFrame, first: datetime | None, last: datetime | None) ->
 
 
 def already_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One stored candle for each key that ``offered``, which should be cached, has too.
+    """One stored candle for each key that ``offered``, which should be cached or materialized, has too.
 
     Only the offered stretch of time is read. The store is the left side of the join, so it isn't shuffled
     when Spark finds the offered keys small enough to broadcast.

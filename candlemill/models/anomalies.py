@@ -1,103 +1,92 @@
-"""Learn what normal candles look like, and score each candle by how far it is from that.
+"""Learn how far each series normally moves, and score every candle against that.
 
-A doubled price breaks no fixed rule, but it leaves one of three marks: a large ``body``, a long ``wick``,
-or a ``jump`` away from the candle before that the candle after takes back. Each is measured in price steps
-on a log scale, where the few errors hardly move a series' mean and spread. A series with few candles borrows
-both from its peers: the options on its underlying, or the indexes on its exchange.
+A doubled price breaks no fixed rule, but it leaves one of three marks: a large ``body``, a long ``wick``, or a
+``jump`` away from the candle before that the candle after takes back. A series' normal move is the geometric mean
+of its candles' largest marks, which a few errors hardly shift. Flat candles say nothing about it and are left out.
+A series with few candles borrows from its peers: the options on its underlying, or the indexes on its exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import HOUR, MINUTE, elapsed
+from candlemill.functions.times import HOUR, MINUTE, to_epoch
 from candlemill.operators.instruments import with_true_price_index
-from candlemill.operators.ordering import split_into_days
+from candlemill.operators.periods import by_day
 from candlemill.schemas import OHLC
+from candlemill.session import materialize
 
 _SERIES = ["source", "exchange", "series"]
-_SIGNALS = ("body", "wick", "jump")
 
 # The smallest price step that is assumed, relative to the price.
-_FINEST_STEP = 2e-4
+_FINEST_STEP = 3e-4
 # Candles further apart than this say nothing about each other.
 _NEIGHBOURHOOD = HOUR
-# The peers weigh as much as this many of a series' own candles.
-_PEER_WEIGHT = 30
-# Keeps a series that has never moved from making one step look like an error.
-_MIN_SPREAD = 0.5
+# The peers weigh as much as this many of a series' own moves.
+_PEER_WEIGHT = 10
 
 
-def _signals(market_data: DataFrame, index_data: DataFrame, instruments: DataFrame) -> DataFrame:
+def _largest_moves(market_data: DataFrame, index_data: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each distinct candle's largest mark as ``signal`` and ``move``, and its price ``step``, both as log ratios."""
     prices = [f"IF({name} > 0, {name}, NULL) AS {name}" for name in OHLC]
     options = with_true_price_index(market_data, instruments, "tick_size").selectExpr(
-        "'option' AS source", "exchange", "instrument_id AS series", "price_index AS peers", "timestamp", "tick_size", *prices
+        "'option' AS source", "exchange", "instrument_id AS series", "price_index AS peers", "tick_size", "timestamp", *prices
     )
-    indexes = index_data.selectExpr("'index'", "exchange", "index_name", "exchange", "timestamp", "NULL", *prices)
-    candles = options.union(indexes).distinct()
-
-    in_order = Window.partitionBy(*_SERIES, "_day").orderBy("timestamp")
+    indexes = index_data.selectExpr("'index'", "exchange", "index_name", "exchange", "NULL", "timestamp", *prices)
+    series = [*_SERIES, "peers"]
+    in_order = Window.partitionBy(*series, "day").orderBy("timestamp")
 
-    def departure(own: str, theirs: str, neighbour):
+    def departure(own: str, theirs: str, neighbour: Callable[[str], Column]) -> Column:
         # Prices wander with the square root of time, so a move across a hole counts for less.
-        minutes = F.abs(elapsed("timestamp", neighbour("timestamp").over(in_order), MINUTE))
+        minutes = F.abs(F.col("minute") - neighbour("minute").over(in_order))
         move = F.log(F.col(own) / neighbour(theirs).over(in_order)) / F.sqrt(F.greatest(minutes, F.lit(1)))
-        return F.when(minutes <= _NEIGHBOURHOOD / MINUTE, move)
-
-    departures = {"away": departure("open", "close", F.lag), "back": departure("close", "open", F.lead)}
-    moves = {
-        "body": "abs(ln(close / open))",
-        "wick": "greatest(abs(ln(high / greatest(open, close))), abs(ln(low / least(open, close))))",
-        "jump": "IF(away * back > 0, least(abs(away), abs(back)), 0 * away * back)",
-    }
-    step = f"greatest(tick_size / least({', '.join(OHLC)}), {_FINEST_STEP})"
+        return F.when(minutes <= _NEIGHBOURHOOD // MINUTE, move)
+
+    largest = """
+        greatest(
+            struct(abs(ln(close / open)) AS move, 'body' AS signal),
+            struct(greatest(abs(ln(high / greatest(open, close))), abs(ln(low / least(open, close)))) AS move,
+                   'wick' AS signal),
+            struct(IF(away * back > 0, least(abs(away), abs(back)), NULL) AS move, 'jump' AS signal))
+    """
+    step = f"greatest(tick_size / least({', '.join(OHLC)}), {_FINEST_STEP}) AS step"
     return (
-        split_into_days(candles, "timestamp", _NEIGHBOURHOOD, _NEIGHBOURHOOD)
-        .withColumns(departures)
-        .where("_own")
-        .selectExpr(*_SERIES, "peers", "timestamp", *(f"log1p({moves[name]} / {step}) AS {name}" for name in _SIGNALS))
-    )
-
-
-def _norms(signals: DataFrame) -> DataFrame:
-    """Mean and spread of each signal per series, shrunk towards those of its peers."""
-    sums = [
-        F.expr(f"coalesce(sum({term}), 0) AS {name}_{power}")
-        for name in _SIGNALS
-        for power, term in enumerate((f"nvl2({name}, 1, 0)", name, f"{name} * {name}"))
-    ]
-    series = signals.groupBy(*_SERIES, "peers").agg(*sums)
-    moments = [(name, power) for name in _SIGNALS for power in (1, 2)]
-    peers = series.groupBy("source", "peers").agg(
-        *(F.expr(f"try_divide(sum({name}_{power}), sum({name}_0)) AS peer_{name}_{power}") for name, power in moments)
+        by_day(options.union(indexes), series, _NEIGHBOURHOOD, _NEIGHBOURHOOD)
+        .withColumn("minute", to_epoch("timestamp", MINUTE))
+        .withColumns({"away": departure("open", "close", F.lag), "back": departure("close", "open", F.lead)})
+        .where("is_own")
+        .withColumn("largest", F.expr(largest))
+        .selectExpr(*series, "timestamp", "largest.*", step)
     )
 
-    def shrunk(name: str, power: int) -> str:
-        return f"({name}_{power} + {_PEER_WEIGHT} * peer_{name}_{power}) / ({name}_0 + {_PEER_WEIGHT})"
 
-    return series.join(peers, ["source", "peers"]).selectExpr(
-        *_SERIES,
-        "peers",
-        *(f"{shrunk(name, 1)} AS {name}_mean" for name in _SIGNALS),
-        *(
-            f"sqrt(greatest({shrunk(name, 2)} - pow({shrunk(name, 1)}, 2), {_MIN_SPREAD**2})) AS {name}_spread"
-            for name in _SIGNALS
-        ),
-    )
+def _normal_moves(moves: DataFrame) -> DataFrame:
+    """``normal_move`` per series, shrunk towards that of its peers."""
+    logs = [F.expr("sum(ln(move)) AS total"), F.expr("count(*) AS moves")]
+    series = materialize(moves.where("move > 0").groupBy(*_SERIES, "peers").agg(*logs))
+    peers = series.groupBy("source", "peers").agg(F.expr("sum(total) / sum(moves) AS peer_mean"))
+    shrunk = f"exp((total + {_PEER_WEIGHT} * peer_mean) / (moves + {_PEER_WEIGHT})) AS normal_move"
+    return series.join(peers, ["source", "peers"]).selectExpr(*_SERIES, "peers", shrunk)
 
 
-def score_candles(market_data: DataFrame, index_data: DataFrame, instruments: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Every distinct candle with its most unusual ``signal`` and that signal's ``score`` in spreads.
+def score_candles(
+    market_data: DataFrame, index_data: DataFrame, instruments: DataFrame, threshold: float = 12.0
+) -> DataFrame:
+    """Every distinct candle with its ``score``: its largest move, in normal moves plus one price step.
 
-    ``suspect`` marks scores above ``threshold``. A candle with too few positive prices has no score; the
-    fixed rules catch it.
+    ``suspect`` marks scores above ``threshold``. A candle with too few positive prices has no score; the fixed
+    rules catch it.
     """
-    signals = _signals(market_data, index_data, instruments)
-    scores = ", ".join(f"struct(({name} - {name}_mean) / {name}_spread AS score, '{name}' AS signal)" for name in _SIGNALS)
-    return (
-        signals.join(_norms(signals), [*_SERIES, "peers"])
-        .withColumn("worst", F.expr(f"greatest({scores})"))
-        .selectExpr(*_SERIES, "timestamp", "worst.score", "nvl2(worst.score, worst.signal, NULL) AS signal")
-        .withColumn("suspect", (F.col("score") > threshold).eqNullSafe(True))
+    moves = materialize(_largest_moves(market_data, index_data, instruments))
+    scored = moves.join(_normal_moves(moves), [*_SERIES, "peers"], "left").selectExpr(
+        *_SERIES,
+        "timestamp",
+        "IF(move > 0, signal, NULL) AS signal",
+        "move",
+        "normal_move",
+        "move / (coalesce(normal_move, 0) + step) AS score",
     )
+    return scored.withColumn("suspect", (F.col("score") > threshold).eqNullSafe(True))

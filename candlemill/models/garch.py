@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR, from_epoch, to_epoch
 from candlemill.models.search import zoom_search
-from candlemill.operators.volatility import annualized, log_returns
+from candlemill.operators.volatility import annualized, minute_returns
 from candlemill.schemas import SERIES
+from candlemill.session import spread
 
 # Tasks get this module's functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,12 +79,12 @@ def fit_garch(index_data: DataFrame, largest_move: float = 0.1) -> DataFrame:
     ``largest_move`` is a bad print and not a return. Across holes the variance drifts back to its mean.
     """
     hours = (
-        log_returns(index_data)
+        minute_returns(index_data)
         .where(F.abs("log_return") <= largest_move)
         .groupBy(*SERIES, to_epoch("timestamp", HOUR).alias("hour"))
         .agg(F.count("*").alias("returns"), F.expr("avg(log_return * log_return) AS mean_square"))
     )
-    fits = hours.groupBy(*SERIES).applyInPandas(_fit, _FITS)
+    fits = spread(hours, *SERIES).groupBy(*SERIES).applyInPandas(_fit, _FITS)
     return fits.withColumns(
         {
             "long_run_volatility": annualized("long_run"),

@@ -28,7 +28,7 @@ def hourly_trades(market_data: DataFrame, instruments: DataFrame, ticks: DataFra
         .groupBy(*terms, window_start("timestamp", HOUR).alias("hour"))
         .agg(F.max("timestamp").alias("timestamp"), F.max_by("close", "timestamp").alias("close"))
     )
-    priced = with_underlying_price(last_trades, ticks.where("price > 0"), "timestamp")
+    priced = with_underlying_price(last_trades.drop("hour"), ticks.where("price > 0"), "timestamp")
     return priced.where("underlying_price IS NOT NULL").withColumns(
         {
             "premium": F.expr("IF(instrument_type = 'reversed', close * underlying_price, close)"),

@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR, from_epoch, moment
+from candlemill.operators.periods import by_day
 from candlemill.operators.presence import WORD, mask_of, presence
 from candlemill.session import materialize
 
@@ -21,8 +22,7 @@ _LOOKBACK_HOURS = (3, 24)
 def trading_profiles(market_data: DataFrame) -> DataFrame:
     """Per instrument: its distinct candles, the share of them with trades, and their volume."""
     return (
-        market_data.select("instrument_id", "timestamp", "volume")
-        .distinct()
+        by_day(market_data.select("instrument_id", "timestamp", "volume"), ["instrument_id"])
         .groupBy("instrument_id")
         .agg(
             F.expr("count(*) AS candles"),
@@ -70,7 +70,7 @@ def _trading_hours(market_data: DataFrame) -> DataFrame:
         "instrument_id",
         from_epoch(hour, HOUR).alias("hour_start"),
         traded_next.alias("traded_next"),
-        array_to_vector(F.array(*features)).alias("features"),
+        F.array(*features).alias("features"),
     )
 
 
@@ -81,12 +81,14 @@ def next_hour_trading(market_data: DataFrame, predict_from: datetime) -> DataFra
     """
     examples = materialize(_trading_hours(market_data))
     past = examples.where(F.col("hour_start") < moment(predict_from - HOUR))
-    past = past.select("features", F.col("traded_next").cast("double").alias("label"))
+    past = past.select(array_to_vector("features").alias("features"), F.col("traded_next").cast("double").alias("label"))
     upcoming = examples.where(F.col("hour_start") >= moment(predict_from))
     count, positives = past.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < positives < count:
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(past)
-        upcoming, probability = model.transform(upcoming), vector_to_array("probability")[1]
+        # Scoring as a plain expression stays in generated code and sends no model to the tasks.
+        terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # With one outcome or none to learn from, every hour gets the smoothed base rate.
         probability = F.lit((positives + 1) / (count + 2))

@@ -25,7 +25,7 @@ from candlemill.functions.times import YEAR, day_of, elapsed
 from candlemill.models.implied import hourly_trades, smile_points
 from candlemill.models.search import zoom_search
 from candlemill.operators.asof import latest_prices
-from candlemill.session import materialize
+from candlemill.session import materialize, spread
 
 # Tasks get this module's functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,8 +78,8 @@ def _calibrate(cells: pd.DataFrame) -> pd.DataFrame:
     by_term = np.eye(len(terms))[term_of] * weights[:, None]
 
     def volatilities(theta, point):
-        theta = theta[:, term_of]
-        return np.sqrt(_total_variance(k, theta, *_shape(theta, *point[:, :, None])) / years)
+        rho, phi = _shape(theta, *point[:, :, None])
+        return np.sqrt(_total_variance(k, theta[:, term_of], rho, phi[:, term_of]) / years)
 
     def levels(point):
         flat = (observed @ by_term / by_term.sum(axis=0)) ** 2 * terms
@@ -133,7 +133,7 @@ def calibrate(points: DataFrame, expiries: DataFrame) -> DataFrame:
         F.percentile_approx("implied_volatility", 0.5).alias("volatility"),
     )
     everything = expiries.join(cells, _SLICE, "left").fillna({"quotes": 0})
-    return everything.groupBy(*_SURFACE).applyInPandas(_calibrate, _SLICES)
+    return spread(everything, *_SURFACE).groupBy(*_SURFACE).applyInPandas(_calibrate, _SLICES)
 
 
 def value_options(market_data: DataFrame, instruments: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -4,44 +4,73 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.keys import price_index_of_symbol
-from candlemill.functions.times import HOUR, MINUTE, column, moment, span, to_epoch
-from candlemill.operators.ordering import with_running
+from candlemill.functions.times import HOUR, MINUTE, moment, span, to_epoch
 
 
 def asof_join(
-    rows: DataFrame, quotes: DataFrame, key: str, at: Column | str, quote_time: str, forward: bool = False
+    rows: DataFrame, quotes: DataFrame, key: str, at: str, quote_time: str, forward: bool = False
 ) -> DataFrame:
     """Add to each row the columns of its key's last quote at or before ``at``, however old; else nulls.
 
     With ``forward``, take the first quote at or after ``at``. ``quotes`` has one row per key and time.
 
-    No pairs are formed. The distinct moments that are asked for are merged with the quotes hour by hour,
-    and the answers joined back on key and moment, so neither a hot key nor a hot moment fills one task.
+    No pairs are formed, and a hot key is split by the hour: rows and quotes are sorted together within each
+    hour, and one summary row per hour carries the nearest quote to the hours beyond. Where a single moment
+    can be hot, use ``asof_lookup``.
     """
-    values = [quote_time, *(name for name in quotes.columns if name not in (key, quote_time))]
-    rows = rows.withColumn("_at", column(at))
-    # At equal times, the search must meet the quote before the question.
-    questions = rows.select(key, "_at").dropna().distinct().withColumn("_side", F.lit(-1 if forward else 1))
-    known = quotes.selectExpr(key, f"{quote_time} AS _at", "0 AS _side", f"struct({', '.join(values)}) AS _quote")
-    timeline = known.unionByName(questions, allowMissingColumns=True)
-    search = {"later": {"_match": ("min", "_quote")}} if forward else {"earlier": {"_match": ("max", "_quote")}}
-    matched = with_running(timeline, [key], ["_at", "_side"], to_epoch("_at", HOUR), **search)
-    answers = matched.where("_side != 0").select(key, "_at", "_match.*")
-    return rows.join(answers, [key, "_at"], "left").drop("_at")
-
-
-def with_underlying_price(rows: DataFrame, ticks: DataFrame, at: Column | str) -> DataFrame:
+    values = [name for name in quotes.columns if name not in (key, quote_time)]
+    asked = rows.select(key, at, F.struct(*(name for name in rows.columns if name != at)).alias("_row"))
+    known = quotes.dropna(subset=[key, quote_time]).withColumnRenamed(quote_time, at)
+    # The timeline is used twice but shuffled once, as long as both uses need the same rows and columns.
+    # Hence a block without nulls: the join would otherwise push a null filter into just one of them.
+    block = {"_key": F.expr(f"coalesce(string({key}), '')"), "_hour": F.coalesce(to_epoch(at, HOUR), F.lit(0))}
+    timeline = known.unionByName(asked, allowMissingColumns=True).withColumns(block).repartition(*block)
+
+    quoted_at = F.when(F.col("_row").isNull(), F.col(at))
+    quote = {quote_time: at} | {name: name for name in values}
+    direction, nearest = (F.desc, F.min_by) if forward else (F.asc, F.max_by)
+    passed = Window.partitionBy("_key").orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.groupBy(*block)
+        .agg(*(nearest(source, quoted_at).alias(name) for name, source in quote.items()))
+        .select(*block, nearest(F.struct(*quote), quote_time).over(passed).alias("_carried"))
+    )
+    # At equal times, the search must meet the quote before the row.
+    within_hour = Window.partitionBy(*block).orderBy(direction(at), F.col("_row").isNotNull())
+    met = nearest(F.struct(*(F.col(source).alias(name) for name, source in quote.items())), quoted_at)
+    match = F.expr(f"IF(_row.{key} IS NULL OR {at} IS NULL, NULL, coalesce(_met, _carried))")
+    return (
+        timeline.withColumn("_met", met.over(within_hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_row IS NOT NULL")
+        .join(carried.hint("merge"), list(block), "left")
+        .withColumn("_match", match)
+        .select(at, "_row.*", "_match.*")
+    )
+
+
+def asof_lookup(
+    rows: DataFrame, quotes: DataFrame, key: str, at: str, quote_time: str, forward: bool = False
+) -> DataFrame:
+    """``asof_join`` for rows that crowd on few moments, like options on their expiry. Reads ``rows`` twice.
+
+    Each distinct moment is looked up once. The answers come back by a plain join, whose hot keys Spark splits.
+    """
+    answers = asof_join(rows.select(key, at).distinct(), quotes, key, at, quote_time, forward)
+    return rows.join(answers, [key, at], "left")
+
+
+def with_underlying_price(rows: DataFrame, ticks: DataFrame, at: str, crowded: bool = False) -> DataFrame:
     """Add underlying_price and price_time from the last priced tick of each row's price_index."""
     prices = (
         ticks.where("price IS NOT NULL")
         .groupBy("price_index", F.col("ts").alias("price_time"))
         .agg(F.max_by("price", "tick_id").alias("underlying_price"))
     )
-    return asof_join(rows, prices, "price_index", at, "price_time")
+    return (asof_lookup if crowded else asof_join)(rows, prices, "price_index", at, "price_time")
 
 
 def latest_prices(ticks: DataFrame, *period: Column) -> DataFrame:
@@ -74,8 +103,8 @@ def answer_price_requests(
     candles = index_candles.groupBy(
         price_index_of_symbol("index_name").alias("price_index"), F.col("timestamp").alias("price_time")
     ).agg(F.expr("min_by((open + high + low + close) / 4, (exchange, index_name)) AS price"))
-    earliest = F.col("ts") - span(MINUTE)
-    old = asof_join(requests.where(~is_live), candles, "price_index", earliest, "price_time", forward=True)
+    past = requests.where(~is_live).withColumn("earliest", F.col("ts") - span(MINUTE))
+    old = asof_lookup(past, candles, "price_index", "earliest", "price_time", forward=True)
     live = requests.where(is_live).join(latest_prices(ticks.where(F.col("ts") <= moment(now))), "price_index", "left")
     return (
         old.selectExpr("request_id", "'candle' AS source", "price", "price_time")

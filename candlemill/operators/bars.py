@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.intervals import MONTH, bar_end, bar_start_micros, check_interval, grain, length
 from candlemill.functions.times import DAY, HOUR, MICROSECOND, MINUTE, from_epoch, to_epoch, window_start
+from candlemill.operators.periods import by_period
 from candlemill.schemas import OHLC, OHLCV, OPTION_KEY, SERIES
 
 
@@ -100,10 +101,11 @@ def resample_options(market_data: DataFrame, resolution: int) -> DataFrame:
     if resolution < 1:
         raise ValueError("the resolution must be at least one minute")
     weight = "IF(volume > 0 AND close > 0, volume, NULL)"
+    bar = ["instrument_id", "bar_start"]
+    candles = market_data.select(*OPTION_KEY, *OHLCV, window_start("timestamp", resolution * MINUTE).alias("bar_start"))
     return (
-        market_data.select(*OPTION_KEY, *OHLCV)
-        .distinct()
-        .groupBy("instrument_id", window_start("timestamp", resolution * MINUTE).alias("bar_start"))
+        by_period(candles, bar)
+        .groupBy(*bar)
         .agg(
             F.expr("min_by(open, nvl2(open, timestamp, NULL)) AS open"),
             F.expr("max(high) AS high"),

@@ -15,9 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import HOUR, to_epoch, window_start
-from candlemill.operators.volatility import log_returns
+from candlemill.functions.times import HOUR, to_epoch
 from candlemill.schemas import SERIES
+from candlemill.session import materialize, spread
 
 # Tasks get this module's functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,28 +79,32 @@ def hourly_returns(index_data: DataFrame) -> DataFrame:
     """Log returns between the last positive closes of consecutive hours."""
     closes = (
         index_data.where("close > 0")
-        .groupBy(*SERIES, window_start("timestamp", HOUR).alias("hour_start"))
+        .groupBy(*SERIES, to_epoch("timestamp", HOUR).alias("hour"))
         .agg(F.max_by("close", "timestamp").alias("close"))
     )
-    return log_returns(closes.withColumnRenamed("hour_start", "timestamp"), HOUR)
+    in_order = Window.partitionBy(*SERIES).orderBy("hour")
+    adjoins = F.lag("hour").over(in_order) == F.col("hour") - 1
+    change = F.when(adjoins, F.log(F.col("close") / F.lag("close").over(in_order)))
+    return closes.withColumn("log_return", change).where("log_return IS NOT NULL")
 
 
 def closest_peers(index_data: DataFrame, top: int = 3, min_hours: int = 4, block_size: int = 256) -> DataFrame:
     """Each series' ``top`` peers by the Pearson correlation of hourly returns over their shared hours."""
-    packed = (
+    packed = materialize(
         hourly_returns(index_data)
-        .withColumn("place", F.pmod(to_epoch("timestamp", HOUR), _HOURS_PER_ROW).cast("short"))
-        .groupBy(*SERIES, to_epoch("timestamp", _HOURS_PER_ROW * HOUR).alias("period"))
+        .withColumn("place", F.pmod("hour", _HOURS_PER_ROW).cast("short"))
+        .groupBy(*SERIES, F.expr("hour - place AS period"))
         .agg(F.collect_list(F.struct("place", "log_return")).alias("points"))
         .selectExpr(*SERIES, "period", "points.place AS places", "points.log_return AS returns")
     )
-    sizes = index_data.groupBy("exchange").agg(F.ceil(F.count_distinct("index_name") / block_size).alias("blocks"))
+    sizes = packed.groupBy("exchange").agg(F.ceil(F.count_distinct("index_name") / block_size).alias("blocks"))
     tiles = (
         packed.join(sizes, "exchange")
         .selectExpr("*", "pmod(xxhash64(index_name), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr("*", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
     )
-    candidates = tiles.groupBy("exchange", "left_block", "right_block").applyInPandas(
+    tile_key = ["exchange", "left_block", "right_block"]
+    candidates = spread(tiles, *tile_key).groupBy(*tile_key).applyInPandas(
         lambda key, tile: _best_in_tile(key, tile, top, min_hours), _CANDIDATES
     )
     place = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("score"), "peer_name"))

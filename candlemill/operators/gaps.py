@@ -10,19 +10,16 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import (
     DAY,
     HOUR,
-    MICROSECOND,
     MINUTE,
     day_of,
     from_epoch,
-    span,
     to_epoch,
-    window_start,
     year_start,
 )
 from candlemill.operators.high_water import series_marks
-from candlemill.operators.ordering import split_into_days
-from candlemill.operators.presence import WORD, gap_columns, holes, presence, present_runs, with_slots
-from candlemill.schemas import OHLC, SERIES
+from candlemill.operators.periods import by_day
+from candlemill.operators.presence import WORD, exact_presence, gap_columns, holes, presence, present_runs, with_slots
+from candlemill.schemas import INDEX_KEY, OHLC, SERIES
 
 _DAY_MINUTES = DAY // MINUTE
 
@@ -99,9 +96,7 @@ def exchange_outages(index_data: DataFrame) -> DataFrame:
 
 def daily_coverage(index_data: DataFrame) -> DataFrame:
     """A calendar of how complete each series is, for every day from its first to its last."""
-    # Rows at the same offset into their minutes have distinct timestamps just if they set distinct bits.
-    offset = F.pmod(to_epoch("timestamp", MICROSECOND), MINUTE // MICROSECOND)
-    words = presence(index_data.withColumn("offset", offset), [*SERIES, "offset"], F.count("*").alias("stored"))
+    words = exact_presence(index_data, SERIES, F.count("*").alias("stored"))
     hours = range(DAY // HOUR)
     masks = [F.expr(f"bit_or(IF(pmod(word, {len(hours)}) = {hour}, mask, 0L)) AS h{hour}") for hour in hours]
     days = words.groupBy(*SERIES, day_of(from_epoch("word", HOUR)).alias("stored_day")).agg(
@@ -148,22 +143,17 @@ def option_coverage(instruments: DataFrame, market_data: DataFrame) -> DataFrame
 
 def fill_grid(index_data: DataFrame, longest_hole: timedelta = HOUR) -> DataFrame:
     """Each series on whole minutes, with holes up to ``longest_hole`` bridged by the close before them."""
-    minutes = (
-        index_data.where("close IS NOT NULL")
-        .groupBy(*SERIES, window_start("timestamp", MINUTE).alias("minute"))
-        .agg(*(F.max_by(name, "timestamp").alias(name) for name in OHLC))
-    )
-    in_order = Window.partitionBy(*SERIES, "_day").orderBy("minute")
-    previous = {
-        "hole": F.call_function("div", F.col("minute") - F.lag("minute").over(in_order), span(MINUTE)) - 1,
-        "last_close": F.lag("close").over(in_order),
-    }
-    rows = split_into_days(minutes, "minute", before=longest_hole + MINUTE).withColumns(previous).where("_own")
-    grid = rows.selectExpr("*", f"explode(sequence(0, IF(hole <= {longest_hole // MINUTE}, hole, 0))) AS back")
-    return grid.selectExpr(
+    closed = index_data.where("close IS NOT NULL").select(*INDEX_KEY, *OHLC)
+    candles = by_day(closed, SERIES, after=longest_hole + MINUTE).withColumn("minute", to_epoch("timestamp", MINUTE))
+    hole = F.lead("minute").over(Window.partitionBy(*SERIES, "day").orderBy("timestamp")) - F.col("minute") - 1
+    # A negative hole means that a later row of the same minute follows.
+    latest = candles.withColumn("hole", hole).where("is_own AND (hole IS NULL OR hole >= 0)")
+    ages = f"sequence(0, IF(hole <= {longest_hole // MINUTE}, int(hole), 0))"
+    grid = latest.selectExpr("*", f"explode({ages}) AS age_minutes")
+    return grid.withColumn("minute_start", from_epoch(F.expr("minute + age_minutes"), MINUTE)).selectExpr(
         *SERIES,
-        "IF(back = 0, minute, minute - back * INTERVAL 1 MINUTE) AS minute_start",
-        *(f"IF(back = 0, {name}, last_close) AS {name}" for name in OHLC),
-        "back > 0 AS filled",
-        "CAST(IF(back = 0, 0, hole + 1 - back) AS INT) AS age_minutes",
+        "minute_start",
+        *(f"IF(age_minutes = 0, {name}, close) AS {name}" for name in OHLC),
+        "age_minutes > 0 AS filled",
+        "age_minutes",
     )

@@ -40,13 +40,14 @@ def load_progress(instruments: DataFrame, marks: DataFrame, include_unloaded: bo
 
 
 def open_ranges(instruments: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add the inclusive range that is still to load: from after the mark, or from creation, to expiry."""
+    """Each instrument's inclusive range still to load: from after the mark, or from creation, to expiry."""
     bounds = {
         "cold_start": F.col("max_timestamp").isNull(),
         "range_start": F.coalesce(F.col("max_timestamp") + span(MINUTE), "creation_timestamp"),
         "range_end": F.col("expiration_timestamp"),
     }
-    return instruments.join(marks, "instrument_id", "left").withColumns(bounds)
+    ranges = instruments.join(marks, "instrument_id", "left").withColumns(bounds)
+    return ranges.select("instrument_id", "instrument_name", "price_index", "is_active", *bounds)
 
 
 def within_ranges(candles: DataFrame, ranges: DataFrame) -> DataFrame:

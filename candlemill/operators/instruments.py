@@ -68,6 +68,11 @@ def with_refusals_applied(instruments: DataFrame, refusals: DataFrame) -> DataFr
     return instruments.join(refused, "instrument_name", "left").withColumns(flags).drop("refused_at")
 
 
+def with_steps_as_json(instruments: DataFrame) -> DataFrame:
+    """Turn tick_size_steps into JSON text, for readers without nested types. Null stays null."""
+    return instruments.withColumn("tick_size_steps", F.to_json("tick_size_steps", {"ignoreNullFields": "false"}))
+
+
 def with_true_price_index(candles: DataFrame, instruments: DataFrame, *terms: str) -> DataFrame:
     """Give candles their instrument's price_index where it has one, and its columns ``terms``."""
     known = instruments.select("instrument_id", F.col("price_index").alias("_true_index"), *terms)

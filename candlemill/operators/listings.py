@@ -84,6 +84,36 @@ def listing_rejects(listings: DataFrame) -> DataFrame:
     )
 
 
+def listing_coverage(currencies: DataFrame, listings: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per requested currency: how its option listings went, and how many listed options the store lacks.
+
+    A refresh only looks at current currencies, so the options of any other stay missing.
+    """
+    options = listings.where("kind = 'option'")
+    # A response without identified records still counts, as one row without an id.
+    ids = f"transform(filter(records, fields -> {_IDENTIFIED}), fields -> fields['instrument_id'])"
+    requests = options.selectExpr("currency", "fetched_at", "records IS NOT NULL AS is_good", f"posexplode_outer({ids}) AS (place, instrument_id)")
+    per_instrument = requests.groupBy("currency", "instrument_id").agg(
+        F.expr("count_if(coalesce(place, 0) = 0) AS responses"),
+        F.expr("count_if(NOT is_good) AS failed"),
+        F.expr("max(IF(is_good, fetched_at, NULL)) AS last_listed_at"),
+    )
+    known = instruments.selectExpr("instrument_id", "true AS is_known")
+    report = (
+        per_instrument.join(known, "instrument_id", "left")
+        .groupBy("currency")
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.sum("failed").alias("failed"),
+            F.max("last_listed_at").alias("last_listed_at"),
+            F.count("instrument_id").alias("listed"),
+            F.expr("count(instrument_id) - count(is_known) AS not_stored"),
+        )
+    )
+    current = currencies.withColumn("is_current", F.lit(True))
+    return report.join(current, "currency", "left").fillna({"is_current": False})
+
+
 def schema_drift(listings: DataFrame) -> DataFrame:
     """Per currency and field: how many records have a value for it, have it as null, and lack it."""
     records = _elements(listings).where("fields IS NOT NULL")
@@ -115,7 +145,7 @@ def instrument_history(listings: DataFrame) -> DataFrame:
     terms = F.max_by(F.struct(*TRACKED_FIELDS), F.struct("response_id", "position")).alias("terms")
     states = listed_records(listings).groupBy("instrument_id", "fetched_at").agg(terms)
     states = with_running(states, key, order, hour, earlier={"previous": ("max", F.struct("fetched_at", "terms"))})
-    changes = materialize(states.where("NOT terms <=> previous.terms").drop("previous"))
+    changes = states.where("NOT terms <=> previous.terms").drop("previous")
     versions = with_running(
         changes, key, order, hour, earlier={"older": ("sum", F.lit(1))}, later={"valid_to": ("min", "fetched_at")}
     )

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, day_of, span
 from candlemill.session import materialize
 
 # For each kind of running value: its aggregate, and how two partial results (or nulls) combine.
@@ -55,7 +53,7 @@ def with_running(
     """
     wanted = [(name, *rule, F.asc) for name, rule in (earlier or {}).items()]
     wanted += [(name, *rule, F.desc) for name, rule in (later or {}).items()]
-    rows, block_key = rows.withColumn("_block", block), [*key, "_block"]
+    rows, block_key = materialize(rows.withColumn("_block", block)), [*key, "_block"]
 
     def before(partition: Sequence[str], columns: Sequence[str], direction):
         window = Window.partitionBy(*partition).orderBy(*map(direction, columns))
@@ -74,21 +72,6 @@ def with_running(
     return rows.withColumns(inside).join(blocks, block_key).withColumns(combined).drop("_block", *outside)
 
 
-def split_into_days(
-    rows: DataFrame, time: str, before: timedelta, after: timedelta = timedelta(0)
-) -> DataFrame:
-    """Prepare rows for a window that looks a bounded time around, partitioned by key and ``_day``.
-
-    Rows near midnight are copied to the neighbouring day that needs them. Keep the rows with ``_own`` true
-    once the window is computed.
-    """
-    if before + after >= DAY:
-        raise ValueError("a window that is split into days must span less than a day")
-    own, ahead, behind = day_of(time), day_of(F.col(time) + span(before)), day_of(F.col(time) - span(after))
-    days = F.when(ahead == behind, F.array(ahead)).otherwise(F.array(behind, ahead))
-    return rows.withColumn("_day", F.explode(days)).withColumn("_own", F.col("_day") == own)
-
-
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in a total ``order``, without the single task that a global window needs.
 

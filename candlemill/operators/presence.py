@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import MINUTE, from_epoch, to_epoch
+from candlemill.functions.times import MICROSECOND, MINUTE, from_epoch, to_epoch
 
 WORD = 60
 
@@ -36,6 +36,18 @@ def presence(rows: DataFrame, key: Sequence[str], *extra: Column, step: timedelt
     return with_slots(rows, step).groupBy(*key, "word").agg(mask_of().alias("mask"), *extra)
 
 
+def exact_presence(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
+    """``presence`` on minutes with a word per offset into the minute, so that each timestamp has its own bit."""
+    offset = F.pmod(to_epoch("timestamp", MICROSECOND), MINUTE // MICROSECOND)
+    return presence(rows.withColumn("_offset", offset), [*key, "_offset"], *extra).drop("_offset")
+
+
+def count_distinct_times(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key: ``candles``, the exact number of its distinct timestamps, and ``max_timestamp``."""
+    words = exact_presence(rows, key, F.max("timestamp").alias("latest"))
+    return words.groupBy(*key).agg(F.expr("sum(bit_count(mask)) AS candles"), F.max("latest").alias("max_timestamp"))
+
+
 def present_runs(words: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per run of set bits in a word, next to the word's columns.
 

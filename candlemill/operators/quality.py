@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.keys import price_index_of_symbol
 from candlemill.functions.times import HOUR, MICROSECOND, MINUTE, floor_time, to_epoch, window_start
 from candlemill.operators.asof import latest_prices
-from candlemill.operators.high_water import option_marks
-from candlemill.operators.ordering import last_per_key, split_into_days
+from candlemill.operators.ordering import last_per_key
+from candlemill.operators.periods import by_period, with_overlap
+from candlemill.operators.presence import count_distinct_times
 from candlemill.schemas import FETCH_ORDER, INDEX_KEY, OHLCV, OPTION_KEY, SERIES
+from candlemill.session import materialize
 
 PRICE_RULES = {
     "null_price": "open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL",
@@ -71,18 +73,21 @@ def price_spikes(
     index_data: DataFrame, history: timedelta = 30 * MINUTE, min_candles: int = 10, threshold: float = 0.02
 ) -> DataFrame:
     """Index candles whose close deviates from the median of the closes in the ``history`` before them."""
-    candles = index_data.where("close IS NOT NULL").select(*INDEX_KEY, "close").distinct()
+    candles = index_data.where("close IS NOT NULL").select(*INDEX_KEY, "close")
+    key = [*SERIES, "period"]
+    # A median lies between the extremes, so a period whose closes all stay within the threshold has no spike.
+    restless = F.array_max("rows.close") >= F.array_min("rows.close") * (1 + threshold)
     recent = (
-        Window.partitionBy(*SERIES, "_day")
+        Window.partitionBy(*key)
         .orderBy(to_epoch("timestamp", MICROSECOND))
         .rangeBetween(-(history // MICROSECOND), -1)
     )
     closes = F.sort_array(F.collect_list(F.expr("IF(close > 0, close, NULL)")).over(recent))
     median = "(get(closes, int((size(closes) - 1) div 2)) + get(closes, int(size(closes) div 2))) / 2"
     return (
-        split_into_days(candles, "timestamp", before=history)
+        by_period(with_overlap(candles, 2 * history, before=history), key, having=restless)
         .withColumn("closes", closes)
-        .where("_own")
+        .where("is_own")
         .selectExpr(*INDEX_KEY, "close", f"{median} AS median_close", "bigint(size(closes)) AS history_candles")
         .selectExpr(*INDEX_KEY, "close", "median_close", "close / median_close - 1 AS deviation", "history_candles")
         .where((F.col("history_candles") >= min_candles) & (F.abs("deviation") > threshold))
@@ -108,36 +113,47 @@ def reconcile(landed: DataFrame, market_data: DataFrame) -> DataFrame:
     A candle that only landed is ``pending`` above the high-water mark and ``missed`` below it, where the
     ordinary load never looks again.
     """
+    fetched = materialize(last_per_key(landed.select(*OPTION_KEY, *FETCH_ORDER, *OHLCV), OPTION_KEY, FETCH_ORDER))
+    totals = materialize(count_distinct_times(market_data, ["instrument_id"]))
+    # Only the stretch that landed is compared row by row. The rest of the store is just counted.
+    spans = fetched.groupBy("instrument_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    overlap = market_data.join(materialize(spans), "instrument_id").where("timestamp BETWEEN first AND last")
     values = F.struct(*OHLCV)
-    fetched = landed.join(option_marks(market_data), "instrument_id", "left").select(
-        *OPTION_KEY, *FETCH_ORDER, values.alias("landed"), F.expr("timestamp < max_timestamp AS below_mark")
-    )
-    stored = market_data.dropDuplicates(OPTION_KEY).select(*OPTION_KEY, values.alias("stored"))
-    verdict = F.expr("""
-        CASE WHEN landed IS NULL THEN 'only_stored'
-             WHEN stored IS NULL THEN IF(below_mark, 'missed', 'pending')
-             ELSE IF(landed <=> stored, 'same', 'different') END
-    """)
-    verdicts = ("only_stored", "same", "different", "missed", "pending")
-    return (
-        last_per_key(fetched, OPTION_KEY, FETCH_ORDER)
-        .join(stored, OPTION_KEY, "full")
-        .withColumn("verdict", verdict)
+    stored = overlap.dropDuplicates(OPTION_KEY).select(*OPTION_KEY, values.alias("stored"))
+    compared = (
+        fetched.select(*OPTION_KEY, values.alias("landed"))
+        .join(totals, "instrument_id", "left")
+        .join(stored, OPTION_KEY, "left")
         .groupBy("instrument_id")
-        .agg(*(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in verdicts))
+        .agg(
+            F.expr("count_if(landed <=> stored) AS same"),
+            F.expr("count_if(stored IS NOT NULL AND NOT landed <=> stored) AS different"),
+            F.expr("count_if(stored IS NULL AND timestamp < max_timestamp) AS missed"),
+            F.expr("count_if(max_timestamp IS NULL OR timestamp > max_timestamp) AS pending"),
+        )
+    )
+    return compared.join(totals, "instrument_id", "full").fillna(0).selectExpr(
+        "instrument_id", "candles - same - different AS only_stored", "same", "different", "missed", "pending"
     )
 
 
 def hourly_basis(index_data: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per series and hour, how far spot closes lie from the options exchange's index, in basis points."""
-    prices = latest_prices(ticks.where("price > 0"), window_start("ts", MINUTE).alias("minute"))
-    candles = index_data.where("close > 0").select(*INDEX_KEY, "close").distinct()
-    keys = {"price_index": price_index_of_symbol("index_name"), "minute": window_start("timestamp", MINUTE)}
+    hour = ["price_index", "hour_start"]
+    prices = (
+        latest_prices(ticks.where("price > 0"), window_start("ts", MINUTE).alias("minute"))
+        .groupBy("price_index", window_start("minute", HOUR).alias("hour_start"))
+        .agg(F.expr("map_from_entries(collect_list((minute(minute), underlying_price))) AS by_minute"))
+    )
+    candles = index_data.where("close > 0").select(
+        *INDEX_KEY, "close", window_start("timestamp", HOUR).alias("hour_start"), price_index_of_symbol("index_name").alias("price_index")
+    )
+    # Both sides are already partitioned by underlying and hour, so the join shuffles nothing.
     return (
-        candles.withColumns(keys)
-        .join(prices, list(keys), "left")
-        .withColumn("basis", F.expr("10000 * (close / underlying_price - 1)"))
-        .groupBy(*SERIES, window_start("timestamp", HOUR).alias("hour_start"))
+        by_period(candles, hour)
+        .join(prices, hour)
+        .withColumn("basis", F.expr("10000 * (close / by_minute[minute(timestamp)] - 1)"))
+        .groupBy(*SERIES, "hour_start")
         .agg(
             F.count("*").alias("candles"),
             F.count("basis").alias("pairs"),

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import MILLISECOND, MINUTE, day_of, elapsed
+from candlemill.operators.periods import by_day
 from candlemill.schemas import INDEX_KEY, SERIES
 
 # A quantile's rank is off by at most one part in this many.
-_ACCURACY = 10_000
+_ACCURACY = 2_000
 
 
 def _quantiles(value: str, percents: Sequence[int]) -> list[Column]:
@@ -23,7 +24,7 @@ def _quantiles(value: str, percents: Sequence[int]) -> list[Column]:
 def return_quantiles(index_data: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
     """Median and tails of each series' open-to-close returns."""
     change = F.expr("close / open - 1 AS change")
-    candles = index_data.where("open > 0 AND close > 0").select(*INDEX_KEY, change).distinct()
+    candles = by_day(index_data.where("open > 0 AND close > 0").select(*INDEX_KEY, change), SERIES)
     return candles.groupBy(*SERIES).agg(F.count("*").alias("return_count"), *_quantiles("change", percents))
 
 

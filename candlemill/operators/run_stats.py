@@ -16,7 +16,7 @@ LINE = ["log_file", "line_no"]
 SESSION = ["log_file", "session_start"]
 
 _TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
-_DURATION = "^(?:([0-9]{1,6}) days?, )?([0-9]{1,6}):([0-5][0-9]):([0-5][0-9](?:[.][0-9]{1,6})?)$"
+_DURATION = "^([0-9]{1,9} days?, )?[0-9]{1,9}:[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?$"
 
 
 def _time(text: str) -> str:
@@ -24,10 +24,10 @@ def _time(text: str) -> str:
 
 
 def _seconds(text: str) -> str:
-    days, hours, minutes, seconds = (
-        f"try_cast(regexp_extract({text}, '{_DURATION}', {group}) AS DECIMAL(12, 6))" for group in range(1, 5)
-    )
-    return f"double(coalesce({days}, 0) * 86400 + {hours} * 3600 + {minutes} * 60 + {seconds})"
+    days = f"IF(contains({text}, ','), substring_index({text}, ' ', 1), '0')"
+    hours, minutes, seconds = (f"split_part(substring_index({text}, ' ', -1), ':', {part})" for part in (1, 2, 3))
+    total = f"double({days}) * 86400 + double({hours}) * 3600 + double({minutes}) * 60 + double({seconds})"
+    return f"IF({text} RLIKE '{_DURATION}', round({total}, 6), NULL)"
 
 
 def _counter(text: str) -> str:
@@ -55,8 +55,8 @@ _STAGES = """
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Typed columns for each line, and the ``damage`` that keeps it from being an entry, if any."""
-    fields = (f"get(split(line, '[|]'), {place}) AS raw_{name}" for place, name in enumerate(FIELDS))
-    split = lines.selectExpr(*LINE, "line", "size(split(line, '[|]')) AS width", *fields)
+    fields = (f"get(fields, {place}) AS raw_{name}" for place, name in enumerate(FIELDS))
+    split = with_parsed(lines, "fields", F.split("line", r"\|")).selectExpr(*LINE, "line", "size(fields) AS width", *fields)
     split = with_parsed(split, "usage", read_exact_json("raw_memory_usage", MapType(TEXT, ArrayType(NUMBER))))
     typed = ", ".join(f"{read(f'raw_{field}')} AS {name}" for name, (field, read) in _COLUMNS.items())
     unreadable = " ".join(f"WHEN entry.{name} IS NULL THEN 'bad_{field}'" for name, (field, _) in _COLUMNS.items())

@@ -12,6 +12,7 @@ from candlemill.functions.times import HOUR, MICROSECOND, YEAR, day_of, elapsed,
 from candlemill.operators.asof import latest_prices, latest_volatility, with_underlying_price
 from candlemill.operators.instruments import with_true_price_index
 from candlemill.schemas import OHLCV, OPTION_KEY
+from candlemill.session import materialize
 
 _VOLATILITY = "published / 100"
 
@@ -28,8 +29,8 @@ def snapshot(instruments: DataFrame, market_data: DataFrame, ticks: DataFrame, v
     ``implied_volatility`` holds the latest historical volatility that the exchange published for the coin.
     Consumers know the column by this name; ``models.implied`` solves for the true one.
     """
-    latest = instruments.join(latest_candles(market_data), "instrument_id")
-    priced = with_underlying_price(latest, ticks, "timestamp")
+    latest = instruments.join(materialize(latest_candles(market_data)), "instrument_id")
+    priced = with_underlying_price(latest, ticks, "timestamp", crowded=True)
     return priced.join(latest_volatility(volatility), "base_currency", "left").select(
         "instrument_id",
         "instrument_name",
@@ -99,7 +100,7 @@ def settlements(instruments: DataFrame, ticks: DataFrame, market_data: DataFrame
         .agg(F.max("timestamp").alias("last_trade_time"), F.max_by("close", "timestamp").alias("last_trade_close"))
     )
     gain = "CASE option_type WHEN 'call' THEN underlying_price - strike WHEN 'put' THEN strike - underlying_price END"
-    settled = with_underlying_price(expired, ticks.where("price > 0"), "expiration_timestamp")
+    settled = with_underlying_price(expired, ticks.where("price > 0"), "expiration_timestamp", crowded=True)
     return settled.join(last_trades, "instrument_id", "left").selectExpr(
         "instrument_id",
         "expiration_timestamp",

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_of
+from candlemill.operators.periods import by_day
 from candlemill.schemas import OPTION_KEY
+from candlemill.session import materialize
 
 _SIDES = ("call", "put")
 _UNDERLYING_DAY = ["price_index", "day"]
@@ -20,8 +22,8 @@ def _trailing_days(days: int) -> WindowSpec:
 
 
 def _daily_volume(market_data: DataFrame) -> DataFrame:
-    trades = market_data.where("volume > 0").select(*OPTION_KEY, "volume").distinct()
-    return trades.groupBy("instrument_id", day_of("timestamp").alias("day")).agg(F.sum("volume").alias("volume"))
+    trades = by_day(market_data.where("volume > 0").select(*OPTION_KEY, "volume"), ["instrument_id"])
+    return trades.groupBy("instrument_id", "day").agg(F.sum("volume").alias("volume"))
 
 
 def _calls_and_puts(instruments: DataFrame) -> DataFrame:
@@ -31,9 +33,8 @@ def _calls_and_puts(instruments: DataFrame) -> DataFrame:
 def daily_chain(market_data: DataFrame, instruments: DataFrame) -> DataFrame:
     """The option chain at the end of each day: call and put side by side per expiry and strike."""
     days = (
-        market_data.select(*OPTION_KEY, "close", "volume")
-        .distinct()
-        .groupBy("instrument_id", day_of("timestamp").alias("day"))
+        by_day(market_data.select(*OPTION_KEY, "close", "volume"), ["instrument_id"])
+        .groupBy("instrument_id", "day")
         .agg(
             F.expr("max_by(close, nvl2(close, timestamp, NULL)) AS close"),
             F.expr("max(nvl2(close, timestamp, NULL)) AS closed_at"),
@@ -79,7 +80,7 @@ def most_traded(market_data: DataFrame, instruments: DataFrame, top: int = 5) ->
     # Rounding keeps the order of summation from deciding between equal volumes.
     volumes = _daily_volume(market_data).withColumn("volume", F.round("volume", 6))
     names = instruments.where("price_index IS NOT NULL").select("instrument_id", "instrument_name", "price_index")
-    traded = volumes.join(names, "instrument_id")
+    traded = materialize(volumes.join(names, "instrument_id"))
     totals = traded.groupBy(*_UNDERLYING_DAY).agg(F.sum("volume").alias("total"))
     by_volume = Window.partitionBy(*_UNDERLYING_DAY).orderBy(F.desc("volume"), "instrument_id")
     leaders = traded.withColumn("place", F.row_number().over(by_volume)).where(F.col("place") <= top)

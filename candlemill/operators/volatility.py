@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import HOUR, MINUTE, YEAR, column, day_of, span, window_start
+from candlemill.functions.times import HOUR, MICROSECOND, MINUTE, YEAR, column, day_of, span, to_epoch, window_start
 from candlemill.operators.asof import latest_volatility
+from candlemill.operators.periods import by_day
 from candlemill.schemas import INDEX_KEY, SERIES
 
 # Decayed sums rescale whenever weights have changed by this factor. After three such stretches a term is
@@ -24,26 +24,23 @@ def annualized(minute_variance: Column | str) -> Column:
     return 100 * F.sqrt(column(minute_variance) * (YEAR // MINUTE))
 
 
-def log_returns(candles: DataFrame, step: timedelta = MINUTE) -> DataFrame:
-    """``log_return`` of each candle that has one exactly ``step`` before it, both with a positive close.
-
-    Each close is posted to its own time and to the next. One aggregation then pairs them up and drops
-    copies, with no sort and no key that could be hot.
-    """
-    posted = (
-        candles.where("close > 0")
-        .withColumn("next", F.col("timestamp") + span(step))
-        .selectExpr(*SERIES, "stack(2, timestamp, close, NULL, next, NULL, close) AS (timestamp, close, previous)")
-    )
-    paired = posted.groupBy(*INDEX_KEY).agg(F.expr("ln(max(close) / max(previous)) AS log_return"))
-    return paired.where("log_return IS NOT NULL")
+def minute_returns(index_data: DataFrame) -> DataFrame:
+    """``log_return`` and ``day`` of each candle that has one exactly a minute before it, both closing above 0."""
+    closes = by_day(index_data.where("close > 0").select(*INDEX_KEY, "close"), SERIES, before=MINUTE)
+    # Sorting by the offset into the minute first keeps an off-grid candle from coming between two others.
+    offset = F.pmod(to_epoch("timestamp", MICROSECOND), MINUTE // MICROSECOND)
+    in_order = Window.partitionBy(*SERIES, "day").orderBy("offset", "timestamp")
+    adjoins = F.lag("timestamp").over(in_order) + span(MINUTE) == F.col("timestamp")
+    change = F.when(adjoins, F.log(F.col("close") / F.lag("close").over(in_order)))
+    returns = closes.withColumn("offset", offset).withColumn("log_return", change)
+    return returns.where("is_own AND log_return IS NOT NULL").select(*INDEX_KEY, "day", "log_return")
 
 
 def realized_volatility(index_data: DataFrame, history: DataFrame, min_returns: int = 30) -> DataFrame:
     """Each series' daily volatility from its minute returns, beside the figure published for its coin."""
     days = (
-        log_returns(index_data)
-        .groupBy(*SERIES, day_of("timestamp").alias("day"))
+        minute_returns(index_data)
+        .groupBy(*SERIES, "day")
         .agg(F.count("*").alias("return_count"), annualized(F.expr("avg(log_return * log_return)")).alias("realized"))
         .where(F.col("return_count") >= min_returns)
     )
@@ -78,11 +75,11 @@ def ewma_volatility(index_data: DataFrame, decay: float = 0.94) -> DataFrame:
     """
     if not 0 < decay < 1:
         raise ValueError("the decay must lie between 0 and 1")
-    hour = [*SERIES, "hour_start"]
+    hour = [*SERIES, "day", "hour_start"]
     age = F.row_number().over(Window.partitionBy(*hour).orderBy(F.desc("timestamp"))) - 1
     square = F.expr("log_return * log_return")
     hours = (
-        log_returns(index_data)
+        minute_returns(index_data)
         .withColumn("hour_start", window_start("timestamp", HOUR))
         .withColumn("age", age)
         .groupBy(*hour)
@@ -97,4 +94,4 @@ def ewma_volatility(index_data: DataFrame, decay: float = 0.94) -> DataFrame:
     start = F.when(F.col("clock") == F.col("return_count"), F.col("opening") * F.pow(decay, "clock")).otherwise(0)
     hours = hours.withColumn("clock", F.sum("return_count").over(so_far)).withColumn("term", F.col("term") + start)
     variances = with_decayed_sum(hours, SERIES, "clock", "term", decay)
-    return variances.select(*hour, "return_count", annualized("decayed_sum").alias("volatility"))
+    return variances.select(*SERIES, "hour_start", "return_count", annualized("decayed_sum").alias("volatility"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import HOUR
 from candlemill.jobs import index_candles, lake, option_candles
+from candlemill.jobs.database import write_index_candles
 from candlemill.plans.trial import RUN_TIME, trial_store
 from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY
 from candlemill.sources.database import Database
@@ -83,7 +84,7 @@ def maintain_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_index_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Insert the index candles into one keyed table per year. By default the database is in-process."""
     index_data = Dataset(spark, data_dir)["index_data"]
-    return index_candles.write_to_database(index_data, database or Database.in_process(spark))
+    return write_index_candles(index_data, database or Database.in_process(spark))
 
 
 def build_market_lake(spark: SparkSession, data_dir: str) -> DataFrame:

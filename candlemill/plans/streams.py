@@ -21,17 +21,17 @@ DELIVERIES = 3
 def stream_load_option_candles(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Load option candles as responses land, and return those that were appended."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data, INSTRUMENTS, MARKET_DATA), Replay(data, deliveries)
+    store, replay = trial_store(data, INSTRUMENTS, MARKET_DATA), Replay(spark, deliveries)
     before = store.market_data.version()
-    replay.run(loads.load_option_candles(replay.in_order("raw_candles", "fetched_at"), store))
+    replay.run(loads.load_option_candles(replay.in_order(data["raw_candles"], "fetched_at"), store))
     return store.market_data.written_since(before).select(*OPTION_KEY, "data_id", "price_index", *OHLCV)
 
 
 def stream_upsert_index_candles(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep index candles current from pages in any order, letting newer fetches replace unfinished bars."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data), Replay(data, deliveries)
-    replay.run(loads.upsert_index_candles(replay.out_of_order("raw_klines", "response_id"), store))
+    store, replay = trial_store(data), Replay(spark, deliveries)
+    replay.run(loads.upsert_index_candles(replay.out_of_order(data["raw_klines"], "response_id"), store))
     candles = store.table(loads.CURRENT_INDEX_CANDLES).read()
     return candles.select(*INDEX_KEY, "data_id", *OHLC, "response_id", "fetched_at")
 
@@ -39,24 +39,25 @@ def stream_upsert_index_candles(spark: SparkSession, data_dir: str, deliveries:
 def stream_instrument_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep the instruments current from listings in any order, without resetting the collector's marks."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data, INSTRUMENTS), Replay(data, deliveries)
-    replay.run(loads.upsert_instruments(replay.out_of_order("raw_instruments", "response_id"), store))
+    store, replay = trial_store(data, INSTRUMENTS), Replay(spark, deliveries)
+    replay.run(loads.upsert_instruments(replay.out_of_order(data["raw_instruments"], "response_id"), store))
     return loads.listed_instruments(store)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Build one-minute bars from the tick stream, dropping repeats and setting late ticks aside."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data), Replay(data, deliveries)
-    replay.run(ticks.build_minute_bars(replay.in_order("index_prices", "received_at"), store))
+    store, replay = trial_store(data), Replay(spark, deliveries)
+    replay.run(ticks.build_minute_bars(replay.in_order(data["index_prices"], "received_at"), store))
     return ticks.minute_bars(store)
 
 
 def stream_option_index_join(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Join the stream of traded option candles with the tick stream to attach a fresh underlying price."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data, INSTRUMENTS), Replay(data, deliveries)
-    prices, candles = replay.in_order("index_prices", "ts"), replay.in_order("market_data", "timestamp")
+    store, replay = trial_store(data, INSTRUMENTS), Replay(spark, deliveries)
+    prices = replay.in_order(data["index_prices"], "ts")
+    candles = replay.in_order(data["market_data"].select(*OPTION_KEY, "price_index", "close", "volume"), "timestamp")
     replay.run(ticks.attach_underlying_prices(candles, prices, store))
     return ticks.priced_trades(store)
 
@@ -64,8 +65,9 @@ def stream_option_index_join(spark: SparkSession, data_dir: str, deliveries: int
 def stream_latest_candles(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep each option's high-water mark, latest close and last trade current from candles in any order."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data), Replay(data, deliveries)
-    candles = replay.out_of_order("market_data", "instrument_id", to_epoch("timestamp", HOUR))
+    store, replay = trial_store(data), Replay(spark, deliveries)
+    stored = data["market_data"].select(*OPTION_KEY, "close", "volume")
+    candles = replay.out_of_order(stored, "instrument_id", to_epoch("timestamp", HOUR))
     replay.run(monitors.track_latest_candles(candles, store))
     return store.table(monitors.LATEST_CANDLES).read()
 
@@ -73,8 +75,8 @@ def stream_latest_candles(spark: SparkSession, data_dir: str, deliveries: int =
 def stream_index_gaps(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep a live list of open index gaps from candles in any order."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data), Replay(data, deliveries)
-    candles = replay.out_of_order("index_data", *SERIES, to_epoch("timestamp", HOUR))
+    store, replay = trial_store(data), Replay(spark, deliveries)
+    candles = replay.out_of_order(data["index_data"].select(*INDEX_KEY), *SERIES, to_epoch("timestamp", HOUR))
     replay.run(monitors.track_index_gaps(candles, store))
     return monitors.open_gaps(store)
 
@@ -82,6 +84,6 @@ def stream_index_gaps(spark: SparkSession, data_dir: str, deliveries: int = DELI
 def stream_fetch_health(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Watch the share of failed candle requests over a sliding hour, and raise an alert."""
     data = Dataset(spark, data_dir)
-    store, replay = trial_store(data), Replay(data, deliveries)
-    replay.run(monitors.watch_fetch_health(replay.in_order("raw_candles", "fetched_at"), store))
+    store, replay = trial_store(data), Replay(spark, deliveries)
+    replay.run(monitors.watch_fetch_health(replay.in_order(data["raw_candles"], "fetched_at"), store))
     return store.table(monitors.FETCH_HEALTH).read()

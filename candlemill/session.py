@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,10 +20,17 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few compressed payloads are a lot of work, so small shuffles are spread over all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Iterations and stream batches repeat more plans than the default hundred generated classes cover.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Nothing is read before its write has returned or been published, so no folder needs a success marker.
+WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -52,18 +61,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a table in the shared folder.
+
+    The result outlives any executor, and Spark knows its true size when it plans a join with it.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of one job. Lost blocks are recomputed from lineage."""
+def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several actions of one job. Lost blocks are recomputed from lineage.
+
+    With ``measure`` they are computed at once. Spark then broadcasts them to a join if their true size
+    allows, instead of shuffling the other side because of an estimate.
+    """
     rows.persist()
     try:
+        if measure:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time and return their results. An error waits for the others."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [result.result() for result in results]
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` for work that is heavy for its size, which adaptive execution would bundle."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -10,24 +10,31 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from candlemill.schemas import FLAG, LONG, NUMBER, TEXT, TIME
 from candlemill.session import is_local
 
 _SQL_TYPES = {TEXT: "VARCHAR(1000)", NUMBER: "DOUBLE PRECISION", LONG: "BIGINT", FLAG: "BOOLEAN", TIME: "TIMESTAMP"}
+_TIME = '"timestamp"'
+# Other filters stay in Spark, where text compares exactly whatever the database's collation.
+_READ = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
+_WRITE = {"batchsize": "10000", "isolationLevel": "READ_COMMITTED"}
 _WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of candles with a primary key, and the stretch of time in it that a job is concerned with."""
+    """A table with a primary key, and further columns that are always ``filled``.
+
+    For candles, ``during`` is the first and last timestamp that a job is concerned with.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str]
-    first: datetime
-    last: datetime
+    filled: Sequence[str] = ()
+    during: tuple[datetime, datetime] | None = None
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,7 @@ class Database:
         # Derby would otherwise leave a log file in the working folder.
         system = spark.sparkContext._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:candles{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:memory:candles{uuid.uuid4().hex};create=true", connections=4)
 
     def create(self, table: KeyedTable) -> bool:
         """Create the table unless it exists, and tell whether it is new."""
@@ -56,20 +63,20 @@ class Database:
             name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
             if catalog.getTables(None, connection.getSchema(), name, None).next():
                 return False
-            columns = ", ".join(f'"{each.name}" {_SQL_TYPES[each.dataType]}' for each in table.schema)
+            columns = ", ".join(self._column(table, column) for column in table.schema)
             key = ", ".join(f'"{name}"' for name in table.key)
             connection.createStatement().executeUpdate(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
             return True
 
     def read(self, table: KeyedTable) -> DataFrame:
-        """The table's rows from ``first`` through ``last``, in one slice of time per connection."""
-        step = (table.last - table.first) / self.connections
-        starts = sorted({min(table.first + step * place, table.last) for place in range(self.connections)})
-        ends = [*(f"< '{start}'" for start in starts[1:]), f"<= '{table.last}'"]
-        slices = [f""""timestamp" >= '{start}' AND "timestamp" {end}""" for start, end in zip(starts, ends)]
-        options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        # Filters stay in Spark, where text compares exactly whatever the database's collation.
-        return self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=options | {"pushDownPredicate": "false"})
+        """The table's rows. Those ``during`` a stretch of time are read in one slice per connection."""
+        slices = None
+        if table.during:
+            first, last = table.during
+            starts = sorted({first + (last - first) * place / self.connections for place in range(self.connections)})
+            ends = [*(f"< '{start}'" for start in starts[1:]), f"<= '{last}'"]
+            slices = [f"{_TIME} >= '{start}' AND {_TIME} {end}" for start, end in zip(starts, ends)]
+        return self.spark.read.jdbc(self.url, table.name, predicates=slices, properties={**self.properties, **_READ})
 
     def insert_new(self, table: KeyedTable, rows: DataFrame) -> None:
         """Insert those of ``rows``, which have distinct keys, that the table lacks. Columns match by name.
@@ -78,7 +85,7 @@ class Database:
         was lost, is turned away by the key; the write then starts over with what is still missing.
         """
         is_empty = self.create(table)
-        options = {**self.properties, "batchsize": "10000", "isolationLevel": "READ_COMMITTED"}
+        options = {**self.properties, **_WRITE}
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
             missing = rows if is_empty else rows.join(self.read(table), list(table.key), "left_anti")
             # Writers that each fill their own range of the key don't fight over index pages.
@@ -90,6 +97,13 @@ class Database:
                     raise
                 is_empty = False
 
+    def _column(self, table: KeyedTable, column: StructField) -> str:
+        if column.name in (*table.key, *table.filled):
+            return f'"{column.name}" {_SQL_TYPES[column.dataType]} NOT NULL'
+        # Spark hands Derby null text as a CLOB, which no other type of column accepts.
+        needs_clob = column.dataType == TEXT and self.url.startswith("jdbc:derby:")
+        return f'"{column.name}" {"CLOB" if needs_clob else _SQL_TYPES[column.dataType]}'
+
     @contextmanager
     def _connect(self) -> Iterator:
         java = self.spark.sparkContext._jvm.java

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlemill.schemas import TABLES
 
@@ -23,9 +24,11 @@ class Dataset:
         """The table with its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
-    def stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that land in its folder or below, oldest first."""
-        reader = self.spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(self.path(table))
+    def stream(self, table: str) -> DataFrame:
+        """The table as a stream of the files that land in its folder."""
+        return file_stream(self.spark, self.path(table), TABLES[table])
+
+
+def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land in a folder or below it, read with a declared schema."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)

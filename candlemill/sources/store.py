@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.schemas import INDEX_KEY, INT, LONG, TEXT, TIME, record
+from candlemill.schemas import INT, LONG, SERIES, TEXT, TIME, record
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.table import Audit, Layout, Table
 
-BY_YEAR = {"year": (INT, "year(timestamp)")}
+
+def yearly_layout(name: str, schema: StructType, time: str = "timestamp") -> Layout:
+    """Index series partitioned by year. Days stay together, so recent changes touch few of a year's files."""
+    return Layout(name, schema, {"year": (INT, f"year({time})")}, [*SERIES, time], [f"date({time})"])
+
 
 INSTRUMENTS = Layout("instruments", schemas.INSTRUMENTS)
 
@@ -26,7 +31,7 @@ MARKET_DATA = Layout(
     order=["data_id"],
 )
 
-INDEX_DATA = Layout("index_data", schemas.INDEX_DATA, BY_YEAR, INDEX_KEY)
+INDEX_DATA = yearly_layout("index_data", schemas.INDEX_DATA)
 
 # position is 0 where a whole response is set aside, else the place of one element in its payload.
 QUARANTINE = record(
@@ -83,8 +88,7 @@ class Store:
     def copy_in(self, data: Dataset, *layouts: Layout) -> Store:
         """Fill tables with a copy of a dataset's, in the store's own partitioning."""
         for layout in layouts:
-            rows = self.spark.read.schema(layout.schema).parquet(data.path(layout.name))
-            self.table(layout).replace(rows)
+            self.table(layout).copy_in(data.path(layout.name))
         return self
 
     def check_readable(self, *layouts: Layout) -> None:

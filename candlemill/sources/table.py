@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from candlemill.schemas import TEXT, record
+from candlemill.session import WRITE_OPTIONS
 from candlemill.sources.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -35,12 +36,17 @@ _BATCH = "batch="
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns, partition columns (type and SQL that derives each) and order in files."""
+    """A table's name and columns, and how its rows are filed.
+
+    ``partitions`` gives each partition column's type and the SQL that derives it. Rows that agree in the SQL
+    expressions of ``clustering`` go to the same files, in which they are sorted by ``order``.
+    """
 
     name: str
     schema: StructType
     partitions: Mapping[str, tuple[DataType, str]] = field(default_factory=dict)
     order: Sequence[str] = ()
+    clustering: Sequence[str] = ()
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Pick the table's columns by name and derive its partition columns."""
@@ -62,6 +68,10 @@ class Version:
     adopted: str | None = None
     label: str | None = None
 
+    def extends(self, earlier: Version) -> bool:
+        """Whether rows have only been added since ``earlier``."""
+        return self.adopted == earlier.adopted and set(earlier.paths) <= set(self.paths)
+
 
 @dataclass
 class Written:
@@ -87,9 +97,9 @@ class Table:
         self.folder = Folder(spark, f"{root}/{layout.name}")
         self._audit = audit
 
-    def version(self) -> Version:
-        """The current version; number 0 if the table was never written."""
-        name = self.folder.last_name("_versions/*.json")
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one. A table that was never written is at number 0."""
+        name = self.folder.last_name("_versions/*.json") if number is None else _version_name(number)
         return Version(**json.loads(self.folder.read_text(f"_versions/{name}"))) if name else Version()
 
     def read(self, version: Version | None = None, with_file: bool = False) -> DataFrame:
@@ -116,11 +126,14 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start as a writable copy of a Parquet dataset without copying it. Its files must not change."""
-        version = self.version()
-        if version.number:
-            raise ValueError(f"{self.layout.name} already exists in {self.folder.path}")
+        self._require_new()
         self._publish(Version(1, adopted=Folder(self.spark, path).path))
 
+    def copy_in(self, path: str) -> None:
+        """Start as a copy of a Parquet dataset in the table's own partitioning."""
+        self._require_new()
+        self.replace(self.read(Version(adopted=path)))
+
     def append(self, rows: DataFrame, label: str | None = None, totals: Sequence[str] = ()) -> Written:
         """Add rows. A write that repeats the ``label`` of the one before is a replay and is skipped.
 
@@ -176,16 +189,22 @@ class Table:
         used = {path.split("/")[0] for path in self.version().paths}
         return [f"{self.folder.path}/{name}" for name in self.folder.names(f"{_BATCH}*") if name not in used]
 
+    def _require_new(self) -> None:
+        if self.version().number:
+            raise ValueError(f"{self.layout.name} already exists in {self.folder.path}")
+
     def _write(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
         partitions, path = list(self.layout.partitions), f"{_BATCH}b{uuid.uuid4().hex}"
+        clusters = {f"_cluster{place}": F.expr(sql) for place, sql in enumerate(self.layout.clustering)}
+        rows = self.layout.conform(rows, *totals).withColumns(clusters)
         # Rebalancing merges small partitions into few files and spreads a hot one over many tasks.
-        rows = self.layout.conform(rows, *totals).hint("rebalance", *partitions)
+        rows = rows.hint("rebalance", *partitions, *clusters).drop(*clusters)
         if partitions or self.layout.order:
             rows = rows.sortWithinPartitions(*partitions, *self.layout.order)
         observation = Observation()
         figures = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals]
         rows = rows.observe(observation, F.expr("count(*) AS count"), *figures).drop(*totals)
-        rows.write.parquet(f"{self.folder.path}/{path}", partitionBy=partitions, compression="snappy")
+        rows.write.options(**WRITE_OPTIONS).parquet(f"{self.folder.path}/{path}", partitionBy=partitions)
         measured = observation.get
         written = Written(self, [path] if measured["count"] else [], measured["count"], measured)
         if self._audit:
@@ -200,10 +219,14 @@ class Table:
 
     def _publish(self, version: Version) -> None:
         try:
-            self.folder.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+            self.folder.create_text(f"_versions/{_version_name(version.number)}", json.dumps(asdict(version)))
         except FileExistsError as error:
             raise RuntimeError(f"another job changed {self.layout.name} during this write") from error
 
 
+def _version_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _within_table(uri: str) -> str:
     return unquote(uri[uri.rindex(f"/{_BATCH}") + 1 :])

@@ -15,15 +15,15 @@ from candlemill.jobs.option_candles import first_offers
 from candlemill.operators import index_pages, listings, option_responses
 from candlemill.operators.instruments import with_listed_terms
 from candlemill.operators.ordering import last_per_key
-from candlemill.schemas import EXCHANGE_FIELDS, FETCH_ORDER, INDEX_DATA, INDEX_KEY, INT, LONG, TIME, record
-from candlemill.session import cached
-from candlemill.sources.store import BY_YEAR, Store
+from candlemill.schemas import EXCHANGE_FIELDS, FETCH_ORDER, INDEX_DATA, INDEX_KEY, INT, LONG, OPTION_KEY, TIME, record
+from candlemill.session import cached, together
+from candlemill.sources.store import Store, yearly_layout
 from candlemill.sources.table import Layout
 from candlemill.streaming.sinks import each_batch
 
 # Rows keep their place in fetch order, so that a response that lands late can't replace a newer one.
 _FETCH = record(response_id=LONG, fetched_at=TIME, position=INT)
-CURRENT_INDEX_CANDLES = Layout("current_index_candles", record(INDEX_DATA, _FETCH), BY_YEAR, INDEX_KEY)
+CURRENT_INDEX_CANDLES = yearly_layout("current_index_candles", record(INDEX_DATA, _FETCH))
 LATEST_LISTINGS = Layout("latest_listings", record(EXCHANGE_FIELDS, _FETCH))
 
 
@@ -36,10 +36,14 @@ def load_option_batch(store: Store, raw_candles: DataFrame) -> None:
         .join(known.selectExpr("instrument_id", "true AS is_known"), "instrument_id", "left")
         .withColumn("reason", F.expr("coalesce(reason, IF(is_known, NULL, 'unknown_instrument'))"))
     )
-    with cached(responses), cached(first_offers(option_responses.landed_candles(responses))) as offered:
-        store.set_aside("raw_candles", option_responses.rejects(responses))
-        new = not_stored(table.read(), offered, ["instrument_id", "timestamp"])
-        table.append(option_responses.as_market_data(new.drop("instrument_name").join(known, "instrument_id")))
+
+    def append() -> None:
+        with cached(first_offers(option_responses.landed_candles(responses).drop("instrument_name"))) as offered:
+            new = not_stored(table.read(), offered, OPTION_KEY)
+            table.append(option_responses.as_market_data(new.join(known, "instrument_id")))
+
+    with cached(responses):
+        together(store.spark, append, lambda: store.set_aside("raw_candles", option_responses.rejects(responses)))
 
 
 def load_option_candles(raw_candles: DataFrame, store: Store) -> DataStreamWriter:
@@ -50,9 +54,12 @@ def load_option_candles(raw_candles: DataFrame, store: Store) -> DataStreamWrite
 def upsert_index_batch(store: Store, raw_klines: DataFrame) -> None:
     """Merge pages into the current index candles, where the version fetched last wins."""
     with cached(index_pages.read_pages(raw_klines)) as pages:
-        store.set_aside("raw_klines", index_pages.rejects(pages))
         latest = index_pages.last_versions(index_pages.landed_bars(pages, "1m"))
-        store.table(CURRENT_INDEX_CANDLES).upsert(latest, INDEX_KEY, resolve=index_pages.last_versions)
+        together(
+            store.spark,
+            lambda: store.set_aside("raw_klines", index_pages.rejects(pages)),
+            lambda: store.table(CURRENT_INDEX_CANDLES).upsert(latest, INDEX_KEY, resolve=index_pages.last_versions),
+        )
 
 
 def upsert_index_candles(raw_klines: DataFrame, store: Store) -> DataStreamWriter:

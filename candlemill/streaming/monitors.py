@@ -12,7 +12,7 @@ from candlemill.functions.times import HOUR, MINUTE, duration_text, from_event_t
 from candlemill.operators.option_responses import outcomes
 from candlemill.operators.presence import gap_columns, presence, present_runs
 from candlemill.schemas import FLAG, LONG, NUMBER, SERIES, TEXT, TIME, record
-from candlemill.session import cached
+from candlemill.session import cached, materialize
 from candlemill.sources.store import Store
 from candlemill.sources.table import Layout
 from candlemill.streaming.sinks import each_batch
@@ -137,8 +137,8 @@ def watch_fetch_health(
     windows = counts.withColumns({"window_start": from_event_time("window.start"), "alert": alert})
 
     def update(batch: DataFrame, _: str) -> None:
-        with cached(batch):
-            if batch.count():
-                store.table(FETCH_HEALTH).upsert(batch, ["window_start"])
+        # Evaluating a stateful batch again would commit its state again.
+        changed = materialize(FETCH_HEALTH.conform(batch))
+        store.table(FETCH_HEALTH).upsert(changed, ["window_start"])
 
     return each_batch(windows, store, "fetch_health", update)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.times import moment
-from candlemill.session import scratch_folder
-from candlemill.sources.dataset import Dataset
+from candlemill.session import WRITE_OPTIONS, scratch_folder
+from candlemill.sources.dataset import file_stream
 from candlemill.sources.files import Folder
 from candlemill.streaming.sinks import catch_up
 
@@ -16,38 +18,38 @@ from candlemill.streaming.sinks import catch_up
 class Replay:
     """Lands all rows of tables, unchanged, in several deliveries. The job is restarted for each of them."""
 
-    def __init__(self, data: Dataset, deliveries: int = 3):
+    def __init__(self, spark: SparkSession, deliveries: int = 3):
         if deliveries < 2:
             raise ValueError("a replay needs at least two deliveries")
-        self._data = data
+        self._spark = spark
         self._deliveries = deliveries
-        self._folder = Folder(data.spark, scratch_folder(data.spark, "replay"))
-        self._tables: list[str] = []
-        self._cuts: list = []
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._streams = 0
+        self._cuts: list[datetime] = []
 
-    def in_order(self, table: str, time: str) -> DataFrame:
-        """A stream of the table in order of ``time``. Further tables are cut at the same moments."""
+    def in_order(self, rows: DataFrame, time: str) -> DataFrame:
+        """A stream of the rows in order of ``time``. Further streams are cut at the same moments."""
         if not self._cuts:
             shares = [place / self._deliveries for place in range(1, self._deliveries)]
-            self._cuts = self._data[table].agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+            self._cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
         passed = ((F.col(time) > moment(cut)).cast("int") for cut in self._cuts)
-        return self._stage(table, sum(passed, F.lit(0)))
+        return self._stage(rows, sum(passed, F.lit(0)))
 
-    def out_of_order(self, table: str, *together: Column | str) -> DataFrame:
-        """A stream of the table in no order. Rows that agree in ``together`` land at once."""
-        return self._stage(table, F.pmod(F.xxhash64(*together), self._deliveries))
+    def out_of_order(self, rows: DataFrame, *together: Column | str) -> DataFrame:
+        """A stream of the rows in no order. Those that agree in ``together`` land at once."""
+        return self._stage(rows, F.pmod(F.xxhash64(*together), self._deliveries))
 
     def run(self, writer: DataStreamWriter) -> None:
         """Land one delivery after the other, each time starting the job from its checkpoint."""
-        for number in range(self._deliveries):
-            for table in self._tables:
-                if self._folder.exists(staged := f"staged/{table}/delivery={number}"):
-                    self._folder.move(staged, f"landed/{table}.parquet/{number}")
-            catch_up(writer)
-
-    def _stage(self, table: str, delivery: Column) -> DataFrame:
-        rows = self._data[table].withColumn("delivery", delivery)
-        rows.write.parquet(f"{self._folder.path}/staged/{table}", partitionBy="delivery")
-        self._folder.make_folder(f"landed/{table}.parquet")
-        self._tables.append(table)
-        return Dataset(self._data.spark, f"{self._folder.path}/landed").stream(table)
+        for delivery in range(self._deliveries):
+            for stream in range(self._streams):
+                if self._folder.exists(staged := f"staged/{stream}/delivery={delivery}"):
+                    self._folder.move(staged, f"landed/{stream}/{delivery}")
+            catch_up(self._spark, writer)
+
+    def _stage(self, rows: DataFrame, delivery: Column) -> DataFrame:
+        stream, self._streams = self._streams, self._streams + 1
+        writer = rows.withColumn("delivery", delivery).write.options(**WRITE_OPTIONS)
+        writer.parquet(f"{self._folder.path}/staged/{stream}", partitionBy="delivery")
+        self._folder.make_folder(f"landed/{stream}")
+        return file_stream(self._spark, f"{self._folder.path}/landed/{stream}", rows.schema)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.sources.store import Store
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def each_batch(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> DataStreamWriter:
     """A writer that hands each batch's new or changed rows to ``handle``. The caller picks the trigger.
@@ -28,6 +30,14 @@ def each_batch(stream: DataFrame, store: Store, name: str, handle: BatchHandler)
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a stream, let it take all that has landed so far, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # Rows are written as they change, so a closing batch without data has nothing to add. A stream copies
+    # the session's settings when it starts.
+    setting = spark.conf.get(_EMPTY_BATCHES)
+    spark.conf.set(_EMPTY_BATCHES, "false")
+    try:
+        stream = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_EMPTY_BATCHES, setting)
+    stream.awaitTermination()

@@ -17,7 +17,7 @@ from candlemill.operators.asof import with_underlying_price
 from candlemill.operators.bars import tick_bar_columns
 from candlemill.operators.instruments import with_true_price_index
 from candlemill.schemas import LONG, NUMBER, PRICES, TABLES, TEXT, TIME, record
-from candlemill.session import cached
+from candlemill.session import materialize, together
 from candlemill.sources.store import Store
 from candlemill.sources.table import Layout
 from candlemill.streaming.sinks import each_batch
@@ -65,17 +65,20 @@ def build_minute_bars(ticks: DataFrame, store: Store, late_after: timedelta = 10
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        unfinished = store.table(OPEN_BARS)
-        with cached(batch):
-            clock = batch.agg(F.max("received_at")).first()[0]
-            if clock is None or unfinished.version().label == label:
-                return
-            changed = batch.where("late_tick IS NULL").select(*_BAR.names)
-            bars = unfinished.read().join(changed, ["price_index", "bar_start"], "left_anti").unionByName(changed)
-            is_finished = F.col("bar_start") <= moment(clock - late_after - MINUTE)
-            store.table(LATE_TICKS).append(batch.where("late_tick IS NOT NULL").select("late_tick.*"), label)
-            store.table(FINISHED_BARS).append(bars.where(is_finished), label)
-            unfinished.replace(bars.where(~is_finished), label)
+        # A stateful batch is evaluated exactly once, also in a replay: that is what commits its state.
+        batch, unfinished = materialize(batch.drop("window")), store.table(OPEN_BARS)
+        clock = batch.agg(F.max("received_at")).first()[0]
+        if clock is None or unfinished.version().label == label:
+            return
+        changed = batch.where("late_tick IS NULL").select(*_BAR.names)
+        bars = unfinished.read().join(changed, ["price_index", "bar_start"], "left_anti").unionByName(changed)
+        is_finished = F.col("bar_start") <= moment(clock - late_after - MINUTE)
+        together(
+            store.spark,
+            lambda: store.table(LATE_TICKS).append(batch.where("late_tick IS NOT NULL").select("late_tick.*"), label),
+            lambda: store.table(FINISHED_BARS).append(bars.where(is_finished), label),
+        )
+        unfinished.replace(bars.where(~is_finished), label)
 
     return each_batch(changes, store, "minute_bars", write)
 
@@ -110,14 +113,14 @@ def attach_underlying_prices(market_data: DataFrame, ticks: DataFrame, store: St
         if waiting.version().label == label:
             return
         arrived = with_true_price_index(batch.where("instrument_id IS NOT NULL"), store.instruments.read())
-        with cached(waiting.read().unionByName(arrived).unionByName(batch.where("instrument_id IS NULL"))) as events:
-            clocks = events.selectExpr("max(nvl2(instrument_id, ts, NULL))", "max(nvl2(tick_id, ts, NULL))").first()
-            if None not in clocks:
-                settled = moment(min(clocks))
-                store.table(PRICED_TRADES).append(_price_trades(events.where(F.col("ts") < settled)), label)
-                needed_from = F.when(F.col("instrument_id").isNull(), settled - span(MAX_PRICE_AGE)).otherwise(settled)
-                events = events.where(F.col("ts") >= needed_from)
-            waiting.replace(events, label)
+        events = materialize(waiting.read().unionByName(arrived).unionByName(batch.where("instrument_id IS NULL")))
+        clocks = events.selectExpr("max(nvl2(instrument_id, ts, NULL))", "max(nvl2(tick_id, ts, NULL))").first()
+        if None not in tuple(clocks):
+            settled = moment(min(clocks))
+            store.table(PRICED_TRADES).append(_price_trades(events.where(F.col("ts") < settled)), label)
+            needed_from = F.when(F.col("instrument_id").isNull(), settled - span(MAX_PRICE_AGE)).otherwise(settled)
+            events = events.where(F.col("ts") >= needed_from)
+        waiting.replace(events, label)
 
     return each_batch(trades.unionByName(prices, allowMissingColumns=True), store, "priced_trades", write)
 
