@@ -10,11 +10,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.jobs import audits, index_candles, instruments, lake, option_candles
+from candlemill.jobs import audits, database, index_candles, instruments, lake, option_candles
 from candlemill.jobs.collector import collect
 from candlemill.operators.option_responses import refusals
 from candlemill.plans.catalog import named_queries
 from candlemill.session import build_session
+from candlemill.sources.database import Database
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.run_log import read_log_files
 from candlemill.sources.store import INDEX_DATA, INSTRUMENTS, MARKET_DATA, Store
@@ -31,7 +32,8 @@ REPAIRS: dict[str, Callable[[Dataset, Store], DataFrame | Written]] = {
 
 UPKEEP: dict[str, Callable[[Store], DataFrame | Written]] = {
     "audit": audits.audit_candles,
-    "compact": lake.compact,
+    "compact-options": lake.compact,
+    "compact-indexes": lambda store: store.index_data.compact(),
     "refile": lake.refile,
     "hourly-bars": index_candles.build_hourly_bars,
     "ingest-log": lambda store: audits.ingest_log(store, read_log_files(store.spark, f"{store.path}/log")),
@@ -84,13 +86,27 @@ def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over what has landed since it last ran."""
     job, tables = STREAMS[args.name]
-    writer = job(*map(Dataset(spark, args.landed).stream, tables), Store(spark, args.store))
+    streams = [Dataset(spark, args.landed).stream(table, args.max_files) for table in tables]
+    writer = job(*streams, Store(spark, args.store))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
         catch_up(spark, writer)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the listed options as plain Parquet to a new folder named instruments."""
+    instruments.export_files(Dataset(spark, args.landed)["raw_instruments"], args.folder)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert a dataset's instruments and candles into the database at a JDBC URL."""
+    data, target = Dataset(spark, args.dataset), Database(spark, args.url)
+    database.write_instruments(data["instruments"], target)
+    database.write_option_candles(data["market_data"], target)
+    _report(database.write_index_candles(data["index_data"], target), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset."""
     _report(named_queries()[args.name](spark, args.dataset), args.output)
@@ -126,10 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     collecting.add_argument("--lake-mode", action="store_true", help="keep index candles in the options' table")
     streaming = command(_stream, "landed", "store", names=list(STREAMS))
     streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    streaming.add_argument("--max-files", type=int, help="work off a backlog in batches of this many files")
+    command(_export, "landed", "folder")
     sql = command(_sql, "store", "statement")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
     for reporting in (
         sql,
+        command(_database, "dataset", "url"),
         command(_repair, "landed", "store", names=list(REPAIRS)),
         command(_upkeep, "store", names=list(UPKEEP)),
         command(_query, "dataset", names=list(named_queries())),

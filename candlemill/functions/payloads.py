@@ -23,7 +23,7 @@ _STRICT_JSON = (
 )
 
 
-def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 
     Catalyst copies a projected expression into every filter that mentions it. It can't do that to the
@@ -44,7 +44,7 @@ def typed_sql(text: str, kind: T.DataType, depth: int = 0) -> str:
     """SQL that turns a value of type ``as_text(kind)`` into one of ``kind``, unreadable leaves into null."""
     match kind:
         case T.DoubleType():
-            return f"CASE WHEN {text} RLIKE '{_NUMBER_PATTERN}' THEN CAST({text} AS DOUBLE) END"
+            return f"CASE WHEN {text} RLIKE '{_NUMBER_PATTERN}' THEN try_cast({text} AS DOUBLE) END"
         case T.TimestampNTZType():
             return timestamp_sql(typed_sql(text, T.DoubleType()))
         case T.BooleanType():

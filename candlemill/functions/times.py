@@ -50,7 +50,8 @@ def duration_text(length: timedelta) -> str:
 def _epoch_micros(time: Column | str) -> Column:
     exact = F.call_function("div", column(time) - moment(EPOCH), span(MICROSECOND))
     # In a UTC session a plain cast is right too, and much faster. Catalyst keeps only one of the two.
-    return F.when(F.expr("current_timezone() IN ('UTC', 'Etc/UTC')"), F.unix_micros(column(time).cast("timestamp_ltz"))).otherwise(exact)
+    cast = F.unix_micros(column(time).cast("timestamp_ltz"))
+    return F.when(F.expr("current_timezone() IN ('UTC', 'Etc/UTC')"), cast).otherwise(exact)
 
 
 def to_epoch(time: Column | str, unit: timedelta) -> Column:
@@ -83,6 +84,11 @@ def window_start(time: Column | str, step: timedelta) -> Column:
     return F.window(time, duration_text(step))["start"]
 
 
+def minute_offset(time: Column | str) -> Column:
+    """Microseconds into the minute; 0 on the grid."""
+    return F.pmod(_epoch_micros(time), MINUTE // MICROSECOND)
+
+
 def day_of(time: Column | str) -> Column:
     """The UTC date."""
     return column(time).cast("date")

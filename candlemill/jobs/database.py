@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.jobs.loading import during
 from candlemill.operators.instruments import with_steps_as_json
 from candlemill.schemas import INDEX_KEY, OPTION_KEY, SERIES
 from candlemill.sources.database import Database, KeyedTable
+from candlemill.sources.pruning import during
 
 
 def write_instruments(instruments: DataFrame, database: Database) -> DataFrame:

@@ -13,13 +13,14 @@ from candlemill.functions.intervals import check_interval
 from candlemill.functions.keys import index_data_id
 from candlemill.functions.times import HOUR, floor_time, moment, span
 from candlemill.jobs import marks
-from candlemill.jobs.loading import LoadReport, already_stored, during, not_stored
+from candlemill.jobs.loading import LoadReport, already_stored, not_stored
 from candlemill.operators import gaps, index_pages
 from candlemill.operators.bars import resample
 from candlemill.operators.high_water import past_marks
 from candlemill.operators.ordering import first_per_key
 from candlemill.schemas import FETCH_ORDER, INDEX_KEY, LONG, OHLC, PRICES, SERIES, TEXT, TIME, record
 from candlemill.session import cached, materialize, together
+from candlemill.sources.pruning import during
 from candlemill.sources.store import Store, yearly_layout
 from candlemill.sources.table import Layout, Written
 
@@ -28,9 +29,8 @@ MISSING_RANGES = Layout(
 )
 
 BAR_KEY = [*SERIES, "bar_start"]
-HOURLY_BARS = yearly_layout(
-    "index_hourly_bars", record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, candles=LONG), "bar_start"
-)
+_BAR = record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, candles=LONG)
+HOURLY_BARS = yearly_layout("index_hourly_bars", _BAR, "bar_start")
 
 
 def _append_past_marks(store: Store, bars: DataFrame) -> Written:
@@ -108,7 +108,7 @@ def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
     with cached(index_pages.last_versions(bars).select(*schemas.INDEX_DATA.names)) as latest:
         old = already_stored(table.read(), latest, INDEX_KEY).select(*INDEX_KEY, F.struct(*OHLC).alias("old"))
         changes = materialize(latest.join(old, INDEX_KEY, "left").where(~F.struct(*OHLC).eqNullSafe(F.col("old"))))
-    written = table.upsert(changes, INDEX_KEY)
+    written = table.upsert(changes, INDEX_KEY, time="timestamp")
     return written.rows.join(changes.select(*INDEX_KEY, "old"), INDEX_KEY).selectExpr(
         *INDEX_KEY, "IF(old IS NULL, 'insert', 'update') AS action", *OHLC, "old.close AS old_close"
     )
@@ -133,5 +133,5 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
     neighbours = during(stored, first, last).withColumn("bar_start", floor_time("timestamp", HOUR))
     touched = neighbours.join(new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").select(*new.columns)
     with cached(resample(new.union(touched), ["1h"])) as rebuilt:
-        store.table(HOURLY_BARS).upsert(rebuilt, BAR_KEY)
+        store.table(HOURLY_BARS).upsert(rebuilt, BAR_KEY, time="bar_start")
     return table.append(new)

@@ -62,7 +62,7 @@ def compact(store: Store) -> DataFrame:
     """Rewrite the table without copies and into few files, and compare each partition before and after."""
     table = store.market_data
     before = table.read()
-    table.replace(before.select(*MARKET_DATA.schema.names).distinct())
+    table.compact()
     copies = before.groupBy(*PARTITION, *OPTION_KEY, "index_name").count()
     old = copies.groupBy(*PARTITION).agg(
         F.sum("count").alias("rows_before"), F.expr("count_if(count > 1) AS repeated_candles")
@@ -71,7 +71,9 @@ def compact(store: Store) -> DataFrame:
         F.count("*").alias("rows_after"), F.count_distinct("file").alias("files")
     )
     plain_names = (f"{name} AS {name.removeprefix('p_')}" for name in PARTITION)
-    return old.join(new, PARTITION, "left").selectExpr(*plain_names, "rows_before", "rows_after", "repeated_candles", "files")
+    return old.join(new, PARTITION, "left").selectExpr(
+        *plain_names, "rows_before", "rows_after", "repeated_candles", "files"
+    )
 
 
 def refile(store: Store) -> DataFrame:

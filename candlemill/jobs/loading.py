@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlemill.functions.times import moment
+from candlemill.sources.pruning import around
 from candlemill.sources.table import Written
 
-_YEAR_COLUMNS = ("year", "p_year")
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -33,26 +29,13 @@ class LoadReport:
         return self.appended.rows
 
 
-def during(stored: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
-    """The stored candles from ``first`` through ``last``; none if there are no bounds.
-
-    A filter on the timestamp only skips row groups, so the year partitions are filtered too.
-    """
-    if first is None:
-        return stored.where("false")
-    for name in set(_YEAR_COLUMNS).intersection(stored.columns):
-        stored = stored.where(F.col(name).between(first.year, last.year))
-    return stored.where(F.col("timestamp").between(moment(first), moment(last)))
-
-
 def already_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """One stored candle for each key that ``offered``, which should be cached or materialized, has too.
 
     Only the offered stretch of time is read. The store is the left side of the join, so it isn't shuffled
     when Spark finds the offered keys small enough to broadcast.
     """
-    first, last = offered.agg(F.min("timestamp"), F.max("timestamp")).first()
-    return during(stored, first, last).join(offered, list(key), "left_semi").dropDuplicates(list(key))
+    return around(stored, offered).join(offered, list(key), "left_semi").dropDuplicates(list(key))
 
 
 def not_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:

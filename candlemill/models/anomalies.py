@@ -32,9 +32,9 @@ _PEER_WEIGHT = 10
 def _largest_moves(market_data: DataFrame, index_data: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each distinct candle's largest mark as ``signal`` and ``move``, and its price ``step``, both as log ratios."""
     prices = [f"IF({name} > 0, {name}, NULL) AS {name}" for name in OHLC]
-    options = with_true_price_index(market_data, instruments, "tick_size").selectExpr(
-        "'option' AS source", "exchange", "instrument_id AS series", "price_index AS peers", "tick_size", "timestamp", *prices
-    )
+    naming = ["'option' AS source", "exchange", "instrument_id AS series", "price_index AS peers"]
+    filed = with_true_price_index(market_data, instruments, "tick_size")
+    options = filed.selectExpr(*naming, "tick_size", "timestamp", *prices)
     indexes = index_data.selectExpr("'index'", "exchange", "index_name", "exchange", "NULL", "timestamp", *prices)
     series = [*_SERIES, "peers"]
     in_order = Window.partitionBy(*series, "day").orderBy("timestamp")
@@ -54,7 +54,7 @@ def _largest_moves(market_data: DataFrame, index_data: DataFrame, instruments: D
     """
     step = f"greatest(tick_size / least({', '.join(OHLC)}), {_FINEST_STEP}) AS step"
     return (
-        by_day(options.union(indexes), series, _NEIGHBOURHOOD, _NEIGHBOURHOOD)
+        by_day(options.union(indexes), series, _NEIGHBOURHOOD, _NEIGHBOURHOOD, whole=True)
         .withColumn("minute", to_epoch("timestamp", MINUTE))
         .withColumns({"away": departure("open", "close", F.lag), "back": departure("close", "open", F.lead)})
         .where("is_own")

@@ -9,6 +9,7 @@ from candlemill.functions.black_scholes import implied_volatility
 from candlemill.functions.times import HOUR, YEAR, elapsed, window_start
 from candlemill.models.least_squares import fit_plane
 from candlemill.operators.asof import with_underlying_price
+from candlemill.operators.lookups import look_up
 
 # Below this share of the underlying price, a premium says more about the price step than about volatility.
 _MIN_PREMIUM = 0.001
@@ -20,10 +21,9 @@ def hourly_trades(market_data: DataFrame, instruments: DataFrame, ticks: DataFra
         "option_type IN ('call', 'put') AND instrument_type IN ('reversed', 'linear') AND strike > 0"
     )
     terms = ["instrument_id", "price_index", "option_type", "instrument_type", "strike", "expiration_timestamp"]
+    trades = market_data.where("volume > 0 AND close > 0").select("instrument_id", "timestamp", "close")
     last_trades = (
-        market_data.where("volume > 0 AND close > 0")
-        .select("instrument_id", "timestamp", "close")
-        .join(options.select(*terms), "instrument_id")
+        look_up(trades, options.select(*terms))
         .where("timestamp < expiration_timestamp")
         .groupBy(*terms, window_start("timestamp", HOUR).alias("hour"))
         .agg(F.max("timestamp").alias("timestamp"), F.max_by("close", "timestamp").alias("close"))

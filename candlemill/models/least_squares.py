@@ -16,20 +16,29 @@ def fit_plane(rows: DataFrame, key: Sequence[str], y: str, a: str, b: str, **ext
 
     Where many planes fit equally well, ``is_unique`` is false and the one that leans on ``a`` is returned.
     """
+
+    def variance(name: str) -> Column:
+        # Rounding can leave a trace of variance in equal values.
+        return F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0)
+
+    roles = {"y": y, "a": a, "b": b}
     moments = rows.groupBy(*key).agg(
         F.count("*").alias("points"),
-        *(F.expr(f"avg({name}) AS mean_{role}") for role, name in zip("yab", (y, a, b))),
-        *(F.expr(f"IF(min({name}) < max({name}), var_pop({name}), 0) AS {role * 2}") for role, name in zip("yab", (y, a, b))),
+        *(F.avg(name).alias(f"mean_{role}") for role, name in roles.items()),
+        *(variance(name).alias(role + role) for role, name in roles.items()),
         F.covar_pop(a, b).alias("ab"),
         F.covar_pop(a, y).alias("ya"),
         F.covar_pop(b, y).alias("yb"),
         *(value.alias(name) for name, value in extra.items()),
     )
-    determinant = "(aa * bb - ab * ab)"
-    solved = moments.withColumn("is_unique", F.expr(f"coalesce({determinant} > {_COLLINEAR} * aa * bb, false)")).selectExpr(
-        "*",
-        f"CASE WHEN is_unique THEN (ya * bb - yb * ab) / {determinant} WHEN aa > 0 THEN ya / aa ELSE 0 END AS slope_a",
-        f"CASE WHEN is_unique THEN (yb * aa - ya * ab) / {determinant} WHEN aa = 0 AND bb > 0 THEN yb / bb ELSE 0 END AS slope_b",
+    solved = (
+        moments.withColumn("determinant", F.expr("aa * bb - ab * ab"))
+        .withColumn("is_unique", F.expr(f"coalesce(determinant > {_COLLINEAR} * aa * bb, false)"))
+        .selectExpr(
+            "*",
+            "IF(is_unique, (ya * bb - yb * ab) / determinant, IF(aa > 0, ya / aa, 0)) AS slope_a",
+            "IF(is_unique, (yb * aa - ya * ab) / determinant, IF(aa = 0 AND bb > 0, yb / bb, 0)) AS slope_b",
+        )
     )
     return solved.selectExpr(
         *key,

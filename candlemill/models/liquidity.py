@@ -81,7 +81,9 @@ def next_hour_trading(market_data: DataFrame, predict_from: datetime) -> DataFra
     """
     examples = materialize(_trading_hours(market_data))
     past = examples.where(F.col("hour_start") < moment(predict_from - HOUR))
-    past = past.select(array_to_vector("features").alias("features"), F.col("traded_next").cast("double").alias("label"))
+    past = past.select(
+        array_to_vector("features").alias("features"), F.col("traded_next").cast("double").alias("label")
+    )
     upcoming = examples.where(F.col("hour_start") >= moment(predict_from))
     count, positives = past.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < positives < count:

@@ -37,6 +37,5 @@ def forecast_ranges(index_data: DataFrame, train_before: datetime, min_candles:
     predicted = F.lit(None).cast("double")
     if fit.is_unique:
         predicted = fit.intercept + fit.slope_a * F.col("last") + fit.slope_b * F.col("second_last")
-    return examples.where(~is_past).select(
-        *SERIES, "hour_start", "actual", predicted.alias("predicted"), F.lit(fit.points).cast("long").alias("training_rows")
-    )
+    forecast = {"predicted": predicted, "training_rows": F.lit(fit.points).cast("long")}
+    return examples.where(~is_past).withColumns(forecast).select(*SERIES, "hour_start", "actual", *forecast)

@@ -108,7 +108,10 @@ def _listed_at_close(instruments: DataFrame, ticks: DataFrame) -> DataFrame:
     priced = ticks.where("price > 0")
     closes = latest_prices(priced, day_of("ts").alias("day"))
     history = priced.groupBy("price_index").agg(day_of(F.min("ts")).alias("first"), day_of(F.max("ts")).alias("last"))
-    life = {"first": F.greatest("first", day_of("creation_timestamp")), "last": F.least("last", day_of("expiration_timestamp"))}
+    life = {
+        "first": F.greatest("first", day_of("creation_timestamp")),
+        "last": F.least("last", day_of("expiration_timestamp")),
+    }
     return (
         instruments.where("option_type IN ('call', 'put') AND strike > 0 AND expiration_timestamp IS NOT NULL")
         .join(history, "price_index")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.intervals import MONTH, bar_end, bar_start_micros, check_interval, grain, length
 from candlemill.functions.times import DAY, HOUR, MICROSECOND, MINUTE, from_epoch, to_epoch, window_start
-from candlemill.operators.periods import by_period
+from candlemill.operators.periods import gather, unpack
 from candlemill.schemas import OHLC, OHLCV, OPTION_KEY, SERIES
 
 
@@ -74,7 +74,9 @@ def resample(candles: DataFrame, intervals: Sequence[str], key: Sequence[str] =
         # No bar crosses midnight, so one shuffle by day serves every interval.
         place = ["day"]
         pieces = pieces.withColumn("day", bar_start_micros("piece", "1d")).repartition(*key, "day")
-    choices = (F.when(F.col("size") == size // MICROSECOND, _bars_holding("piece", names)) for size, names in groups.items())
+    choices = (
+        F.when(F.col("size") == size // MICROSECOND, _bars_holding("piece", names)) for size, names in groups.items()
+    )
     bars = (
         pieces.select("*", F.inline(F.coalesce(*choices)))
         .groupBy(*key, *place, "bar_interval", "start")
@@ -104,7 +106,7 @@ def resample_options(market_data: DataFrame, resolution: int) -> DataFrame:
     bar = ["instrument_id", "bar_start"]
     candles = market_data.select(*OPTION_KEY, *OHLCV, window_start("timestamp", resolution * MINUTE).alias("bar_start"))
     return (
-        by_period(candles, bar)
+        unpack(gather(candles, bar))
         .groupBy(*bar)
         .agg(
             F.expr("min_by(open, nvl2(open, timestamp, NULL)) AS open"),

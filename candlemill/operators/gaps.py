@@ -144,7 +144,8 @@ def option_coverage(instruments: DataFrame, market_data: DataFrame) -> DataFrame
 def fill_grid(index_data: DataFrame, longest_hole: timedelta = HOUR) -> DataFrame:
     """Each series on whole minutes, with holes up to ``longest_hole`` bridged by the close before them."""
     closed = index_data.where("close IS NOT NULL").select(*INDEX_KEY, *OHLC)
-    candles = by_day(closed, SERIES, after=longest_hole + MINUTE).withColumn("minute", to_epoch("timestamp", MINUTE))
+    days = by_day(closed, SERIES, after=longest_hole + MINUTE, whole=True)
+    candles = days.withColumn("minute", to_epoch("timestamp", MINUTE))
     hole = F.lead("minute").over(Window.partitionBy(*SERIES, "day").orderBy("timestamp")) - F.col("minute") - 1
     # A negative hole means that a later row of the same minute follows.
     latest = candles.withColumn("hole", hole).where("is_own AND (hole IS NULL OR hole >= 0)")

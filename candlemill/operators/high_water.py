@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import MINUTE, SECOND, elapsed, moment, span, to_epoch, year_start
+from candlemill.operators.lookups import look_up
 from candlemill.operators.ordering import with_position
 from candlemill.schemas import SERIES
 
@@ -27,7 +28,7 @@ def series_marks(index_data: DataFrame) -> DataFrame:
 
 def past_marks(bars: DataFrame, marks: DataFrame) -> DataFrame:
     """The index bars after their series' mark, and all bars of series that have none."""
-    return bars.join(marks, SERIES, "left").where("mark IS NULL OR timestamp > mark").drop("mark")
+    return look_up(bars, marks, "left", SERIES).where("mark IS NULL OR timestamp > mark").drop("mark")
 
 
 def load_progress(instruments: DataFrame, marks: DataFrame, include_unloaded: bool = False) -> DataFrame:
@@ -53,7 +54,7 @@ def open_ranges(instruments: DataFrame, marks: DataFrame) -> DataFrame:
 def within_ranges(candles: DataFrame, ranges: DataFrame) -> DataFrame:
     """The landed candles inside their instrument's open range, with its name and price_index."""
     terms = ranges.select("instrument_id", "instrument_name", "price_index", "range_start", "range_end")
-    joined = candles.drop("instrument_name").join(terms, "instrument_id")
+    joined = look_up(candles.drop("instrument_name"), terms)
     return joined.where("timestamp BETWEEN range_start AND range_end").drop("range_start", "range_end")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from candlemill.functions.intervals import INTERVALS, check_interval
 from candlemill.functions.keys import index_data_id, price_index_of_symbol
-from candlemill.functions.payloads import read_json, timestamp_sql, with_parsed
+from candlemill.functions.payloads import evaluate_once, read_json, timestamp_sql
 from candlemill.operators.ordering import first_per_key, last_per_key
 from candlemill.operators.responses import as_rejects, once_each
 from candlemill.schemas import FETCH_ORDER, INDEX_KEY, NUMBER, OHLC, SERIES
@@ -23,7 +23,7 @@ _REASON = f"""
 
 def read_pages(raw_klines: DataFrame) -> DataFrame:
     """Each page once, with its parsed ``body`` and, if it can't be loaded, a ``reason``."""
-    parsed = with_parsed(once_each(raw_klines), "body", read_json("payload", ArrayType(ArrayType(NUMBER))))
+    parsed = evaluate_once(once_each(raw_klines), "body", read_json("payload", ArrayType(ArrayType(NUMBER))))
     return parsed.withColumn("reason", F.expr(_REASON))
 
 

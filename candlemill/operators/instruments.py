@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import midnight, moment
+from candlemill.operators.lookups import look_up
 from candlemill.schemas import EXCHANGE_FIELDS
 
 
@@ -76,11 +77,11 @@ def with_steps_as_json(instruments: DataFrame) -> DataFrame:
 def with_true_price_index(candles: DataFrame, instruments: DataFrame, *terms: str) -> DataFrame:
     """Give candles their instrument's price_index where it has one, and its columns ``terms``."""
     known = instruments.select("instrument_id", F.col("price_index").alias("_true_index"), *terms)
-    joined = candles.join(known, "instrument_id", "left")
+    joined = look_up(candles, known, "left")
     return joined.withColumn("price_index", F.coalesce("_true_index", "price_index")).drop("_true_index")
 
 
 def misfiled(candles: DataFrame, instruments: DataFrame) -> DataFrame:
     """The candles whose price_index isn't their instrument's, with that as ``new_price_index``."""
     known = instruments.selectExpr("instrument_id", "price_index AS new_price_index")
-    return candles.join(known, "instrument_id").where("price_index != new_price_index")
+    return look_up(candles, known).where("price_index != new_price_index")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.payloads import read_result_records, record_field_sql, with_parsed
-from candlemill.functions.times import HOUR, to_epoch
+from candlemill.functions.payloads import evaluate_once, read_result_records, record_field_sql
 from candlemill.operators.ordering import last_per_key, with_running
 from candlemill.operators.responses import as_rejects, once_each
 from candlemill.schemas import EXCHANGE_FIELDS, FETCH_ORDER
@@ -26,7 +25,7 @@ class SchemaDrift(ValueError):
 
 def read_listings(landed: DataFrame) -> DataFrame:
     """Each response once, with its parsed ``records``, which are null if it brings no list."""
-    return with_parsed(once_each(landed), "records", read_result_records("payload"))
+    return evaluate_once(once_each(landed), "records", read_result_records("payload"))
 
 
 def current_currencies(currency_lists: DataFrame) -> DataFrame:
@@ -92,7 +91,9 @@ def listing_coverage(currencies: DataFrame, listings: DataFrame, instruments: Da
     options = listings.where("kind = 'option'")
     # A response without identified records still counts, as one row without an id.
     ids = f"transform(filter(records, fields -> {_IDENTIFIED}), fields -> fields['instrument_id'])"
-    requests = options.selectExpr("currency", "fetched_at", "records IS NOT NULL AS is_good", f"posexplode_outer({ids}) AS (place, instrument_id)")
+    requests = options.selectExpr(
+        "currency", "fetched_at", "records IS NOT NULL AS is_good", f"posexplode_outer({ids}) AS (place, instrument_id)"
+    )
     per_instrument = requests.groupBy("currency", "instrument_id").agg(
         F.expr("count_if(coalesce(place, 0) = 0) AS responses"),
         F.expr("count_if(NOT is_good) AS failed"),
@@ -141,13 +142,13 @@ def schema_drift(listings: DataFrame) -> DataFrame:
 
 def instrument_history(listings: DataFrame) -> DataFrame:
     """Numbered versions of each instrument's tracked fields, each valid until the next one starts."""
-    key, order, hour = ["instrument_id"], ["fetched_at"], to_epoch("fetched_at", HOUR)
+    key, order = ["instrument_id"], ["fetched_at"]
     terms = F.max_by(F.struct(*TRACKED_FIELDS), F.struct("response_id", "position")).alias("terms")
     states = listed_records(listings).groupBy("instrument_id", "fetched_at").agg(terms)
-    states = with_running(states, key, order, hour, earlier={"previous": ("max", F.struct("fetched_at", "terms"))})
+    states = with_running(states, key, order, earlier={"previous": ("max", F.struct("fetched_at", "terms"))})
     changes = states.where("NOT terms <=> previous.terms").drop("previous")
     versions = with_running(
-        changes, key, order, hour, earlier={"older": ("sum", F.lit(1))}, later={"valid_to": ("min", "fetched_at")}
+        changes, key, order, earlier={"older": ("sum", F.lit(1))}, later={"valid_to": ("min", "fetched_at")}
     )
     return versions.selectExpr(
         "instrument_id",

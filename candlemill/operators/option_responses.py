@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from candlemill.functions.keys import option_data_id, price_index_of_option
-from candlemill.functions.payloads import read_json, timestamp_sql, with_parsed
-from candlemill.functions.times import MINUTE, to_epoch
+from candlemill.functions.payloads import evaluate_once, read_json, timestamp_sql
 from candlemill.operators.ordering import with_running
 from candlemill.operators.responses import as_rejects, once_each
 from candlemill.schemas import NUMBER, OHLCV, TEXT, record
@@ -37,7 +36,7 @@ _DETAIL = "CASE reason WHEN 'error' THEN body.error.data.reason WHEN 'bad_status
 
 def read_responses(raw_candles: DataFrame) -> DataFrame:
     """Each response once, with its parsed ``body`` and, if it can't be loaded, a ``reason`` and ``detail``."""
-    parsed = with_parsed(once_each(raw_candles), "body", read_json("payload", _BODY))
+    parsed = evaluate_once(once_each(raw_candles), "body", read_json("payload", _BODY))
     return parsed.withColumn("reason", F.expr(_REASON)).withColumn("detail", F.expr(_DETAIL))
 
 
@@ -83,7 +82,7 @@ def as_market_data(candles: DataFrame, exchange: str = OPTIONS_EXCHANGE) -> Data
 
 def outcomes(raw_candles: DataFrame) -> DataFrame:
     """How each request ended: 'ok', 'no_data' or 'failed'. Arrays aren't read, and copies stay."""
-    parsed = with_parsed(raw_candles, "body", read_json("payload", record(status=TEXT)))
+    parsed = evaluate_once(raw_candles, "body", read_json("payload", record(status=TEXT)))
     outcome = "IF(body.status IN ('ok', 'no_data'), body.status, 'failed') AS outcome"
     return parsed.selectExpr("response_id", "instrument_id", "fetched_at", outcome)
 
@@ -91,7 +90,7 @@ def outcomes(raw_candles: DataFrame) -> DataFrame:
 def refusals(raw_candles: DataFrame) -> DataFrame:
     """Per instrument_name: how often the exchange said that it doesn't know it, and when it last did."""
     return (
-        with_parsed(raw_candles.where("instrument_name IS NOT NULL"), "body", read_json("payload", _OUTCOME))
+        evaluate_once(raw_candles.where("instrument_name IS NOT NULL"), "body", read_json("payload", _OUTCOME))
         .where(F.col("body.error.data.reason") == NOT_FOUND)
         .groupBy("instrument_name")
         .agg(F.count_distinct("response_id").alias("refusals"), F.max("fetched_at").alias("refused_at"))
@@ -102,13 +101,8 @@ def failure_streaks(raw_candles: DataFrame) -> DataFrame:
     """Runs of consecutive failed requests per instrument. Failures that share their next success are a run."""
     requests = outcomes(raw_candles.where("instrument_id IS NOT NULL")).distinct()
     success = F.expr("IF(outcome != 'failed', struct(fetched_at, response_id), NULL)")
-    requests = with_running(
-        requests,
-        ["instrument_id"],
-        ["fetched_at", "response_id"],
-        to_epoch("fetched_at", 5 * MINUTE),
-        later={"recovery": ("min", success)},
-    )
+    order = ["fetched_at", "response_id"]
+    requests = with_running(requests, ["instrument_id"], order, later={"recovery": ("min", success)})
     streaks = (
         requests.where("outcome = 'failed'")
         .groupBy("instrument_id", "recovery")

@@ -41,19 +41,21 @@ def with_running(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    block: Column,
     earlier: Running | None = None,
     later: Running | None = None,
 ) -> DataFrame:
     """Add a sum, max or min over all strictly earlier or later rows of the same key; null if there are none.
 
     ``earlier`` and ``later`` map each new column to ``(kind, value)``. A maximum of ``struct(time, x)``
-    carries the last ``x`` forward. ``block`` must rise with ``order``, like the hour of a timestamp: rows
-    are only sorted within a block, and one summary row per block carries the rest. Keys must not be null.
+    carries the last ``x`` forward. Keys must not be null.
+
+    The rows are cut into ranges of about equal size, so a hot key spans many. They are only sorted within a range,
+    and one summary row per key and range carries the rest.
     """
     wanted = [(name, *rule, F.asc) for name, rule in (earlier or {}).items()]
     wanted += [(name, *rule, F.desc) for name, rule in (later or {}).items()]
-    rows, block_key = materialize(rows.withColumn("_block", block)), [*key, "_block"]
+    rows = materialize(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
+    stretch = [*key, "_range"]
 
     def before(partition: Sequence[str], columns: Sequence[str], direction):
         window = Window.partitionBy(*partition).orderBy(*map(direction, columns))
@@ -64,12 +66,12 @@ def with_running(
         aggregate, combine = _RUNNING[kind]
         carried = f"_outside_{name}"
         totals.append(aggregate(value).alias(carried))
-        outside[carried] = aggregate(carried).over(before(key, ["_block"], direction))
-        inside[name] = aggregate(value).over(before(block_key, order, direction))
+        outside[carried] = aggregate(carried).over(before(key, ["_range"], direction))
+        inside[name] = aggregate(value).over(before(stretch, order, direction))
         combined[name] = combine(F.col(carried), F.col(name))
 
-    blocks = rows.groupBy(*block_key).agg(*totals).withColumns(outside)
-    return rows.withColumns(inside).join(blocks, block_key).withColumns(combined).drop("_block", *outside)
+    summaries = rows.groupBy(*stretch).agg(*totals).withColumns(outside)
+    return rows.withColumns(inside).join(summaries, stretch).withColumns(combined).drop("_range", *outside)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

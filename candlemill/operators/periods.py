@@ -1,9 +1,9 @@
-"""Drop the copies among candles and bring each series' period to one task, in a single shuffle.
+"""Drop the copies among candles while keeping each series' period together.
 
-``distinct()`` would scatter a period's candles over all partitions, and the aggregate or window that follows
-would have to shuffle them again. Here they are gathered into one set per series and period on the map side.
-A set is bounded by the calendar, 1,440 minute candles in a day, however many copies there are and whatever
-share of the table the series holds.
+``distinct()`` would scatter a period's candles over all partitions, and the aggregate or window that follows would
+have to shuffle them again row by row. Here they are gathered into sets on the map side. A set takes only the candles
+of one series and period that lie at the same offset into their minute. So it never has more rows than the period has
+minutes, whatever the number of copies and off-grid rows, and whatever share of the table the series holds.
 """
 
 from __future__ import annotations
@@ -11,22 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, MICROSECOND, day_of, to_epoch
+from candlemill.functions.times import DAY, MICROSECOND, day_of, minute_offset, to_epoch
 
 _NO_TIME = timedelta(0)
 
 
-def by_period(candles: DataFrame, key: Sequence[str], having: Column | None = None) -> DataFrame:
-    """The distinct rows, partitioned by ``key``: a series and a period. Select the needed columns first.
-
-    ``having`` leaves out whole periods by a condition on ``rows``, the array of their rows.
-    """
+def gather(candles: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per ``key``, a series and a period, and per ``offset``: the distinct ``rows``. Select their columns first."""
     others = [name for name in candles.columns if name not in key]
-    gathered = candles.groupBy(*key).agg(F.collect_set(F.struct(*others)).alias("rows"))
-    return (gathered if having is None else gathered.where(having)).select(*key, F.inline("rows"))
+    offset = minute_offset("timestamp").alias("offset")
+    return candles.groupBy(*key, offset).agg(F.collect_set(F.struct(*others)).alias("rows"))
+
+
+def unpack(gathered: DataFrame) -> DataFrame:
+    """Gathered sets as single rows again, in the partitions where they are."""
+    return gathered.select("*", F.inline("rows")).drop("rows")
 
 
 def with_overlap(candles: DataFrame, length: timedelta, before: timedelta, after: timedelta = _NO_TIME) -> DataFrame:
@@ -51,12 +53,21 @@ def with_overlap(candles: DataFrame, length: timedelta, before: timedelta, after
 
 
 def by_day(
-    candles: DataFrame, series: Sequence[str], before: timedelta = _NO_TIME, after: timedelta = _NO_TIME
+    candles: DataFrame,
+    series: Sequence[str],
+    before: timedelta = _NO_TIME,
+    after: timedelta = _NO_TIME,
+    whole: bool = False,
 ) -> DataFrame:
-    """The distinct rows with their ``day``, partitioned by series and day, and optionally ``with_overlap``."""
+    """The distinct rows with their ``day``, optionally ``with_overlap``, partitioned by series, day and offset.
+
+    With ``whole`` they are partitioned by series and day alone, for a window over all offsets. That moves the sets a
+    second time, which costs far less than moving their rows.
+    """
     if before or after:
         lent = with_overlap(candles, DAY, before, after)
         dated = lent.withColumn("day", F.expr("date_from_unix_date(int(period))")).drop("period")
     else:
         dated = candles.withColumn("day", day_of("timestamp"))
-    return by_period(dated, [*series, "day"])
+    sets = gather(dated, [*series, "day"])
+    return unpack(sets.repartition(*series, "day") if whole else sets)

@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import MICROSECOND, MINUTE, from_epoch, to_epoch
+from candlemill.functions.times import MINUTE, from_epoch, minute_offset, to_epoch
 
 WORD = 60
 
@@ -38,8 +38,7 @@ def presence(rows: DataFrame, key: Sequence[str], *extra: Column, step: timedelt
 
 def exact_presence(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """``presence`` on minutes with a word per offset into the minute, so that each timestamp has its own bit."""
-    offset = F.pmod(to_epoch("timestamp", MICROSECOND), MINUTE // MICROSECOND)
-    return presence(rows.withColumn("_offset", offset), [*key, "_offset"], *extra).drop("_offset")
+    return presence(rows.withColumn("_offset", minute_offset("timestamp")), [*key, "_offset"], *extra).drop("_offset")
 
 
 def count_distinct_times(rows: DataFrame, key: Sequence[str]) -> DataFrame:

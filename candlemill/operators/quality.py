@@ -7,14 +7,16 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.keys import price_index_of_symbol
+from candlemill.functions.payloads import evaluate_once
 from candlemill.functions.times import HOUR, MICROSECOND, MINUTE, floor_time, to_epoch, window_start
 from candlemill.operators.asof import latest_prices
+from candlemill.operators.lookups import look_up
 from candlemill.operators.ordering import last_per_key
-from candlemill.operators.periods import by_period, with_overlap
+from candlemill.operators.periods import gather, unpack, with_overlap
 from candlemill.operators.presence import count_distinct_times
 from candlemill.schemas import FETCH_ORDER, INDEX_KEY, OHLCV, OPTION_KEY, SERIES
 from candlemill.session import materialize
@@ -34,10 +36,9 @@ OPTION_RULES = {
 
 def _offenders(candles: DataFrame, source: str, series: str, rules: Mapping[str, str]) -> DataFrame:
     tests = {name: F.expr(rules[name]) for name in sorted(rules)}
-    broken: Column = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
-    offenders = candles.where(reduce(or_, tests.values())).select(
-        F.lit(source).alias("source"), "exchange", F.col(series).alias("series"), "timestamp", *OHLCV, broken.alias("rules")
-    )
+    broken = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    naming = [F.lit(source).alias("source"), "exchange", F.col(series).alias("series"), "timestamp"]
+    offenders = candles.where(reduce(or_, tests.values())).select(*naming, *OHLCV, broken.alias("rules"))
     return offenders.groupBy(*offenders.columns).agg(F.count("*").alias("copies"))
 
 
@@ -49,7 +50,7 @@ def rule_violations(market_data: DataFrame, index_data: DataFrame, instruments:
         floor_time("creation_timestamp", MINUTE).alias("first_minute"),
         "expiration_timestamp",
     )
-    options = market_data.join(lives, "instrument_id", "left")
+    options = look_up(market_data, lives, "left")
     indexes = index_data.withColumn("volume", F.lit(None).cast("double"))
     return _offenders(options, "option", "instrument_id", PRICE_RULES | OPTION_RULES).union(
         _offenders(indexes, "index", "index_name", PRICE_RULES)
@@ -59,12 +60,13 @@ def rule_violations(market_data: DataFrame, index_data: DataFrame, instruments:
 def off_tick_trades(market_data: DataFrame, instruments: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Traded candles whose close is more than ``tolerance`` ticks off the price step that applies to it."""
     applying = "filter(tick_size_steps, step -> step.above_price < close AND step.tick_size IS NOT NULL)"
+    steps = instruments.select("instrument_id", "tick_size", "tick_size_steps")
+    trades = look_up(market_data.where("volume > 0 AND close > 0"), steps)
     ticks = F.try_divide("close", "effective_tick")
     return (
-        market_data.where("volume > 0 AND close > 0")
-        .join(instruments.select("instrument_id", "tick_size", "tick_size_steps"), "instrument_id")
-        .selectExpr(*OPTION_KEY, "close", f"explode(array(coalesce(array_max({applying}).tick_size, tick_size))) AS effective_tick")
+        evaluate_once(trades, "effective_tick", F.expr(f"coalesce(array_max({applying}).tick_size, tick_size)"))
         .where((F.col("effective_tick") > 0) & (F.abs(ticks - F.rint(ticks)) > tolerance))
+        .select(*OPTION_KEY, "close", "effective_tick")
         .distinct()
     )
 
@@ -76,16 +78,15 @@ def price_spikes(
     candles = index_data.where("close IS NOT NULL").select(*INDEX_KEY, "close")
     key = [*SERIES, "period"]
     # A median lies between the extremes, so a period whose closes all stay within the threshold has no spike.
-    restless = F.array_max("rows.close") >= F.array_min("rows.close") * (1 + threshold)
-    recent = (
-        Window.partitionBy(*key)
-        .orderBy(to_epoch("timestamp", MICROSECOND))
-        .rangeBetween(-(history // MICROSECOND), -1)
-    )
+    period = Window.partitionBy(*key)
+    highest, lowest = F.max(F.array_max("rows.close")).over(period), F.min(F.array_min("rows.close")).over(period)
+    sets = gather(with_overlap(candles, 2 * history, before=history), key)
+    restless = sets.withColumn("moves", highest >= lowest * (1 + threshold)).where("moves")
+    recent = period.orderBy(to_epoch("timestamp", MICROSECOND)).rangeBetween(-(history // MICROSECOND), -1)
     closes = F.sort_array(F.collect_list(F.expr("IF(close > 0, close, NULL)")).over(recent))
     median = "(get(closes, int((size(closes) - 1) div 2)) + get(closes, int(size(closes) div 2))) / 2"
     return (
-        by_period(with_overlap(candles, 2 * history, before=history), key, having=restless)
+        unpack(restless)
         .withColumn("closes", closes)
         .where("is_own")
         .selectExpr(*INDEX_KEY, "close", f"{median} AS median_close", "bigint(size(closes)) AS history_candles")
@@ -117,7 +118,7 @@ def reconcile(landed: DataFrame, market_data: DataFrame) -> DataFrame:
     totals = materialize(count_distinct_times(market_data, ["instrument_id"]))
     # Only the stretch that landed is compared row by row. The rest of the store is just counted.
     spans = fetched.groupBy("instrument_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    overlap = market_data.join(materialize(spans), "instrument_id").where("timestamp BETWEEN first AND last")
+    overlap = look_up(market_data, materialize(spans)).where("timestamp BETWEEN first AND last")
     values = F.struct(*OHLCV)
     stored = overlap.dropDuplicates(OPTION_KEY).select(*OPTION_KEY, values.alias("stored"))
     compared = (
@@ -145,13 +146,11 @@ def hourly_basis(index_data: DataFrame, ticks: DataFrame) -> DataFrame:
         .groupBy("price_index", window_start("minute", HOUR).alias("hour_start"))
         .agg(F.expr("map_from_entries(collect_list((minute(minute), underlying_price))) AS by_minute"))
     )
-    candles = index_data.where("close > 0").select(
-        *INDEX_KEY, "close", window_start("timestamp", HOUR).alias("hour_start"), price_index_of_symbol("index_name").alias("price_index")
-    )
-    # Both sides are already partitioned by underlying and hour, so the join shuffles nothing.
+    keys = {"price_index": price_index_of_symbol("index_name"), "hour_start": window_start("timestamp", HOUR)}
+    candles = index_data.where("close > 0").select(*INDEX_KEY, "close").withColumns(keys)
+    # Whole hours are joined, not single candles.
     return (
-        by_period(candles, hour)
-        .join(prices, hour)
+        unpack(gather(candles, [*SERIES, *hour]).join(prices, hour))
         .withColumn("basis", F.expr("10000 * (close / by_minute[minute(timestamp)] - 1)"))
         .groupBy(*SERIES, "hour_start")
         .agg(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from candlemill.functions.payloads import read_exact_json, with_parsed
-from candlemill.functions.times import HOUR, day_of, to_epoch
+from candlemill.functions.payloads import evaluate_once, read_exact_json
+from candlemill.functions.times import day_of
 from candlemill.operators.ordering import with_running
 from candlemill.schemas import NUMBER, TEXT
 from candlemill.sources.run_log import FIELDS, HEADER
@@ -26,7 +26,8 @@ def _time(text: str) -> str:
 def _seconds(text: str) -> str:
     days = f"IF(contains({text}, ','), substring_index({text}, ' ', 1), '0')"
     hours, minutes, seconds = (f"split_part(substring_index({text}, ' ', -1), ':', {part})" for part in (1, 2, 3))
-    total = f"double({days}) * 86400 + double({hours}) * 3600 + double({minutes}) * 60 + double({seconds})"
+    parts = {days: 86400, hours: 3600, minutes: 60, seconds: 1}
+    total = " + ".join(f"try_cast({part} AS DOUBLE) * {size}" for part, size in parts.items())
     return f"IF({text} RLIKE '{_DURATION}', round({total}, 6), NULL)"
 
 
@@ -56,15 +57,17 @@ _STAGES = """
 def _parse(lines: DataFrame) -> DataFrame:
     """Typed columns for each line, and the ``damage`` that keeps it from being an entry, if any."""
     fields = (f"get(fields, {place}) AS raw_{name}" for place, name in enumerate(FIELDS))
-    split = with_parsed(lines, "fields", F.split("line", r"\|")).selectExpr(*LINE, "line", "size(fields) AS width", *fields)
-    split = with_parsed(split, "usage", read_exact_json("raw_memory_usage", MapType(TEXT, ArrayType(NUMBER))))
+    split = evaluate_once(lines, "fields", F.split("line", r"\|")).selectExpr(
+        *LINE, "line", "size(fields) AS width", *fields
+    )
+    split = evaluate_once(split, "usage", read_exact_json("raw_memory_usage", MapType(TEXT, ArrayType(NUMBER))))
     typed = ", ".join(f"{read(f'raw_{field}')} AS {name}" for name, (field, read) in _COLUMNS.items())
     unreadable = " ".join(f"WHEN entry.{name} IS NULL THEN 'bad_{field}'" for name, (field, _) in _COLUMNS.items())
     damage = (
         f"CASE WHEN trim(line) = '' THEN 'blank' WHEN width != {len(FIELDS)} THEN 'field_count' {unreadable} "
         "WHEN entry.stages IS NULL THEN 'bad_memory_usage' END AS damage"
     )
-    parsed = with_parsed(split, "entry", F.expr(f"struct({typed}, {_STAGES} AS stages)"))
+    parsed = evaluate_once(split, "entry", F.expr(f"struct({typed}, {_STAGES} AS stages)"))
     return parsed.selectExpr(*LINE, "line", "entry.*", damage)
 
 
@@ -90,10 +93,9 @@ def iteration_stats(entries: DataFrame) -> DataFrame:
     }
     memory = F.expr("aggregate(stages, 0D, (total, stage) -> total + stage.mib)")
     before = with_running(
-        entries.withColumn("memory_mib", memory),
+        entries.withColumn("memory_mib", memory).drop("stages"),
         SESSION,
         ["iteration_start", "line_no"],
-        to_epoch("iteration_start", HOUR),
         earlier={name: ("sum", term) for name, term in terms.items()},
     )
     return before.withColumns({name: F.coalesce(name, F.lit(0)) + term for name, term in terms.items()}).selectExpr(

@@ -11,6 +11,7 @@ from candlemill.functions.black_scholes import with_model_values
 from candlemill.functions.times import HOUR, MICROSECOND, YEAR, day_of, elapsed, midnight, moment, span
 from candlemill.operators.asof import latest_prices, latest_volatility, with_underlying_price
 from candlemill.operators.instruments import with_true_price_index
+from candlemill.operators.lookups import look_up
 from candlemill.schemas import OHLCV, OPTION_KEY
 from candlemill.session import materialize
 
@@ -92,9 +93,9 @@ def candles_with_underlying(market_data: DataFrame, instruments: DataFrame, tick
 def settlements(instruments: DataFrame, ticks: DataFrame, market_data: DataFrame, now: datetime) -> DataFrame:
     """What each expired option paid at the index price of its expiry, next to its last trade."""
     expired = instruments.where(F.col("expiration_timestamp") <= moment(now))
+    trades = market_data.where("volume > 0 AND close IS NOT NULL")
     last_trades = (
-        market_data.where("volume > 0 AND close IS NOT NULL")
-        .join(expired.select("instrument_id", "expiration_timestamp"), "instrument_id")
+        look_up(trades, expired.select("instrument_id", "expiration_timestamp"))
         .where("timestamp <= expiration_timestamp")
         .groupBy("instrument_id")
         .agg(F.max("timestamp").alias("last_trade_time"), F.max_by("close", "timestamp").alias("last_trade_close"))

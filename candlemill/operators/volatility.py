@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import HOUR, MICROSECOND, MINUTE, YEAR, column, day_of, span, to_epoch, window_start
+from candlemill.functions.times import HOUR, MINUTE, YEAR, column, day_of, span, window_start
 from candlemill.operators.asof import latest_volatility
 from candlemill.operators.periods import by_day
 from candlemill.schemas import INDEX_KEY, SERIES
@@ -24,15 +24,18 @@ def annualized(minute_variance: Column | str) -> Column:
     return 100 * F.sqrt(column(minute_variance) * (YEAR // MINUTE))
 
 
-def minute_returns(index_data: DataFrame) -> DataFrame:
-    """``log_return`` and ``day`` of each candle that has one exactly a minute before it, both closing above 0."""
-    closes = by_day(index_data.where("close > 0").select(*INDEX_KEY, "close"), SERIES, before=MINUTE)
-    # Sorting by the offset into the minute first keeps an off-grid candle from coming between two others.
-    offset = F.pmod(to_epoch("timestamp", MICROSECOND), MINUTE // MICROSECOND)
-    in_order = Window.partitionBy(*SERIES, "day").orderBy("offset", "timestamp")
+def minute_returns(index_data: DataFrame, whole_days: bool = False) -> DataFrame:
+    """``log_return`` and ``day`` of each candle that has one exactly a minute before it, both closing above 0.
+
+    With ``whole_days`` the result is partitioned by series and day.
+    """
+    positive = index_data.where("close > 0").select(*INDEX_KEY, "close")
+    closes = by_day(positive, SERIES, before=MINUTE, whole=whole_days)
+    # Candles a minute apart share their offset, so an off-grid candle never comes between two others.
+    in_order = Window.partitionBy(*SERIES, "day", "offset").orderBy("timestamp")
     adjoins = F.lag("timestamp").over(in_order) + span(MINUTE) == F.col("timestamp")
     change = F.when(adjoins, F.log(F.col("close") / F.lag("close").over(in_order)))
-    returns = closes.withColumn("offset", offset).withColumn("log_return", change)
+    returns = closes.withColumn("log_return", change)
     return returns.where("is_own AND log_return IS NOT NULL").select(*INDEX_KEY, "day", "log_return")
 
 
@@ -79,7 +82,7 @@ def ewma_volatility(index_data: DataFrame, decay: float = 0.94) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*hour).orderBy(F.desc("timestamp"))) - 1
     square = F.expr("log_return * log_return")
     hours = (
-        minute_returns(index_data)
+        minute_returns(index_data, whole_days=True)
         .withColumn("hour_start", window_start("timestamp", HOUR))
         .withColumn("age", age)
         .groupBy(*hour)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from candlemill.jobs import index_candles, lake, option_candles
 from candlemill.jobs.database import write_index_candles
 from candlemill.plans.trial import RUN_TIME, trial_store
 from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY
+from candlemill.session import materialize
 from candlemill.sources.database import Database
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.store import INDEX_DATA, INSTRUMENTS, MARKET_DATA
@@ -30,7 +32,9 @@ def append_option_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return option_candles.backfill(trial_store(data, MARKET_DATA), data["raw_candles"])
 
 
-def load_index_candles(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, interval: str = "1m") -> DataFrame:
+def load_index_candles(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, interval: str = "1m"
+) -> DataFrame:
     """Append the landed index candles past each series' high-water mark."""
     data = Dataset(spark, data_dir)
     report = index_candles.load(trial_store(data, INDEX_DATA), data["raw_klines"], run_time, interval)
@@ -84,7 +88,8 @@ def maintain_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_index_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Insert the index candles into one keyed table per year. By default the database is in-process."""
     index_data = Dataset(spark, data_dir)["index_data"]
-    return write_index_candles(index_data, database or Database.in_process(spark))
+    with nullcontext(database) if database else Database.in_process(spark) as target:
+        return materialize(write_index_candles(index_data, target))
 
 
 def build_market_lake(spark: SparkSession, data_dir: str) -> DataFrame:

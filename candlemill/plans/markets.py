@@ -44,7 +44,9 @@ def index_price_lookup(spark: SparkSession, data_dir: str, run_time: datetime =
 def option_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every option's latest candle with its terms, underlying price, volatility and hours to expiry."""
     data = Dataset(spark, data_dir)
-    return snapshots.snapshot(data["instruments"], data["market_data"], data["index_prices"], data["volatility_history"])
+    return snapshots.snapshot(
+        data["instruments"], data["market_data"], data["index_prices"], data["volatility_history"]
+    )
 
 
 def option_snapshot_history(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

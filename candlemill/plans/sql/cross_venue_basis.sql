@@ -5,7 +5,8 @@ WITH candles AS (
     FROM index_data WHERE close > 0
 ),
 partners AS (
-    SELECT price_index, date_trunc('minute', ts) AS minute, arg_max(price, ts) AS price FROM positive_prices GROUP BY ALL
+    SELECT price_index, date_trunc('minute', ts) AS minute, arg_max(price, ts) AS price
+    FROM positive_prices GROUP BY ALL
 )
 SELECT index_name, exchange, date_trunc('hour', timestamp) AS hour_start, count(*) AS candles, count(basis) AS pairs,
        avg(abs(basis)) AS mean_abs_basis, min(basis) AS min_basis, max(basis) AS max_basis

@@ -1,4 +1,6 @@
-WITH ends AS (SELECT index_name, exchange, year(timestamp) AS year, max(timestamp) AS latest FROM index_data GROUP BY ALL),
+WITH ends AS (
+    SELECT index_name, exchange, year(timestamp) AS year, max(timestamp) AS latest FROM index_data GROUP BY ALL
+),
 years AS (
     SELECT index_name, exchange, min(year) AS first_year, unnest(generate_series(min(year), max(year) + 1)) AS year
     FROM ends GROUP BY index_name, exchange

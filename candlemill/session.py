@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot key of a join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few compressed payloads are a lot of work, so small shuffles are spread over all cores too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Iterations and stream batches repeat more plans than the default hundred generated classes cover.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -47,14 +47,21 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> Database:
-        """An empty Derby database in the memory of a local session. It needs no server and no port."""
+    @contextmanager
+    def in_process(cls, spark: SparkSession) -> Iterator[Database]:
+        """A Derby database in a local session's memory, for the length of a block. It needs no server or port."""
         if not is_local(spark):
             raise ValueError("executors can't reach an in-process database; pass a connection")
         # Derby would otherwise leave a log file in the working folder.
-        system = spark.sparkContext._jvm.java.lang.System
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:candles{uuid.uuid4().hex};create=true", connections=4)
+        java = spark.sparkContext._jvm.java
+        java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        url = f"jdbc:derby:memory:candles{uuid.uuid4().hex}"
+        try:
+            yield cls(spark, f"{url};create=true", connections=4)
+        finally:
+            # Derby reports even a successful drop with an exception.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};drop=true")
 
     def create(self, table: KeyedTable) -> bool:
         """Create the table unless it exists, and tell whether it is new."""

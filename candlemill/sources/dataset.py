@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.schemas import TABLES
+from candlemill.sources.table import Layout, Table
+
+_STORED = ("instruments", "market_data", "index_data")
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each table as a file or folder named ``<table>.parquet``. It is only read."""
+    """A folder that holds each table as a file or folder named ``<table>.parquet``. It is only read.
+
+    A store's folder is a dataset too: its instruments and candles take the place of plain ones.
+    """
 
     spark: SparkSession
     folder: str
@@ -20,15 +26,26 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
+    def locations(self, table: str) -> list[str]:
+        """The folders and files that hold the table now."""
+        if table in _STORED:
+            stored = Table(self.spark, str(self.folder), Layout(table, TABLES[table]))
+            if stored.version().number:
+                return stored.locations()
+        return [self.path(table)]
+
     def __getitem__(self, table: str) -> DataFrame:
         """The table with its declared schema."""
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(TABLES[table]).parquet(*self.locations(table), recursiveFileLookup=True)
+        # A store in lake mode keeps index candles, which have no instrument, among the options.
+        return rows.where("instrument_id IS NOT NULL") if table == "market_data" else rows
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in its folder."""
-        return file_stream(self.spark, self.path(table), TABLES[table])
+        return file_stream(self.spark, self.path(table), TABLES[table], max_files)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land in a folder or below it, read with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder or below it, oldest first and up to ``max_files`` per batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)

@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_CAN_APPEND = "fs.capability.paths.append"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
@@ -17,7 +19,7 @@ class Folder:
         root = self._path_class(path)
         self._system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._system.makeQualified(root).toString()
-        if self.path.startswith("file:"):
+        if self.path.startswith("file:") and not self._system.hasPathCapability(root, _CAN_APPEND):
             # The checksumming wrapper around local disks can't append.
             self._system = self._system.getRawFileSystem()
 
@@ -50,7 +52,7 @@ class Folder:
     def append_text(self, name: str, text: str) -> None:
         """Add to an existing file. Object stores can't append, but put the longer object in one step."""
         path = self._at(name)
-        if self._system.hasPathCapability(path, "fs.capability.paths.append"):
+        if self._system.hasPathCapability(path, _CAN_APPEND):
             stream = self._system.append(path)
         else:
             text = self.read_text(name) + text

@@ -82,13 +82,13 @@ class Store:
     def adopt(self, data: Dataset, *layouts: Layout) -> Store:
         """Start tables from a dataset in place. Changes go to the store; the dataset stays as it is."""
         for layout in layouts:
-            self.table(layout).adopt(data.path(layout.name))
+            self.table(layout).adopt(*data.locations(layout.name))
         return self
 
     def copy_in(self, data: Dataset, *layouts: Layout) -> Store:
         """Fill tables with a copy of a dataset's, in the store's own partitioning."""
         for layout in layouts:
-            self.table(layout).copy_in(data.path(layout.name))
+            self.table(layout).copy_in(*data.locations(layout.name))
         return self
 
     def check_readable(self, *layouts: Layout) -> None:

@@ -27,6 +27,7 @@ from pyspark.sql.types import DataType, StructType
 from candlemill.schemas import TEXT, record
 from candlemill.session import WRITE_OPTIONS
 from candlemill.sources.files import Folder
+from candlemill.sources.pruning import around
 
 Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[str, DataFrame], None]
@@ -61,11 +62,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of: its own folders and files, and a dataset that it reads where it lies."""
+    """What a table consists of: its own folders and files, and adopted ones that it reads where they lie."""
 
     number: int = 0
     paths: Sequence[str] = ()
-    adopted: str | None = None
+    adopted: Sequence[str] = ()
     label: str | None = None
 
     def extends(self, earlier: Version) -> bool:
@@ -108,7 +109,7 @@ class Table:
         schema, extra = self.layout.stored_schema, ["_metadata.file_path AS file"] if with_file else []
         parts = []
         if version.adopted:
-            adopted = self.spark.read.schema(self.layout.schema).parquet(version.adopted)
+            adopted = self.spark.read.schema(self.layout.schema).parquet(*version.adopted, recursiveFileLookup=True)
             parts.append(self.layout.conform(adopted, *extra))
         if version.paths:
             reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
@@ -124,15 +125,20 @@ class Table:
         """The rows of the files that were added after an earlier version."""
         return self.read(Version(paths=sorted(set(self.version().paths) - set(earlier.paths))))
 
-    def adopt(self, path: str) -> None:
-        """Start as a writable copy of a Parquet dataset without copying it. Its files must not change."""
+    def locations(self) -> list[str]:
+        """The full paths of the folders and files that hold the rows."""
+        version = self.version()
+        return [*version.adopted, *(f"{self.folder.path}/{path}" for path in version.paths)]
+
+    def adopt(self, *paths: str) -> None:
+        """Start as a writable copy of Parquet files without copying them. They must not change afterwards."""
         self._require_new()
-        self._publish(Version(1, adopted=Folder(self.spark, path).path))
+        self._publish(Version(1, adopted=[Folder(self.spark, path).path for path in paths]))
 
-    def copy_in(self, path: str) -> None:
-        """Start as a copy of a Parquet dataset in the table's own partitioning."""
+    def copy_in(self, *paths: str) -> None:
+        """Start as a copy of Parquet files, in the table's own partitioning."""
         self._require_new()
-        self.replace(self.read(Version(adopted=path)))
+        self.replace(self.read(Version(adopted=paths)))
 
     def append(self, rows: DataFrame, label: str | None = None, totals: Sequence[str] = ()) -> Written:
         """Add rows. A write that repeats the ``label`` of the one before is a replay and is skipped.
@@ -147,18 +153,24 @@ class Table:
             self._publish(Version(base.number + 1, [*base.paths, *written.paths], base.adopted, label))
         return written
 
-    def replace(self, rows: DataFrame, label: str | None = None, totals: Sequence[str] = ()) -> Written:
-        """Make ``rows``, which may be derived from this table, its whole content."""
+    def update(self, change: Transform, totals: Sequence[str] = ()) -> Written:
+        """Put ``change(rows)`` in place of all rows."""
         base = self.version()
-        written = self._write(rows, totals)
-        self._publish(Version(base.number + 1, written.paths, label=label))
-        return written
+        return self._supersede(base, change(self.read(base)), None, totals)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> Written:
+        """Make ``rows`` the whole content."""
+        return self._supersede(self.version(), rows, label)
+
+    def compact(self) -> Written:
+        """Rewrite the table without copies, into one folder of few files."""
+        return self.update(lambda rows: rows.select(*self.layout.schema.names).distinct())
 
     def rewrite(self, affected: Transform, change: Transform) -> Written:
         """Put ``change(rows)`` in place of the rows of each file in which ``affected`` selects one.
 
-        Other files stay as they are, so the cost follows the change and not the table. An adopted dataset
-        counts as one file and moves into the table.
+        Other files stay as they are, so the cost follows the change and not the table. Adopted files all
+        count as affected, and so move into the table.
         """
         base = self.version()
         hit = set()
@@ -170,10 +182,13 @@ class Table:
             self._publish(Version(base.number + 1, [*self._without(base.paths, hit), *written.paths]))
         return written
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], resolve: Transform | None = None) -> Written:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], resolve: Transform | None = None, time: str | None = None
+    ) -> Written:
         """Insert rows and let them replace stored rows of the same key. ``rows`` is evaluated repeatedly.
 
-        With ``resolve``, stored and new rows are passed to it together and it keeps one per key.
+        With ``resolve``, stored and new rows are passed to it together and it decides what stays. ``time`` names a
+        timestamp in the key; only the stretch that ``rows`` spans is then searched.
         """
         key, rows = list(key), self.layout.conform(rows)
 
@@ -182,7 +197,10 @@ class Table:
                 return resolve(stored.unionByName(rows))
             return stored.join(rows, key, "left_anti").unionByName(rows)
 
-        return self.rewrite(lambda stored: stored.join(rows, key, "left_semi"), change)
+        def affected(stored: DataFrame) -> DataFrame:
+            return (around(stored, rows, time) if time else stored).join(rows, key, "left_semi")
+
+        return self.rewrite(affected, change)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention policy to clear once no job runs."""
@@ -193,6 +211,11 @@ class Table:
         if self.version().number:
             raise ValueError(f"{self.layout.name} already exists in {self.folder.path}")
 
+    def _supersede(self, base: Version, rows: DataFrame, label: str | None, totals: Sequence[str] = ()) -> Written:
+        written = self._write(rows, totals)
+        self._publish(Version(base.number + 1, written.paths, label=label))
+        return written
+
     def _write(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
         partitions, path = list(self.layout.partitions), f"{_BATCH}b{uuid.uuid4().hex}"
         clusters = {f"_cluster{place}": F.expr(sql) for place, sql in enumerate(self.layout.clustering)}

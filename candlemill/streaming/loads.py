@@ -53,12 +53,12 @@ def load_option_candles(raw_candles: DataFrame, store: Store) -> DataStreamWrite
 
 def upsert_index_batch(store: Store, raw_klines: DataFrame) -> None:
     """Merge pages into the current index candles, where the version fetched last wins."""
-    with cached(index_pages.read_pages(raw_klines)) as pages:
-        latest = index_pages.last_versions(index_pages.landed_bars(pages, "1m"))
+    table, pages = store.table(CURRENT_INDEX_CANDLES), index_pages.read_pages(raw_klines)
+    with cached(pages), cached(index_pages.last_versions(index_pages.landed_bars(pages, "1m"))) as latest:
         together(
             store.spark,
             lambda: store.set_aside("raw_klines", index_pages.rejects(pages)),
-            lambda: store.table(CURRENT_INDEX_CANDLES).upsert(latest, INDEX_KEY, resolve=index_pages.last_versions),
+            lambda: table.upsert(latest, INDEX_KEY, resolve=index_pages.last_versions, time="timestamp"),
         )
 
 
@@ -67,18 +67,20 @@ def upsert_index_candles(raw_klines: DataFrame, store: Store) -> DataStreamWrite
     return each_batch(raw_klines, store, "upsert_index_candles", lambda rows, _: upsert_index_batch(store, rows))
 
 
-def upsert_instrument_batch(store: Store, raw_instruments: DataFrame) -> None:
+def upsert_listing_batch(store: Store, raw_instruments: DataFrame) -> None:
     """Give instruments the terms of their latest listing, keeping what the collector has marked."""
-    history, table = store.table(LATEST_LISTINGS), store.instruments
     records = listings.listed_records(listings.read_listings(raw_instruments.where("kind = 'option'")))
-    candidates = history.read().unionByName(LATEST_LISTINGS.conform(records))
-    latest = history.replace(last_per_key(candidates, ["instrument_id"], FETCH_ORDER))
-    table.replace(with_listed_terms(table.read(), latest.rows))
+
+    def merge(earlier: DataFrame) -> DataFrame:
+        return last_per_key(earlier.union(LATEST_LISTINGS.conform(records)), ["instrument_id"], FETCH_ORDER)
+
+    latest = store.table(LATEST_LISTINGS).update(merge)
+    store.instruments.update(lambda known: with_listed_terms(known, latest.rows))
 
 
 def upsert_instruments(raw_instruments: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the instruments table current as listings land, in any order."""
-    return each_batch(raw_instruments, store, "upsert_instruments", lambda rows, _: upsert_instrument_batch(store, rows))
+    return each_batch(raw_instruments, store, "upsert_instruments", lambda rows, _: upsert_listing_batch(store, rows))
 
 
 def listed_instruments(store: Store) -> DataFrame:

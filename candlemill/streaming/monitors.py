@@ -33,7 +33,15 @@ LATEST_CANDLES = Layout(
 # One row per unbroken run of present minutes, with the gap before it. A series' first run has none.
 OPEN_GAPS = Layout(
     "open_index_gaps",
-    record(index_name=TEXT, exchange=TEXT, gap_start=TIME, gap_end=TIME, missing_points=LONG, first_slot=LONG, last_slot=LONG),
+    record(
+        index_name=TEXT,
+        exchange=TEXT,
+        gap_start=TIME,
+        gap_end=TIME,
+        missing_points=LONG,
+        first_slot=LONG,
+        last_slot=LONG,
+    ),
 )
 
 FETCH_HEALTH = Layout(

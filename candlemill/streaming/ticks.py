@@ -29,10 +29,14 @@ LATE_TICKS = Layout("late_ticks", TABLES["index_prices"])
 
 PRICED_TRADES = Layout(
     "priced_trades",
-    record(instrument_id=TEXT, timestamp=TIME, price_index=TEXT, close=NUMBER, underlying_price=NUMBER, price_time=TIME),
+    record(
+        instrument_id=TEXT, timestamp=TIME, price_index=TEXT, close=NUMBER, underlying_price=NUMBER, price_time=TIME
+    ),
 )
 # Trades that wait for ticks, and the ticks (without an instrument_id) that they or later trades may need.
-WAITING_EVENTS = Layout("waiting_trades_and_ticks", record(instrument_id=TEXT, tick_id=LONG, price_index=TEXT, ts=TIME, price=NUMBER))
+WAITING_EVENTS = Layout(
+    "waiting_trades_and_ticks", record(instrument_id=TEXT, tick_id=LONG, price_index=TEXT, ts=TIME, price=NUMBER)
+)
 
 MAX_PRICE_AGE = 5 * MINUTE
 
@@ -105,7 +109,9 @@ def attach_underlying_prices(market_data: DataFrame, ticks: DataFrame, store: St
     trade with every recent tick of its underlying before picking one. An as-of lookup per batch forms no
     pairs.
     """
-    trades = market_data.where("volume > 0").selectExpr("instrument_id", "price_index", "timestamp AS ts", "close AS price")
+    trades = market_data.where("volume > 0").selectExpr(
+        "instrument_id", "price_index", "timestamp AS ts", "close AS price"
+    )
     prices = ticks.where("price IS NOT NULL").drop("received_at")
 
     def write(batch: DataFrame, label: str) -> None:

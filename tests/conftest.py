@@ -12,7 +12,9 @@ ZONE = "spark.sql.session.timeZone"
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -45,7 +45,9 @@ class _Maker(Random):
 
     def prices(self, level: float) -> dict:
         spread = {"open": 1.0, "high": 1 + self.uniform(0.002, 0.01), "low": 0.99, "close": self.uniform(0.999, 1.001)}
-        return {name: self.maybe(round(level * spread[name], 4), None, 0.0, -1.0, level * 2, chance=0.02) for name in OHLC}
+        return {
+            name: self.maybe(round(level * spread[name], 4), None, 0.0, -1.0, level * 2, chance=0.02) for name in OHLC
+        }
 
     def number(self, value):
         """A number as a payload may carry it."""
@@ -72,7 +74,9 @@ class _Maker(Random):
         return self.with_copies(rows)
 
     def instruments(self) -> list[dict]:
-        steps = [{"above_price": above, "tick_size": size} for above in (0.5, 2.0, None) for size in (0.001, 0.01, None)]
+        steps = [
+            {"above_price": above, "tick_size": size} for above in (0.5, 2.0, None) for size in (0.001, 0.01, None)
+        ]
         rows = []
         for number in IDS[:-4]:
             coin = self.choice(COINS)
@@ -85,12 +89,16 @@ class _Maker(Random):
                 "tick_size": self.choice([0.0001, 0.0005, 0.0]),
                 "tick_size_steps": self.sample(steps, self.randrange(4)),
                 "creation_timestamp": self.near(self.choice(MINUTES[:600]), 0.5),
-                "expiration_timestamp": self.choice([RECENT[100], RECENT[120], RECENT[300], RECENT[-5], datetime(2025, 2, 1)]),
+                "expiration_timestamp": self.choice(
+                    [RECENT[100], RECENT[120], RECENT[300], RECENT[-5], datetime(2025, 2, 1)]
+                ),
                 "is_active": self.random() < 0.7,
                 "is_complete": self.random() < 0.2,
             }
             name = self.maybe(f"{coin}-{number}", "ABC-5", chance=0.15)
-            rows.append(instrument(number, instrument_name=name, **{k: self.maybe(v, chance=0.07) for k, v in terms.items()}))
+            rows.append(
+                instrument(number, instrument_name=name, **{k: self.maybe(v, chance=0.07) for k, v in terms.items()})
+            )
         return rows
 
     def market_data(self) -> list[dict]:
@@ -183,7 +191,9 @@ class _Maker(Random):
         ]
 
     def price_requests(self) -> list[dict]:
-        edges = [None, datetime(2025, 1, 1, 11), datetime(2023, 6, 1), datetime(1969, 12, 31, 23, 59), datetime(2026, 1, 1)]
+        edges = [
+            None, datetime(2025, 1, 1, 11), datetime(2023, 6, 1), datetime(1969, 12, 31, 23, 59), datetime(2026, 1, 1)
+        ]
         return [
             {
                 "request_id": serial,
@@ -200,7 +210,9 @@ class _Maker(Random):
             for _ in range(40):
                 start, duration = self.choice(RECENT[::20]), self.choice([0, 1.5, 61, 3_600.000001, 200_000]) * SECOND
                 stages = {name: [self.randrange(900), self.random()] for name in self.sample("abc", self.randrange(4))}
-                times = [start + duration, self.choice(FETCHES[:2]), timedelta(days=1) + duration, start, start + duration]
+                times = [
+                    start + duration, self.choice(FETCHES[:2]), timedelta(days=1) + duration, start, start + duration
+                ]
                 line = "|".join(map(str, [*times, duration, self.maybe(self.randrange(99)), 3, json.dumps(stages)]))
                 lines += self.maybe([line], [line, line], [""], [line[:-1]], [line[:30]], [line + "|"], chance=0.3)
             rows += [{"log_file": file, "line_no": next(numbers), "line": line} for line in lines]

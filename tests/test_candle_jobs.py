@@ -36,7 +36,11 @@ def data(spark, store, odd_folder):
 
 
 def test_option_load_counts_files_and_quarantines(spark, store, tmp_path):
-    terms = [instrument("1", expires=5), instrument("2", created=3, is_active=False, price_index=None), instrument("3", is_complete=True)]
+    terms = [
+        instrument("1", expires=5),
+        instrument("2", created=3, is_active=False, price_index=None),
+        instrument("3", is_complete=True),
+    ]
     folder = write_dataset(tmp_path / "data", instruments=terms, market_data=[option_candle("1", 3)])
     store.adopt(Dataset(spark, folder), INSTRUMENTS, MARKET_DATA)
     untimed = json.loads(candle_response(0, "1", [0])["payload"]) | {"ticks": [None]}
@@ -50,7 +54,9 @@ def test_option_load_counts_files_and_quarantines(spark, store, tmp_path):
     ]
     first, second = (option_candles.load(store, frame(spark, "raw_candles", landed * 2)) for _ in range(2))
 
-    assert values(first.rows, "instrument_id", "timestamp", "close") == [("1", at(4), 2.0), ("1", at(5), 3.0), ("2", at(3), 1.0)]
+    assert values(first.rows, "instrument_id", "timestamp", "close") == [
+        ("1", at(4), 2.0), ("1", at(5), 3.0), ("2", at(3), 1.0)
+    ]
     assert [(report.written, report.failed, report.quarantined) for report in (first, second)] == [(3, 1, 2), (0, 0, 0)]
     assert values(store.quarantine("raw_candles").read(), "response_id", "position", "reason", "detail") == [
         (5, 0, "bad_status", "maintenance"),

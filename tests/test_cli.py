@@ -2,8 +2,9 @@ import pytest
 
 from candlemill.cli import main
 from candlemill.plans.catalog import named_queries
+from candlemill.sources.database import Database
 from candlemill.streaming.monitors import open_gaps
-from tests.support import at, frame, index_candle, page, values, write_dataset
+from tests.support import at, frame, index_candle, listed, listing, page, values, write_dataset
 
 
 def test_every_query_is_listed_with_a_summary(capsys):
@@ -18,21 +19,34 @@ def test_an_unknown_query_is_refused():
 
 
 def test_import_collect_repair_and_ask(spark, store, tmp_path):
-    data = write_dataset(tmp_path / "data", index_data=[index_candle(0), index_candle(3)], raw_klines=[page(1, range(9))])
+    data = write_dataset(
+        tmp_path / "data", index_data=[index_candle(0), index_candle(3)], raw_klines=[page(1, range(9))]
+    )
     main(["query", "first_incomplete_year", data, "--output", str(tmp_path / "resume")])
     main(["import", data, store.path])
     main(["collect", data, store.path, "--run-time", at(6).isoformat()])
     main(["repair", "index-gaps", data, store.path])
     main(["upkeep", "ingest-log", store.path, "--output", str(tmp_path / "log")])
+    main(["query", "index_high_water", store.path, "--output", str(tmp_path / "marks")])
     statement = "SELECT timestamp FROM {index_data} WHERE exchange = :venue"
     main(["sql", store.path, statement, "--set", "venue", "spot", "--output", str(tmp_path / "answer")])
 
     assert values(spark.read.parquet(str(tmp_path / "resume")), "resume_timestamp") == [at(3)]
+    assert values(spark.read.parquet(str(tmp_path / "marks")), "last_timestamp") == [at(5)]
     assert values(spark.read.parquet(str(tmp_path / "log")), "data_written") == [2]
     assert values(spark.read.parquet(str(tmp_path / "answer")), "timestamp") == [at(minute) for minute in range(6)]
 
 
 def test_a_stream_takes_what_has_landed(spark, store, tmp_path):
     frame(spark, "index_data", [index_candle(0), index_candle(3)]).write.parquet(str(tmp_path / "index_data.parquet"))
-    main(["stream", "index-gaps", str(tmp_path), store.path])
+    main(["stream", "index-gaps", str(tmp_path), store.path, "--max-files", "1"])
     assert values(open_gaps(store), "missing_points") == [2]
+
+
+def test_exports_to_files_and_to_a_database(spark, tmp_path):
+    data = write_dataset(tmp_path / "data", index_data=[index_candle(0)] * 2, raw_instruments=[listing(1, [listed(7)])])
+    main(["export", data, str(tmp_path)])
+    with Database.in_process(spark) as database:
+        main(["database", data, database.url, "--output", str(tmp_path / "report")])
+    assert values(spark.read.parquet(str(tmp_path / "instruments")), "instrument_id") == ["7"]
+    assert values(spark.read.parquet(str(tmp_path / "report")), "written", "failed") == [(1, 1)]

@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, at, frame, index_candle, instrument,
 
 @pytest.fixture
 def database(spark):
-    return Database.in_process(spark)
+    with Database.in_process(spark) as empty:
+        yield empty
 
 
 def test_offering_index_candles_again_changes_nothing(spark, database):
@@ -36,7 +37,9 @@ def test_a_write_that_runs_into_its_own_rows_finishes_with_the_rest(spark, datab
 
 def test_known_instruments_and_option_candles_stay_as_they_are(spark, database):
     steps = [{"above_price": 1.0, "tick_size": 0.5}]
-    jobs.write_instruments(frame(spark, "instruments", [instrument("1", is_complete=True, tick_size_steps=steps)]), database)
+    jobs.write_instruments(
+        frame(spark, "instruments", [instrument("1", is_complete=True, tick_size_steps=steps)]), database
+    )
     stored = jobs.write_instruments(frame(spark, "instruments", [instrument("1"), instrument("2")]), database)
     assert values(stored, "instrument_id", "is_complete", "tick_size_steps") == [
         ("1", True, '[{"above_price":1.0,"tick_size":0.5}]'),

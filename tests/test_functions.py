@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType
 from candlemill.functions import keys, times
 from candlemill.functions.black_scholes import normal_cdf
 from candlemill.functions.payloads import read_json
-from candlemill.schemas import NUMBER, TEXT, record
-from tests.support import at, frame, index_candle, option_candle, values
+from candlemill.operators.option_responses import landed_candles, read_responses
+from candlemill.schemas import NUMBER, OHLCV, TEXT, record
+from tests.support import at, frame, index_candle, option_candle, response, values
 
 # The first doesn't exist on New York's clocks, and the second occurs twice there.
 MOMENTS = ["2024-03-10 02:30:00", "2024-11-03 01:30:00.000001", "1969-12-31 23:59:59.5", "2024-12-31 23:59:59.999"]
@@ -73,6 +74,16 @@ def test_payloads_are_complete_json_or_null(spark):
     assert {text: body and tuple(body) for text, body in parsed.collect()} == expected
 
 
+def test_no_tick_can_fail_a_job(spark):
+    # Made-up ticks: beyond any date, not quite a number, and two odd ways to write a good one.
+    ticks = '[1e30, -1e30, 1e999, 99999999999999999999, "5\\u2028", 1.7171998e12, "-1"]'
+    arrays = ", ".join(f'"{name}": {ticks}' for name in ["ticks", *OHLCV])
+    payload = f'{{"status": "ok", {arrays}}}'
+    responses = read_responses(frame(spark, "raw_candles", [response(1, payload, instrument_id="7")]))
+    keyed = landed_candles(responses).withColumn("data_id", keys.option_data_id())
+    assert values(keyed, "position", "data_id") == [(6, "7-1717199800000.0"), (7, "7--1.0")]
+
+
 def test_normal_distribution_function(spark):
     points = spark.range(-500, 501).select((F.col("id") / 10).alias("x"))
     for x, value in points.select("x", normal_cdf(F.col("x"))).collect():

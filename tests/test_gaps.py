@@ -65,7 +65,9 @@ def test_progress_can_include_instruments_without_candles(spark):
 
 @pytest.mark.parametrize("page_minutes", [1, 7, 500])
 def test_backfill_plan_matches_a_walk_over_every_minute(spark, odd, page_minutes):
-    recent = [row for row in odd["index_data"] if row["timestamp"] > at("2024-12-01")] + [index_candle(0, exchange="whole")]
+    recent = [row for row in odd["index_data"] if row["timestamp"] > at("2024-12-01")] + [
+        index_candle(0, exchange="whole")
+    ]
     present, expected = defaultdict(set), []
     for row in recent:
         present[row["index_name"], row["exchange"]].add((row["timestamp"] - at(0)) // MINUTE)
@@ -83,4 +85,6 @@ def test_a_long_page_walk_stops_at_the_lost_page(spark):
     pages = [page(number, [number * 10, number * 10 + 9]) for number in range(3000) if number != 2500]
     marks = high_water.series_marks(series(spark, 14))
     walked = paging.page_walk(index_pages.read_pages(frame(spark, "raw_klines", pages)), marks)
-    assert values(walked, "start_mark", "safe_mark", "moves", "landed_until") == [(at(14), at(24_999), 2499, at(29_999))]
+    assert values(walked, "start_mark", "safe_mark", "moves", "landed_until") == [
+        (at(14), at(24_999), 2499, at(29_999))
+    ]

@@ -21,7 +21,9 @@ def test_garch_recovers_its_parameters_and_forecasts_from_the_last_state(spark):
         variance = 0.05e-6 + 0.55 * np.mean(np.square(returns)) + 0.4 * variance
     # Made-up feed errors, a series that never moves and one that is too short to fit.
     candles[500]["close"], candles[900]["close"] = 2 * close, None
-    others = [index_candle(m, 1.0, "FLAT") for m in range(900)] + [index_candle(m, 1 + m / 100, "SHORT") for m in range(3)]
+    others = [index_candle(m, 1.0, "FLAT") for m in range(900)] + [
+        index_candle(m, 1 + m / 100, "SHORT") for m in range(3)
+    ]
     fits = {row.index_name: row for row in garch.fit_garch(frame(spark, "index_data", candles + others * 2)).collect()}
 
     fit = fits["ABCUSDT"]
@@ -35,11 +37,15 @@ def test_garch_recovers_its_parameters_and_forecasts_from_the_last_state(spark):
 
 def test_feed_errors_that_break_no_rule_are_found(spark):
     random, indexes, options = Random(9), [], []
-    for target, make, noise in ((indexes, index_candle, 0.001), (options, lambda minute: option_candle("1", minute), 0.02)):
+    for target, make, noise in (
+        (indexes, index_candle, 0.001), (options, lambda minute: option_candle("1", minute), 0.02)
+    ):
         close = 50.0
         for minute in range(2000):
             opened, close = close, close * random.lognormvariate(0, noise)
-            target.append(make(minute) | {"open": opened, "close": close, "high": max(opened, close), "low": min(opened, close)})
+            target.append(
+                make(minute) | {"open": opened, "close": close, "high": max(opened, close), "low": min(opened, close)}
+            )
         # Made-up errors. The last lies at midnight, so its neighbours are in different days.
         for minute, names in ((100, ["high", "close"]), (700, ["high"]), (1440, ["open", "high", "low", "close"])):
             target[minute] |= {name: target[minute][name] * 2 for name in names}
@@ -50,7 +56,9 @@ def test_feed_errors_that_break_no_rule_are_found(spark):
 
     assert scored.count() == 4052
     assert values(scored.where("suspect"), "series", "timestamp", "signal") == [
-        (series, at(minute), signal) for series in ("1", "ABCUSDT") for minute, signal in ((100, "body"), (700, "wick"), (1440, "jump"))
+        (series, at(minute), signal) for series in ("1", "ABCUSDT") for minute, signal in (
+            (100, "body"), (700, "wick"), (1440, "jump")
+        )
     ]
     assert values(scored.where("score IS NULL"), "series") == ["3"]
 
@@ -62,7 +70,9 @@ def test_a_range_forecast_needs_a_unique_fit(spark):
 
 
 def area_under_curve(rows):
-    traded, quiet = (np.array([row["probability"] for row in rows if row["traded_next"] is kind]) for kind in (True, False))
+    traded, quiet = (
+        np.array([row["probability"] for row in rows if row["traded_next"] is kind]) for kind in (True, False)
+    )
     return np.mean((np.sign(traded[:, None] - quiet) + 1) / 2)
 
 
@@ -74,18 +84,24 @@ def test_trading_is_predicted_on_held_out_hours(spark):
 def test_predictions_never_look_ahead(spark):
     random = Random(10)
     candles = [
-        option_candle(str(number), minute, volume=1.0 if random.random() < number / 60 else random.choice([0.0, None, -1.0]))
+        option_candle(
+            str(number), minute, volume=1.0 if random.random() < number / 60 else random.choice([0.0, None, -1.0])
+        )
         for number in range(20)
         for minute in random.sample(range(1800), 90)
     ]
     early = [row for row in candles if row["timestamp"] < at(1500)]
-    full, cut = (liquidity.next_hour_trading(frame(spark, "market_data", rows), at(1200)) for rows in (candles * 2, early))
+    full, cut = (
+        liquidity.next_hour_trading(frame(spark, "market_data", rows), at(1200)) for rows in (candles * 2, early)
+    )
     chances = {(row.instrument_id, row.hour_start): row for row in full.collect()}
     for row in cut.collect():
         assert row.probability == pytest.approx(chances[row.instrument_id, row.hour_start].probability, abs=1e-6)
     hours = {(row["instrument_id"], row["timestamp"].replace(minute=0)): False for row in candles}
     hours |= {(row["instrument_id"], row["timestamp"].replace(minute=0)): True for row in candles if row["volume"] == 1}
-    labels = {(name, hour): hours.get((name, hour + (at(60) - at(0))), False) for name, hour in hours if hour >= at(1200)}
+    labels = {
+        (name, hour): hours.get((name, hour + (at(60) - at(0))), False) for name, hour in hours if hour >= at(1200)
+    }
     assert {key: row.traded_next for key, row in chances.items()} == labels
 
 

@@ -30,27 +30,48 @@ def market(spark, candles, terms, ticks):
 
 def chain(strikes, expiries):
     grid = enumerate(product(["call", "put"], strikes, expiries))
-    return [instrument(str(n), expires=minutes, option_type=side, strike=float(strike)) for n, (side, strike, minutes) in grid]
+    return [
+        instrument(str(n), expires=minutes, option_type=side, strike=float(strike))
+        for n, (side, strike, minutes) in grid
+    ]
 
 
 def years_left(option):
     return (option["expiration_timestamp"] - at(0)).total_seconds() / 60 / YEAR_MINUTES
 
 
+def trade(option, volatility):
+    premium = price(option["option_type"], option["strike"], years_left(option), volatility)
+    return option_candle(option["instrument_id"], 0, premium)
+
+
 def test_greeks_are_the_slopes_of_the_price(spark):
     sound = chain([1, 90, 100, 130, 1e6], [600, 200_000])
-    unsound = [instrument("a", strike=0.0), instrument("b", expires=0), instrument("c", option_type=None), instrument("d", price_index=None)]
+    unsound = [
+        instrument("a", strike=0.0),
+        instrument("b", expires=0),
+        instrument("c", option_type=None),
+        instrument("d", price_index=None),
+    ]
     ticks = frame(spark, "index_prices", [tick(1, -9, 5.0), tick(2, -9, SPOT), tick(3, -1, 0.0), tick(4, 1, 7.0)])
-    points = [{"point_id": n, "base_currency": "ABC", "ts": at(n - 1), "volatility": v} for n, v in enumerate([80.0, None, 5.0])]
-    found = greeks(frame(spark, "instruments", sound + unsound), ticks, frame(spark, "volatility_history", points), at(0))
+    points = [
+        {"point_id": n, "base_currency": "ABC", "ts": at(n - 1), "volatility": v}
+        for n, v in enumerate([80.0, None, 5.0])
+    ]
+    found = greeks(
+        frame(spark, "instruments", sound + unsound), ticks, frame(spark, "volatility_history", points), at(0)
+    )
     rows = {row.instrument_id: row for row in found.collect()}
     assert len(rows) == len(sound)
     for option in sound:
-        row, terms, bump = rows[option["instrument_id"]], (option["option_type"], option["strike"], years_left(option)), 1e-3
+        row, bump = rows[option["instrument_id"]], 1e-3
+        terms = option["option_type"], option["strike"], years_left(option)
         low, middle, high = (price(*terms, 0.8, SPOT + shift) for shift in (-bump, 0, bump))
         assert row.model_price == pytest.approx(middle, abs=1e-8)
         assert row.delta == pytest.approx((high - low) / 2 / bump, abs=1e-6)
-        assert row.gamma == pytest.approx((high - 2 * middle + low) / bump**2, abs=1e-6 * max(1, option["strike"] / 1000))
+        assert row.gamma == pytest.approx(
+            (high - 2 * middle + low) / bump**2, abs=1e-6 * max(1, option["strike"] / 1000)
+        )
         assert row.vega == pytest.approx((price(*terms, 0.8 + bump) - price(*terms, 0.8 - bump)) / 2 / bump, abs=1e-4)
 
 
@@ -62,9 +83,12 @@ def test_implied_volatility_prices_each_hours_last_trade(spark, odd):
     terms, expected = {row["instrument_id"]: row for row in odd["instruments"] + lasting}, {}
     for candle in sorted(candles, key=lambda row: row["timestamp"]):
         option, time = terms.get(candle["instrument_id"]), candle["timestamp"]
-        if option and option["option_type"] in ("call", "put") and option["instrument_type"] and option["strike"]:
-            if (candle["volume"] or 0) > 0 and (candle["close"] or 0) > 0 and time < (option["expiration_timestamp"] or time):
-                expected[candle["instrument_id"], time.date(), time.hour] = option, candle
+        if not option or option["option_type"] not in ("call", "put"):
+            continue
+        is_trade = (candle["volume"] or 0) > 0 and (candle["close"] or 0) > 0
+        is_alive = time < (option["expiration_timestamp"] or time)
+        if is_trade and is_alive and option["instrument_type"] and option["strike"]:
+            expected[candle["instrument_id"], time.date(), time.hour] = option, candle
     trades = implied.hourly_trades(*market(spark, candles, terms.values(), odd["index_prices"]))
     found = {(row["instrument_id"], row["timestamp"]): row for row in rows_of(implied.with_implied_volatility(trades))}
     assert {row["implied_volatility"] is None for row in found.values()} == {True, False}
@@ -93,10 +117,12 @@ def test_smile_is_the_least_squares_parabola(spark):
     for option in fitted + two_strikes:
         x = math.log(option["strike"] / SPOT)
         volatility = 0.7 - 0.2 * x + x * x + random.gauss(0, 0.02)
-        candles.append(option_candle(option["instrument_id"], 0, price(option["option_type"], option["strike"], years_left(option), volatility)))
+        candles.append(trade(option, volatility))
         if option in fitted and (x >= 0 if option["option_type"] == "call" else x <= 0):
             points.append((x, volatility))
-    [smile] = implied.fit_smiles(implied.hourly_trades(*market(spark, candles * 2, fitted + two_strikes, [tick(1, 0)]))).collect()
+    [smile] = implied.fit_smiles(
+        implied.hourly_trades(*market(spark, candles * 2, fitted + two_strikes, [tick(1, 0)]))
+    ).collect()
     coefficients, [residual], *_ = np.polyfit(*zip(*points), 2, full=True)
     assert (smile.points, smile.strikes) == (8, 7)
     assert [smile.curvature, smile.slope, smile.level] == pytest.approx(list(coefficients), abs=1e-6)
@@ -111,12 +137,12 @@ def true_volatility(option):
 
 def test_surface_values_options_that_did_not_trade(spark):
     terms = chain(range(80, 125, 5), [20_000, 60_000, 150_000])
-    held_out = {option["instrument_id"] for option in terms if option["strike"] % 10 or option["expiration_timestamp"] == at(60_000)}
-    candles = [
-        option_candle(each["instrument_id"], 0, price(each["option_type"], each["strike"], years_left(each), true_volatility(each)))
-        for each in terms
-        if each["instrument_id"] not in held_out
-    ]
+    held_out = {
+        option["instrument_id"]
+        for option in terms
+        if option["strike"] % 10 or option["expiration_timestamp"] == at(60_000)
+    }
+    candles = [trade(option, true_volatility(option)) for option in terms if option["instrument_id"] not in held_out]
     # One made-up bad print, and options that can't be valued.
     candles[7]["close"] *= 2
     unsound = [instrument("a", strike=None), instrument("b", expires=None), instrument("c", price_index="no_ticks")]
@@ -130,10 +156,7 @@ def test_surface_values_options_that_did_not_trade(spark):
 
 def test_surface_has_no_arbitrage_even_where_the_quotes_do(spark):
     random, terms = Random(7), chain(range(60, 145, 5), [3000, 20_000, 21_000, 90_000])
-    candles = [
-        option_candle(each["instrument_id"], 0, price(each["option_type"], each["strike"], years, random.uniform(0.02, 0.1) / years**0.7))
-        for each, years in zip(terms, map(years_left, terms))
-    ]
+    candles = [trade(option, random.uniform(0.02, 0.1) / years_left(option) ** 0.7) for option in terms]
     by_expiry, by_strike = defaultdict(list), defaultdict(list)
     calls = surface.value_options(*market(spark, candles, terms, [tick(1, 0)])).where("option_type = 'call'")
     for row in calls.orderBy("years", "strike").collect():

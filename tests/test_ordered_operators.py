@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import DAY, HOUR
 from candlemill.operators.asof import asof_join, asof_lookup
 from candlemill.operators.ordering import with_position, with_running
-from candlemill.operators.periods import by_day
+from candlemill.operators.periods import by_day, gather
 from candlemill.schemas import SERIES
 from tests.support import at, frame, index_candle, values
 
@@ -18,29 +18,37 @@ from tests.support import at, frame, index_candle, values
 def test_asof_finds_the_nearest_quote_however_far(spark, join, forward):
     random = Random(1)
     moments = [at(random.choice([0, 60, 600, 100_000]) + random.randrange(-3, 4)) for _ in range(40)]
-    quotes = {(key, time): random.choice([None, random.random()]) for key in ("a", "", None) for time in random.sample(moments, 6)}
+    quotes = {
+        (key, time): random.choice([None, random.random()])
+        for key in ("a", "", None)
+        for time in random.sample(moments, 6)
+    }
     asked = [(serial, random.choice(["a", "", "b", None]), random.choice([*moments, None])) for serial in range(300)]
 
     def nearest(key, time):
         if key is None or time is None:
             return None, None
-        reachable = [(t, price) for (k, t), price in quotes.items() if k == key and (t >= time if forward else t <= time)]
+        reachable = [
+            (t, price) for (k, t), price in quotes.items() if k == key and (t >= time if forward else t <= time)
+        ]
         return (min if forward else max)(reachable, default=(None, None))
 
     rows = spark.createDataFrame(asked, "serial int, name string, time timestamp_ntz")
-    known = spark.createDataFrame([(*key, price) for key, price in quotes.items()], "name string, quoted timestamp_ntz, price double")
+    known = spark.createDataFrame(
+        [(*key, price) for key, price in quotes.items()], "name string, quoted timestamp_ntz, price double"
+    )
     joined = join(rows, known, "name", "time", "quoted", forward)
     assert values(joined, "serial", "name", "time", "quoted", "price") == [(*row, *nearest(*row[1:])) for row in asked]
 
 
-def test_running_values_carry_across_blocks(spark):
+def test_running_values_carry_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(2)
     records = [(random.choice("aab"), place, random.choice([None, None, place % 7])) for place in range(0, 900, 7)]
     rows = with_running(
         spark.createDataFrame(records, "name string, place int, amount int"),
         ["name"],
         ["place"],
-        F.floor(F.col("place") / 30),
         earlier={"total": ("sum", "amount"), "most": ("max", "amount")},
         later={"least": ("min", "amount")},
     ).collect()
@@ -48,7 +56,8 @@ def test_running_values_carry_across_blocks(spark):
     for row in rows:
         own = [(place, amount) for name, place, amount in records if name == row.name and amount is not None]
         before, after = [a for place, a in own if place < row.place], [a for place, a in own if place > row.place]
-        assert (row.total, row.most, row.least) == (sum(before) if before else None, max(before, default=None), min(after, default=None))
+        assert row.total == (sum(before) if before else None)
+        assert (row.most, row.least) == (max(before, default=None), min(after, default=None))
 
 
 @pytest.mark.parametrize("count", [0, 1, 500])
@@ -66,3 +75,9 @@ def test_days_drop_copies_and_lend_their_edges(spark):
     assert values(rows.where("NOT is_own"), "timestamp", "day") == [(at(-60), today), (at(59), yesterday)]
     with pytest.raises(ValueError):
         by_day(candles, SERIES, before=2 * DAY)
+
+
+def test_off_grid_rows_never_swell_a_set(spark):
+    candles = frame(spark, "index_data", [index_candle(place / 20) for place in range(1200)] * 2)
+    sizes = gather(candles, SERIES).select(F.size("rows").alias("size"))
+    assert values(sizes, "size") == [60] * 20

@@ -6,8 +6,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from candlemill.jobs.loading import during
+from candlemill.operators.lookups import look_up
 from candlemill.plans import coverage, instruments, markets, responses
+from candlemill.sources.pruning import during
 from tests.support import at, data_folder, frame, index_candle
 
 
@@ -29,11 +30,11 @@ def plan_of(spark, configure):
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (markets.resample_option_bars, 1),
+        (markets.resample_option_bars, 2),
         (markets.resample_index_bars, 2),
-        (markets.ewma_volatility, 2),
-        (coverage.fill_index_grid, 1),
-        (coverage.index_price_spikes, 1),
+        (markets.ewma_volatility, 3),
+        (coverage.fill_index_grid, 2),
+        (coverage.index_price_spikes, 2),
         (coverage.find_index_gaps, 2),
         (responses.normalize_option_candles, 1),
     ],
@@ -50,6 +51,17 @@ def test_asof_join_reads_each_table_once_and_forms_no_pairs(plan_of):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_a_hot_instrument_is_split_even_if_an_aggregate_on_it_follows(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    candles = spark.range(60_000).selectExpr(
+        "string(IF(id % 10 = 0, id % 997, 7)) AS instrument_id", "rand(1) AS close"
+    )
+    terms = spark.range(997).selectExpr("string(id) AS instrument_id", "id AS strike")
+    assert "skew=true" in final_plan(look_up(candles, terms).groupBy("instrument_id").max("close", "strike"))
+
+
 def test_marks_read_two_columns_and_are_taken_before_the_join(plan_of):
     plan = plan_of(instruments.option_fetch_plan)
     assert "ReadSchema: struct<instrument_id:string,timestamp:timestamp_ntz>" in plan

@@ -19,7 +19,8 @@ def ewma_row_by_row(candles, decay):
         previous = closes.get((name, exchange, time - MINUTE), 0)
         if close > 0 and previous > 0:
             square = math.log(close / previous) ** 2
-            variance = variances[name, exchange] = decay * variances.get((name, exchange), square) + (1 - decay) * square
+            variance = decay * variances.get((name, exchange), square) + (1 - decay) * square
+            variances[name, exchange] = variance
             hour = name, exchange, time.replace(minute=0, second=0, microsecond=0)
             hours[hour] = hours.get(hour, [0])[0] + 1, 100 * math.sqrt(525_600 * variance)
     return hours
@@ -40,10 +41,17 @@ def test_ewma_equals_the_recursion_also_long_after_the_last_move(spark, odd, dec
 
 def test_peers_do_not_depend_on_how_series_are_dealt_into_blocks(spark):
     random = Random(4)
-    paths = {f"S{number}": {hour: random.uniform(1, 2) for hour in range(0, 2200) if hour % 50 < 4 + number} for number in range(9)}
-    paths |= {"TWIN1": paths["S0"], "TWIN2": paths["S0"], "FLAT": dict.fromkeys(range(99), 2.0), "SHORT": {0: 1.0, 1: 2.0}}
+    paths = {
+        f"S{number}": {hour: random.uniform(1, 2) for hour in range(0, 2200) if hour % 50 < 4 + number}
+        for number in range(9)
+    }
+    paths |= {
+        "TWIN1": paths["S0"], "TWIN2": paths["S0"], "FLAT": dict.fromkeys(range(99), 2.0), "SHORT": {0: 1.0, 1: 2.0}
+    }
     candles = [index_candle(hour * 60, close, name) for name, path in paths.items() for hour, close in path.items()]
-    whole, dealt = (correlation.closest_peers(frame(spark, "index_data", candles), block_size=size) for size in (100, 3))
+    whole, dealt = (
+        correlation.closest_peers(frame(spark, "index_data", candles), block_size=size) for size in (100, 3)
+    )
     assert_same_rows(rows_of(dealt), rows_of(whole))
     assert values(dealt.where("index_name = 'TWIN1' AND place < 3"), "place", "peer_name") == [(1, "S0"), (2, "TWIN2")]
     assert not {"FLAT", "SHORT"} & {name for pair in values(dealt, "index_name", "peer_name") for name in pair}
@@ -57,7 +65,9 @@ def assert_near_rank(estimate, population, share):
 
 def test_return_quantiles_are_near_their_ranks(spark, odd):
     random = Random(5)
-    candles = odd["index_data"] + [index_candle(minute, random.lognormvariate(0, 1), open=1.0) for minute in range(30_000)]
+    candles = odd["index_data"] + [
+        index_candle(minute, random.lognormvariate(0, 1), open=1.0) for minute in range(30_000)
+    ]
     returns = defaultdict(dict)
     for row in candles:
         if (row["open"] or 0) > 0 and (row["close"] or 0) > 0:

@@ -70,6 +70,24 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert values(store.index_data.read(), "timestamp") == [at(1)]
 
 
+def test_an_update_never_drops_rows_that_came_after_its_read(spark, store):
+    def overtaken(rows):
+        store.index_data.append(candles(spark, 1))
+        return rows
+
+    with pytest.raises(RuntimeError, match="another job"):
+        store.index_data.update(overtaken)
+    assert values(store.index_data.read(), "timestamp") == [at(1)]
+
+
+def test_a_store_can_be_tried_out_on_a_copy(spark, store, tmp_path):
+    for time in ("2023-01-01", "2024-01-01"):
+        store.index_data.append(candles(spark, time, time))
+    trial = Store(spark, str(tmp_path / "trial")).adopt(Dataset(spark, store.path), INDEX_DATA)
+    assert values(trial.index_data.compact().rows, "year") == [2023, 2024]
+    assert store.index_data.read().count() == 4
+
+
 def test_a_replayed_label_is_skipped(spark, store):
     counts = [store.index_data.append(candles(spark, 0), label).count for label in ("a", "a", "b")]
     assert counts == [1, 0, 1]
