@@ -74,7 +74,7 @@ def as_market_data(index_candles: DataFrame) -> DataFrame:
 
 def audit_pages(pages: DataFrame) -> DataFrame:
     """A verdict on each page and, for those that bring entries, what they cover."""
-    judged = pages.selectExpr(
+    verdicts = pages.selectExpr(
         "response_id",
         "coalesce(reason, IF(array_size(body) = 0, 'empty', 'ok')) AS verdict",
         "IF(reason IS NULL AND array_size(body) > 0, body, NULL) AS body",
@@ -82,7 +82,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     complete = " AND ".join(f"get(entry, {place}) IS NOT NULL" for place in range(1, len(OHLC) + 1))
     time = timestamp_sql("get(entry, 0)")
     return (
-        judged.withColumn("timed", F.expr(f"filter(body, entry -> {time} IS NOT NULL)"))
+        verdicts.withColumn("timed", F.expr(f"filter(body, entry -> {time} IS NOT NULL)"))
         .withColumn("times", F.expr(f"transform(timed, entry -> {time})"))
         .selectExpr(
             "response_id",

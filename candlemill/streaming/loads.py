@@ -74,8 +74,9 @@ def upsert_listing_batch(store: Store, raw_instruments: DataFrame) -> None:
     def merge(earlier: DataFrame) -> DataFrame:
         return last_per_key(earlier.union(LATEST_LISTINGS.conform(records)), ["instrument_id"], FETCH_ORDER)
 
-    latest = store.table(LATEST_LISTINGS).update(merge)
-    store.instruments.update(lambda known: with_listed_terms(known, latest.rows))
+    # Applying earlier batches' listings again would reactivate what the collector has deactivated since.
+    fresh = store.table(LATEST_LISTINGS).update(merge).rows.join(raw_instruments, "response_id", "left_semi")
+    store.instruments.update(lambda known: with_listed_terms(known, fresh))
 
 
 def upsert_instruments(raw_instruments: DataFrame, store: Store) -> DataStreamWriter:

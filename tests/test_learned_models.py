@@ -1,4 +1,4 @@
-"""Models without a fixed result, judged on made-up data with known truth and on held-out hours."""
+"""Models without a fixed result, checked on made-up data with known truth and on held-out hours."""
 
 import math
 from random import Random
