@@ -43,10 +43,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file that readers see whole or not at all. Raises FileExistsError if it is there."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         with closing(self._system.create(self._at(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, name)
 
     def append_text(self, name: str, text: str) -> None:
