@@ -162,7 +162,8 @@ def _cells(points: DataFrame, radius: float, max_pivots: int) -> DataFrame:
                 homes, present = boundary_cells(_units(alike["vector"]), own_pivots, radius)
                 present[np.arange(len(homes)), homes] = True
                 rows, cells = np.nonzero(present)
-                yield pa.record_batch({"digest": alike["digest"].take(rows), "cell": cells, "host": cells == homes[rows]})
+                digests = alike["digest"].take(rows)
+                yield pa.record_batch({"digest": digests, "cell": cells, "host": cells == homes[rows]})
 
     assigned = points.join(spaces, "space").select("digest", "vector", "n_pivots")
     assigned = assigned.mapInArrow(assign, "digest struct<low: long, high: long>, cell long, host boolean")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -139,9 +140,8 @@ def _buckets(signature: Column, chunks: int) -> Column:
     """A key for each chunk and each place in it where the one allowed error may be."""
     symbol = F.lit(2**_SYMBOL_BITS - 1).cast("long")
     blanks = [F.bitwise_not(F.shiftleft(symbol, place * _SYMBOL_BITS)) for place in range(_CHUNK_SYMBOLS)]
-    return F.array(
-        *(F.xxhash64(F.lit(chunk), blank, signature[chunk].bitwiseAND(blank)) for chunk in range(chunks) for blank in blanks)
-    )
+    places = product(range(chunks), blanks)
+    return F.array(*(F.xxhash64(F.lit(chunk), blank, signature[chunk].bitwiseAND(blank)) for chunk, blank in places))
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -152,7 +152,8 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, join: MinHashJoin) ->
         return ShingleSets.of_texts(texts, join.shingle_words).pack()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sets = texts.join(lookup_table(clusters.select("id"), "16"), "id").select("id", shingle_set(whole_text()).alias("item"))
+    candidates = texts.join(lookup_table(clusters.select("id"), "16"), "id")
+    sets = candidates.select("id", shingle_set(whole_text()).alias("item"))
     rows = F.greatest(F.octet_length("item") / (8 * _SHINGLES_PER_ROW), F.lit(1.0))
     return _spanning_links(clusters, materialize(sets.withColumn("load", rows / join.block_rows)), _SimilarSets(join))
 

@@ -129,7 +129,8 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
         nodes = nodes.select(F.inline(_children(seed))).where("width > 0")
         if level % _LEVELS_PER_STAGE == 0:
             nodes = spread(nodes, "shard")
-    leaves = materialize(nodes).select("shard", F.posexplode(F.arrays_zip("starts", "counts")).alias("source_id", "own"))
+    by_source = F.posexplode(F.arrays_zip("starts", "counts")).alias("source_id", "own")
+    leaves = materialize(nodes).select("shard", by_source)
     return leaves.selectExpr("shard", "source_id", "own.starts AS first_slot", "own.counts AS slots").where("slots > 0")
 
 

@@ -25,9 +25,10 @@ WITH split AS (
     FROM documents
 ),
 places AS (
-    SELECT doc_id, place, CASE WHEN words[place + 1:place + 2] = ['mit', 'license'] THEN 'mit'
-                               WHEN words[place + 1:place + 2] = ['apache', 'license'] THEN 'apache'
-                               WHEN words[place + 1:place + 3] = ['general', 'public', 'license'] THEN 'gpl' END AS label
+    SELECT doc_id, place,
+           CASE WHEN words[place + 1:place + 2] = ['mit', 'license'] THEN 'mit'
+                WHEN words[place + 1:place + 2] = ['apache', 'license'] THEN 'apache'
+                WHEN words[place + 1:place + 3] = ['general', 'public', 'license'] THEN 'gpl' END AS label
     FROM split, unnest(range(len(words))) AS each(place)
 )
 SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,

@@ -65,8 +65,8 @@ def fit_toxicity(
     batches = [_Subwords.of(texts) for texts in sample.batches()]
     subwords = _telling_subwords(batches, sample.labels, max_subwords, min_lift, min_evidence)
     bags = _Bags.stack([batch.bags(subwords) for batch in batches])
-    random = np.random.default_rng(seed)
-    model = SubwordModel(subwords, np.zeros((len(subwords), dimensions)), random.normal(size=(dimensions, 2)), np.zeros(2))
+    weights = np.random.default_rng(seed).normal(size=(dimensions, 2))
+    model = SubwordModel(subwords, np.zeros((len(subwords), dimensions)), weights, np.zeros(2))
     parameters = model.embeddings, model.weights, model.biases
     momenta, energies = [np.zeros_like(each) for each in parameters], np.zeros(len(parameters))
     wanted, (first, second) = np.eye(2)[sample.labels], _ADAM_DECAYS
@@ -100,16 +100,18 @@ class _Bags:
 
     def average(self, vectors: np.ndarray) -> np.ndarray:
         """Each text's mean of the subwords' vectors."""
-        return np.column_stack([np.bincount(self.rows, self.shares * each[self.columns], self.size) for each in vectors.T])
+        terms = (self.shares * each[self.columns] for each in vectors.T)
+        return np.column_stack([np.bincount(self.rows, each, self.size) for each in terms])
 
     def distribute(self, errors: np.ndarray, subwords: int) -> np.ndarray:
         """The transpose of ``average``: hand each text's error back to its subwords."""
-        return np.column_stack([np.bincount(self.columns, self.shares * each[self.rows], subwords) for each in errors.T])
+        terms = (self.shares * each[self.rows] for each in errors.T)
+        return np.column_stack([np.bincount(self.columns, each, subwords) for each in terms])
 
 
 @dataclass(frozen=True)
 class _Subwords:
-    """The distinct words of each of ``size`` texts, as pairs of ``rows`` and ``words``, and how each word is spelled."""
+    """The distinct words of each of ``size`` texts, as pairs of ``rows`` and ``words``, and their spellings."""
 
     size: int
     rows: np.ndarray

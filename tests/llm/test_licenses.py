@@ -28,7 +28,8 @@ def test_base_places_match_sql(spark, tmp_path, monkeypatch, broadcast_bytes):
     random = Random(3)
     parts = ["MIT", "mit", "License", "license", "licenses", "Apache", "general", "PUBLIC", "MİT", "é"]
     tangles = ["".join(random.choice(parts) + random.choice(" \n_-.\xa0") for _ in range(30)) for _ in range(150)]
-    texts = [*ODD_TEXTS, *tangles, "mit license " * 500, prose(random, 3000) + " General-Public_License", "general public"]
+    at_the_end = [prose(random, 3000) + " General-Public_License", "general public"]
+    texts = [*ODD_TEXTS, *tangles, *at_the_end, "mit license " * 500]
     folder = write_tables(tmp_path, documents=numbered(texts))
     result = queries.license_scan(spark, folder)
     assert not runs_python(result)

@@ -28,7 +28,8 @@ def texts() -> list[str | None]:
     found = [edited(base, random.randint(1, 3)) for _ in range(120)]
     found += [stream[start : start + 150] for start in range(0, 250, 10)]
     found += [passage + words(random, 30) for _ in range(30)]
-    found += [counted[0], counted[0][:89], counted[1], counted[1][:88], long, edited(long, 100), *[words(random, 50)] * 40]
+    found += [counted[0], counted[0][:89], counted[1], counted[1][:88], long, edited(long, 100)]
+    found += [words(random, 50)] * 40
     joined = [*map(" ".join, found), *ODD_TEXTS * 2, "Two\tWORDS", "two words ", "two words more", "É", "é"]
     return random.sample(joined, len(joined))
 
@@ -64,7 +65,7 @@ def test_all_signatures_within_the_guaranteed_distance_meet(spark):
             chunk, place = divmod(pair, 8)
             other[chunk] = signature[chunk] + (np.arange(8) == place)
             assert (signature != other).sum() == join.guaranteed_distance
-        rows += [(2 * pair + side, each.view(np.int64).ravel().tolist()) for side, each in enumerate((signature, other))]
+        rows += enumerate((each.view(np.int64).ravel().tolist() for each in (signature, other)), 2 * pair)
     clusters = candidate_clusters(spark.createDataFrame(rows, "id long, signature array<long>"), join)
     assert values(clusters, "id", "group") == [(each, each - each % 2) for each in range(2 * join.symbols)]
 

@@ -55,7 +55,8 @@ def test_counts_equal_the_library(spark, tmp_path, tokenizer_path):
     counts = [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
     result = queries.token_counts(spark, write_tables(tmp_path, documents=numbered(texts)))
     assert values(result, "doc_id", "n_bytes", "n_tokens", "over_limit") == [
-        (number, len((text or "").encode()), count, count > 512) for number, (text, count) in enumerate(zip(texts, counts))
+        (number, len((text or "").encode()), count, count > 512)
+        for number, (text, count) in enumerate(zip(texts, counts))
     ]
     assert counts[-2:] == [512, 513]
 

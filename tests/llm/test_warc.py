@@ -37,7 +37,8 @@ def outline(found: list[Record | Gap]) -> list[int | str]:
 
 def odd_pages() -> list[dict]:
     nested = record(1, None).decode()
-    htmls = [*ODD_TEXTS, None, "é" * 50, "é" * 50, "y" * 99, "y" * 99, nested, nested, "z" * 5_000_000, *["h" * 200] * 40]
+    htmls = [*ODD_TEXTS, None, "é" * 50, "é" * 50, "y" * 99, "y" * 99, nested, nested, "z" * 5_000_000]
+    htmls += ["h" * 200] * 40
     urls = [None, "", "http://example.com/a b\r\nWARC-Type: x", "http://example.com/é?q=%20"]
     return [{"page_id": 90 - n, "url": urls[n % 4], "html": html} for n, html in enumerate(htmls)]
 
@@ -103,8 +104,8 @@ def test_one_member_may_hold_many_records_and_a_record_may_hold_an_archive():
 
 def test_older_records_with_folded_fields_and_base_32_digests():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
-    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:7>\r\nWARC-Date: 2020\r\nContent-Length: 4\r\n"
-    content = head + b"WARC-Payload-Digest: sha1:" + digest + b"\r\n\r\nbody\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:7>\r\nWARC-Date: 2020\r\n"
+    content = head + b"Content-Length: 4\r\nWARC-Payload-Digest: sha1:" + digest + b"\r\n\r\nbody\r\n\r\n"
     assert outline(salvage(content + content.replace(b"body", b"bode"))) == [7, "bad_digest"]
 
 
