@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,19 +72,34 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _parse(payload: str, kind: T.DataType) -> str:
-    # from_json stops after the first value. Inside an envelope, text that trails it is damage too.
+def _parse(payload: str, kind: T.DataType | None) -> str:
+    """SQL for the payload's ``body`` and any ``damage``. Without a ``kind``, only its syntax is looked at."""
     envelope = f"""concat('{{"body":', {payload}, ',"end":0}}')"""
-    return f"from_json({envelope}, 'body {kind.simpleString()}, damage string', {_STRICT_JSON})"
+    wanted = f"body {kind.simpleString()}" if kind else "`end` string"
+    return f"from_json({envelope}, '{wanted}, damage string', {_STRICT_JSON})"
+
+
+def _fills_one_element(payload: str) -> str:
+    """SQL for whether the payload reads as one element of an array.
+
+    Spark's readers stop after the first value, so text that trails it could pass for the end of an envelope. But no
+    text can go on both an object and an array: what is sound inside both is exactly one JSON value.
+    """
+    return f"json_array_length(concat('[', {payload}, ',0]')) = 2"
+
+
+def _is_one_value(payload: str) -> str:
+    return f"{_fills_one_element(payload)} AND {_parse(payload, None)}.damage IS NULL"
 
 
 def read_exact_json(payload: str, kind: T.DataType) -> Column:
-    """The column named ``payload`` read as ``kind``; null unless it is complete JSON of just that type."""
-    return F.expr(_let("parsed", _parse(payload, kind), "IF(parsed.damage IS NULL, parsed.body, NULL)"))
+    """The column named ``payload`` read as ``kind``; null unless it is exactly one JSON value of just that type."""
+    choice = f"IF(parsed.damage IS NULL AND {_fills_one_element(payload)}, parsed.body, NULL)"
+    return F.expr(_let("parsed", _parse(payload, kind), choice))
 
 
 def read_json(payload: str, kind: T.DataType) -> Column:
-    """The column named ``payload`` read as ``kind``; null unless it is complete JSON of that outer shape.
+    """The column named ``payload`` read as ``kind``; null unless it is exactly one JSON value of that outer shape.
 
     Most payloads fit the schema and are read straight into numbers. Only the others take the slower way
     through text.
@@ -92,24 +107,36 @@ def read_json(payload: str, kind: T.DataType) -> Column:
     through_text = _let("text", _parse(payload, as_text(kind)), typed_sql("text.body", kind))
     choice = (
         "CASE WHEN parsed.damage IS NULL THEN parsed.body "
-        f"WHEN json_array_length(concat('[', {payload}, ',0]')) = 2 THEN {through_text} END"
+        f"WHEN {_parse(payload, None)}.damage IS NULL THEN {through_text} END"
     )
-    return F.expr(_let("parsed", _parse(payload, kind), choice))
+    return F.expr(f"IF({_fills_one_element(payload)}, {_let('parsed', _parse(payload, kind), choice)}, NULL)")
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have the session's variant reader take the last of an object's repeated keys, instead of failing on them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_result_records(payload: str) -> Column:
-    """The array ``result`` of a JSON object, each element as a map from its keys to their values' text.
+    """The array ``result`` of a JSON object, each element as a map from its keys to their values as variants.
 
-    Maps keep the keys that no schema knows and tell a null value from an absent one. Elements that aren't
-    objects are null, as is the whole if there is no such array.
+    Maps keep the keys that no schema knows and tell a null value from an absent one, and variants keep each value's
+    JSON type. Elements that aren't objects are null, as is the whole if there is no such array. Needs a session with
+    ``allow_repeated_keys``.
     """
-    document = f"try_parse_json(concat('[', {payload}, ']'))"
-    return F.expr(f"try_variant_get({document}, '$[0].result', 'array<map<string,string>>')")
+    records = f"try_variant_get(try_parse_json({payload}), '$.result', 'array<map<string,variant>>')"
+    return F.expr(f"IF({_is_one_value(payload)}, {records}, NULL)")
+
+
+def text_sql(value: str) -> str:
+    """SQL for a variant that is a string or a number, as text. Anything else is null."""
+    return f"IF(schema_of_variant({value}) RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)', string({value}), NULL)"
 
 
 def record_field_sql(fields: str, field: T.StructField) -> str:
     """SQL for one typed column out of a map made by ``read_result_records``."""
-    text = f"{fields}['{field.name}']"
-    if isinstance(field.dataType, T.ArrayType | T.StructType):
-        text = f"try_variant_get(try_parse_json({text}), '$', '{as_text(field.dataType).simpleString()}')"
+    value = f"{fields}['{field.name}']"
+    if isinstance(field.dataType, T.StringType):
+        return f"{text_sql(value)} AS {field.name}"
+    text = f"try_variant_get({value}, '$', '{as_text(field.dataType).simpleString()}')"
     return f"{typed_sql(text, field.dataType)} AS {field.name}"

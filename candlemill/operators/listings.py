@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.payloads import evaluate_once, read_result_records, record_field_sql
+from candlemill.functions.payloads import (
+    allow_repeated_keys,
+    evaluate_once,
+    read_result_records,
+    record_field_sql,
+    text_sql,
+)
 from candlemill.operators.ordering import last_per_key, with_running
 from candlemill.operators.responses import as_rejects, once_each
 from candlemill.schemas import EXCHANGE_FIELDS, FETCH_ORDER
@@ -16,7 +22,8 @@ TRACKED_FIELDS = ["is_active", "tick_size", "taker_commission", "maker_commissio
 
 _REQUEST = ["currency", "kind", "expired"]
 _EXPECTED = f"array{tuple(EXCHANGE_FIELDS.names)}"
-_IDENTIFIED = "fields['instrument_id'] IS NOT NULL AND fields['instrument_name'] IS NOT NULL"
+_ID, _NAME, _CURRENCY = (text_sql(f"fields['{name}']") for name in ("instrument_id", "instrument_name", "currency"))
+_IDENTIFIED = f"{_ID} IS NOT NULL AND {_NAME} IS NOT NULL"
 
 
 class SchemaDrift(ValueError):
@@ -25,13 +32,14 @@ class SchemaDrift(ValueError):
 
 def read_listings(landed: DataFrame) -> DataFrame:
     """Each response once, with its parsed ``records``, which are null if it brings no list."""
+    allow_repeated_keys(landed.sparkSession)
     return evaluate_once(once_each(landed), "records", read_result_records("payload"))
 
 
 def current_currencies(currency_lists: DataFrame) -> DataFrame:
     """The currencies in the newest response that brings a list."""
     newest = currency_lists.where("records IS NOT NULL").agg(
-        F.expr("max_by(transform(records, fields -> fields['currency']), (fetched_at, response_id)) AS names")
+        F.expr(f"max_by(transform(records, fields -> {_CURRENCY}), (fetched_at, response_id)) AS names")
     )
     return newest.selectExpr("explode(array_distinct(array_compact(names))) AS currency")
 
@@ -45,7 +53,8 @@ def listed_records(listings: DataFrame, with_extras: bool = False) -> DataFrame:
     """The typed fields of every record that has an id and a name, and optionally a map of its other keys."""
     typed = [record_field_sql("fields", field) for field in EXCHANGE_FIELDS]
     if with_extras:
-        typed.append(f"map_filter(fields, (name, text) -> NOT array_contains({_EXPECTED}, name)) AS extras")
+        others = f"map_filter(fields, (name, value) -> NOT array_contains({_EXPECTED}, name))"
+        typed.append(f"transform_values({others}, (name, value) -> string(value)) AS extras")
     return _elements(listings).where(_IDENTIFIED).selectExpr(*FETCH_ORDER, "expired", *typed)
 
 
@@ -90,7 +99,7 @@ def listing_coverage(currencies: DataFrame, listings: DataFrame, instruments: Da
     """
     options = listings.where("kind = 'option'")
     # A response without identified records still counts, as one row without an id.
-    ids = f"transform(filter(records, fields -> {_IDENTIFIED}), fields -> fields['instrument_id'])"
+    ids = f"transform(filter(records, fields -> {_IDENTIFIED}), fields -> {_ID})"
     requests = options.selectExpr(
         "currency", "fetched_at", "records IS NOT NULL AS is_good", f"posexplode_outer({ids}) AS (place, instrument_id)"
     )
@@ -120,10 +129,12 @@ def schema_drift(listings: DataFrame) -> DataFrame:
     records = _elements(listings).where("fields IS NOT NULL")
     # An entry without a key stands for the record itself, so that one pass also counts the records.
     entries = records.selectExpr(
-        "currency", "fetched_at", "inline(array_append(map_entries(fields), NULL)) AS (field, text)"
+        "currency", "fetched_at", "inline(array_append(map_entries(fields), NULL)) AS (field, value)"
     )
     counts = entries.groupBy("currency", "field").agg(
-        F.count("*").alias("with_key"), F.count("text").alias("with_value"), F.min("fetched_at").alias("first_seen")
+        F.count("*").alias("with_key"),
+        F.count_if(~F.is_variant_null("value")).alias("with_value"),
+        F.min("fetched_at").alias("first_seen"),
     )
     counts = materialize(counts)
     totals = counts.where("field IS NULL").selectExpr("currency", "with_key AS records")
