@@ -6,6 +6,9 @@ Minute returns within an hour share one conditional variance::
 
 Their Gaussian likelihood then depends only on each hour's count and mean square. Spark reduces all returns
 to those two numbers, so a series is fitted to its whole history from at most 8,784 rows per year.
+
+Every return takes part. One that is far larger than is usual for its day is weighted by how much of it lasts, so a
+crash counts in full, while a bad print, which the next candles take back, counts as a merely large return.
 """
 
 from __future__ import annotations
@@ -15,13 +18,14 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import HOUR, from_epoch, to_epoch
+from candlemill.functions.times import HOUR, MINUTE, from_epoch, span, to_epoch
 from candlemill.models.search import zoom_search
-from candlemill.operators.volatility import annualized, minute_returns
-from candlemill.schemas import SERIES
+from candlemill.operators.periods import by_day
+from candlemill.operators.volatility import annualized
+from candlemill.schemas import INDEX_KEY, SERIES
 from candlemill.session import spread
 
 # Tasks get this module's functions by value, so executors don't need the package installed.
@@ -29,8 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_PERSISTENCE = 0.999
 _FORECAST_HOURS = 24
-# With fewer hours than this, a series' variance is taken to be constant.
-_MIN_HOURS = 12
+# A return has full weight up to its lasting part plus so many times the day's median return.
+_FULL_WEIGHT = 8
+# How many closes on either side of a return witness whether it lasts.
+_WITNESSES = 3
 _FITS = (
     "index_name string, exchange string, return_count long, omega double, alpha double, beta double, "
     "likelihood_gain double, long_run double, next_hour long, forecast double"
@@ -47,18 +53,16 @@ def _fit(hours: pd.DataFrame) -> pd.DataFrame:
         """Twice the negative log-likelihood and the next variance, both relative to the long-run one."""
         persistence = persistence * _MAX_PERSISTENCE
         variance, loss = np.ones_like(persistence), 0
-        for count, square, missing in zip(counts, squares / long_run, skipped):
+        for count, square, missing in zip(counts, squares / (long_run or 1), skipped):
             if missing:
                 variance = 1 + persistence**missing * (variance - 1)
             loss = loss + count * (np.log(variance) + square / variance - square)
             variance = 1 + persistence * (variance + reaction * (square - variance) - 1)
         return loss, variance
 
-    persistence, reaction, loss, upcoming = 0.0, 0.0, 0.0, 1.0
-    if long_run > 0 and len(hours) >= _MIN_HOURS:
-        best = zoom_search(lambda *point: run(*point)[0], 2, points=15)
-        loss, upcoming = run(*best)
-        persistence, reaction = best[0] * _MAX_PERSISTENCE, best[1]
+    best = zoom_search(lambda *point: run(*point)[0], 2, points=15)
+    loss, upcoming = run(*best)
+    persistence, reaction = best[0] * _MAX_PERSISTENCE, best[1]
     fading = np.mean(persistence ** np.arange(_FORECAST_HOURS))
     return hours[SERIES].head(1).assign(
         return_count=counts.sum(),
@@ -72,17 +76,34 @@ def _fit(hours: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def fit_garch(index_data: DataFrame, largest_move: float = 0.1) -> DataFrame:
+def _weighted_squares(index_data: DataFrame) -> DataFrame:
+    """The weighted ``square`` of the log return of each candle that has one exactly a minute before it."""
+    closes = by_day(index_data.where("close > 0").select(*INDEX_KEY, "close"), SERIES, before=HOUR, after=HOUR)
+    day = Window.partitionBy(*SERIES, "day", "offset")
+    in_order = day.orderBy("timestamp")
+    before = [F.lag(F.log("close"), step + 1).over(in_order) for step in range(_WITNESSES)]
+    after = [F.lead(F.log("close"), step).over(in_order) for step in range(_WITNESSES)]
+    adjoins = F.lag("timestamp").over(in_order) + span(MINUTE) == F.col("timestamp")
+    # At either end of a series, a lone close proves nothing.
+    is_witnessed = before[1].isNotNull() & after[1].isNotNull()
+    lasting = F.least(*(F.abs(later - earlier) for earlier in before for later in after))
+    size = F.when(adjoins, F.abs(after[0] - before[0]))
+    moves = {"size": size, "lasting": F.when(is_witnessed, lasting).otherwise(0)}
+    limit = F.col("lasting") + _FULL_WEIGHT * F.median("size").over(day)
+    returns = closes.withColumns(moves).where("size IS NOT NULL")
+    return returns.withColumn("square", F.least("size", limit) ** 2).where("is_own")
+
+
+def fit_garch(index_data: DataFrame) -> DataFrame:
     """Per series: the parameters, and the volatility in percent per year for the day after its last hour.
 
-    ``likelihood_gain`` is the log-likelihood over that of a constant variance. A one-minute return beyond
-    ``largest_move`` is a bad print and not a return. Across holes the variance drifts back to its mean.
+    ``likelihood_gain`` is the log-likelihood over that of a constant variance; for a short series it shows how little
+    the parameters mean. Across holes the variance drifts back to its mean.
     """
     hours = (
-        minute_returns(index_data)
-        .where(F.abs("log_return") <= largest_move)
+        _weighted_squares(index_data)
         .groupBy(*SERIES, to_epoch("timestamp", HOUR).alias("hour"))
-        .agg(F.count("*").alias("returns"), F.expr("avg(log_return * log_return) AS mean_square"))
+        .agg(F.count("*").alias("returns"), F.avg("square").alias("mean_square"))
     )
     fits = spread(hours, *SERIES).groupBy(*SERIES).applyInPandas(_fit, _FITS)
     return fits.withColumns(

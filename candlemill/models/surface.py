@@ -17,7 +17,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.black_scholes import with_model_values
@@ -25,6 +25,7 @@ from candlemill.functions.times import YEAR, day_of, elapsed
 from candlemill.models.implied import hourly_trades, smile_points
 from candlemill.models.search import zoom_search
 from candlemill.operators.asof import latest_prices
+from candlemill.operators.lookups import look_up
 from candlemill.session import materialize, spread
 
 # Tasks get this module's functions by value, so executors don't need the package installed.
@@ -32,10 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SURFACE = ["price_index", "day"]
 _SLICE = [*_SURFACE, "expiration_timestamp"]
-_SLICES = (
-    "price_index string, day date, expiration_timestamp timestamp_ntz, "
-    "theta double, rho double, phi double, quotes long, rmse double"
-)
+_FIT = "price_index string, day date, terms array<double>, thetas array<double>, rho double, eta double, gamma double"
 
 # Quotes are pooled in cells of this width in log moneyness, which bounds what one calibration holds.
 _CELL_WIDTH = 0.01
@@ -50,11 +48,14 @@ def _total_variance(k, theta, rho, phi, sqrt=np.sqrt):
     return theta / 2 * (1 + rho * phi * k + sqrt(shifted * shifted + 1 - rho * rho))
 
 
-def _shape(theta: np.ndarray, skew: np.ndarray, wings: np.ndarray, decay: np.ndarray) -> tuple:
-    """rho and phi for a point of the unit cube, which is mapped onto the arbitrage-free parameters."""
-    rho, gamma = _MAX_RHO * (2 * skew - 1), decay / 2
-    eta = wings * 2 / (1 + np.abs(rho))
-    return rho, eta / (theta**gamma * (1 + theta) ** (1 - gamma))
+def _phi(theta, eta, gamma):
+    return eta / (theta**gamma * (1 + theta) ** (1 - gamma))
+
+
+def _shape(skew: np.ndarray, wings: np.ndarray, decay: np.ndarray) -> tuple:
+    """rho, eta and gamma for a point of the unit cube, which is mapped onto the arbitrage-free parameters."""
+    rho = _MAX_RHO * (2 * skew - 1)
+    return rho, wings * 2 / (1 + np.abs(rho)), decay / 2
 
 
 def _never_falling(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -68,18 +69,16 @@ def _never_falling(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(cells: pd.DataFrame) -> pd.DataFrame:
-    """The slices of one surface. Cells without quotes stand for expiries that are listed but didn't trade."""
-    quoted = cells[cells["quotes"] > 0]
-    if quoted.empty:
-        return pd.DataFrame()
-    k, years, observed = (quoted[name].to_numpy() for name in ("log_strike", "years", "volatility"))
-    weights = np.sqrt(quoted["quotes"].to_numpy())
+    """One surface: the years to its traded expiries as ``terms``, their ``thetas``, and its shape."""
+    k, observed = cells["log_strike"].to_numpy(), cells["volatility"].to_numpy()
+    years = cells.groupby("expiration_timestamp")["years"].transform("mean").to_numpy()
+    weights = np.sqrt(cells["quotes"].to_numpy())
     terms, term_of = np.unique(years, return_inverse=True)
     by_term = np.eye(len(terms))[term_of] * weights[:, None]
 
     def volatilities(theta, point):
-        rho, phi = _shape(theta, *point[:, :, None])
-        return np.sqrt(_total_variance(k, theta[:, term_of], rho, phi[:, term_of]) / years)
+        rho, eta, gamma = _shape(*point[:, :, None])
+        return np.sqrt(_total_variance(k, theta[:, term_of], rho, _phi(theta, eta, gamma)[:, term_of]) / years)
 
     def levels(point):
         flat = (observed @ by_term / by_term.sum(axis=0)) ** 2 * terms
@@ -94,13 +93,25 @@ def _calibrate(cells: pd.DataFrame) -> pd.DataFrame:
         return volatilities(levels(point), point) - observed
 
     best = zoom_search(lambda *point: np.hypot(errors(np.array(point)), _OUTLIER) @ weights, 3, points=5)[:, None]
-    known = levels(best)[0]
-    slices = cells.drop_duplicates("expiration_timestamp")
-    # Variance runs straight between traded expiries, and volatility stays flat beyond them.
-    theta = np.interp(slices["years"], [0, *terms], [0, *known]) * np.maximum(slices["years"] / terms[-1], 1)
-    rho, phi = _shape(theta, *best[:, 0])
-    rmse = np.sqrt(np.average(errors(best)[0] ** 2, weights=weights))
-    return slices[_SLICE].assign(theta=theta, rho=rho, phi=phi, quotes=quoted["quotes"].sum(), rmse=rmse)
+    rho, eta, gamma = _shape(*best[:, 0])
+    return cells[_SURFACE].head(1).assign(terms=[terms], thetas=[levels(best)[0]], rho=rho, eta=eta, gamma=gamma)
+
+
+def _with_volatility(rows: DataFrame, log_strike: Column) -> DataFrame:
+    """Add theta, phi and the ``volatility`` that each row's surface gives at its ``years``.
+
+    Variance runs straight between traded expiries, and volatility stays flat beyond them.
+    """
+    years, later = F.col("years"), F.expr("size(filter(terms, term -> term < years))")
+    term_before, theta_before = (F.zeroifnull(F.get(name, later - 1)) for name in ("terms", "thetas"))
+    slope = (F.get("thetas", later) - theta_before) / (F.get("terms", later) - term_before)
+    theta = theta_before + F.coalesce(slope, F.try_divide(theta_before, term_before)) * (years - term_before)
+    variance = _total_variance(log_strike, *map(F.col, ("theta", "rho", "phi")), F.sqrt)
+    return (
+        rows.withColumn("theta", theta)
+        .withColumn("phi", _phi(*map(F.col, ("theta", "eta", "gamma"))))
+        .withColumn("volatility", F.sqrt(variance / years))
+    )
 
 
 def _listed_at_close(instruments: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -125,32 +136,54 @@ def _listed_at_close(instruments: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def calibrate(points: DataFrame, expiries: DataFrame) -> DataFrame:
-    """theta, rho and phi for each of ``expiries`` (price_index, day, expiration_timestamp, years).
+def calibrate(points: DataFrame) -> DataFrame:
+    """A surface for each underlying and day of ``points``, with the number of ``quotes`` and the ``rmse`` over all.
 
-    ``points`` has the same keys, log_strike and implied_volatility. A day without points has no surface.
+    ``points`` has price_index, day, expiration_timestamp, years, log_strike and implied_volatility, and is read twice.
     """
     cells = points.groupBy(*_SLICE, F.rint(F.col("log_strike") / _CELL_WIDTH).alias("cell")).agg(
         F.count("*").alias("quotes"),
+        F.avg("years").alias("years"),
         F.avg("log_strike").alias("log_strike"),
         F.percentile_approx("implied_volatility", 0.5).alias("volatility"),
     )
-    everything = expiries.join(cells, _SLICE, "left").fillna({"quotes": 0})
-    return spread(everything, *_SURFACE).groupBy(*_SURFACE).applyInPandas(_calibrate, _SLICES)
+    fits = materialize(spread(cells, *_SURFACE).groupBy(*_SURFACE).applyInPandas(_calibrate, _FIT))
+    errors = (
+        _with_volatility(look_up(points, fits, key=_SURFACE), F.col("log_strike"))
+        .groupBy(*_SURFACE)
+        .agg(F.count("*").alias("quotes"), F.expr("sqrt(avg(pow(volatility - implied_volatility, 2))) AS rmse"))
+    )
+    return fits.join(errors, _SURFACE)
+
+
+def _latest_surfaces(days: DataFrame, surfaces: DataFrame) -> DataFrame:
+    """For each underlying and day, the last surface up to it and its ``surface_age`` in days; else nulls."""
+    fit = F.struct(*surfaces.drop(*_SURFACE).columns, F.col("day").alias("fitted_on")).alias("fit")
+    carried = F.last("fit", ignorenulls=True).over(Window.partitionBy("price_index").orderBy("day"))
+    return (
+        days.join(surfaces.select(*_SURFACE, fit), _SURFACE, "full")
+        .withColumn("fit", carried)
+        .select(*_SURFACE, "fit.*", F.date_diff("day", "fit.fitted_on").alias("surface_age"))
+    )
 
 
 def value_options(market_data: DataFrame, instruments: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Every live option's volatility and dollar value at each day's close, whether it ``traded`` or not."""
+    """Every live option's volatility and dollar value at each day's close, whether it ``traded`` or not.
+
+    A day without a usable quote takes its underlying's last surface, which is ``surface_age`` days old. Before the
+    first one, the values are null and ``reason`` is 'no_quotes_yet'.
+    """
     trades = materialize(hourly_trades(market_data, instruments, ticks).withColumn("day", day_of("timestamp")))
+    points = materialize(smile_points(trades).select(*_SLICE, "years", "log_strike", "implied_volatility"))
     listed = materialize(_listed_at_close(instruments, ticks))
-    slices = calibrate(smile_points(trades), listed.select(*_SLICE, "years").distinct())
+    surfaces = _latest_surfaces(listed.select(*_SURFACE).distinct(), calibrate(points))
     traded = trades.selectExpr("instrument_id", "day", "true AS traded").distinct()
-    variance = _total_variance(F.expr("ln(strike / underlying_price)"), *map(F.col, ("theta", "rho", "phi")), F.sqrt)
-    options = (
-        listed.join(slices, _SLICE)
-        .join(traded, ["instrument_id", "day"], "left")
-        .fillna({"traded": False})
-        .withColumn("volatility", F.sqrt(variance / F.col("years")))
+    options = listed.join(surfaces, _SURFACE).join(traded, ["instrument_id", "day"], "left").fillna({"traded": False})
+    return with_model_values(_with_volatility(options, F.expr("ln(strike / underlying_price)"))).selectExpr(
+        *listed.columns,
+        "traded",
+        "volatility",
+        "IF(volatility IS NULL, NULL, model_price) AS model_price",
+        *("theta", "rho", "phi", "quotes", "rmse", "surface_age"),
+        "IF(surface_age IS NULL, 'no_quotes_yet', NULL) AS reason",
     )
-    surface = ["theta", "rho", "phi", "quotes", "rmse"]
-    return with_model_values(options).select(*listed.columns, "traded", "volatility", "model_price", *surface)

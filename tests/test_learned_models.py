@@ -35,6 +35,28 @@ def test_garch_recovers_its_parameters_and_forecasts_from_the_last_state(spark):
     assert fits["SHORT"].forecast_volatility == fits["SHORT"].long_run_volatility > 0
 
 
+def test_garch_counts_every_return_and_tells_a_crash_from_a_bad_print(spark):
+    random = Random(11)
+    walk = np.exp(np.cumsum([random.gauss(0, 0.001) for _ in range(3000)]))
+    # Made-up events: each multiplies the closes of some minutes.
+    events = {
+        "calm": (1, []),
+        "nine": (0.91, range(2950, 3000)),
+        "fifteen": (0.85, range(2950, 3000)),
+        "doubled": (2, [0, 1440, 2000, 2001, 2950, 2999]),
+    }
+    candles = [
+        index_candle(minute, float(close * (factor if minute in minutes else 1)), name)
+        for name, (factor, minutes) in events.items()
+        for minute, close in enumerate(walk)
+    ]
+    fits = garch.fit_garch(frame(spark, "index_data", candles)).collect()
+    forecast = {row.index_name: row.forecast_volatility for row in fits}
+    assert {row.return_count for row in fits} == {2999}
+    assert forecast["fifteen"] > forecast["nine"] > 1.5 * forecast["calm"]
+    assert forecast["doubled"] == pytest.approx(forecast["calm"], rel=0.1)
+
+
 def test_feed_errors_that_break_no_rule_are_found(spark):
     random, indexes, options = Random(9), [], []
     for target, make, noise in (
