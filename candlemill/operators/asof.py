@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.keys import price_index_of_symbol
 from candlemill.functions.times import HOUR, MINUTE, moment, span, to_epoch
+from candlemill.session import materialize
 
 
 def asof_join(
-    rows: DataFrame, quotes: DataFrame, key: str, at: str, quote_time: str, forward: bool = False
+    rows: DataFrame,
+    quotes: DataFrame,
+    key: str,
+    at: str,
+    quote_time: str,
+    forward: bool = False,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each row the columns of its key's last quote at or before ``at``, however old; else nulls.
 
-    With ``forward``, take the first quote at or after ``at``. ``quotes`` has one row per key and time.
+    With ``forward``, take the first quote at or after ``at``. Quotes of one key and time are taken to follow each
+    other in the order of the columns ``ties``.
 
     No pairs are formed, and a hot key is split by the hour: rows and quotes are sorted together within each
     hour, and one summary row per hour carries the nearest quote to the hours beyond. Where a single moment
@@ -30,7 +39,7 @@ def asof_join(
     block = {"_key": F.expr(f"coalesce(string({key}), '')"), "_hour": F.coalesce(to_epoch(at, HOUR), F.lit(0))}
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumns(block).repartition(*block)
 
-    quoted_at = F.when(F.col("_row").isNull(), F.col(at))
+    quoted_at = F.when(F.col("_row").isNull(), F.struct(at, *ties) if ties else F.col(at))
     quote = {quote_time: at} | {name: name for name in values}
     direction, nearest = (F.desc, F.min_by) if forward else (F.asc, F.max_by)
     passed = Window.partitionBy("_key").orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,13 +62,19 @@ def asof_join(
 
 
 def asof_lookup(
-    rows: DataFrame, quotes: DataFrame, key: str, at: str, quote_time: str, forward: bool = False
+    rows: DataFrame,
+    quotes: DataFrame,
+    key: str,
+    at: str,
+    quote_time: str,
+    forward: bool = False,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """``asof_join`` for rows that crowd on few moments, like options on their expiry. Reads ``rows`` twice.
 
     Each distinct moment is looked up once. The answers come back by a plain join, whose hot keys Spark splits.
     """
-    answers = asof_join(rows.select(key, at).distinct(), quotes, key, at, quote_time, forward)
+    answers = asof_join(rows.select(key, at).distinct(), quotes, key, at, quote_time, forward, ties)
     return rows.join(answers, [key, at], "left")
 
 
@@ -73,6 +88,14 @@ def with_underlying_price(rows: DataFrame, ticks: DataFrame, at: str, crowded: b
     return (asof_lookup if crowded else asof_join)(rows, prices, "price_index", at, "price_time")
 
 
+def with_published_volatility(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
+    """Add the volatility last ``published`` for each row's base_currency, in percent, and its ``published_at``."""
+    points = history.where("volatility IS NOT NULL").selectExpr(
+        "base_currency", "ts AS published_at", "point_id", "volatility AS published"
+    )
+    return asof_lookup(rows, points, "base_currency", at, "published_at", ties=["point_id"]).drop("point_id")
+
+
 def latest_prices(ticks: DataFrame, *period: Column) -> DataFrame:
     """underlying_price and price_time of the last priced tick per price_index, and per ``period`` if given."""
     return (
@@ -100,14 +123,23 @@ def answer_price_requests(
     Where several venues have that candle, the first by name answers.
     """
     is_live = F.col("ts") > moment(now - live_for)
-    candles = index_candles.groupBy(
-        price_index_of_symbol("index_name").alias("price_index"), F.col("timestamp").alias("price_time")
-    ).agg(F.expr("min_by((open + high + low + close) / 4, (exchange, index_name)) AS price"))
-    past = requests.where(~is_live).withColumn("earliest", F.col("ts") - span(MINUTE))
-    old = asof_lookup(past, candles, "price_index", "earliest", "price_time", forward=True)
-    live = requests.where(is_live).join(latest_prices(ticks.where(F.col("ts") <= moment(now))), "price_index", "left")
-    return (
-        old.selectExpr("request_id", "'candle' AS source", "price", "price_time")
-        .union(live.selectExpr("request_id", "'live'", "underlying_price", "price_time"))
-        .unionByName(requests.where("ts IS NULL").select("request_id"), allowMissingColumns=True)
+    asked = requests.withColumn("earliest", F.col("ts") - span(MINUTE))
+    symbols = materialize(requests.where(~is_live).select("price_index").distinct())
+    candles = index_candles.select(
+        price_index_of_symbol("index_name").alias("price_index"),
+        F.col("timestamp").alias("candle_time"),
+        F.expr("(open + high + low + close) / 4 AS mean_price"),
+        "exchange",
+        "index_name",
+    ).join(symbols, "price_index", "left_semi")
+    found = asof_lookup(asked, candles, "price_index", "earliest", "candle_time", True, ["exchange", "index_name"])
+
+    def by_age(live: Column, old: Column) -> Column:
+        return F.when(is_live, live).when(~is_live, old)
+
+    return found.join(latest_prices(ticks.where(F.col("ts") <= moment(now))), "price_index", "left").select(
+        "request_id",
+        by_age(F.lit("live"), F.lit("candle")).alias("source"),
+        by_age(F.col("underlying_price"), F.col("mean_price")).alias("price"),
+        by_age(F.col("price_time"), F.col("candle_time")).alias("price_time"),
     )

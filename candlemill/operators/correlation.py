@@ -1,13 +1,17 @@
 """For each index series, the series on its exchange that move most like it.
 
 An exact answer has to weigh every peer, but no pair of series ever becomes a row. An exchange's series are
-dealt into blocks of bounded size. A task takes two blocks, gets all their correlations from a few matrix
-products, and returns only each series' best; the best of those are the best overall.
+dealt into blocks as large as a task's memory allows. A task takes two blocks, sums up their matrix products one
+period after the other, and returns only each series' best; the best of those are the best overall.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -24,30 +28,34 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HOURS_PER_ROW = 1024
 _RANK_DECIMALS = 9
+# What a tile needs for each pair of series: six sums, their increments and the steps to a correlation.
+_BYTES_PER_PAIR = 192
+_TILE = ["exchange", "left_block", "right_block", "size"]
 # A variance this small next to the sum of squares is rounding noise: the values are constant.
 _CONSTANT = 1e-13
 _CANDIDATES = "exchange string, index_name string, peer_name string, hours long, correlation double, score double"
 
 
-def _moments(tile: pd.DataFrame, names: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Count, sums, sums of squares and of products over the shared hours of each left and right series."""
-    total = np.zeros((6, len(left), len(right)))
-    for _, period in tile.groupby("period"):
-        values, present = np.zeros((2, len(names), _HOURS_PER_ROW))
-        series = np.repeat(np.searchsorted(names, period["index_name"]), period["places"].map(len))
-        cells = series, np.concatenate(period["places"].to_list())
-        values[cells], present[cells] = np.concatenate(period["returns"].to_list()), 1
-        x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
+def _moments(rows: Iterable, left_block: int, right_block: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The names of both blocks' series, and their count, sums, sums of squares and of products over shared hours.
+
+    ``rows`` come in order of their period, and only one period is held at a time.
+    """
+    names, total = np.empty((2, size), object), np.zeros((6, size, size))
+    for _, period in groupby(rows, attrgetter("period")):
+        values, present = np.zeros((2, 2, size, _HOURS_PER_ROW))
+        for row in period:
+            for side in np.flatnonzero([row.block == left_block, row.block == right_block]):
+                cells = side, row.seat, row.places
+                names[side, row.seat], values[cells], present[cells] = row.index_name, row.returns, 1
+        x, has_x, y, has_y = values[0], present[0], values[1].T, present[1].T
         total += [has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y]
-    return total
+    return names, total
 
 
-def _best_in_tile(key: tuple, tile: pd.DataFrame, top: int, min_hours: int) -> pd.DataFrame:
-    exchange, left_block, right_block = key
-    names, first_row = np.unique(tile["index_name"].to_numpy(), return_index=True)
-    blocks = tile["block"].to_numpy()[first_row]
-    left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
-    hours, sum_x, sum_y, sum_xx, sum_yy, sum_xy = _moments(tile, names, left, right)
+def _best_in_tile(key: tuple, rows: Iterable, top: int, min_hours: int) -> pd.DataFrame:
+    exchange, left_block, right_block, size = key
+    (left, right), (hours, sum_x, sum_y, sum_xx, sum_yy, sum_xy) = _moments(rows, left_block, right_block, size)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = sum_xx - sum_x * sum_x / hours, sum_yy - sum_y * sum_y / hours
         correlation = np.clip((sum_xy - sum_x * sum_y / hours) / np.sqrt(spread_x * spread_y), -1, 1)
@@ -56,13 +64,13 @@ def _best_in_tile(key: tuple, tile: pd.DataFrame, top: int, min_hours: int) -> p
     score = np.where(comparable, correlation.round(_RANK_DECIMALS), -np.inf)
 
     def best(own, peers, hours, correlation, score) -> pd.DataFrame:
-        # Names are sorted, so a stable sort breaks ties by name.
+        # Seats are in order of name, so a stable sort breaks ties by name.
         chosen = np.argsort(-score, axis=1, kind="stable")[:, :top]
         cells = np.repeat(np.arange(len(own)), chosen.shape[1]), chosen.ravel()
         found = {
             "exchange": exchange,
-            "index_name": names[own[cells[0]]],
-            "peer_name": names[peers[cells[1]]],
+            "index_name": own[cells[0]],
+            "peer_name": peers[cells[1]],
             "hours": hours[cells].astype(np.int64),
             "correlation": correlation[cells],
             "score": score[cells],
@@ -88,8 +96,18 @@ def hourly_returns(index_data: DataFrame) -> DataFrame:
     return closes.withColumn("log_return", change).where("log_return IS NOT NULL")
 
 
-def closest_peers(index_data: DataFrame, top: int = 3, min_hours: int = 4, block_size: int = 256) -> DataFrame:
-    """Each series' ``top`` peers by the Pearson correlation of hourly returns over their shared hours."""
+def closest_peers(
+    index_data: DataFrame,
+    top: int = 3,
+    min_hours: int = 4,
+    block_size: int | None = None,
+    task_bytes: int = 512 << 20,
+) -> DataFrame:
+    """Each series' ``top`` peers by the Pearson correlation of hourly returns over their shared hours.
+
+    Without ``block_size``, blocks are as large as ``task_bytes`` allows. Neither changes the result.
+    """
+    block_size = block_size or math.isqrt(task_bytes // _BYTES_PER_PAIR)
     packed = materialize(
         hourly_returns(index_data)
         .withColumn("place", F.pmod("hour", _HOURS_PER_ROW).cast("short"))
@@ -97,16 +115,22 @@ def closest_peers(index_data: DataFrame, top: int = 3, min_hours: int = 4, block
         .agg(F.collect_list(F.struct("place", "log_return")).alias("points"))
         .selectExpr(*SERIES, "period", "points.place AS places", "points.log_return AS returns")
     )
-    sizes = packed.groupBy("exchange").agg(F.ceil(F.count_distinct("index_name") / block_size).alias("blocks"))
+    venue = Window.partitionBy("exchange")
+    numbered = {"number": F.row_number().over(venue.orderBy("index_name")) - 1, "peers": F.count("*").over(venue)}
+    seats = packed.select(*SERIES).distinct().withColumns(numbered)
     tiles = (
-        packed.join(sizes, "exchange")
-        .selectExpr("*", "pmod(xxhash64(index_name), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        packed.join(seats, SERIES)
+        .selectExpr("*", f"number div {block_size} AS block", f"number % {block_size} AS seat")
+        .selectExpr("*", f"least(peers, {block_size}) AS size")
+        .selectExpr("*", f"explode(sequence(0, (peers - 1) div {block_size})) AS other")
         .selectExpr("*", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
     )
-    tile_key = ["exchange", "left_block", "right_block"]
-    candidates = spread(tiles, *tile_key).groupBy(*tile_key).applyInPandas(
-        lambda key, tile: _best_in_tile(key, tile, top, min_hours), _CANDIDATES
-    )
+
+    def best_in_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples())
+        return (_best_in_tile(key, tile, top, min_hours) for key, tile in groupby(rows, attrgetter(*_TILE)))
+
+    candidates = spread(tiles, *_TILE).sortWithinPartitions(*_TILE, "period").mapInPandas(best_in_tiles, _CANDIDATES)
     place = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("score"), "peer_name"))
     ranked = candidates.withColumn("place", place).where(F.col("place") <= top)
     return ranked.select("exchange", "index_name", "place", "peer_name", "hours", "correlation")

@@ -84,9 +84,12 @@ def snapshot_history(
 def candles_with_underlying(market_data: DataFrame, instruments: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every option candle once, with the underlying price last known at its time and its moneyness."""
     candles = with_true_price_index(market_data, instruments, "strike")
-    candles = candles.select(*OPTION_KEY, "price_index", "close", "strike").distinct()
+    candles = candles.select(*OPTION_KEY, "price_index", "close", "strike")
+    # Each moment is looked up once and joined back, so no window sees the candles and Spark can split a hot one.
+    moments = ["price_index", "timestamp"]
+    prices = with_underlying_price(candles.select(*moments).distinct(), ticks, "timestamp")
     moneyness = F.try_divide("strike", "underlying_price").alias("moneyness")
-    priced = with_underlying_price(candles, ticks, "timestamp")
+    priced = candles.distinct().join(prices, moments, "left")
     return priced.select(*OPTION_KEY, "price_index", "close", "underlying_price", "price_time", moneyness)
 
 
