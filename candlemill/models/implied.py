@@ -14,18 +14,22 @@ from candlemill.operators.lookups import look_up
 # Below this share of the underlying price, a premium says more about the price step than about volatility.
 _MIN_PREMIUM = 0.001
 
+# The instruments whose terms are complete enough to value them.
+VALUABLE_OPTION = "option_type IN ('call', 'put') AND instrument_type IN ('reversed', 'linear') AND strike > 0"
+_TERMS = ["instrument_id", "price_index", "option_type", "instrument_type", "strike", "expiration_timestamp"]
+
+
+def live_trades(market_data: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The candles with a trade at a positive price before their option's expiry, with its terms. Copies stay."""
+    trades = market_data.where("volume > 0 AND close > 0").select("instrument_id", "timestamp", "close")
+    return look_up(trades, instruments.where(VALUABLE_OPTION).select(*_TERMS)).where("timestamp < expiration_timestamp")
+
 
 def hourly_trades(market_data: DataFrame, instruments: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each option's last trade of every hour, with its terms, underlying_price, dollar premium and years."""
-    options = instruments.where(
-        "option_type IN ('call', 'put') AND instrument_type IN ('reversed', 'linear') AND strike > 0"
-    )
-    terms = ["instrument_id", "price_index", "option_type", "instrument_type", "strike", "expiration_timestamp"]
-    trades = market_data.where("volume > 0 AND close > 0").select("instrument_id", "timestamp", "close")
     last_trades = (
-        look_up(trades, options.select(*terms))
-        .where("timestamp < expiration_timestamp")
-        .groupBy(*terms, window_start("timestamp", HOUR).alias("hour"))
+        live_trades(market_data, instruments)
+        .groupBy(*_TERMS, window_start("timestamp", HOUR).alias("hour"))
         .agg(F.max("timestamp").alias("timestamp"), F.max_by("close", "timestamp").alias("close"))
     )
     priced = with_underlying_price(last_trades.drop("hour"), ticks.where("price > 0"), "timestamp")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import DAY
-from candlemill.models import anomalies, garch, implied, liquidity, price_range, surface
+from candlemill.models import anomalies, forwards, garch, hedging, implied, liquidity, price_range, surface
 from candlemill.plans.trial import RUN_TIME
 from candlemill.schemas import OPTION_KEY
 from candlemill.sources.dataset import Dataset
@@ -34,6 +34,20 @@ def fit_volatility_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface.value_options(data["market_data"], data["instruments"], data["index_prices"])
 
 
+def implied_forward_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each underlying's hourly forward price per expiry, from calls and puts traded together, against spot."""
+    data = Dataset(spark, data_dir)
+    return forwards.forward_curve(data["market_data"], data["instruments"], data["index_prices"])
+
+
+def backtest_delta_hedge(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The profit of buying every option at its first trade and hedging it hourly, without looking ahead."""
+    data = Dataset(spark, data_dir)
+    return hedging.backtest(
+        data["market_data"], data["instruments"], data["index_prices"], data["volatility_history"], run_time
+    )
+
+
 def fit_index_garch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A conditional volatility model of each index series, with its forecast for the next day."""
     return garch.fit_garch(Dataset(spark, data_dir)["index_data"])

@@ -53,3 +53,9 @@ def odd() -> dict[str, list[dict]]:
 @pytest.fixture(scope="session")
 def odd_folder(odd, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("odd"), **odd)
+
+
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Run a ready-made query on a dataset of just the given rows."""
+    return lambda query, **tables: query(spark, write_dataset(tmp_path_factory.mktemp("data"), **tables))

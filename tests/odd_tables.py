@@ -222,4 +222,12 @@ class _Maker(Random):
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every table."""
     maker = _Maker(seed)
-    return {table: getattr(maker, table)() for table in TABLES}
+    tables = {table: getattr(maker, table)() for table in TABLES}
+    # Two calls and a put of one strike that trade in the same minutes, which chance alone doesn't bring about.
+    for number, kind, quoting in (("99", "call", "linear"), ("100", "call", "reversed"), ("101", "put", "reversed")):
+        terms = {"option_type": kind, "instrument_type": quoting}
+        tables["instruments"].append(instrument(number, RECENT[0], RECENT[120], **terms))
+        tables["market_data"] += [
+            option_candle(number, time, volume=maker.maybe(1.0), **maker.prices(1.0)) for time in RECENT[:130:3]
+        ]
+    return tables

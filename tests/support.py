@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +25,9 @@ START = datetime(2024, 6, 1)
 
 
 def data_folder(name: str) -> str:
+    """A sample dataset under TEST_DATA_DIR. Without that variable the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -95,6 +101,10 @@ def tick(tick_id: int, when, price=100.0, received=None, price_index="abc_usd")
     return {"tick_id": tick_id, "price_index": price_index, "price": price, **times}
 
 
+def published(point_id: int, when, volatility) -> dict:
+    return {"point_id": point_id, "base_currency": "ABC", "ts": at(when), "volatility": volatility}
+
+
 def response(response_id: int, payload, fetched=0, **request) -> dict:
     """A landed response. A payload that isn't text or null is written as JSON."""
     text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
@@ -128,6 +138,14 @@ def rows_of(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that ``rows`` end up being computed by."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def _order(values: Iterable) -> list:
     return [(value is not None, value) for value in values]
 

@@ -9,9 +9,9 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from candlemill.models import implied, surface
+from candlemill.models import hedging, implied, surface
 from candlemill.operators.snapshots import greeks
-from tests.support import at, frame, instrument, option_candle, rows_of, tick
+from tests.support import at, frame, instrument, option_candle, published, rows_of, tick, values
 
 YEAR_MINUTES = 525_600
 SPOT = 100.0
@@ -165,3 +165,46 @@ def test_surface_has_no_arbitrage_even_where_the_quotes_do(spark):
     assert len(by_expiry) == 4
     assert all(later >= earlier - 1e-9 for prices in by_strike.values() for earlier, later in pairwise(prices))
     assert all(max(np.diff(prices)) <= 1e-9 and min(np.diff(prices, 2)) >= -1e-9 for prices in by_expiry.values())
+
+
+def test_days_without_quotes_take_the_last_surface_or_say_that_there_is_none(spark):
+    terms = [option | {"creation_timestamp": None} for option in chain([90, 100, 110], [60_000])]
+    ticks = [tick(day, 1440 * day) for day in (-1, 0, 3)]
+    rows = surface.value_options(*market(spark, [trade(option, 0.6) for option in terms], terms, ticks))
+    assert values(rows.selectExpr("*", "model_price > 0 AS valued"), "surface_age", "valued", "reason") == [
+        each for each in [(None, None, "no_quotes_yet"), (0, True, None), (3, True, None)] for _ in terms
+    ]
+    assert values(rows.where("surface_age = 3"), "volatility") == pytest.approx([0.6] * len(terms), abs=0.01)
+
+
+def test_the_surface_error_covers_quotes_that_share_a_cell(spark):
+    terms = [instrument(str(number), expires=60_000) for number in range(3)]
+    candles = [trade(option, volatility) for option, volatility in zip(terms, (0.5, 0.6, 0.7))]
+    rows = surface.value_options(*market(spark, candles, terms, [tick(1, 0)]))
+    assert values(rows, "quotes", "rmse") == [(3, pytest.approx(math.sqrt(0.02 / 3), abs=1e-4))] * 3
+
+
+def test_hedges_follow_what_was_known_at_each_full_hour(spark):
+    terms = [
+        instrument("1", expires=180),
+        instrument("2", expires=9000, option_type="put", instrument_type="reversed"),
+        instrument("3", expires=30),
+    ]
+    candles = [option_candle(name, minute, minute / 1000) for name in "123" for minute in (10, 30, 40)]
+    ticks = [tick(1, 0), tick(2, 60, 100.5), tick(3, 60, 0.0), tick(4, 121, 101.0), tick(5, 211, 7.0)]
+    points = [published(1, 30, 80.0), published(3, 90, 60.0), published(2, 90, 9.0)]
+    history = frame(spark, "volatility_history", points)
+    known = {30: (100, 0.8), 60: (100.5, 0.8), 120: (100.5, 0.6), 180: (101, 0.6), 210: (101, 0.6)}
+
+    def value(kind, expiry, minute, shift=0.0):
+        return price(kind, 100, (expiry - minute) / YEAR_MINUTES, known[minute][1], known[minute][0] + shift)
+
+    def gain(kind, expiry, minutes):
+        deltas = {m: (value(kind, expiry, m, 1e-4) - value(kind, expiry, m, -1e-4)) / 2e-4 for m in minutes[:-1]}
+        return sum(-deltas[now] * (known[then][0] - known[now][0]) for now, then in pairwise(minutes))
+
+    call, put = sorted(hedging.backtest(*market(spark, candles * 2, terms, ticks), history, at(210)).collect())
+    assert (call[:3], put[:3]) == (("1", at(30), at(180)), ("2", at(30), at(210)))
+    assert call[3:7] == pytest.approx((0.03, 3, gain("call", 180, [30, 60, 120, 180]), 1.0), abs=1e-6)
+    assert put[3:7] == pytest.approx((3.0, 4, gain("put", 9000, list(known)), value("put", 9000, 210)), abs=1e-6)
+    assert put.profit == pytest.approx(put.exit_value - put.premium + put.hedge_gain)
