@@ -5,26 +5,31 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from types import NoneType, UnionType
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.jobs import audits, database, index_candles, instruments, lake, option_candles
 from candlemill.jobs.collector import collect
+from candlemill.jobs.exports import export_candles
 from candlemill.operators.option_responses import refusals
 from candlemill.plans.catalog import named_queries
 from candlemill.session import build_session
 from candlemill.sources.database import Database
 from candlemill.sources.dataset import Dataset
+from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA
 from candlemill.sources.run_log import read_log_files
-from candlemill.sources.store import INDEX_DATA, INSTRUMENTS, MARKET_DATA, Store
+from candlemill.sources.store import Store
 from candlemill.sources.table import Written
 from candlemill.streaming import loads, monitors, ticks
 from candlemill.streaming.sinks import catch_up
 
 REPAIRS: dict[str, Callable[[Dataset, Store], DataFrame | Written]] = {
     "backfill-options": lambda landed, store: option_candles.backfill(store, landed["raw_candles"]),
+    "backfill-lake": lambda landed, store: lake.load_index_candles(store, landed["raw_klines"]).rows,
     "index-gaps": lambda landed, store: index_candles.repair_gaps(store, landed["raw_klines"]),
     "index-revisions": lambda landed, store: index_candles.merge_revisions(store, landed["raw_klines"]),
     "not-found": lambda landed, store: instruments.mark_not_found(store, refusals(landed["raw_candles"])),
@@ -34,6 +39,10 @@ UPKEEP: dict[str, Callable[[Store], DataFrame | Written]] = {
     "audit": audits.audit_candles,
     "compact-options": lake.compact,
     "compact-indexes": lambda store: store.index_data.compact(),
+    "compact-minute-bars": lambda store: store.table(ticks.FINISHED_BARS).compact(),
+    "compact-late-ticks": lambda store: store.table(ticks.LATE_TICKS).compact(),
+    "compact-priced-trades": lambda store: store.table(ticks.PRICED_TRADES).compact(),
+    "compact-fetch-outcomes": lambda store: store.table(monitors.FETCH_OUTCOMES).compact(),
     "refile": lake.refile,
     "hourly-bars": index_candles.build_hourly_bars,
     "ingest-log": lambda store: audits.ingest_log(store, read_log_files(store.spark, f"{store.path}/log")),
@@ -70,7 +79,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one collector iteration and print its log line."""
     run_time = args.run_time or datetime.now(UTC)
-    print(collect(spark, args.landed, args.store, run_time, lake_mode=args.lake_mode)[-1].line)
+    target = Database(spark, args.database) if args.database else None
+    print(collect(spark, args.landed, args.store, run_time, lake_mode=args.lake_mode, database=target)[-1].line)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +109,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     instruments.export_files(Dataset(spark, args.landed)["raw_instruments"], args.folder)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a plain partitioned Parquet copy of the store's candles up to date, for other engines."""
+    export_candles(Store(spark, args.store), args.folder)
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert a dataset's instruments and candles into the database at a JDBC URL."""
     data, target = Dataset(spark, args.dataset), Database(spark, args.url)
@@ -109,7 +124,21 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset."""
-    _report(named_queries()[args.name](spark, args.dataset), args.output)
+    query = named_queries()[args.name]
+    readers = {
+        datetime: datetime.fromisoformat,
+        timedelta: lambda minutes: timedelta(minutes=float(minutes)),
+        Sequence[str]: lambda text: text.split(","),
+        Database: lambda url: Database(spark, url),
+    }
+    hints, parameters = get_type_hints(query), {}
+    known = list(inspect.signature(query).parameters)[2:]
+    for name, text in args.set:
+        if name not in known:
+            raise SystemExit(f"{args.name} has no parameter {name}; it takes: {', '.join(known) or 'none'}")
+        [kind] = set(get_args(hints[name])) - {NoneType} if isinstance(hints[name], UnionType) else [hints[name]]
+        parameters[name] = readers.get(kind, kind)(text)
+    _report(query(spark, args.dataset, **parameters), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,18 +169,21 @@ def _parser() -> argparse.ArgumentParser:
     collecting = command(_collect, "landed", "store")
     collecting.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; by default the current time")
     collecting.add_argument("--lake-mode", action="store_true", help="keep index candles in the options' table")
+    collecting.add_argument("--database", metavar="JDBC_URL", help="keep instruments and candles in this database")
     streaming = command(_stream, "landed", "store", names=list(STREAMS))
     streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     streaming.add_argument("--max-files", type=int, help="work off a backlog in batches of this many files")
     command(_export, "landed", "folder")
-    sql = command(_sql, "store", "statement")
-    sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
+    command(_publish, "store", "folder")
+    sql, query = command(_sql, "store", "statement"), command(_query, "dataset", names=list(named_queries()))
+    for taking, meaning in ((sql, "bind :NAME"), (query, "a parameter; lists with commas, lengths of time in minutes")):
+        taking.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help=meaning)
     for reporting in (
         sql,
+        query,
         command(_database, "dataset", "url"),
         command(_repair, "landed", "store", names=list(REPAIRS)),
         command(_upkeep, "store", names=list(UPKEEP)),
-        command(_query, "dataset", names=list(named_queries())),
     ):
         reporting.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser

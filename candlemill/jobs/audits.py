@@ -7,8 +7,9 @@ from pyspark.sql.types import ArrayType
 
 from candlemill.operators import option_responses, quality, run_stats
 from candlemill.schemas import LONG, NUMBER, PRICES, TABLES, TEXT, TIME, record
+from candlemill.sources.layouts import Layout
 from candlemill.sources.store import Store
-from candlemill.sources.table import Layout, Written
+from candlemill.sources.table import Written
 
 REJECTED_RESPONSES = Layout("rejected_candle_responses", record(TABLES["raw_candles"], reason=TEXT, detail=TEXT))
 

@@ -1,63 +1,189 @@
-"""Database mode: copy instruments and candles into keyed relational tables, where repeats are turned away."""
+"""Database mode: instruments and candles in keyed relational tables, where repeats are turned away."""
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.operators.instruments import with_steps_as_json
-from candlemill.schemas import INDEX_KEY, OPTION_KEY, SERIES
+from candlemill.operators import high_water
+from candlemill.operators.instruments import with_current_status, with_new_listings, with_steps_as_json
+from candlemill.schemas import INDEX_KEY, OPTION_KEY, SERIES, TEXT, record
+from candlemill.session import materialize, no_rows
 from candlemill.sources.database import Database, KeyedTable
+from candlemill.sources.layouts import Layout
 from candlemill.sources.pruning import during
+from candlemill.sources.store import Store
+from candlemill.sources.table import Written
+
+_STEPS = "tick_size_steps"
+_FLAGS = ["is_active", "is_complete"]
+_FLAT_TERMS = record(**{f.name: TEXT if f.name == _STEPS else f.dataType for f in schemas.INSTRUMENTS})
+
+INSTRUMENTS = KeyedTable("instruments", _FLAT_TERMS, ["instrument_id"])
+MARKET_DATA = KeyedTable(
+    "market_data",
+    schemas.MARKET_DATA,
+    OPTION_KEY,
+    filled=["data_id", "instrument_name", "exchange", "price_index", "instrument_type"],
+)
+_PENDING_OPTIONS = Layout("pending/market_data", schemas.MARKET_DATA)
+_PENDING_INDEXES = Layout("pending/index_data", schemas.INDEX_DATA)
+
+
+def _index_table(name: str) -> KeyedTable:
+    return KeyedTable(name, schemas.INDEX_DATA, INDEX_KEY, filled=["data_id"])
+
+
+def _year_table_name() -> Column:
+    return F.concat(F.lit("index_data_"), F.year("timestamp")).alias("table_name")
+
+
+def _stacked(database: Database, schema: StructType, parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts) if parts else no_rows(database.spark, schema)
+
+
+def _insert_candles(candles: DataFrame, database: Database, table: KeyedTable, name: Column) -> DataFrame:
+    """Insert each new candle into the table like ``table`` that ``name`` gives, and read back their stretches."""
+    candles = candles.select(*table.schema.names)
+    longest = (F.max(F.octet_length(column)) for column in table.filled)
+    read_back = []
+    for own_name, first, last, *lengths in sorted(
+        candles.groupBy(name).agg(F.min("timestamp"), F.max("timestamp"), *longest).collect()
+    ):
+        short = [column for column, length in zip(table.filled, lengths) if length <= database.text_length]
+        own = replace(table, name=own_name, filled=short, during=(first, last))
+        database.insert_new(own, during(candles, first, last).distinct())
+        read_back.append(database.read(own))
+    return _stacked(database, table.schema, read_back)
 
 
 def write_instruments(instruments: DataFrame, database: Database) -> DataFrame:
     """Insert the instruments that the table ``instruments`` lacks, and read it back."""
-    flat = with_steps_as_json(instruments.select(*schemas.INSTRUMENTS.names))
-    table = KeyedTable("instruments", flat.schema, ["instrument_id"])
-    database.insert_new(table, flat)
-    return database.read(table)
+    database.insert_new(INSTRUMENTS, with_steps_as_json(instruments))
+    return database.read(INSTRUMENTS)
+
+
+def read_instruments(database: Database) -> DataFrame:
+    """The table ``instruments``, which is created if it is missing, with the tick size steps parsed."""
+    database.create(INSTRUMENTS)
+    return database.read(INSTRUMENTS).withColumn(_STEPS, F.from_json(_STEPS, schemas.INSTRUMENTS[_STEPS].dataType))
 
 
 def write_option_candles(market_data: DataFrame, database: Database) -> DataFrame:
     """Insert the candles that the table ``market_data`` lacks, and read back their stretch of time."""
-    first, last = market_data.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if first is None:
-        return market_data.select(*schemas.MARKET_DATA.names)
-    filled = ["data_id", "instrument_name", "exchange", "price_index", "instrument_type"]
-    table = KeyedTable("market_data", schemas.MARKET_DATA, OPTION_KEY, filled, (first, last))
-    database.insert_new(table, market_data.select(*table.schema.names).distinct())
-    return database.read(table)
+    return _insert_candles(market_data, database, MARKET_DATA, F.lit(MARKET_DATA.name))
 
 
-def write_index_candles(index_data: DataFrame, database: Database) -> DataFrame:
-    """Offer candles to one table per year, ``index_data_<year>``, and account for each series.
+def write_options(instruments: DataFrame, market_data: DataFrame, database: Database) -> DataFrame:
+    """Offer instruments and option candles to their tables, and account for each instrument in either.
 
-    ``written`` counts the rows that the database then holds over the offered stretch of time, and ``failed`` the
+    ``written`` counts the candles that the database then holds over the offered stretch of time, and ``failed`` the
     offered rows beyond those.
     """
-    index_data = index_data.select(*schemas.INDEX_DATA.names)
-    table_name = F.concat(F.lit("index_data_"), F.year("timestamp")).alias("table_name")
-    years = index_data.groupBy(table_name).agg(F.min("timestamp"), F.max("timestamp")).collect()
-    read_back = [index_data.where("false")]
-    for name, first, last in sorted(years):
-        table = KeyedTable(name, schemas.INDEX_DATA, INDEX_KEY, ["data_id"], (first, last))
-        database.insert_new(table, during(index_data, first, last).distinct())
-        read_back.append(database.read(table))
-
-    offered = index_data.groupBy(table_name, *SERIES).agg(F.count("*").alias("offered"))
-    stored = (
-        reduce(DataFrame.unionByName, read_back)
-        .groupBy(table_name, *SERIES)
-        .agg(
-            F.count("*").alias("written"),
-            F.expr("count_if(close IS NULL) AS null_closes"),
-            F.max("timestamp").alias("last_timestamp"),
-        )
+    write_instruments(instruments, database)
+    stored = write_option_candles(market_data, database).groupBy("instrument_id").agg(
+        *_stored_figures(), F.max_by("close", "timestamp").alias("last_close")
     )
-    report = offered.join(stored, ["table_name", *SERIES], "left").fillna(0)
+    offered = market_data.groupBy("instrument_id").agg(F.count("*").alias("offered"))
+    terms = ["instrument_id", "instrument_name", "strike", "expiration_timestamp", *_FLAGS, _STEPS]
+    known = read_instruments(database).select(*terms)
+    report = known.join(stored.join(offered, "instrument_id", "left"), "instrument_id", "full")
+    return _account(report, terms, "last_close")
+
+
+def write_index_candles(index_data: DataFrame, database: Database) -> DataFrame:
+    """Offer candles to one table per year, ``index_data_<year>``, and account for each series likewise."""
+    read_back = _insert_candles(index_data, database, _index_table("index_data"), _year_table_name())
+    offered = index_data.groupBy(_year_table_name(), *SERIES).agg(F.count("*").alias("offered"))
+    stored = read_back.groupBy(_year_table_name(), *SERIES).agg(*_stored_figures())
+    key = ["table_name", *SERIES]
+    return _account(offered.join(stored, key, "left"), key)
+
+
+def _stored_figures() -> list[Column]:
+    figures = "count(*) AS written", "count_if(close IS NULL) AS null_closes", "max(timestamp) AS last_timestamp"
+    return list(map(F.expr, figures))
+
+
+def _account(report: DataFrame, leading: list[str], *trailing: str) -> DataFrame:
     failed = "greatest(offered - written, 0) AS failed"
-    return report.selectExpr("table_name", *SERIES, "written", failed, "null_closes", "last_timestamp")
+    counted = report.fillna(0, ["offered", "written", "null_closes"])
+    return counted.selectExpr(*leading, "written", failed, "null_closes", "last_timestamp", *trailing)
+
+
+@dataclass(frozen=True)
+class DatabaseTarget:
+    """A relational database as the collector's ``Target``. The database itself works out the marks.
+
+    Its tasks commit one by one, so a load that stops could leave a mark beyond candles that it never wrote. Each load
+    is therefore first written to a ``pending`` table in ``store``, and finished from there before marks are read again.
+    """
+
+    database: Database
+    store: Store
+
+    def instruments(self) -> DataFrame:
+        return read_instruments(self.database)
+
+    def option_candles(self) -> DataFrame:
+        """All stored option candles."""
+        return self._read(schemas.MARKET_DATA, self._option_tables())
+
+    def index_candles(self) -> DataFrame:
+        """The candles of all year tables, each with its ``table_name``."""
+        return self._read(schemas.INDEX_DATA, self._index_tables()).select("*", _year_table_name())
+
+    def option_marks(self) -> DataFrame:
+        self._finish(_PENDING_OPTIONS)
+        return high_water.option_marks(self._latest(schemas.MARKET_DATA, self._option_tables()))
+
+    def series_marks(self) -> DataFrame:
+        self._finish(_PENDING_INDEXES)
+        return high_water.series_marks(self._latest(schemas.INDEX_DATA, self._index_tables()))
+
+    def add_instruments(self, listed: DataFrame) -> int:
+        new = materialize(with_new_listings(self.instruments(), listed).where("inserted = 1"))
+        write_instruments(new, self.database)
+        return new.count()
+
+    def update_status(self, as_of: date) -> None:
+        known, flags = self.instruments(), ["instrument_id", *_FLAGS]
+        current = with_current_status(known, self.option_marks(), as_of)
+        self.database.update(INSTRUMENTS, current.select(*flags).subtract(known.select(*flags)))
+
+    def append_options(self, candles: DataFrame) -> Written:
+        return self._append(_PENDING_OPTIONS, candles)
+
+    def append_indexes(self, candles: DataFrame) -> Written:
+        return self._append(_PENDING_INDEXES, candles)
+
+    def _append(self, pending: Layout, candles: DataFrame) -> Written:
+        written = self.store.table(pending).append(candles, totals=["offers"])
+        self._finish(pending)
+        return written
+
+    def _finish(self, pending: Layout) -> None:
+        table = self.store.table(pending)
+        write = write_option_candles if pending is _PENDING_OPTIONS else write_index_candles
+        if table.version().paths:
+            write(table.read(), self.database)
+            table.replace(no_rows(self.store.spark, pending.schema))
+
+    def _option_tables(self) -> list[KeyedTable]:
+        return [MARKET_DATA] if MARKET_DATA.name in self.database.table_names() else []
+
+    def _index_tables(self) -> list[KeyedTable]:
+        return [_index_table(name) for name in self.database.table_names() if re.fullmatch(r"index_data_\d+", name)]
+
+    def _read(self, schema: StructType, tables: list[KeyedTable]) -> DataFrame:
+        return _stacked(self.database, schema, [self.database.read(self.database.spanned(each)) for each in tables])
+
+    def _latest(self, schema: StructType, tables: list[KeyedTable]) -> DataFrame:
+        return _stacked(self.database, schema, list(map(self.database.latest, tables)))

@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.intervals import check_interval
 from candlemill.functions.keys import index_data_id
-from candlemill.functions.times import HOUR, floor_time, moment, span
-from candlemill.jobs import marks
-from candlemill.jobs.loading import LoadReport, already_stored, not_stored
+from candlemill.functions.times import HOUR, floor_time, moment
+from candlemill.jobs.loading import Appended, LoadReport, already_stored, not_stored
+from candlemill.jobs.parsing import INDEX_PAGES
+from candlemill.jobs.targets import StoreTarget, Target
 from candlemill.operators import gaps, index_pages
 from candlemill.operators.bars import resample
 from candlemill.operators.high_water import past_marks
 from candlemill.operators.ordering import first_per_key
 from candlemill.schemas import FETCH_ORDER, INDEX_KEY, LONG, OHLC, PRICES, SERIES, TEXT, TIME, record
-from candlemill.session import cached, materialize, together
-from candlemill.sources.pruning import during
-from candlemill.sources.store import Store, yearly_layout
-from candlemill.sources.table import Layout, Written
+from candlemill.session import cached, materialize
+from candlemill.sources.layouts import Layout, yearly_layout
+from candlemill.sources.pruning import around
+from candlemill.sources.store import Store
+from candlemill.sources.table import Written
 
 MISSING_RANGES = Layout(
     "index_missing_ranges", record(index_name=TEXT, exchange=TEXT, gap_start=TIME, gap_end=TIME, missing_points=LONG)
@@ -33,24 +35,27 @@ _BAR = record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, ca
 HOURLY_BARS = yearly_layout("index_hourly_bars", _BAR, "bar_start")
 
 
-def _append_past_marks(store: Store, bars: DataFrame) -> Written:
-    due = index_pages.first_versions(past_marks(bars, marks.of_index_series(store)), offers=F.count("*"))
-    return store.index_data.append(due, totals=["offers"])
+def _append_past_marks(target: Target, bars: DataFrame) -> Appended:
+    due = past_marks(bars, target.series_marks())
+    return target.append_indexes(index_pages.first_versions(due, offers=F.count("*")))
 
 
-def load(store: Store, raw_klines: DataFrame, until: datetime, interval: str = "1m") -> LoadReport:
+def load(
+    store: Store, raw_klines: DataFrame, until: datetime, interval: str = "1m", target: Target | None = None
+) -> LoadReport:
     """Append the bars after each series' high-water mark and before ``until``, for all series at once.
 
-    ``failed`` counts the repeats among them. A store holds candles of one interval.
+    ``failed`` counts the repeats among them. Without a ``target``, they go to the store's table for the interval.
+    Other targets hold one-minute candles only.
     """
-    check_interval(interval)
-    with cached(index_pages.read_pages(raw_klines)) as pages:
+    if check_interval(interval) != "1m" and target:
+        raise ValueError(f"only the store has a table for the interval {interval}")
+
+    def append(pages: DataFrame) -> Appended:
         bars = index_pages.landed_bars(pages, interval).where(F.col("timestamp") < moment(until))
-        quarantined, appended = together(
-            store.spark,
-            lambda: store.set_aside("raw_klines", index_pages.rejects(pages)),
-            lambda: _append_past_marks(store, bars),
-        )
+        return _append_past_marks(target or StoreTarget(store, interval), bars)
+
+    appended, quarantined = INDEX_PAGES.feed(store, raw_klines, append)
     return LoadReport(appended, appended.totals["offers"] - appended.count, quarantined)
 
 
@@ -65,13 +70,13 @@ def load_as_fetched(store: Store, raw_klines: DataFrame, cutoffs: Sequence[datet
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m").withColumn("cutoff", cutoff)
     bars = materialize(bars.where("cutoff IS NOT NULL"))
 
-    stored = store.index_data.read().select(*INDEX_KEY, moment(datetime.min).alias("stored_at"))
+    stored = store.index_data.read().select(*INDEX_KEY, "year", "p_day", moment(datetime.min).alias("stored_at"))
     for each in cutoffs:
-        appended = _append_past_marks(store, bars.where(F.col("cutoff") == moment(each)))
-        stored = stored.union(appended.rows.select(*INDEX_KEY, moment(each)))
+        appended = _append_past_marks(StoreTarget(store), bars.where(F.col("cutoff") == moment(each)))
+        stored = stored.union(appended.rows.select(*INDEX_KEY, "year", "p_day", moment(each)))
 
     taken = bars.select(*INDEX_KEY, "cutoff").distinct()
-    candles = taken.join(already_stored(stored, bars, INDEX_KEY), INDEX_KEY, "left")
+    candles = taken.join(already_stored(stored, bars, INDEX_KEY, "stored_at"), INDEX_KEY, "left")
     outcomes = candles.selectExpr(*SERIES, "cutoff", "stored_at", "true AS taken")
     additions = stored.selectExpr(*SERIES, "stored_at AS cutoff", "timestamp")
     loads = (
@@ -106,7 +111,7 @@ def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
     table = store.index_data
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
     with cached(index_pages.last_versions(bars).select(*schemas.INDEX_DATA.names)) as latest:
-        old = already_stored(table.read(), latest, INDEX_KEY).select(*INDEX_KEY, F.struct(*OHLC).alias("old"))
+        old = already_stored(table.read(), latest, INDEX_KEY, *OHLC).select(*INDEX_KEY, F.struct(*OHLC).alias("old"))
         changes = materialize(latest.join(old, INDEX_KEY, "left").where(~F.struct(*OHLC).eqNullSafe(F.col("old"))))
     written = table.upsert(changes, INDEX_KEY, time="timestamp")
     return written.rows.join(changes.select(*INDEX_KEY, "old"), INDEX_KEY).selectExpr(
@@ -129,8 +134,7 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
     with cached(index_pages.first_versions(bars).select(*schemas.INDEX_DATA.names)) as offered:
         new = materialize(not_stored(stored, offered, INDEX_KEY).withColumn("bar_start", floor_time("timestamp", HOUR)))
-    first, last = new.agg(F.min("bar_start"), F.max("bar_start") + span(HOUR)).first()
-    neighbours = during(stored, first, last).withColumn("bar_start", floor_time("timestamp", HOUR))
+    neighbours = around(stored, new).withColumn("bar_start", floor_time("timestamp", HOUR))
     touched = neighbours.join(new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").select(*new.columns)
     with cached(resample(new.union(touched), ["1h"])) as rebuilt:
         store.table(HOURLY_BARS).upsert(rebuilt, BAR_KEY, time="bar_start")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.times import moment
 from candlemill.jobs.loading import LoadReport, not_stored
+from candlemill.jobs.parsing import INDEX_PAGES
 from candlemill.operators import index_pages
 from candlemill.operators.instruments import misfiled, with_true_price_index
 from candlemill.schemas import INDEX_KEY, OPTION_KEY
-from candlemill.session import cached, together
-from candlemill.sources.store import MARKET_DATA, Store
+from candlemill.session import cached
+from candlemill.sources.layouts import INDEX_ROWS, MARKET_DATA
+from candlemill.sources.store import Store
 from candlemill.sources.table import Written
 
 PARTITION = list(MARKET_DATA.partitions)
@@ -39,22 +41,19 @@ def describe_partitions(lake: DataFrame) -> DataFrame:
 
 
 def load_index_candles(store: Store, raw_klines: DataFrame, until: datetime | None = None) -> LoadReport:
-    """Lake mode: append the landed minute bars that are missing to the table that holds the options."""
+    """Append all landed minute bars that are missing, however old, to the table that holds the options."""
     store.check_readable(MARKET_DATA)
     table = store.market_data
-    with cached(index_pages.read_pages(raw_klines)) as pages:
+
+    def append(pages: DataFrame) -> tuple[Written, int]:
         bars = index_pages.landed_bars(pages, "1m")
         if until is not None:
             bars = bars.where(F.col("timestamp") < moment(until))
+        with cached(index_pages.first_versions(bars, offers=F.count("*"))) as offered:
+            new = not_stored(table.read().where(INDEX_ROWS), offered, INDEX_KEY)
+            return table.append(index_pages.as_market_data(new)), offered.agg(F.sum("offers")).first()[0] or 0
 
-        def append() -> Written:
-            with cached(index_pages.first_versions(bars)) as offered:
-                new = not_stored(table.read().where("p_instrument_type = 'index'"), offered, INDEX_KEY)
-                return table.append(index_pages.as_market_data(new))
-
-        appended, offers, quarantined = together(
-            store.spark, append, bars.count, lambda: store.set_aside("raw_klines", index_pages.rejects(pages))
-        )
+    (appended, offers), quarantined = INDEX_PAGES.feed(store, raw_klines, append)
     return LoadReport(appended, offers - appended.count, quarantined)
 
 
@@ -79,7 +78,7 @@ def compact(store: Store) -> DataFrame:
 def refile(store: Store) -> DataFrame:
     """Move candles to their instrument's price_index, and report the moves per year.
 
-    Only files that hold a misfiled candle are rewritten, and all moves show at once.
+    Only partitions that hold a misfiled candle are rewritten, and all moves show at once.
     """
     table, instruments = store.market_data, store.instruments.read()
     before = table.read()

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from candlemill.sources.pruning import around
-from candlemill.sources.table import Written
+
+
+class Appended(Protocol):
+    """The outcome of a write: the rows, their number, and the sums that were asked for."""
+
+    rows: DataFrame
+    count: int
+    totals: Mapping[str, int]
 
 
 @dataclass(frozen=True)
 class LoadReport:
     """What a load appended, how many offered rows it turned away, and how many rejects it set aside."""
 
-    appended: Written
+    appended: Appended
     failed: int = 0
     quarantined: int = 0
 
@@ -29,13 +37,14 @@ class LoadReport:
         return self.appended.rows
 
 
-def already_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One stored candle for each key that ``offered``, which should be cached or materialized, has too.
+def already_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """The key and ``columns`` of one stored candle for each key that ``offered`` has too.
 
-    Only the offered stretch of time is read. The store is the left side of the join, so it isn't shuffled
-    when Spark finds the offered keys small enough to broadcast.
+    Only the days of ``offered``, which should be cached or materialized, are read. The store is the left side of the
+    join, so it isn't shuffled when Spark finds the offered keys small enough to broadcast.
     """
-    return around(stored, offered).join(offered, list(key), "left_semi").dropDuplicates(list(key))
+    candidates = around(stored, offered).select(*key, *columns)
+    return candidates.join(offered.select(*key), list(key), "left_semi").dropDuplicates(list(key))
 
 
 def not_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:

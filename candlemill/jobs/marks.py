@@ -1,7 +1,7 @@
 """High-water marks kept next to the candles, so that a load doesn't scan the whole store to find them.
 
 A marks table notes which version of its candles it has seen. If they have only been appended to since, just the
-new files are read. After any other change the marks are worked out afresh, so they can never be stale.
+new folders are read. After any other change the marks are worked out afresh, so they can never be stale.
 """
 
 from __future__ import annotations
@@ -12,30 +12,37 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators.high_water import option_marks, series_marks
 from candlemill.schemas import TEXT, TIME, record
+from candlemill.sources.layouts import INDEX_ROWS, OPTION_ROWS, Layout, index_layout
 from candlemill.sources.store import Store
-from candlemill.sources.table import Layout, Table
+from candlemill.sources.table import Table
 
 OPTION_MARKS = Layout("marks/options", record(instrument_id=TEXT, max_timestamp=TIME))
-SERIES_MARKS = Layout("marks/index_series", record(index_name=TEXT, exchange=TEXT, mark=TIME))
+_SERIES_MARK = record(index_name=TEXT, exchange=TEXT, mark=TIME)
 
 
-def _current(marks: Table, candles: Table, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _current(marks: Table, candles: Table, wanted: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     now, seen = candles.version(), marks.version().label
     if seen == str(now.number):
         return marks.read()
     if seen and now.extends(earlier := candles.version(int(seen))):
         *key, _ = marks.layout.schema.names
-        rows = candles.written_since(earlier).select(*key, "timestamp").union(marks.read())
+        rows = candles.written_since(earlier).where(wanted).select(*key, "timestamp").union(marks.read())
     else:
-        rows = candles.read(now)
+        rows = candles.read(now).where(wanted)
     return marks.replace(summarize(rows), label=str(now.number)).rows if now.number else summarize(rows)
 
 
 def of_options(store: Store) -> DataFrame:
     """``max_timestamp``, the latest stored candle, per instrument_id."""
-    return _current(store.table(OPTION_MARKS), store.market_data, option_marks)
+    return _current(store.table(OPTION_MARKS), store.market_data, OPTION_ROWS, option_marks)
 
 
-def of_index_series(store: Store) -> DataFrame:
-    """``mark``, the latest stored candle, per index series."""
-    return _current(store.table(SERIES_MARKS), store.index_data, series_marks)
+def of_index_series(store: Store, interval: str = "1m") -> DataFrame:
+    """``mark``, the latest stored candle of this interval, per index series."""
+    candles = store.table(index_layout(interval))
+    return _current(store.table(Layout(f"marks/{candles.layout.name}", _SERIES_MARK)), candles, "true", series_marks)
+
+
+def of_lake_series(store: Store) -> DataFrame:
+    """``mark`` per index series that lake mode keeps among the options."""
+    return _current(store.table(Layout("marks/lake_series", _SERIES_MARK)), store.market_data, INDEX_ROWS, series_marks)

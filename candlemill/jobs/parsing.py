@@ -1,0 +1,58 @@
+"""Parse each landed response once, and keep the outcome in the store under its response_id.
+
+Loads need old responses again, for instance when an option is listed only after its candles have landed. They take
+them from here, so an iteration parses just what has landed since the last one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.operators import index_pages, listings, option_responses
+from candlemill.session import cached, together
+from candlemill.sources.layouts import Layout
+from candlemill.sources.store import Store
+
+Result = TypeVar("Result")
+
+
+@dataclass(frozen=True)
+class Source:
+    """A landed table: how to parse it, what to set aside, and the SQL that tells a response set aside as a whole."""
+
+    name: str
+    parse: Callable[[DataFrame], DataFrame]
+    rejects: Callable[[DataFrame], DataFrame]
+    is_rejected: str
+
+    def feed(self, store: Store, landed: DataFrame, work: Callable[[DataFrame], Result]) -> tuple[Result, int]:
+        """Run ``work`` on all parsed responses, old and new. Returns its result and the number of new rejects."""
+        layout = Layout(f"parsed/{self.name}", self.parse(landed).schema)
+        table = store.table(layout)
+        known = table.read() if table.version().paths else None
+        unseen = landed if known is None else landed.join(known, "response_id", "left_anti")
+        parsed = self.parse(unseen).withColumn("payload", F.expr(f"IF({self.is_rejected}, payload, NULL)"))
+
+        def remember() -> int:
+            # In this order, a stop in between only means that the responses are parsed again.
+            quarantined = store.set_aside(self.name, self.rejects(parsed))
+            table.append(parsed)
+            return quarantined
+
+        with cached(parsed):
+            everything = parsed if known is None else known.unionByName(parsed)
+            result, quarantined = together(store.spark, lambda: work(everything), remember)
+        return result, quarantined
+
+
+CURRENCY_LISTS = Source("raw_currencies", listings.read_listings, listings.currency_rejects, "records IS NULL")
+LISTINGS = Source("raw_instruments", listings.read_listings, listings.listing_rejects, "records IS NULL")
+OPTION_RESPONSES = Source(
+    "raw_candles", option_responses.read_responses, option_responses.rejects, "reason IS NOT NULL"
+)
+INDEX_PAGES = Source("raw_klines", index_pages.read_pages, index_pages.rejects, "reason IS NOT NULL")

@@ -5,27 +5,72 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlemill.functions.keys import price_index_of_symbol
+from candlemill.functions.times import moment
 from candlemill.jobs import audits
 from candlemill.operators import gaps, high_water, paging, quality
+from candlemill.operators.coverage_lookup import coverage_at
 from candlemill.plans.trial import RUN_TIME, trial_store
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.store import INDEX_DATA, INSTRUMENTS, MARKET_DATA
-
-
-def find_index_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing minute ranges of every index series and year."""
-    return gaps.yearly_gaps(Dataset(spark, data_dir)["index_data"])
-
-
-def first_incomplete_year(spark: SparkSession, data_dir: str) -> DataFrame:
+from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA
+
+
+def find_index_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    index_name: str | None = None,
+    exchange: str | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """The missing minute ranges of every index series and year, or of the given ones."""
+    return gaps.yearly_gaps(Dataset(spark, data_dir).index_series(index_name, exchange, year))
+
+
+def first_incomplete_year(
+    spark: SparkSession,
+    data_dir: str,
+    index_name: str | None = None,
+    exchange: str | None = None,
+    start_year: int | None = None,
+) -> DataFrame:
     """The year and time at which each index series' history load must resume."""
-    return high_water.first_incomplete_year(Dataset(spark, data_dir)["index_data"])
-
-
-def index_high_water(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The stored span of every index series per year, and how far each series lags."""
-    return high_water.yearly_marks(Dataset(spark, data_dir)["index_data"], run_time)
+    return high_water.first_incomplete_year(Dataset(spark, data_dir).index_series(index_name, exchange), start_year)
+
+
+def index_high_water(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    index_name: str | None = None,
+    exchange: str | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """The stored span of every index series per year, or of the given ones, and how far each series lags."""
+    return high_water.yearly_marks(Dataset(spark, data_dir).index_series(index_name, exchange, year), run_time)
+
+
+def index_coverage_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    index_name: str | None = None,
+    exchange: str | None = None,
+    at: datetime | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """For each requested index and moment, how far its series reached then and how much of that year was missing.
+
+    The moment ``at``, or else the end of ``year``, takes the place of the table's requests, as request 0 for all
+    series. ``index_name`` and ``exchange`` narrow the series down.
+    """
+    data = Dataset(spark, data_dir)
+    candles = data.index_series(index_name, exchange)
+    if at is None and year is None:
+        return coverage_at(data["price_requests"], candles)
+    asked = {"request_id": F.lit(0).cast("long"), "ts": moment(at or datetime.max.replace(year=year))}
+    symbols = candles.select(price_index_of_symbol("index_name").alias("price_index")).distinct()
+    return coverage_at(symbols.withColumns(asked), candles)
 
 
 def index_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR
 from candlemill.jobs import index_candles, lake, option_candles
-from candlemill.jobs.database import write_index_candles
-from candlemill.plans.trial import RUN_TIME, trial_store
+from candlemill.jobs.database import write_index_candles, write_options
+from candlemill.jobs.exports import export_candles
+from candlemill.plans.trial import RUN_TIME, trial_database, trial_store
 from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY
-from candlemill.session import materialize
+from candlemill.session import materialize, scratch_folder
 from candlemill.sources.database import Database
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.store import INDEX_DATA, INSTRUMENTS, MARKET_DATA
+from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA
 
 
 def load_option_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +89,47 @@ def maintain_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_index_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Insert the index candles into one keyed table per year. By default the database is in-process."""
     index_data = Dataset(spark, data_dir)["index_data"]
-    with nullcontext(database) if database else Database.in_process(spark) as target:
+    with trial_database(spark, database) as target:
         return materialize(write_index_candles(index_data, target))
 
 
+def write_option_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Insert instruments and option candles into keyed tables. By default the database is in-process."""
+    data = Dataset(spark, data_dir)
+    with trial_database(spark, database) as target:
+        return materialize(write_options(data["instruments"], data["market_data"], target))
+
+
+def _exported_series(files: dict[str, DataFrame]) -> DataFrame:
+    values = ["exchange", "timestamp", "close"]
+    options = files[MARKET_DATA.name].selectExpr("'option' AS source", "instrument_id AS series", *values)
+    candles = options.union(files[INDEX_DATA.name].selectExpr("'index'", "index_name", *values))
+    return candles.groupBy("source", "exchange", "series", F.year("timestamp").alias("year")).agg(
+        F.expr("count(*) AS candles"),
+        F.expr("count_if(close IS NULL) AS null_closes"),
+        F.expr("sum(IF(close > 0, close, 0)) AS close_sum"),
+        F.expr("min(timestamp) AS first_timestamp"),
+        F.expr("max(timestamp) AS last_timestamp"),
+    )
+
+
+def export_candle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the candles as plain Parquet, load, correct and compact, export again, and report what a reader finds."""
+    data = Dataset(spark, data_dir)
+    store, folder = trial_store(data, INSTRUMENTS, MARKET_DATA, INDEX_DATA), scratch_folder(spark, "export")
+    key = ["source", "exchange", "series", "year"]
+    before = materialize(_exported_series(export_candles(store, folder)).selectExpr(*key, "candles AS had"))
+    option_candles.load(store, data["raw_candles"])
+    index_candles.merge_revisions(store, data["raw_klines"])
+    store.market_data.compact()
+    return (
+        _exported_series(export_candles(store, folder))
+        .join(before, key, "left")
+        .withColumn("candles_before", F.zeroifnull("had"))
+        .select(*key, "candles", "candles_before", "null_closes", "close_sum", "first_timestamp", "last_timestamp")
+    )
+
+
 def build_market_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move option and index candles into one partitioned table, and list its partitions."""
     data = Dataset(spark, data_dir)

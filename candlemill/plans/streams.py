@@ -11,7 +11,7 @@ from candlemill.functions.times import HOUR, to_epoch
 from candlemill.plans.trial import trial_store
 from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY, SERIES
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.store import INSTRUMENTS, MARKET_DATA
+from candlemill.sources.layouts import INSTRUMENTS, MARKET_DATA
 from candlemill.streaming import loads, monitors, ticks
 from candlemill.streaming.replay import Replay
 
@@ -69,7 +69,7 @@ def stream_latest_candles(spark: SparkSession, data_dir: str, deliveries: int =
     stored = data["market_data"].select(*OPTION_KEY, "close", "volume")
     candles = replay.out_of_order(stored, "instrument_id", to_epoch("timestamp", HOUR))
     replay.run(monitors.track_latest_candles(candles, store))
-    return store.table(monitors.LATEST_CANDLES).read()
+    return store.table(monitors.LATEST_CANDLES).read().select(*monitors.LATEST_CANDLES.schema.names)
 
 
 def stream_index_gaps(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -86,4 +86,4 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, deliveries: int = DE
     data = Dataset(spark, data_dir)
     store, replay = trial_store(data), Replay(spark, deliveries)
     replay.run(monitors.watch_fetch_health(replay.in_order(data["raw_candles"], "fetched_at"), store))
-    return store.table(monitors.FETCH_HEALTH).read()
+    return store.table(monitors.FETCH_HEALTH).read().select(*monitors.FETCH_HEALTH.schema.names)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from candlemill.session import scratch_folder
+from candlemill.sources.database import Database
 from candlemill.sources.dataset import Dataset
+from candlemill.sources.layouts import Layout
 from candlemill.sources.store import Store
-from candlemill.sources.table import Layout
 
 # Queries never read the clock, so that they can be repeated. This is "now" unless the caller names another.
 RUN_TIME = datetime(2025, 1, 1, 12)
@@ -16,3 +20,8 @@ RUN_TIME = datetime(2025, 1, 1, 12)
 def trial_store(data: Dataset, *layouts: Layout) -> Store:
     """A new store in the shared folder, in which ``layouts`` are writable copies of the dataset's tables."""
     return Store(data.spark, scratch_folder(data.spark, "store")).adopt(data, *layouts)
+
+
+def trial_database(spark: SparkSession, given: Database | None) -> AbstractContextManager[Database]:
+    """The caller's database, or else an empty in-process one that lasts for the block."""
+    return nullcontext(given) if given else Database.in_process(spark)

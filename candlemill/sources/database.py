@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from candlemill.schemas import FLAG, LONG, NUMBER, TEXT, TIME
 from candlemill.session import is_local
 
-_SQL_TYPES = {TEXT: "VARCHAR(1000)", NUMBER: "DOUBLE PRECISION", LONG: "BIGINT", FLAG: "BOOLEAN", TIME: "TIMESTAMP"}
+_SQL_TYPES = {NUMBER: "DOUBLE PRECISION", LONG: "BIGINT", FLAG: "BOOLEAN", TIME: "TIMESTAMP"}
 _TIME = '"timestamp"'
 # Other filters stay in Spark, where text compares exactly whatever the database's collation.
 _READ = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
@@ -25,7 +25,7 @@ _WRITE_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with a primary key, and further columns that are always ``filled``.
+    """A table with a primary key, and further columns that are always ``filled`` with short text.
 
     For candles, ``during`` is the first and last timestamp that a job is concerned with.
     """
@@ -39,12 +39,17 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL with its ``properties`` (user, password, ...). ``connections`` bounds the load on it."""
+    """A JDBC URL with its ``properties`` (user, password, ...). ``connections`` bounds the load on it.
+
+    ``text_length`` is the size of the VARCHAR that keys and short text get; other text is of unlimited length. The
+    database refuses a value that is too long for its column, and never cuts it.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_length: int = 32_000
 
     @classmethod
     @contextmanager
@@ -63,15 +68,21 @@ class Database:
             with suppress(Py4JJavaError):
                 java.sql.DriverManager.getConnection(f"{url};drop=true")
 
+    def table_names(self) -> list[str]:
+        """The names of all tables, in lower case."""
+        with self._connect() as connection:
+            found, names = connection.getMetaData().getTables(None, connection.getSchema(), "%", None), []
+            while found.next():
+                names.append(found.getString("TABLE_NAME").lower())
+            return sorted(names)
+
     def create(self, table: KeyedTable) -> bool:
         """Create the table unless it exists, and tell whether it is new."""
+        if table.name in self.table_names():
+            return False
         with self._connect() as connection:
-            catalog = connection.getMetaData()
-            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            if catalog.getTables(None, connection.getSchema(), name, None).next():
-                return False
             columns = ", ".join(self._column(table, column) for column in table.schema)
-            key = ", ".join(f'"{name}"' for name in table.key)
+            key = _quoted(table.key)
             connection.createStatement().executeUpdate(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
             return True
 
@@ -85,6 +96,34 @@ class Database:
             slices = [f"{_TIME} >= '{start}' AND {_TIME} {end}" for start, end in zip(starts, ends)]
         return self.spark.read.jdbc(self.url, table.name, predicates=slices, properties={**self.properties, **_READ})
 
+    def spanned(self, table: KeyedTable) -> KeyedTable:
+        """A table of candles, ``during`` the whole stretch of time that it holds."""
+        first, last = self._query(f"SELECT MIN({_TIME}) AS earliest, MAX({_TIME}) AS latest FROM {table.name}").first()
+        return replace(table, during=(first, last) if first else None)
+
+    def latest(self, table: KeyedTable) -> DataFrame:
+        """The key of each series' latest candle. The database aggregates, so no candle leaves it."""
+        series = _quoted(name for name in table.key if name != "timestamp")
+        return self._query(f"SELECT {series}, MAX({_TIME}) AS {_TIME} FROM {table.name} GROUP BY {series}")
+
+    def update(self, table: KeyedTable, changes: DataFrame) -> None:
+        """Give the rows with the keys of ``changes`` its other columns, all in one statement.
+
+        Tasks write the changes to a staging table of this call's own, which is dropped afterwards.
+        """
+        staging = KeyedTable(f"changes_{uuid.uuid4().hex}", changes.schema, table.key)
+        same_key = " AND ".join(f'changed."{name}" = {table.name}."{name}"' for name in table.key)
+        match = f"FROM {staging.name} changed WHERE {same_key}"
+        values = ", ".join(f'"{name}" = (SELECT changed."{name}" {match})' for name in changes.drop(*table.key).columns)
+        self.create(staging)
+        with self._connect() as connection:
+            statement = connection.createStatement()
+            try:
+                self.insert_new(staging, changes)
+                statement.executeUpdate(f"UPDATE {table.name} SET {values} WHERE EXISTS (SELECT 1 {match})")
+            finally:
+                statement.executeUpdate(f"DROP TABLE {staging.name}")
+
     def insert_new(self, table: KeyedTable, rows: DataFrame) -> None:
         """Insert those of ``rows``, which have distinct keys, that the table lacks. Columns match by name.
 
@@ -104,12 +143,15 @@ class Database:
                     raise
                 is_empty = False
 
+    def _query(self, statement: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties={**self.properties, **_READ})
+
     def _column(self, table: KeyedTable, column: StructField) -> str:
         if column.name in (*table.key, *table.filled):
-            return f'"{column.name}" {_SQL_TYPES[column.dataType]} NOT NULL'
-        # Spark hands Derby null text as a CLOB, which no other type of column accepts.
-        needs_clob = column.dataType == TEXT and self.url.startswith("jdbc:derby:")
-        return f'"{column.name}" {"CLOB" if needs_clob else _SQL_TYPES[column.dataType]}'
+            types = _SQL_TYPES | {TEXT: f"VARCHAR({self.text_length})"}
+            return f'"{column.name}" {types[column.dataType]} NOT NULL'
+        types = _SQL_TYPES | {TEXT: "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"}
+        return f'"{column.name}" {types[column.dataType]}'
 
     @contextmanager
     def _connect(self) -> Iterator:
@@ -119,3 +161,7 @@ class Database:
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

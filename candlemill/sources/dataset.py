@@ -1,23 +1,31 @@
-"""Folders of plain Parquet tables: landed responses, feeds, and exports of a store."""
+"""Folders of tables that queries read: landed responses, feeds, plain copies of candles, or a store."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.functions.keys import price_index_of_symbol
 from candlemill.schemas import TABLES
-from candlemill.sources.table import Layout, Table
+from candlemill.sources.files import Folder
+from candlemill.sources.layouts import INDEX_DATA, INDEX_ROWS, INSTRUMENTS, MARKET_DATA, OPTION_ROWS
+from candlemill.sources.pruning import during
+from candlemill.sources.table import Table
 
-_STORED = ("instruments", "market_data", "index_data")
+_STORED = {layout.name: layout for layout in (INSTRUMENTS, MARKET_DATA, INDEX_DATA)}
 
 
 @dataclass(frozen=True)
 class Dataset:
     """A folder that holds each table as a file or folder named ``<table>.parquet``. It is only read.
 
-    A store's folder is a dataset too: its instruments and candles take the place of plain ones.
+    A store's folder is a dataset too: its instruments and candles take the place of plain ones. Index candles that
+    lake mode keeps among the options count as ``index_data``.
     """
 
     spark: SparkSession
@@ -26,26 +34,74 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def locations(self, table: str) -> list[str]:
-        """The folders and files that hold the table now."""
-        if table in _STORED:
-            stored = Table(self.spark, str(self.folder), Layout(table, TABLES[table]))
-            if stored.version().number:
-                return stored.locations()
-        return [self.path(table)]
-
     def __getitem__(self, table: str) -> DataFrame:
         """The table with its declared schema."""
-        rows = self.spark.read.schema(TABLES[table]).parquet(*self.locations(table), recursiveFileLookup=True)
-        # A store in lake mode keeps index candles, which have no instrument, among the options.
-        return rows.where("instrument_id IS NOT NULL") if table == "market_data" else rows
+        return _stacked(self._parts(table), table)
+
+    def index_series(
+        self, index_name: str | None = None, exchange: str | None = None, year: int | None = None
+    ) -> DataFrame:
+        """``index_data`` with the given values only. In a store, other partitions aren't read."""
+        parts = []
+        for rows in self._parts("index_data"):
+            wanted = {}
+            if index_name is not None:
+                wanted |= {"index_name": index_name, "p_price_index": price_index_of_symbol(F.lit(index_name))}
+            if exchange is not None:
+                wanted |= {"exchange": exchange, "p_exchange": exchange}
+            for name in sorted(wanted.keys() & rows.columns):
+                rows = rows.where(F.col(name) == wanted[name])
+            parts.append(during(rows, datetime(year, 1, 1), datetime.max.replace(year=year)) if year else rows)
+        return _stacked(parts, "index_data")
+
+    def locations(self, table: str) -> list[str] | None:
+        """The folders and files that hold the table now, or None if they also hold rows that it lacks."""
+        lake = self._stored("market_data") if table in ("market_data", "index_data") else None
+        if lake and not lake.read().where(INDEX_ROWS).isEmpty():
+            return None
+        stored = self._stored(table)
+        return stored.locations() if stored else [self.path(table)]
 
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
-        """The table as a stream of the files that land in its folder."""
-        return file_stream(self.spark, self.path(table), TABLES[table], max_files)
+        """The table as a stream of the files that land in its folder.
+
+        A store's table streams all rows that were ever written to it, so those that are rewritten come again.
+        """
+        holders, is_plain = self._holders(table)
+        parts = [file_stream(self.spark, self.path(table), TABLES[table], max_files)] if is_plain else []
+        for stored, condition in holders:
+            # Only as a pattern may a streamed path be a single file.
+            for path in (*(f"{each[:-1]}[{each[-1]}]" for each in stored.version(1).adopted), stored.folder.path):
+                files = file_stream(self.spark, path, stored.layout.schema, max_files)
+                parts.append(stored.layout.conform(files).where(condition))
+        return _stacked(parts, table)
+
+    def _stored(self, table: str) -> Table | None:
+        stored = Table(self.spark, str(self.folder), _STORED[table]) if table in _STORED else None
+        return stored if stored and stored.version().number else None
+
+    def _holders(self, table: str) -> tuple[list[tuple[Table, str]], bool]:
+        """The stored tables that hold rows of this one, with the SQL that picks them, and whether plain files do."""
+        own = self._stored(table)
+        lake = self._stored("market_data") if table == "index_data" else None
+        holders = [(own, OPTION_ROWS if table == "market_data" else "true"), (lake, INDEX_ROWS)]
+        is_plain = not own and (not lake or Folder(self.spark, str(self.folder)).exists(f"{table}.parquet"))
+        return [(stored, condition) for stored, condition in holders if stored], is_plain
+
+    def _parts(self, table: str) -> list[DataFrame]:
+        """The table's rows from each place that holds some, with that place's partition columns."""
+        holders, is_plain = self._holders(table)
+        parts = [stored.read().where(condition) for stored, condition in holders]
+        if is_plain:
+            parts.append(self.spark.read.schema(TABLES[table]).parquet(self.path(table), recursiveFileLookup=True))
+        return parts
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder or below it, oldest first and up to ``max_files`` per batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+
+
+def _stacked(parts: list[DataFrame], table: str) -> DataFrame:
+    return reduce(DataFrame.union, (rows.selectExpr(*TABLES[table].names) for rows in parts))

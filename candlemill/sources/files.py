@@ -33,6 +33,12 @@ class Folder:
         """Last components of the paths that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._system.globStatus(self._at(pattern)) or []]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus(self._at(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest of ``names(pattern)``, without bringing the others into Python."""
         found = self._system.globStatus(self._at(pattern))

@@ -1,30 +1,62 @@
-"""Reading only the part of a stored table that a stretch of time can lie in."""
+"""Reading only the part of a stored table that some days or a stretch of time can lie in."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, time
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import moment
+from candlemill.functions.times import DAY, day_of, moment
 
 _YEAR_COLUMNS = ("year", "p_year")
+_DAY_COLUMN = "p_day"
+# The scan is given so many stretches at most. The exact days are a filter of their own.
+_MAX_STRETCHES = 16
 
 
-def during(stored: DataFrame, first: datetime | None, last: datetime | None, time: str = "timestamp") -> DataFrame:
-    """The stored rows from ``first`` through ``last``; none if there are no bounds.
+def during(stored: DataFrame, first: datetime, last: datetime, column: str = "timestamp") -> DataFrame:
+    """The stored rows from ``first`` through ``last``.
 
-    A filter on the time only skips row groups, so the year partitions are filtered too.
+    A filter on the time only skips row groups, so the year and day partitions are filtered too.
     """
-    if first is None:
-        return stored.where("false")
     for name in set(_YEAR_COLUMNS).intersection(stored.columns):
         stored = stored.where(F.col(name).between(first.year, last.year))
-    return stored.where(F.col(time).between(moment(first), moment(last)))
+    if _DAY_COLUMN in stored.columns:
+        stored = stored.where(F.col(_DAY_COLUMN).between(day_of(moment(first)), day_of(moment(last))))
+    return stored.where(F.col(column).between(moment(first), moment(last)))
+
+
+def on_days(stored: DataFrame, days: Iterable[date], column: str = "timestamp") -> DataFrame:
+    """The stored rows of just these days. Partitions and row groups of the days in between are skipped."""
+    days = sorted(set(days))
+    if not days:
+        return stored.where("false")
+    for name in set(_YEAR_COLUMNS).intersection(stored.columns):
+        stored = stored.where(F.col(name).isin(sorted({day.year for day in days})))
+    day = _DAY_COLUMN if _DAY_COLUMN in stored.columns else f"date({column})"
+    listed = ", ".join(f"DATE '{each}'" for each in days)
+    stretches = (F.col(column).between(moment(first), moment(last)) for first, last in _stretches(days))
+    return stored.where(f"{day} IN ({listed})").where(reduce(or_, stretches))
+
+
+def days_of(rows: DataFrame, column: str = "timestamp") -> list[date]:
+    """The distinct days that ``rows`` have. This evaluates them."""
+    return [day for day, in rows.select(day_of(column)).dropna().distinct().collect()]
+
+
+def around(stored: DataFrame, offered: DataFrame, column: str = "timestamp") -> DataFrame:
+    """The stored rows of the days that ``offered`` has, so that one old row adds one day and not all since."""
+    return on_days(stored, days_of(offered, column), column)
 
 
-def around(stored: DataFrame, offered: DataFrame, time: str = "timestamp") -> DataFrame:
-    """The stored rows during the stretch that ``offered`` spans. This evaluates ``offered``."""
-    first, last = offered.agg(F.min(time), F.max(time)).first()
-    return during(stored, first, last, time)
+def _stretches(days: list[date]) -> list[tuple[datetime, datetime]]:
+    """Stretches of time that cover the sorted days, cut at the longest pauses between them."""
+    pauses = sorted(((after - before, before, after) for before, after in pairwise(days)), reverse=True)
+    cuts = sorted((before, after) for length, before, after in pauses[: _MAX_STRETCHES - 1] if length > DAY)
+    firsts, lasts = [days[0], *(after for _, after in cuts)], [*(before for before, _ in cuts), days[-1]]
+    return [(datetime.combine(first, time.min), datetime.combine(last, time.max)) for first, last in zip(firsts, lasts)]

@@ -3,35 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from candlemill import schemas
-from candlemill.schemas import INT, LONG, SERIES, TEXT, TIME, record
+from candlemill.schemas import INT, LONG, TEXT, TIME, record
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.table import Audit, Layout, Table
-
-
-def yearly_layout(name: str, schema: StructType, time: str = "timestamp") -> Layout:
-    """Index series partitioned by year. Days stay together, so recent changes touch few of a year's files."""
-    return Layout(name, schema, {"year": (INT, f"year({time})")}, [*SERIES, time], [f"date({time})"])
-
-
-INSTRUMENTS = Layout("instruments", schemas.INSTRUMENTS)
-
-# index_name is null for options. It names the series of the index candles that lake mode keeps here too.
-MARKET_DATA = Layout(
-    "market_data",
-    record(schemas.MARKET_DATA, index_name=TEXT),
-    partitions={
-        "p_exchange": (TEXT, "exchange"),
-        "p_price_index": (TEXT, "price_index"),
-        "p_year": (INT, "year(timestamp)"),
-        "p_instrument_type": (TEXT, "instrument_type"),
-    },
-    order=["data_id"],
-)
-
-INDEX_DATA = yearly_layout("index_data", schemas.INDEX_DATA)
+from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA, Layout
+from candlemill.sources.table import Audit, Table
 
 # position is 0 where a whole response is set aside, else the place of one element in its payload.
 QUARANTINE = record(
@@ -80,15 +56,21 @@ class Store:
         return table.append(rejects).count
 
     def adopt(self, data: Dataset, *layouts: Layout) -> Store:
-        """Start tables from a dataset in place. Changes go to the store; the dataset stays as it is."""
+        """Start tables from a dataset in place. Changes go to the store; the dataset stays as it is.
+
+        A table that shares its files with other rows is copied instead.
+        """
         for layout in layouts:
-            self.table(layout).adopt(*data.locations(layout.name))
+            if (paths := data.locations(layout.name)) is None:
+                self.copy_in(data, layout)
+            else:
+                self.table(layout).adopt(*paths)
         return self
 
     def copy_in(self, data: Dataset, *layouts: Layout) -> Store:
         """Fill tables with a copy of a dataset's, in the store's own partitioning."""
         for layout in layouts:
-            self.table(layout).copy_in(*data.locations(layout.name))
+            self.table(layout).copy_in(data[layout.name])
         return self
 
     def check_readable(self, *layouts: Layout) -> None:

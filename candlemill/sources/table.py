@@ -2,32 +2,32 @@
 
 A plain append that fails halfway leaves some files visible, which would move a high-water mark past candles
 that were never written; a plain overwrite destroys what is being read. So Spark writes every change to a
-folder of its own, and a small version file then names the paths that make up the table::
+folder of its own, and a small version file then names the folders that make up the table::
 
     market_data/batch=<id>/p_exchange=.../p_price_index=.../p_year=.../p_instrument_type=.../*.parquet
-    market_data/_versions/0000000007.json
+    market_data/_versions/0000000/007.json
 
-Nothing is ever deleted, so a DataFrame keeps showing the version it was read from. A table takes one writer
-at a time.
+A change adds rows, or replaces whole partitions or the whole table. Nothing is ever deleted, so a DataFrame keeps
+showing the version it was read from. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from candlemill.schemas import TEXT, record
-from candlemill.session import WRITE_OPTIONS
+from candlemill.session import WRITE_OPTIONS, no_rows
 from candlemill.sources.files import Folder
-from candlemill.sources.pruning import around
+from candlemill.sources.layouts import Layout
+from candlemill.sources.pruning import days_of, on_days
 
 Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[str, DataFrame], None]
@@ -36,42 +36,24 @@ _BATCH = "batch="
 
 
 @dataclass(frozen=True)
-class Layout:
-    """A table's name and columns, and how its rows are filed.
+class Version:
+    """What a table consists of: its own folders, and adopted paths that it reads where they lie.
 
-    ``partitions`` gives each partition column's type and the SQL that derives it. Rows that agree in the SQL
-    expressions of ``clustering`` go to the same files, in which they are sorted by ``order``.
+    A folder is a whole write or one partition of it. ``moved`` names the partitions whose adopted rows are replaced.
     """
 
-    name: str
-    schema: StructType
-    partitions: Mapping[str, tuple[DataType, str]] = field(default_factory=dict)
-    order: Sequence[str] = ()
-    clustering: Sequence[str] = ()
-
-    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """Pick the table's columns by name and derive its partition columns."""
-        columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
-        derived = [f"{sql} AS {name}" for name, (_, sql) in self.partitions.items()]
-        return rows.selectExpr(*columns, *derived, *extra)
-
-    @property
-    def stored_schema(self) -> StructType:
-        return record(self.schema, **{name: kind for name, (kind, _) in self.partitions.items()})
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of: its own folders and files, and adopted ones that it reads where they lie."""
-
     number: int = 0
-    paths: Sequence[str] = ()
-    adopted: Sequence[str] = ()
+    paths: list[str] = field(default_factory=list)
+    adopted: list[str] = field(default_factory=list)
+    moved: list[str] = field(default_factory=list)
     label: str | None = None
 
     def extends(self, earlier: Version) -> bool:
         """Whether rows have only been added since ``earlier``."""
-        return self.adopted == earlier.adopted and set(earlier.paths) <= set(self.paths)
+        return (self.adopted, self.moved) == (earlier.adopted, earlier.moved) and set(earlier.paths) <= set(self.paths)
+
+    def followed_by(self, **changes: object) -> Version:
+        return replace(self, number=self.number + 1, **changes)
 
 
 @dataclass
@@ -100,8 +82,11 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. A table that was never written is at number 0."""
-        name = self.folder.last_name("_versions/*.json") if number is None else _version_name(number)
-        return Version(**json.loads(self.folder.read_text(f"_versions/{name}"))) if name else Version()
+        if number is None and (thousands := self.folder.last_name("_versions/*")):
+            # A writer that stopped may have left the newest folder empty.
+            last = self.folder.last_name(f"_versions/{thousands}/*.json")
+            number = int(thousands) * 1000 + (int(last.removesuffix(".json")) if last else -1)
+        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if (number or 0) > 0 else Version()
 
     def read(self, version: Version | None = None, with_file: bool = False) -> DataFrame:
         """The rows, with partition columns and optionally their ``file``. A missing table is empty."""
@@ -110,35 +95,39 @@ class Table:
         parts = []
         if version.adopted:
             adopted = self.spark.read.schema(self.layout.schema).parquet(*version.adopted, recursiveFileLookup=True)
-            parts.append(self.layout.conform(adopted, *extra))
+            adopted = self.layout.conform(adopted, *extra)
+            parts.append(adopted.where(~self._partition().isin(version.moved)) if version.moved else adopted)
         if version.paths:
             reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
             own = reader.parquet(*(f"{self.folder.path}/{path}" for path in version.paths))
             parts.append(own.selectExpr(*schema.names, *extra))
-        if parts:
-            return reduce(DataFrame.union, parts)
-        columns = record(schema, file=TEXT) if with_file else schema
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        if not parts:
+            return no_rows(self.spark, record(schema, file=TEXT) if with_file else schema)
+        return reduce(DataFrame.union, parts)
 
     def written_since(self, earlier: Version) -> DataFrame:
-        """The rows of the files that were added after an earlier version."""
+        """The rows of the folders that were added after an earlier version."""
         return self.read(Version(paths=sorted(set(self.version().paths) - set(earlier.paths))))
 
-    def locations(self) -> list[str]:
-        """The full paths of the folders and files that hold the rows."""
+    def locations(self) -> list[str] | None:
+        """The full paths that hold the rows, or None if they also hold rows that are replaced."""
         version = self.version()
-        return [*version.adopted, *(f"{self.folder.path}/{path}" for path in version.paths)]
+        return None if version.moved else [*version.adopted, *(f"{self.folder.path}/{path}" for path in version.paths)]
+
+    def partition_folders(self, paths: Iterable[str]) -> list[str]:
+        """A version's folders, with each whole write spelled out as its partitions."""
+        below = "".join(f"/{name}=*" for name in self.layout.partitions)
+        return [folder for path in paths for folder in ([path] if "/" in path else self.folder.matches(path + below))]
 
     def adopt(self, *paths: str) -> None:
         """Start as a writable copy of Parquet files without copying them. They must not change afterwards."""
         self._require_new()
         self._publish(Version(1, adopted=[Folder(self.spark, path).path for path in paths]))
 
-    def copy_in(self, *paths: str) -> None:
-        """Start as a copy of Parquet files, in the table's own partitioning."""
+    def copy_in(self, rows: DataFrame) -> None:
+        """Start as a copy of ``rows``, in the table's own partitioning. Columns that they lack are null."""
         self._require_new()
-        self.replace(self.read(Version(adopted=paths)))
+        self.replace(rows.unionByName(no_rows(self.spark, self.layout.schema), allowMissingColumns=True))
 
     def append(self, rows: DataFrame, label: str | None = None, totals: Sequence[str] = ()) -> Written:
         """Add rows. A write that repeats the ``label`` of the one before is a replay and is skipped.
@@ -150,13 +139,13 @@ class Table:
             return Written(self, [])
         written = self._write(rows, totals)
         if written.count or not base.number:
-            self._publish(Version(base.number + 1, [*base.paths, *written.paths], base.adopted, label))
+            self._publish(base.followed_by(paths=[*base.paths, *written.paths], label=label))
         return written
 
     def update(self, change: Transform, totals: Sequence[str] = ()) -> Written:
         """Put ``change(rows)`` in place of all rows."""
         base = self.version()
-        return self._supersede(base, change(self.read(base)), None, totals)
+        return self._supersede(base, change(self.read(base)), base.label, totals)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Written:
         """Make ``rows`` the whole content."""
@@ -167,19 +156,28 @@ class Table:
         return self.update(lambda rows: rows.select(*self.layout.schema.names).distinct())
 
     def rewrite(self, affected: Transform, change: Transform) -> Written:
-        """Put ``change(rows)`` in place of the rows of each file in which ``affected`` selects one.
+        """Put ``change(rows)`` in place of the rows of the partitions in which ``affected`` selects one.
 
-        Other files stay as they are, so the cost follows the change and not the table. Adopted files all
-        count as affected, and so move into the table.
+        Other partitions stay as they are, but for any rows that ``change`` adds to them. If it changes no partition
+        and adds no row, the table keeps its version.
         """
         base = self.version()
-        hit = set()
-        if base.paths:
-            files = affected(self.read(Version(paths=base.paths), with_file=True)).select("file").distinct()
-            hit = {_within_table(row.file) for row in files.collect()}
-        written = self._write(change(self.read(Version(paths=sorted(hit), adopted=base.adopted))))
-        if hit or base.adopted or written.count or not base.number:
-            self._publish(Version(base.number + 1, [*self._without(base.paths, hit), *written.paths]))
+        folder = F.regexp_extract("file", f"/{_BATCH}[^/]+((?:/[^/]+){{{len(self.layout.partitions)}}})/[^/]+$", 1)
+        hit = affected(self.read(base, with_file=True)).select(self._partition(), folder).distinct().collect()
+        partitions, endings = sorted({key for key, _ in hit}), {unquote(ending) for _, ending in hit}
+        replaced, kept = [], []
+        for path in base.paths:
+            folders = self.partition_folders([path]) if endings else []
+            own = [each for each in folders if each.removeprefix(path.partition("/")[0]) in endings]
+            replaced += own
+            kept += sorted(set(folders) - set(own)) if own else [path]
+        moved = sorted({*base.moved, *partitions}) if base.adopted else []
+        rows = self.read(Version(paths=replaced))
+        if moved != base.moved:
+            rows = rows.union(self.read(replace(base, paths=[])).where(self._partition().isin(partitions)))
+        written = self._write(change(rows))
+        if hit or written.count or not base.number:
+            self._publish(base.followed_by(paths=[*kept, *written.paths], moved=moved))
         return written
 
     def upsert(
@@ -188,9 +186,12 @@ class Table:
         """Insert rows and let them replace stored rows of the same key. ``rows`` is evaluated repeatedly.
 
         With ``resolve``, stored and new rows are passed to it together and it decides what stays. ``time`` names a
-        timestamp in the key; only the stretch that ``rows`` spans is then searched.
+        timestamp in the key; only the days that ``rows`` has are then searched.
         """
         key, rows = list(key), self.layout.conform(rows)
+        days = days_of(rows, time) if time else None
+        if days == []:
+            return Written(self, [])
 
         def change(stored: DataFrame) -> DataFrame:
             if resolve:
@@ -198,14 +199,15 @@ class Table:
             return stored.join(rows, key, "left_anti").unionByName(rows)
 
         def affected(stored: DataFrame) -> DataFrame:
-            return (around(stored, rows, time) if time else stored).join(rows, key, "left_semi")
+            return (on_days(stored, days, time) if time else stored).join(rows, key, "left_semi")
 
         return self.rewrite(affected, change)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention policy to clear once no job runs."""
         used = {path.split("/")[0] for path in self.version().paths}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names(f"{_BATCH}*") if name not in used]
+        found = [*self.folder.matches(f"{_BATCH}*"), *self.folder.matches(f"_audited/{_BATCH}*")]
+        return [f"{self.folder.path}/{name}" for name in found if name not in used]
 
     def _require_new(self) -> None:
         if self.version().number:
@@ -216,40 +218,32 @@ class Table:
         self._publish(Version(base.number + 1, written.paths, label=label))
         return written
 
+    def _partition(self) -> Column:
+        """The values of a row's partition, as one text."""
+        return F.to_json(F.array(*(F.col(name).cast("string") for name in self.layout.partitions)))
+
     def _write(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
-        partitions, path = list(self.layout.partitions), f"{_BATCH}b{uuid.uuid4().hex}"
-        clusters = {f"_cluster{place}": F.expr(sql) for place, sql in enumerate(self.layout.clustering)}
-        rows = self.layout.conform(rows, *totals).withColumns(clusters)
-        # Rebalancing merges small partitions into few files and spreads a hot one over many tasks.
-        rows = rows.hint("rebalance", *partitions, *clusters).drop(*clusters)
-        if partitions or self.layout.order:
-            rows = rows.sortWithinPartitions(*partitions, *self.layout.order)
+        path = f"{_BATCH}b{uuid.uuid4().hex}"
+        # Until it has passed its audit, a write lies where streams that follow the table's files don't look.
+        draft = f"_audited/{path}" if self._audit else path
         observation = Observation()
         figures = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals]
-        rows = rows.observe(observation, F.expr("count(*) AS count"), *figures).drop(*totals)
-        rows.write.options(**WRITE_OPTIONS).parquet(f"{self.folder.path}/{path}", partitionBy=partitions)
+        rows = self.layout.arrange(rows, *totals).observe(observation, F.expr("count(*) AS count"), *figures)
+        writer = rows.drop(*totals).write.options(**WRITE_OPTIONS)
+        writer.parquet(f"{self.folder.path}/{draft}", partitionBy=list(self.layout.partitions))
         measured = observation.get
-        written = Written(self, [path] if measured["count"] else [], measured["count"], measured)
         if self._audit:
-            self._audit(self.layout.name, written.rows)
-        return written
-
-    def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
-        """``paths`` less ``files``. A folder that loses a file is spelled out as its remaining ones."""
-        opened = {file.split("/")[0] for file in files}.intersection(paths)
-        listed = self.read(Version(paths=sorted(opened))).inputFiles() if opened else []
-        return sorted({*paths, *map(_within_table, listed)} - opened - files)
+            self._audit(self.layout.name, self.read(Version(paths=[draft] if measured["count"] else [])))
+            self.folder.move(draft, path)
+        return Written(self, [path] if measured["count"] else [], measured["count"], measured)
 
     def _publish(self, version: Version) -> None:
         try:
-            self.folder.create_text(f"_versions/{_version_name(version.number)}", json.dumps(asdict(version)))
+            self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise RuntimeError(f"another job changed {self.layout.name} during this write") from error
 
 
-def _version_name(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _within_table(uri: str) -> str:
-    return unquote(uri[uri.rindex(f"/{_BATCH}") + 1 :])
+def _version_file(number: int) -> str:
+    """A thousand versions to a folder, so that finding the newest never lists them all."""
+    return f"_versions/{number // 1000:07d}/{number % 1000:03d}.json"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlemill.functions.payloads import allow_repeated_keys
 from candlemill.jobs.loading import not_stored
 from candlemill.jobs.option_candles import first_offers
 from candlemill.operators import index_pages, listings, option_responses
@@ -17,8 +18,8 @@ from candlemill.operators.instruments import with_listed_terms
 from candlemill.operators.ordering import last_per_key
 from candlemill.schemas import EXCHANGE_FIELDS, FETCH_ORDER, INDEX_DATA, INDEX_KEY, INT, LONG, OPTION_KEY, TIME, record
 from candlemill.session import cached, together
-from candlemill.sources.store import Store, yearly_layout
-from candlemill.sources.table import Layout
+from candlemill.sources.layouts import Layout, yearly_layout
+from candlemill.sources.store import Store
 from candlemill.streaming.sinks import each_batch
 
 # Rows keep their place in fetch order, so that a response that lands late can't replace a newer one.
@@ -69,6 +70,7 @@ def upsert_index_candles(raw_klines: DataFrame, store: Store) -> DataStreamWrite
 
 def upsert_listing_batch(store: Store, raw_instruments: DataFrame) -> None:
     """Give instruments the terms of their latest listing, keeping what the collector has marked."""
+    allow_repeated_keys(store.spark)
     records = listings.listed_records(listings.read_listings(raw_instruments.where("kind = 'option'")))
 
     def merge(earlier: DataFrame) -> DataFrame:

@@ -1,23 +1,27 @@
-"""Streams that keep a live picture of the collection: latest candles, open gaps and failing requests."""
+"""Streams that keep a live picture of the collection: latest candles, open gaps and failing requests.
 
-from __future__ import annotations
+Their tables are all the state there is, so no row is ever too late. Each is partitioned by day, and a batch rewrites
+only the days in which it changes something.
+"""
 
-from datetime import timedelta
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import HOUR, MINUTE, duration_text, from_event_time, to_event_time
+from candlemill.functions.times import DAY, HOUR, MINUTE, duration_text
 from candlemill.operators.option_responses import outcomes
 from candlemill.operators.presence import gap_columns, presence, present_runs
 from candlemill.schemas import FLAG, LONG, NUMBER, SERIES, TEXT, TIME, record
-from candlemill.session import cached, materialize
+from candlemill.session import cached
+from candlemill.sources.layouts import daily_layout
+from candlemill.sources.pruning import days_of, on_days
 from candlemill.sources.store import Store
-from candlemill.sources.table import Layout
 from candlemill.streaming.sinks import each_batch
 
-LATEST_CANDLES = Layout(
+# Options that no longer trade stay behind in the partition of their last day.
+LATEST_CANDLES = daily_layout(
     "latest_candles",
     record(
         instrument_id=TEXT,
@@ -28,10 +32,11 @@ LATEST_CANDLES = Layout(
         last_trade_time=TIME,
         last_trade_close=NUMBER,
     ),
+    "max_timestamp",
 )
 
-# One row per unbroken run of present minutes, with the gap before it. A series' first run has none.
-OPEN_GAPS = Layout(
+# One row per run of absent minutes. The endless runs before and after a series have one bound null.
+OPEN_GAPS = daily_layout(
     "open_index_gaps",
     record(
         index_name=TEXT,
@@ -39,15 +44,22 @@ OPEN_GAPS = Layout(
         gap_start=TIME,
         gap_end=TIME,
         missing_points=LONG,
-        first_slot=LONG,
-        last_slot=LONG,
+        first_absent=LONG,
+        last_absent=LONG,
     ),
+    "coalesce(gap_start, gap_end)",
 )
 
-FETCH_HEALTH = Layout(
-    "fetch_health", record(window_start=TIME, responses=LONG, ok=LONG, no_data=LONG, failed=LONG, alert=FLAG)
+FETCH_OUTCOMES = daily_layout("fetch_outcomes", record(response_id=LONG, fetched_at=TIME, outcome=TEXT), "fetched_at")
+FETCH_HEALTH = daily_layout(
+    "fetch_health",
+    record(window_start=TIME, responses=LONG, ok=LONG, no_data=LONG, failed=LONG, alert=FLAG),
+    "window_start",
 )
 
+# A minute beyond all timestamps, which stands for no bound.
+_ENDLESS = 1 << 40
+
 
 def _combine_latest(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("instrument_id").agg(
@@ -60,12 +72,8 @@ def _combine_latest(summaries: DataFrame) -> DataFrame:
     )
 
 
-def track_latest_candles(market_data: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep each option's span, latest candle and last trade current, whatever order candles come in.
-
-    A candle is a summary of itself, and summaries combine in any order and any number of times. So the table
-    is all the state there is.
-    """
+def update_latest_candles(store: Store, market_data: DataFrame) -> None:
+    """Take in candles. Each is a summary of itself, and summaries combine in any order and any number of times."""
     summaries = market_data.selectExpr(
         "instrument_id",
         "timestamp AS min_timestamp",
@@ -75,78 +83,98 @@ def track_latest_candles(market_data: DataFrame, store: Store) -> DataStreamWrit
         "IF(volume > 0 AND close IS NOT NULL, timestamp, NULL) AS last_trade_time",
         "close AS last_trade_close",
     )
+    with cached(_combine_latest(summaries)) as latest:
+        store.table(LATEST_CANDLES).upsert(latest, ["instrument_id"], resolve=_combine_latest)
 
-    def update(batch: DataFrame, _: str) -> None:
-        with cached(_combine_latest(batch)) as latest:
-            store.table(LATEST_CANDLES).upsert(latest, ["instrument_id"], resolve=_combine_latest)
-
-    return each_batch(summaries, store, "latest_candles", update)
-
-
-def _join_runs(runs: DataFrame) -> DataFrame:
-    """Fuse the runs that touch or overlap, and describe the gap before each run that is left."""
-    in_order = Window.partitionBy(*SERIES).orderBy("first_slot", "last_slot")
-    reached = F.max("last_slot").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.expr("IF(first_slot <= reached + 1, NULL, first_slot)")
-    fused = (
-        runs.withColumn("reached", reached)
-        .withColumn("start", F.max(opens_run).over(in_order))
-        .groupBy(*SERIES, F.col("start").alias("first_slot"))
-        .agg(F.max("last_slot").alias("last_slot"))
+
+def track_latest_candles(market_data: DataFrame, store: Store) -> DataStreamWriter:
+    """Keep each option's span, latest candle and last trade current, whatever order candles come in."""
+    candles = market_data.select("instrument_id", "timestamp", "close", "volume")
+    return each_batch(candles, store, "latest_candles", lambda batch, _: update_latest_candles(store, batch))
+
+
+def _less_runs(gaps: DataFrame, runs: DataFrame) -> DataFrame:
+    """What is left of gaps once the runs of present minutes are taken out, by a sweep over their ends."""
+    gap_ends = f"stack(2, coalesce(first_absent, -{_ENDLESS}), 1, coalesce(last_absent + 1, {_ENDLESS}), -1)"
+    ends = gaps.selectExpr(*SERIES, f"{gap_ends} AS (slot, step)").union(
+        runs.selectExpr(*SERIES, "stack(2, first_slot, -1, last_slot + 1, 1)")
+    )
+    in_order = Window.partitionBy(*SERIES).orderBy("slot")
+    bounds = f"nullif(slot, -{_ENDLESS}) AS first_absent", f"nullif(next, {_ENDLESS}) - 1 AS last_absent"
+    return (
+        ends.withColumns({"absent": F.sum("step").over(in_order), "next": F.lead("slot").over(in_order)})
+        .where("absent = 1 AND next > slot")
+        .selectExpr(*SERIES, *bounds)
+        .withColumns(gap_columns())
     )
-    before = F.lag("last_slot").over(in_order)
-    hole = {"first_absent": before + 1, "last_absent": F.when(before.isNotNull(), F.col("first_slot") - 1)}
-    return fused.withColumns(hole).withColumns(gap_columns())
 
 
-def track_index_gaps(index_data: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the list of open gaps current. A late candle shrinks, splits or closes the gap it falls in.
+def update_index_gaps(store: Store, index_data: DataFrame) -> None:
+    """Take in candles. Only the gaps that a day's new candles overlap are worked out again."""
+    table = store.table(OPEN_GAPS)
+    with cached(present_runs(presence(index_data, SERIES), SERIES).select(*SERIES, "first_slot", "last_slot")) as runs:
+        spans = runs.groupBy(*SERIES, F.floor(F.col("first_slot") / (DAY // MINUTE))).agg(
+            F.min("first_slot"), F.max("last_slot")
+        )
+        spans = spans.toDF("name", "venue", "day", "first", "last")
+        overlap = F.expr(
+            "index_name = name AND exchange = venue"
+            " AND coalesce(first_absent <= last, true) AND coalesce(last_absent >= first, true)"
+        )
+        new_series = runs.select(*SERIES).subtract(table.read().where("last_absent IS NULL").select(*SERIES))
 
-    The table grows with the gaps and not with the candles, and a batch costs no more as history gets longer.
-    """
+        def overlapped(gaps: DataFrame) -> DataFrame:
+            return gaps.join(spans, overlap, "left_semi")
 
-    def update(batch: DataFrame, _: str) -> None:
-        runs = present_runs(presence(batch, SERIES), SERIES).select(*SERIES, "first_slot", "last_slot")
-        with cached(_join_runs(runs)) as arrived:
-            store.table(OPEN_GAPS).upsert(arrived, SERIES, resolve=_join_runs)
+        def change(gaps: DataFrame) -> DataFrame:
+            left = _less_runs(overlapped(gaps).unionByName(new_series, allowMissingColumns=True), runs)
+            return gaps.join(spans, overlap, "left_anti").select(*left.columns).union(left)
+
+        table.rewrite(overlapped, change)
 
-    return each_batch(index_data.select(*SERIES, "timestamp"), store, "index_gaps", update)
+
+def track_index_gaps(index_data: DataFrame, store: Store) -> DataStreamWriter:
+    """Keep the list of open gaps current. A late candle shrinks, splits or closes the gap it falls in."""
+    candles = index_data.select(*SERIES, "timestamp")
+    return each_batch(candles, store, "index_gaps", lambda batch, _: update_index_gaps(store, batch))
 
 
 def open_gaps(store: Store) -> DataFrame:
     """The gaps that are open now."""
-    return store.table(OPEN_GAPS).read().where("gap_start IS NOT NULL").drop("first_slot", "last_slot")
+    gaps = store.table(OPEN_GAPS).read().where("missing_points IS NOT NULL")
+    return gaps.select(*SERIES, "gap_start", "gap_end", "missing_points")
+
+
+def update_fetch_health(
+    store: Store, raw_candles: DataFrame, min_responses: int = 5, max_failed_percent: int = 20
+) -> None:
+    """Note how each new response ended, and count the windows that these responses lie in again."""
+    noted = store.table(FETCH_OUTCOMES)
+    window = F.window("fetched_at", duration_text(HOUR), duration_text(15 * MINUTE))["start"].alias("window_start")
+    alert = (F.col("responses") >= min_responses) & (F.col("failed") * 100 > F.col("responses") * max_failed_percent)
+    with cached(outcomes(raw_candles).select(*FETCH_OUTCOMES.schema.names).distinct()) as arrived:
+        reach = F.expr("explode(array(fetched_at - INTERVAL 1 HOUR, fetched_at + INTERVAL 1 HOUR))")
+        days = days_of(arrived.select(reach.alias("timestamp")))
+        noted.append(arrived.join(on_days(noted.read(), days, "fetched_at"), "response_id", "left_anti"))
+        counts = on_days(noted.read(), days, "fetched_at").groupBy(window).agg(
+            F.count("*").alias("responses"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("ok", "no_data", "failed")),
+        )
+        touched = counts.join(arrived.select(window).distinct(), "window_start", "left_semi")
+        with cached(touched.withColumn("alert", alert)) as changed:
+            store.table(FETCH_HEALTH).upsert(changed, ["window_start"], time="window_start")
 
 
 def watch_fetch_health(
-    raw_candles: DataFrame,
-    store: Store,
-    min_responses: int = 5,
-    max_failed_percent: int = 20,
-    disorder: timedelta = HOUR,
+    raw_candles: DataFrame, store: Store, min_responses: int = 5, max_failed_percent: int = 20
 ) -> DataStreamWriter:
     """Count how candle requests end over an hour that slides by quarters, and alert when too many fail.
 
-    A window is written as soon as it changes, so an alert doesn't wait for the hour to end. Responses may
-    land up to ``disorder`` behind the newest one; Spark forgets the windows and ids that are older.
+    A window is written as soon as it changes, so an alert doesn't wait for the hour to end. A response counts once,
+    however late it or a copy of it lands.
     """
-    counts = (
-        outcomes(raw_candles)
-        .withColumn("event_time", to_event_time("fetched_at"))
-        .withWatermark("event_time", duration_text(disorder))
-        .dropDuplicates(["response_id", "event_time"])
-        .groupBy(F.window("event_time", duration_text(HOUR), duration_text(15 * MINUTE)))
-        .agg(
-            F.count("*").alias("responses"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("ok", "no_data", "failed")),
-        )
-    )
-    alert = (F.col("responses") >= min_responses) & (F.col("failed") * 100 > F.col("responses") * max_failed_percent)
-    windows = counts.withColumns({"window_start": from_event_time("window.start"), "alert": alert})
 
     def update(batch: DataFrame, _: str) -> None:
-        # Evaluating a stateful batch again would commit its state again.
-        changed = materialize(FETCH_HEALTH.conform(batch))
-        store.table(FETCH_HEALTH).upsert(changed, ["window_start"])
+        update_fetch_health(store, batch, min_responses, max_failed_percent)
 
-    return each_batch(windows, store, "fetch_health", update)
+    return each_batch(raw_candles, store, "fetch_health", update)

@@ -7,36 +7,41 @@ batch replaces. Reading the two together gives the whole result at any time, the
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.times import MINUTE, SECOND, duration_text, from_event_time, moment, span, to_event_time
+from candlemill.jobs.loading import not_stored
 from candlemill.operators.asof import with_underlying_price
 from candlemill.operators.bars import tick_bar_columns
 from candlemill.operators.instruments import with_true_price_index
-from candlemill.schemas import LONG, NUMBER, PRICES, TABLES, TEXT, TIME, record
-from candlemill.session import materialize, together
+from candlemill.schemas import LONG, NUMBER, OPTION_KEY, PRICES, TABLES, TEXT, TIME, record
+from candlemill.session import cached, together
+from candlemill.sources.layouts import Layout, daily_layout
 from candlemill.sources.store import Store
-from candlemill.sources.table import Layout
 from candlemill.streaming.sinks import each_batch
 
 _BAR = record(record(price_index=TEXT, bar_start=TIME), PRICES, ticks=LONG)
-FINISHED_BARS = Layout("minute_bars", _BAR, order=["price_index", "bar_start"])
+FINISHED_BARS = daily_layout("minute_bars", _BAR, "bar_start", order=["price_index", "bar_start"])
 OPEN_BARS = Layout("open_minute_bars", _BAR)
-LATE_TICKS = Layout("late_ticks", TABLES["index_prices"])
+LATE_TICKS = daily_layout("late_ticks", TABLES["index_prices"], "received_at")
 
-PRICED_TRADES = Layout(
+PRICED_TRADES = daily_layout(
     "priced_trades",
     record(
         instrument_id=TEXT, timestamp=TIME, price_index=TEXT, close=NUMBER, underlying_price=NUMBER, price_time=TIME
     ),
+    "timestamp",
 )
 # Trades that wait for ticks, and the ticks (without an instrument_id) that they or later trades may need.
 WAITING_EVENTS = Layout(
     "waiting_trades_and_ticks", record(instrument_id=TEXT, tick_id=LONG, price_index=TEXT, ts=TIME, price=NUMBER)
 )
+# How far each stream has come, by all its rows, whether or not they hold a trade or a price.
+CLOCKS = Layout("trade_and_tick_clocks", record(candles=TIME, ticks=TIME))
 
 MAX_PRICE_AGE = 5 * MINUTE
 
@@ -69,68 +74,82 @@ def build_minute_bars(ticks: DataFrame, store: Store, late_after: timedelta = 10
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        # A stateful batch is evaluated exactly once, also in a replay: that is what commits its state.
-        batch, unfinished = materialize(batch.drop("window")), store.table(OPEN_BARS)
-        clock = batch.agg(F.max("received_at")).first()[0]
-        if clock is None or unfinished.version().label == label:
-            return
-        changed = batch.where("late_tick IS NULL").select(*_BAR.names)
-        bars = unfinished.read().join(changed, ["price_index", "bar_start"], "left_anti").unionByName(changed)
-        is_finished = F.col("bar_start") <= moment(clock - late_after - MINUTE)
-        together(
-            store.spark,
-            lambda: store.table(LATE_TICKS).append(batch.where("late_tick IS NOT NULL").select("late_tick.*"), label),
-            lambda: store.table(FINISHED_BARS).append(bars.where(is_finished), label),
-        )
-        unfinished.replace(bars.where(~is_finished), label)
+        with cached(batch.drop("window")) as changed:
+            _file_bars(store, changed, label, late_after)
 
     return each_batch(changes, store, "minute_bars", write)
 
 
+def _file_bars(store: Store, batch: DataFrame, label: str, late_after: timedelta) -> None:
+    # A stateful batch must be evaluated in full, also in a replay: that is what commits its state.
+    clock, late = batch.agg(F.max("received_at"), F.count("late_tick")).first()
+    unfinished = store.table(OPEN_BARS)
+    if clock is None or unfinished.version().label == label:
+        return
+    changed = batch.where("late_tick IS NULL").select(*_BAR.names)
+    bars = unfinished.read().join(changed, ["price_index", "bar_start"], "left_anti").unionByName(changed)
+    is_finished = F.col("bar_start") <= moment(clock - late_after - MINUTE)
+    appends = [partial(store.table(FINISHED_BARS).append, bars.where(is_finished), label)]
+    if late:
+        late_ticks = batch.where("late_tick IS NOT NULL").select("late_tick.*")
+        appends.append(partial(store.table(LATE_TICKS).append, late_ticks, label))
+    together(store.spark, *appends)
+    unfinished.replace(bars.where(~is_finished), label)
+
+
 def minute_bars(store: Store) -> DataFrame:
     """The finished bars, and the open ones as they stand."""
-    return store.table(FINISHED_BARS).read().union(store.table(OPEN_BARS).read())
+    return store.table(FINISHED_BARS).read().select(*_BAR.names).union(store.table(OPEN_BARS).read())
 
 
 def _price_trades(events: DataFrame) -> DataFrame:
     trades = events.where("instrument_id IS NOT NULL").selectExpr(
         "instrument_id", "ts AS timestamp", "price_index", "price AS close"
     )
-    priced = with_underlying_price(trades.distinct(), events.where("instrument_id IS NULL"), "timestamp")
+    priced = with_underlying_price(trades.distinct(), events.where("instrument_id IS NULL"), "timestamp", crowded=True)
     is_fresh = F.col("price_time") >= F.col("timestamp") - span(MAX_PRICE_AGE)
     fresh = {name: F.when(is_fresh, F.col(name)) for name in ("underlying_price", "price_time")}
     return priced.withColumns(fresh).select(*PRICED_TRADES.schema.names)
 
 
+def price_trade_batch(store: Store, batch: DataFrame, label: str) -> None:
+    """Take in ``market_events``, write the trades that both clocks have passed, and keep only what may be needed."""
+    waiting, clocks, priced = map(store.table, (WAITING_EVENTS, CLOCKS, PRICED_TRADES))
+    if waiting.version().label == label:
+        return
+    times = batch.selectExpr("nvl2(instrument_id, ts, NULL)", "nvl2(tick_id, ts, NULL)")
+    latest = [F.max(name).alias(name) for name in CLOCKS.schema.names]
+    reached = tuple(clocks.update(lambda earlier: earlier.union(times).agg(*latest)).rows.first())
+    trades = with_true_price_index(batch.where("volume > 0"), store.instruments.read())
+    arrived = trades.unionByName(batch.where("instrument_id IS NULL AND price IS NOT NULL")).drop("volume")
+    with cached(waiting.read().unionByName(arrived)) as events:
+        needed = F.lit(True)
+        if None not in reached:
+            settled = moment(min(reached))
+            with cached(_price_trades(events.where(F.col("ts") < settled))) as due:
+                priced.append(not_stored(priced.read(), due, OPTION_KEY), label)
+            is_tick = F.col("instrument_id").isNull()
+            needed = F.col("ts") >= F.when(is_tick, settled - span(MAX_PRICE_AGE)).otherwise(settled)
+        waiting.replace(events.where(needed), label)
+
+
+def market_events(market_data: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Option candles and ticks on one timeline. Ticks have no instrument_id."""
+    candles = market_data.selectExpr("instrument_id", "price_index", "timestamp AS ts", "close AS price", "volume")
+    return candles.unionByName(ticks.drop("received_at"), allowMissingColumns=True)
+
+
 def attach_underlying_prices(market_data: DataFrame, ticks: DataFrame, store: Store) -> DataStreamWriter:
     """Give each traded option candle the last index price of the five minutes up to it, if there is one.
 
-    Each stream must be in order of its own time; either may run ahead. A stream-stream join would pair every
-    trade with every recent tick of its underlying before picking one. An as-of lookup per batch forms no
-    pairs.
+    Each stream should be in order of its own time; either may run ahead. A trade that comes after both have passed it
+    is still written once, but its ticks may be gone. A stream-stream join would pair every trade with every recent
+    tick of its underlying before picking one. An as-of lookup per batch forms no pairs.
     """
-    trades = market_data.where("volume > 0").selectExpr(
-        "instrument_id", "price_index", "timestamp AS ts", "close AS price"
-    )
-    prices = ticks.where("price IS NOT NULL").drop("received_at")
-
-    def write(batch: DataFrame, label: str) -> None:
-        waiting = store.table(WAITING_EVENTS)
-        if waiting.version().label == label:
-            return
-        arrived = with_true_price_index(batch.where("instrument_id IS NOT NULL"), store.instruments.read())
-        events = materialize(waiting.read().unionByName(arrived).unionByName(batch.where("instrument_id IS NULL")))
-        clocks = events.selectExpr("max(nvl2(instrument_id, ts, NULL))", "max(nvl2(tick_id, ts, NULL))").first()
-        if None not in tuple(clocks):
-            settled = moment(min(clocks))
-            store.table(PRICED_TRADES).append(_price_trades(events.where(F.col("ts") < settled)), label)
-            needed_from = F.when(F.col("instrument_id").isNull(), settled - span(MAX_PRICE_AGE)).otherwise(settled)
-            events = events.where(F.col("ts") >= needed_from)
-        waiting.replace(events, label)
-
-    return each_batch(trades.unionByName(prices, allowMissingColumns=True), store, "priced_trades", write)
+    return each_batch(market_events(market_data, ticks), store, "priced_trades", partial(price_trade_batch, store))
 
 
 def priced_trades(store: Store) -> DataFrame:
     """The settled trades, and the waiting ones with the prices known so far."""
-    return store.table(PRICED_TRADES).read().union(_price_trades(store.table(WAITING_EVENTS).read()))
+    settled = store.table(PRICED_TRADES).read().select(*PRICED_TRADES.schema.names)
+    return settled.union(_price_trades(store.table(WAITING_EVENTS).read()))

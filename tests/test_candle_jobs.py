@@ -10,7 +10,7 @@ from candlemill.operators.bars import resample
 from candlemill.plans.trial import RUN_TIME
 from candlemill.schemas import INDEX_KEY
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.store import INDEX_DATA, INSTRUMENTS, MARKET_DATA
+from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA
 from tests.support import (
     assert_same_rows,
     at,
@@ -83,6 +83,12 @@ def test_index_load_stops_before_the_run_time_and_checks_its_interval(spark, sto
     assert [(report.written, report.failed, report.quarantined) for report in (first, second)] == [(2, 1, 1), (0, 0, 0)]
 
 
+def test_an_hourly_load_does_not_move_the_minute_mark(spark, store):
+    landed = frame(spark, "raw_klines", [page(1, range(99)), page(2, [0, 60, 120], bar_interval="1h")])
+    written = [index_candles.load(store, landed, at(999), interval).written for interval in ("1h", "1m", "1h")]
+    assert (written, store.index_data.read().count()) == ([3, 99, 0], 99)
+
+
 def test_gap_repair_writes_what_is_still_missing(spark, store):
     store.index_data.append(frame(spark, "index_data", [index_candle(0), index_candle(9)]))
     landed = frame(spark, "raw_klines", [page(1, [0.5, 3, 3.5, 4, 10])])
@@ -113,7 +119,7 @@ def test_maintained_hourly_bars_equal_a_rebuild(store, data):
     assert index_candles.extend_hourly_bars(store, data["raw_klines"]).count == 0
     assert table.version() == version
     rebuilt = resample(store.index_data.read(), ["1h"]).drop("bar_interval")
-    assert_same_rows(rows_of(table.read().drop("year")), rows_of(rebuilt))
+    assert_same_rows(rows_of(table.read().drop("year", "p_day")), rows_of(rebuilt))
 
 
 def test_lake_mode_keeps_options_and_adds_index_candles_once(store, data):

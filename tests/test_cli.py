@@ -37,6 +37,17 @@ def test_import_collect_repair_and_ask(spark, store, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "answer")), "timestamp") == [at(minute) for minute in range(6)]
 
 
+def test_a_query_takes_parameters(spark, tmp_path):
+    data = write_dataset(tmp_path / "data", index_data=[index_candle("2023-01-01"), index_candle(0)])
+    settings = ["--set", "run_time", at(7).isoformat(), "--set", "year", "2024", "--set", "index_name", "ABCUSDT"]
+    main(["query", "index_high_water", data, *settings, "--output", str(tmp_path / "marks")])
+    assert values(spark.read.parquet(str(tmp_path / "marks")), "year", "lag_minutes") == [(2024, 7)]
+    main(["query", "resample_index_bars", data, "--set", "intervals", "1h,1d", "--output", str(tmp_path / "bars")])
+    assert set(values(spark.read.parquet(str(tmp_path / "bars")), "bar_interval")) == {"1h", "1d"}
+    with pytest.raises(SystemExit, match="run_time"):
+        main(["query", "index_high_water", data, "--set", "colour", "red"])
+
+
 def test_a_stream_takes_what_has_landed(spark, store, tmp_path):
     frame(spark, "index_data", [index_candle(0), index_candle(3)]).write.parquet(str(tmp_path / "index_data.parquet"))
     main(["stream", "index-gaps", str(tmp_path), store.path, "--max-files", "1"])

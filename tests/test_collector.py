@@ -3,8 +3,10 @@ from pathlib import Path
 import pytest
 
 from candlemill.jobs import collector
+from candlemill.jobs import database as database_jobs
 from candlemill.jobs.collector import collect
 from candlemill.operators.run_stats import log_entries
+from candlemill.sources.database import Database
 from candlemill.sources.run_log import HEADER, append_line, read_log_files
 from candlemill.sources.store import UnreadableTable
 from tests.support import at, candle_response, listed, listing, millis, page, response, values, write_dataset
@@ -68,6 +70,37 @@ def test_a_restart_ends_like_an_iteration_that_never_stopped(spark, store, lande
     assert len(log_lines(store)) == 2
 
 
+def test_old_payloads_are_not_parsed_again_yet_serve_an_option_that_is_listed_later(spark, store, tmp_path):
+    currencies, early = response(1, {"result": [{"currency": "ABC"}]}), candle_response(1, "1", [0, 1])
+    first = write_dataset(tmp_path / "first", raw_currencies=[currencies], raw_candles=[early])
+    collect(spark, first, store.path, at(60))
+    # Made up for the test: the same responses with payloads that would be rejected if they were read again.
+    spoiled = {"raw_currencies": [currencies | {"payload": "?"}], "raw_candles": [early | {"payload": "?"}]}
+    second = write_dataset(tmp_path / "second", raw_instruments=[listing(1, [listed(1)])], **spoiled)
+    collect(spark, second, store.path, at(120))
+    assert values(store.market_data.read(), "timestamp") == [at(0), at(1)]
+    assert store.quarantine("raw_candles").read().isEmpty()
+
+
+def test_database_mode_settles_flags_and_finishes_a_load_that_stopped_halfway(spark, store, landed, monkeypatch):
+    def write_the_last_and_stop(candles, database, write=database_jobs.write_option_candles):
+        write(candles.where("minute(timestamp) = 2"), database)
+        raise InterruptedError
+
+    with Database.in_process(spark) as database:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(database_jobs, "write_option_candles", write_the_last_and_stop)
+            collect(spark, landed, store.path, at(60), database=database)
+        *_, last = collect(spark, landed, store.path, at(60), iterations=2, database=database)
+        target = database_jobs.DatabaseTarget(database, store)
+        assert values(target.option_candles(), "timestamp") == [at(0), at(1), at(2)]
+        assert values(target.index_candles(), "table_name") == ["index_data_2024"] * 2
+        assert values(target.instruments(), "is_active", "is_complete") == [(True, True)]
+        assert database.table_names() == ["index_data_2024", "instruments", "market_data"]
+    assert (last.data_written, len(log_lines(store)), store.market_data.version().number) == (0, 3, 0)
+    assert values(store.quarantine("raw_candles").read(), "response_id") == [2]
+
+
 def test_lake_mode_keeps_all_candles_in_one_table(spark, store, landed):
     collect(spark, landed, store.path, at(60), lake_mode=True)
     kinds = store.market_data.read().groupBy("p_instrument_type").count()

@@ -49,3 +49,13 @@ def test_known_instruments_and_option_candles_stay_as_they_are(spark, database):
     for offered in (candles[:1], candles * 2):
         read_back = jobs.write_option_candles(frame(spark, "market_data", offered), database)
     assert_same_rows(rows_of(read_back), candles)
+
+
+def test_long_and_non_ascii_text_is_kept_whole(spark, database):
+    name = "é😀" * 20_000
+    terms = frame(spark, "instruments", [instrument("1", instrument_name=name, tick_size_steps=[])])
+    candles = frame(spark, "market_data", [option_candle("1", 0, instrument_name=name)] * 2)
+    for _ in range(2):
+        report = jobs.write_options(terms, candles, database)
+        assert values(report, "instrument_name", "tick_size_steps", "written", "failed") == [(name, [], 1, 1)]
+    assert values(jobs.write_option_candles(candles, database), "instrument_name") == [name]

@@ -1,30 +1,21 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from candlemill.operators.lookups import look_up
 from candlemill.plans import coverage, instruments, markets, responses
-from candlemill.sources.pruning import during
-from tests.support import at, data_folder, frame, index_candle
-
-
-def final_plan(rows) -> str:
-    rows.collect()
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+from candlemill.sources.pruning import around, during
+from tests.support import at, final_plan, frame, index_candle, values
 
 
 @pytest.fixture
-def plan_of(spark, configure):
+def plan_of(spark, configure, odd_folder):
     """The plan that a query ends up with when no table is small enough to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.maxMetadataStringLength", "1000")
-    return lambda query: final_plan(query(spark, data_folder("sf0.001")))
+    return lambda query: final_plan(query(spark, odd_folder))
 
 
 @pytest.mark.parametrize(
@@ -45,12 +36,32 @@ def test_tables_are_scanned_once_and_shuffled_sparingly(plan_of, query, shuffles
     assert not re.search("SinglePartition|EvalPython", plan)
 
 
-def test_asof_join_reads_each_table_once_and_forms_no_pairs(plan_of):
+def steps_above(plan: str, scanned: str) -> list[list[str]]:
+    """For each scan whose line has ``scanned``, the operators that its rows pass through, from the scan up."""
+    nodes = [(found.start(), found[0]) for line in plan.splitlines() if (found := re.search(r"[*\w].*", line))]
+    paths = []
+    for place in (place for place, (_, text) in enumerate(nodes) if "FileScan" in text and scanned in text):
+        path = [nodes[place]]
+        for node in reversed(nodes[:place]):
+            path += [node] if node[0] < path[-1][0] else []
+        paths.append([re.search(r"[A-Za-z]+", text)[0] for _, text in path])
+    return paths
+
+
+def test_asof_join_puts_no_window_over_the_candles_and_forms_no_pairs(plan_of):
     plan = plan_of(markets.option_underlying_asof)
-    assert plan.count("FileScan") == 3
+    [candles] = steps_above(plan, "close:double")
+    assert "Window" not in candles and len(steps_above(plan, "tick_id")) == 1
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_price_lookup_shuffles_the_requested_symbols_candles_once(spark, configure, odd_folder):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    [steps] = steps_above(final_plan(markets.index_price_lookup(spark, odd_folder)), "index_data")
+    moves = [step for step in steps[: steps.index("Window")] if re.search("Join|Exchange|Aggregate", step)]
+    assert moves == ["BroadcastHashJoin", "Exchange"]
+
+
 def test_a_hot_instrument_is_split_even_if_an_aggregate_on_it_follows(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -80,3 +91,18 @@ def test_flags_reach_the_scan(plan_of):
 def test_a_stretch_of_time_prunes_years(spark, store):
     store.index_data.append(frame(spark, "index_data", [index_candle("2023-01-01"), index_candle(0)]))
     assert re.search(r"PartitionFilters: \[[^]]*year", final_plan(during(store.index_data.read(), at(0), at(5))))
+
+
+def test_one_old_candle_adds_one_day_to_a_key_lookup(spark, store, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    times = ["2022-03-01 23:59:59.999", "2022-03-02", "2023-07-07", "2024-05-31 23:59", "2024-06-01 17:00"]
+    plain = frame(spark, "index_data", map(index_candle, times))
+    offered = frame(spark, "index_data", [index_candle("2022-03-01 08:00"), index_candle(0)])
+    for stored in (plain, store.index_data.append(plain).rows):
+        assert values(around(stored, offered), "timestamp") == [at(times[0]), at(times[-1])]
+    assert re.search(r"PartitionFilters: \[[^]]*p_day.*PushedFilters: \[Or", final_plan(around(stored, offered)))
+
+
+def test_many_scattered_days_are_picked_exactly(spark):
+    stored, offered = (frame(spark, "index_data", map(index_candle, range(0, 90 * 1440, by))) for by in (1440, 2880))
+    assert values(around(stored, offered), "timestamp") == values(offered, "timestamp")

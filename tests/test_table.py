@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from candlemill.jobs import marks
 from candlemill.schemas import INDEX_KEY, OPTION_KEY
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.store import INDEX_DATA, Store
+from candlemill.sources.layouts import INDEX_DATA
+from candlemill.sources.store import Store
 from tests.support import at, frame, index_candle, option_candle, values, write_dataset
 
 
@@ -32,7 +33,9 @@ def test_rows_are_matched_by_name_and_filed_by_year_as_snappy(spark, store):
     files = sorted(Path(store.path).rglob("*.parquet"))
     assert written.count == 2
     assert values(written.rows, "index_name", "year") == [("ABCUSDT", 2024), ("ABCUSDT", 2025)]
-    assert [file.parent.name for file in files] == ["year=2024", "year=2025"]
+    assert [file.parts[-3:-1] for file in files] == [
+        ("year=2024", "p_day=2024-12-31"), ("year=2025", "p_day=2025-01-01")
+    ]
     assert pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
@@ -93,7 +96,7 @@ def test_a_replayed_label_is_skipped(spark, store):
     assert counts == [1, 0, 1]
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(spark, store):
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     def rows(close, *underlyings):
         records = [option_candle(name, 0, close, price_index=name) for name in underlyings]
         return frame(spark, "market_data", records).withColumn("index_name", F.lit(None))
@@ -107,6 +110,28 @@ def test_an_upsert_rewrites_only_the_files_it_touches(spark, store):
     assert values(table.read(with_file=True).where("price_index = 'kept'"), "file") == untouched
 
 
+def test_a_merge_moves_only_its_partitions_of_an_adopted_table_and_lists_no_files(spark, store, tmp_path):
+    stored = [index_candle(time) for time in ("2022-01-01", "2023-01-01", 0, 1)]
+    table = store.adopt(Dataset(spark, write_dataset(tmp_path / "data", index_data=stored)), INDEX_DATA).index_data
+    assert (table.upsert(candles(spark), INDEX_KEY).count, table.version().number) == (0, 1)
+    table.append(candles(spark, 2, "2025-01-01"))
+    for close in (5.0, 6.0):
+        assert table.upsert(candles(spark, 1, close=close), INDEX_KEY, time="timestamp").count == 3
+    folders = [path.partition("/")[2] for path in table.version().paths]
+    assert folders == ["year=2025/p_day=2025-01-01", ""]
+    copy = Store(spark, str(tmp_path / "copy")).adopt(Dataset(spark, store.path), INDEX_DATA).index_data
+    assert values(table.read(), "close") == values(copy.read(), "close") == [1.0] * 5 + [6.0]
+
+
+def test_versions_go_on_past_a_thousand(spark, store):
+    table = store.index_data
+    table.folder.create_text("_versions/0000000/999.json", '{"number": 999}')
+    table.folder.make_folder("_versions/0000001")
+    for minute in range(2):
+        table.append(candles(spark, minute))
+    assert (table.version().number, table.read().count()) == (1001, 2)
+
+
 def test_an_adopted_dataset_is_never_changed(spark, store, tmp_path):
     data = Dataset(spark, write_dataset(tmp_path / "data", index_data=[index_candle(0), index_candle(1)]))
     table = store.adopt(data, INDEX_DATA).index_data
