@@ -19,8 +19,10 @@ from candlemill.llm.training import Sample
 
 _TERM_BITS = 20
 _TERM_BUCKETS = 1 << _TERM_BITS
+# Words are hashed to the upper half of the buckets, all other terms to the lower.
+_FIRST_WORD = _TERM_BUCKETS // 2
 # Patterns whose runs are replaced, in this order, to give the shape of a word.
-_SHAPES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
+_SHAPES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"), (r"[\p{S}#*%&@]+", "#"))
 _RUN_WORDS = 4
 _BLOCK_ROWS = 128
 # Similarities this close to that of the last neighbour count as tied with it.
@@ -36,13 +38,15 @@ class LatentSpace:
     axes: np.ndarray
 
     @classmethod
-    def fit(cls, sample: Sample, max_terms: int, dimensions: int) -> LatentSpace:
+    def fit(cls, sample: Sample, max_terms: int, dimensions: int, word_weight: float) -> LatentSpace:
         counted = [_TermCounts.of(texts) for texts in sample.batches()]
         frequency = sum(np.bincount(each.terms, minlength=_TERM_BUCKETS) for each in counted)
-        common = np.argsort(-frequency, kind="stable")[: min(max_terms, np.count_nonzero(frequency))]
+        weight = np.where(np.arange(_TERM_BUCKETS) < _FIRST_WORD, 1, word_weight)
+        merit = frequency * weight
+        common = np.argsort(-merit, kind="stable")[: min(max_terms, np.count_nonzero(merit))]
         columns = np.full(_TERM_BUCKETS, -1, np.int32)
         columns[common] = np.arange(len(common))
-        rarity = 1 + np.log(len(sample.labels) / frequency[common])
+        rarity = (1 + np.log(len(sample.labels) / frequency[common])) * weight[common]
         gram = np.zeros((len(common), len(common)))
         for block in (block for each in counted for block in each.weighted_blocks(columns, rarity)):
             gram += block.T @ block
@@ -85,12 +89,15 @@ class NeighbourModel:
         return np.divide(in_favour, cast, out=scores, where=cast > 0)
 
 
-def fit_quality(sample: Sample, neighbours: int = 15, dimensions: int = 48, max_terms: int = 1024) -> NeighbourModel:
+def fit_quality(
+    sample: Sample, neighbours: int = 7, dimensions: int = 48, max_terms: int = 1024, word_weight: float = 0.25
+) -> NeighbourModel:
     """Build the latent space from the ``max_terms`` most common terms of a ``labelled_sample``, and place it there.
 
-    Apply the model with ``score_documents``. From an empty sample, every score is 0.5.
+    Words say more about language and topic than about quality, so they have only ``word_weight`` beside the other
+    terms. Apply the model with ``score_documents``. From an empty sample, every score is 0.5.
     """
-    space = LatentSpace.fit(sample, max_terms, dimensions)
+    space = LatentSpace.fit(sample, max_terms, dimensions, word_weight)
     blocks = [block for texts in sample.batches() for block in space.embed(texts)]
     return NeighbourModel(space, np.vstack([space.axes[:0], *blocks]), sample.labels, neighbours, sample.prior)
 
@@ -111,9 +118,8 @@ class _TermCounts:
         for pattern, letter in _SHAPES:
             shapes = pc.replace_substring_regex(shapes, pattern, letter)
         shapes = shapes.dictionary_encode()
-        # Other bits of the hash keep the shape "a" apart from the word "a".
-        by_shape = (fingerprints(shapes.dictionary) >> np.uint64(64 - _TERM_BITS))[shapes.indices.to_numpy()]
-        by_word = fingerprints(pc.utf8_lower(words.vocabulary)) % _TERM_BUCKETS
+        by_shape = (fingerprints(shapes.dictionary) % _FIRST_WORD)[shapes.indices.to_numpy()]
+        by_word = fingerprints(pc.utf8_lower(words.vocabulary)) % _FIRST_WORD + _FIRST_WORD
 
         rows, codes = owners(words.counts), words.codes
         keys = [rows << _TERM_BITS | terms.astype(np.int64)[codes] for terms in (by_word, by_shape)]

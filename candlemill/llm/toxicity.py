@@ -1,6 +1,6 @@
 """Toxicity from a bag of subwords: embeddings averaged into a linear softmax, both trained together.
 
-A text's bag holds the character n-grams of its distinct words, with a mark at both ends of each word. A misspelling
+A text's bag holds the character n-grams of all its words, with a mark at both ends of each word. A misspelling
 that training never saw still shares most of its n-grams, and so their vectors, with the word it stands for.
 
 A few words make a long text toxic, and in an average they would drown in the noise of all the others. So only the
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.arrays import Words, chain_hash, distinct, offsets_of, owners, ranges, raw_bytes
+from candlemill.llm.arrays import Words, chain_hash, offsets_of, owners, ranges, raw_bytes
 from candlemill.llm.training import Sample
 
 GRAM_SIZES = range(3, 7)
@@ -51,7 +51,7 @@ def fit_toxicity(
     dimensions: int = 16,
     max_subwords: int = 1 << 16,
     min_lift: float = 4.0,
-    min_evidence: float = 5.0,
+    min_evidence: float = 8.0,
     steps: int = 300,
     learning_rate: float = 2.0,
     seed: int = 0,
@@ -111,20 +111,22 @@ class _Bags:
 
 @dataclass(frozen=True)
 class _Subwords:
-    """The distinct words of each of ``size`` texts, as pairs of ``rows`` and ``words``, and their spellings."""
+    """The distinct ``words`` in the ``rows`` of ``size`` texts, how often each occurs there, and their spellings."""
 
     size: int
     rows: np.ndarray
     words: np.ndarray
+    occurrences: np.ndarray
     spellings: pa.Array
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Subwords:
         words = Words.split(texts)
         bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.string())), _PUNCTUATION).dictionary_encode()
-        pairs = distinct(owners(words.counts) << 32 | bare.indices.to_numpy()[words.codes])
+        in_texts = owners(words.counts) << 32 | bare.indices.to_numpy()[words.codes]
+        pairs, occurrences = np.unique(in_texts, return_counts=True)
         marked = pc.binary_join_element_wise(" ", bare.dictionary, " ", "")
-        return cls(len(texts), (pairs >> 32).astype(np.int32), pairs.astype(np.int32), marked)
+        return cls(len(texts), *(each.astype(np.int32) for each in (pairs >> 32, pairs, occurrences)), marked)
 
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
         """The hashed n-grams of all spellings, word by word, and how many each word has."""
@@ -149,11 +151,12 @@ class _Subwords:
 
     def bags(self, subwords: np.ndarray) -> _Bags:
         grams, counts = self.grams()
-        bag_sizes = np.bincount(self.rows, counts[self.words], self.size)
+        bag_sizes = np.bincount(self.rows, counts[self.words] * self.occurrences, self.size)
         known = np.isin(grams, subwords, kind="table")
         known_counts = np.diff(offsets_of(known)[offsets_of(counts)])
         entries = self.per_text(np.searchsorted(subwords, grams[known]), known_counts)
-        entries, occurrences = np.unique(entries, return_counts=True)
+        entries, groups = np.unique(entries, return_inverse=True)
+        occurrences = np.bincount(groups, np.repeat(self.occurrences, known_counts[self.words]))
         rows, columns = np.divmod(entries, _BUCKETS)
         return _Bags(self.size, rows, columns, occurrences / bag_sizes[rows])
 
@@ -161,16 +164,16 @@ class _Subwords:
 def _telling_subwords(
     batches: list[_Subwords], labels: np.ndarray, most: int, min_lift: float, min_evidence: float
 ) -> np.ndarray:
-    """The subwords whose presence in a text speaks most strongly for label 1, in ascending order."""
-    texts_with = np.zeros((2, _BUCKETS), np.int32)
+    """The subwords that speak most strongly for label 1, ascending. Each distinct word of a text is one sighting."""
+    sightings = np.zeros((2, _BUCKETS), np.int32)
     for batch, first in zip(batches, offsets_of([batch.size for batch in batches])):
-        rows, grams = np.divmod(distinct(batch.per_text(*batch.grams())), _BUCKETS)
-        np.add.at(texts_with.ravel(), labels[first + rows] * _BUCKETS + grams, np.int32(1))
+        rows, grams = np.divmod(batch.per_text(*batch.grams()), _BUCKETS)
+        np.add.at(sightings.ravel(), labels[first + rows] * _BUCKETS + grams, np.int32(1))
     # Long texts have more subwords, so the labels are weighed by their subwords and not by their texts.
-    totals = texts_with.sum(axis=1) + 1
+    totals = sightings.sum(axis=1) + 1
     share = totals[1] / totals.sum()
-    found = np.flatnonzero(texts_with[1])
-    clean, toxic = texts_with[:, found]
+    found = np.flatnonzero(sightings[1])
+    clean, toxic = sightings[:, found]
     both = clean + toxic
     # The log-likelihood ratio against a subword that is spread over the labels like all others.
     evidence = toxic * np.log(toxic / (both * share)) + clean * np.log(np.maximum(clean, 1) / (both * (1 - share)))
