@@ -12,6 +12,7 @@ from candlemill import schemas
 from candlemill.functions.intervals import check_interval
 from candlemill.functions.keys import index_data_id
 from candlemill.functions.times import HOUR, floor_time, moment
+from candlemill.jobs import marks
 from candlemill.jobs.loading import Appended, LoadReport, already_stored, not_stored
 from candlemill.jobs.parsing import INDEX_PAGES
 from candlemill.jobs.targets import StoreTarget, Target
@@ -24,7 +25,7 @@ from candlemill.session import cached, materialize
 from candlemill.sources.layouts import Layout, yearly_layout
 from candlemill.sources.pruning import around
 from candlemill.sources.store import Store
-from candlemill.sources.table import Written
+from candlemill.sources.table import Table, Written
 
 MISSING_RANGES = Layout(
     "index_missing_ranges", record(index_name=TEXT, exchange=TEXT, gap_start=TIME, gap_end=TIME, missing_points=LONG)
@@ -35,6 +36,13 @@ _BAR = record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, ca
 HOURLY_BARS = yearly_layout("index_hourly_bars", _BAR, "bar_start")
 
 
+def _own_table(store: Store) -> Table:
+    """``index_data``, for the jobs that take it to hold all one-minute index candles."""
+    if marks.has_run_as_lake(store):
+        raise ValueError(f"{store.path} keeps index candles in its lake, which this job doesn't read")
+    return store.index_data
+
+
 def _append_past_marks(target: Target, bars: DataFrame) -> Appended:
     due = past_marks(bars, target.series_marks())
     return target.append_indexes(index_pages.first_versions(due, offers=F.count("*")))
@@ -95,7 +103,7 @@ def load_as_fetched(store: Store, raw_klines: DataFrame, cutoffs: Sequence[datet
 
 def repair_gaps(store: Store, raw_klines: DataFrame) -> Written:
     """Fill empty minutes below each series' mark from landed pages, and write what is still missing."""
-    table = store.index_data
+    table = _own_table(store)
     bars = gaps.bars_in_holes(index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m"), table.read())
     appended = table.append(first_per_key(bars, [*SERIES, "slot"], FETCH_ORDER).withColumn("data_id", index_data_id()))
     store.table(MISSING_RANGES).replace(gaps.interior_gaps(table.read()))
@@ -108,7 +116,7 @@ def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
     A series' newest candle is usually stored before its minute is over, and the ordinary load never
     revisits it. ``action`` is 'insert' or 'update', and ``old_close`` what an update replaced.
     """
-    table = store.index_data
+    table = _own_table(store)
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
     with cached(index_pages.last_versions(bars).select(*schemas.INDEX_DATA.names)) as latest:
         old = already_stored(table.read(), latest, INDEX_KEY, *OHLC).select(*INDEX_KEY, F.struct(*OHLC).alias("old"))
@@ -121,7 +129,7 @@ def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
 
 def build_hourly_bars(store: Store) -> Written:
     """Write the hourly bars of all stored index candles."""
-    return store.table(HOURLY_BARS).replace(resample(store.index_data.read(), ["1h"]))
+    return store.table(HOURLY_BARS).replace(resample(_own_table(store).read(), ["1h"]))
 
 
 def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
@@ -129,7 +137,7 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
 
     Bars are written first: if the job stops in between, the next run finds the same candles missing.
     """
-    table = store.index_data
+    table = _own_table(store)
     stored = table.read()
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
     with cached(index_pages.first_versions(bars).select(*schemas.INDEX_DATA.names)) as offered:

@@ -18,6 +18,7 @@ from candlemill.sources.table import Table
 
 OPTION_MARKS = Layout("marks/options", record(instrument_id=TEXT, max_timestamp=TIME))
 _SERIES_MARK = record(index_name=TEXT, exchange=TEXT, mark=TIME)
+_LAKE_MARKS = Layout("marks/lake_series", _SERIES_MARK)
 
 
 def _current(marks: Table, candles: Table, wanted: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -45,4 +46,9 @@ def of_index_series(store: Store, interval: str = "1m") -> DataFrame:
 
 def of_lake_series(store: Store) -> DataFrame:
     """``mark`` per index series that lake mode keeps among the options."""
-    return _current(store.table(Layout("marks/lake_series", _SERIES_MARK)), store.market_data, INDEX_ROWS, series_marks)
+    return _current(store.table(_LAKE_MARKS), store.market_data, INDEX_ROWS, series_marks)
+
+
+def has_run_as_lake(store: Store) -> bool:
+    """Whether the collector has ever loaded this store in lake mode."""
+    return store.table(_LAKE_MARKS).version().number > 0

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from candlemill.jobs import marks
 from candlemill.jobs.loading import Appended
 from candlemill.operators import index_pages
+from candlemill.operators.high_water import series_marks
 from candlemill.operators.instruments import with_current_status, with_new_listings
 from candlemill.sources.layouts import index_layout
 from candlemill.sources.store import Store
@@ -54,6 +55,8 @@ class StoreTarget:
         return marks.of_options(self.store)
 
     def series_marks(self) -> DataFrame:
+        if self.interval == "1m" and marks.has_run_as_lake(self.store):
+            return LakeTarget(self.store).series_marks()
         return marks.of_index_series(self.store, self.interval)
 
     def add_instruments(self, listed: DataFrame) -> int:
@@ -75,7 +78,11 @@ class LakeTarget(StoreTarget):
     """Lake mode: one-minute index candles go to the table of the options, and their marks come from there."""
 
     def series_marks(self) -> DataFrame:
-        return marks.of_lake_series(self.store)
+        """A store that has changed its mode has index candles in both places, and neither may be loaded again."""
+        in_lake = marks.of_lake_series(self.store)
+        if not self.store.index_data.version().number:
+            return in_lake
+        return series_marks(in_lake.union(marks.of_index_series(self.store)).withColumnRenamed("mark", "timestamp"))
 
     def append_indexes(self, candles: DataFrame) -> Appended:
         return self.store.market_data.append(index_pages.as_market_data(candles), totals=["offers"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INT, LONG, TEXT, TIME, record
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA, Layout
+from candlemill.sources.layouts import INDEX_DATA, INDEX_ROWS, INSTRUMENTS, MARKET_DATA, Layout
 from candlemill.sources.table import Audit, Table
 
 # position is 0 where a whole response is set aside, else the place of one element in its payload.
@@ -85,4 +85,7 @@ class Store:
         """Query ``{instruments}``, ``{market_data}`` and ``{index_data}``, binding ``:name`` markers."""
         layouts = [each for each in (INSTRUMENTS, MARKET_DATA, INDEX_DATA) if f"{{{each.name}}}" in statement]
         tables = {layout.name: self.table(layout).read() for layout in layouts}
+        if INDEX_DATA.name in tables:
+            in_lake = INDEX_DATA.conform(self.market_data.read().where(INDEX_ROWS))
+            tables[INDEX_DATA.name] = tables[INDEX_DATA.name].union(in_lake)
         return self.spark.sql(statement, args=parameters, **tables)

@@ -2,14 +2,15 @@ from pathlib import Path
 
 import pytest
 
-from candlemill.jobs import collector
+from candlemill.jobs import collector, index_candles
 from candlemill.jobs import database as database_jobs
 from candlemill.jobs.collector import collect
+from candlemill.jobs.targets import LakeTarget
 from candlemill.operators.run_stats import log_entries
 from candlemill.sources.database import Database
 from candlemill.sources.run_log import HEADER, append_line, read_log_files
 from candlemill.sources.store import UnreadableTable
-from tests.support import at, candle_response, listed, listing, millis, page, response, values, write_dataset
+from tests.support import at, candle_response, frame, listed, listing, millis, page, response, values, write_dataset
 
 STAGES = ["load_index_candles", "load_option_candles", "refresh_instruments", "update_status"]
 
@@ -108,6 +109,15 @@ def test_lake_mode_keeps_all_candles_in_one_table(spark, store, landed):
     assert store.index_data.version().number == 0
 
 
+def test_changing_the_mode_doubles_no_index_candle(spark, store):
+    for minutes, target in ((2, None), (4, LakeTarget(store)), (6, None)):
+        landed = frame(spark, "raw_klines", [page(minutes, range(minutes))])
+        assert index_candles.load(store, landed, at(60), target=target).written == 2
+    assert store.sql("SELECT count(*) FROM {index_data}").first()[0] == 6
+    with pytest.raises(ValueError, match="lake"):
+        index_candles.merge_revisions(store, landed)
+
+
 def test_nothing_is_written_without_a_sound_store(spark, store, landed, tmp_path):
     with pytest.raises(ValueError, match="output path"):
         collect(spark, landed, "", at(60))
