@@ -37,6 +37,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. A few small files are dealt out to all cores, since one task has to read a whole row group."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    leaves_cores_idle = docs.rdd.getNumPartitions() <= cores and len(docs.inputFiles()) < cores
+    return docs.repartition(cores, "doc_id") if leaves_cores_idle else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, or else in the one that the variable TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -60,14 +67,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str, fetched_at: datetime = C
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and in tokens, and whether it has more than ``limit`` tokens."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:
@@ -77,12 +84,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float =
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix takes in which the sources weigh 1, 2, 3, 1, ..."""
-    return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()
+    return plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS).report()
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that cleaning removes, and whether it is kept."""
-    return apply_rules(read_table(spark, data_dir, "documents")).select(
+    return apply_rules(read_documents(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         *("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "lost_chars"),
     )
@@ -90,7 +97,7 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,9 +124,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
     """Each document's group of near copies by five-word shingles."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), MinHashJoin(min_percent))
+    return near_duplicates(read_documents(spark, data_dir), MinHashJoin(min_percent))
 
 
 def _scores(spark: SparkSession, data_dir: str, model: Scorer, threshold: float) -> DataFrame:
-    scored = score_documents(read_table(spark, data_dir, "documents"), model, threshold)
+    scored = score_documents(read_documents(spark, data_dir), model, threshold)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -12,7 +12,7 @@ from candlemill.llm.minhash import drop_near_duplicates
 from candlemill.llm.mixing import plan_mix
 from candlemill.llm.quality_classifier import fit_quality
 from candlemill.llm.quality_rules import clean_documents
-from candlemill.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, encode_and_decode, read_table, training_sample
+from candlemill.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, encode_and_decode, read_documents, training_sample
 from candlemill.llm.training import text_score
 from candlemill.session import materialize
 
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
