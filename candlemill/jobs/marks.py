@@ -30,7 +30,7 @@ def _current(marks: Table, candles: Table, wanted: str, summarize: Callable[[Dat
         rows = candles.written_since(earlier).where(wanted).select(*key, "timestamp").union(marks.read())
     else:
         rows = candles.read(now).where(wanted)
-    return marks.replace(summarize(rows), label=str(now.number)).rows if now.number else summarize(rows)
+    return marks.replace(summarize(rows), label=str(now.number)).rows
 
 
 def of_options(store: Store) -> DataFrame:

@@ -32,11 +32,12 @@ class Source:
 
     def feed(self, store: Store, landed: DataFrame, work: Callable[[DataFrame], Result]) -> tuple[Result, int]:
         """Run ``work`` on all parsed responses, old and new. Returns its result and the number of new rejects."""
-        layout = Layout(f"parsed/{self.name}", self.parse(landed).schema)
-        table = store.table(layout)
+        parsed = self.parse(landed)
+        table = store.table(Layout(f"parsed/{self.name}", parsed.schema))
         known = table.read() if table.version().paths else None
-        unseen = landed if known is None else landed.join(known, "response_id", "left_anti")
-        parsed = self.parse(unseen).withColumn("payload", F.expr(f"IF({self.is_rejected}, payload, NULL)"))
+        if known is not None:
+            parsed = self.parse(landed.join(known, "response_id", "left_anti"))
+        parsed = parsed.withColumn("payload", F.expr(f"IF({self.is_rejected}, payload, NULL)"))
 
         def remember() -> int:
             # In this order, a stop in between only means that the responses are parsed again.

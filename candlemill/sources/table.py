@@ -33,6 +33,7 @@ Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[str, DataFrame], None]
 
 _BATCH = "batch="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -162,13 +163,11 @@ class Table:
         and adds no row, the table keeps its version.
         """
         base = self.version()
-        folder = F.regexp_extract("file", f"/{_BATCH}[^/]+((?:/[^/]+){{{len(self.layout.partitions)}}})/[^/]+$", 1)
-        hit = affected(self.read(base, with_file=True)).select(self._partition(), folder).distinct().collect()
-        partitions, endings = sorted({key for key, _ in hit}), {unquote(ending) for _, ending in hit}
+        partitions = {key for key, in affected(self.read(base)).select(self._partition()).distinct().collect()}
         replaced, kept = [], []
         for path in base.paths:
-            folders = self.partition_folders([path]) if endings else []
-            own = [each for each in folders if each.removeprefix(path.partition("/")[0]) in endings]
+            folders = self.partition_folders([path]) if partitions else []
+            own = [each for each in folders if _partition_of(each) in partitions]
             replaced += own
             kept += sorted(set(folders) - set(own)) if own else [path]
         moved = sorted({*base.moved, *partitions}) if base.adopted else []
@@ -176,7 +175,7 @@ class Table:
         if moved != base.moved:
             rows = rows.union(self.read(replace(base, paths=[])).where(self._partition().isin(partitions)))
         written = self._write(change(rows))
-        if hit or written.count or not base.number:
+        if partitions or written.count or not base.number:
             self._publish(base.followed_by(paths=[*kept, *written.paths], moved=moved))
         return written
 
@@ -219,8 +218,8 @@ class Table:
         return written
 
     def _partition(self) -> Column:
-        """The values of a row's partition, as one text."""
-        return F.to_json(F.array(*(F.col(name).cast("string") for name in self.layout.partitions)))
+        """The values of a row's partition, as one text. Two partitions that read alike would merely move together."""
+        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.layout.partitions))
 
     def _write(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
         path = f"{_BATCH}b{uuid.uuid4().hex}"
@@ -244,6 +243,12 @@ class Table:
             raise RuntimeError(f"another job changed {self.layout.name} during this write") from error
 
 
+def _partition_of(folder: str) -> str:
+    """What ``Table._partition`` gives for the rows in a partition's folder."""
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
+    return "/".join(value for value in values if value != _NULL_PARTITION)
+
+
 def _version_file(number: int) -> str:
     """A thousand versions to a folder, so that finding the newest never lists them all."""
     return f"_versions/{number // 1000:07d}/{number % 1000:03d}.json"

@@ -1,9 +1,12 @@
 """Volatility, correlation and estimates against versions that look at every row."""
 
 import math
+import tracemalloc
 from collections import defaultdict
 from random import Random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +60,23 @@ def test_peers_do_not_depend_on_how_series_are_dealt_into_blocks(spark):
     assert not {"FLAT", "SHORT"} & {name for pair in values(dealt, "index_name", "peer_name") for name in pair}
 
 
+def test_a_tiles_memory_does_not_grow_with_its_history():
+    def peak_bytes(periods: int) -> int:
+        rows = (
+            SimpleNamespace(period=period, block=0, seat=seat, index_name=seat, places=hours, returns=np.sin(hours))
+            for period in range(periods)
+            for seat in range(20)
+            for hours in [np.arange(1000)]
+        )
+        tracemalloc.start()
+        assert len(correlation._best_in_tile(("spot", 0, 0, 20), rows, top=1, min_hours=4)) == 20
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert 1.1 * peak_bytes(3) > peak_bytes(60)
+
+
 def assert_near_rank(estimate, population, share):
     ordered, size = sorted(population), len(population)
     low, high = math.floor((share - 0.001) * size), math.ceil((share + 0.001) * size) + 1
