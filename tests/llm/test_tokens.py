@@ -31,7 +31,7 @@ def awkward_texts() -> list[str | None]:
     return [*ODD_TEXTS, *tangles, "".join(f"a{each}1 {each}!" for each in code_points), prose(random, 60_000)]
 
 
-def reference_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -77,7 +77,7 @@ def test_a_tokenizer_that_rewrites_its_text_is_refused(spark):
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tmp_path, ranks):
-    texts, library = awkward_texts(), reference_encoding(ranks)
+    texts, library = awkward_texts(), library_encoding(ranks)
     expected = []
     for number, text in enumerate(texts):
         ids = library.encode_ordinary(text or "")
@@ -92,7 +92,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tmp_path, ranks):
 def test_backtracking_equals_merging_for_any_ranks(tokens, text):
     ordered = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(ordered)}
-    assert bpe.Encoder(ranks).encode_piece(text.encode()) == reference_encoding(ranks).encode_ordinary(text)
+    assert bpe.Encoder(ranks).encode_piece(text.encode()) == library_encoding(ranks).encode_ordinary(text)
 
 
 def test_one_huge_pretoken_takes_linear_time(ranks):
@@ -101,7 +101,14 @@ def test_one_huge_pretoken_takes_linear_time(ranks):
     encoded = bpe.Encoder(ranks).encode_texts(pa.array(texts))
     assert time.process_time() - start < 20
     for ids, text in zip(encoded, texts):
-        assert np.array_equal(ids.values, reference_encoding(ranks).encode_ordinary(text))
+        assert np.array_equal(ids.values, library_encoding(ranks).encode_ordinary(text))
+
+
+def test_overflowing_caches_change_no_id(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 10)
+    random, encoder, library = Random(3), bpe.Encoder(ranks), library_encoding(ranks)
+    for text in (prose(random, 200) for _ in range(3)):
+        assert encoder.encode_texts(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
 def test_unknown_ids_decode_to_null(spark, ranks, ranks_path):
