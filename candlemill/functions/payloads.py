@@ -118,25 +118,30 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def read_result_records(payload: str) -> Column:
-    """The array ``result`` of a JSON object, each element as a map from its keys to their values as variants.
+    """The array ``result`` of a JSON object, or null if there is none. Needs a session with ``allow_repeated_keys``.
 
-    Maps keep the keys that no schema knows and tell a null value from an absent one, and variants keep each value's
-    JSON type. Elements that aren't objects are null, as is the whole if there is no such array. Needs a session with
-    ``allow_repeated_keys``.
+    The elements are variants, which keep the keys that no schema knows and the JSON type of each value.
     """
-    records = f"try_variant_get(try_parse_json({payload}), '$.result', 'array<map<string,variant>>')"
+    records = f"try_variant_get(try_parse_json({payload}), '$.result', 'array<variant>')"
     return F.expr(f"IF({_is_one_value(payload)}, {records}, NULL)")
 
 
-def text_sql(value: str) -> str:
-    """SQL for a variant that is a string or a number, as text. Anything else is null."""
-    return f"IF(schema_of_variant({value}) RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)', string({value}), NULL)"
+def entries_sql(record: str) -> str:
+    """SQL for a variant as a map from its keys to their values' text; null unless it is an object."""
+    return f"try_variant_get({record}, '$', 'map<string,string>')"
 
 
-def record_field_sql(fields: str, field: T.StructField) -> str:
-    """SQL for one typed column out of a map made by ``read_result_records``."""
-    value = f"{fields}['{field.name}']"
+def text_sql(record: str, name: str) -> str:
+    """SQL for a variant's field as text, if it is a string or a number. Anything else is null."""
+    text = f"try_variant_get({record}, '$.{name}', 'string')"
+    kind = f"schema_of_variant(variant_get({record}, '$.{name}'))"
+    # Only what starts like an object, an array or a boolean needs a look at its type.
+    return f"IF(left({text}, 1) IN ('{{', '[', 't', 'f') AND {kind} != 'STRING', NULL, {text})"
+
+
+def record_field_sql(record: str, field: T.StructField) -> str:
+    """SQL for one typed column out of an element of ``read_result_records``."""
     if isinstance(field.dataType, T.StringType):
-        return f"{text_sql(value)} AS {field.name}"
-    text = f"try_variant_get({value}, '$', '{as_text(field.dataType).simpleString()}')"
+        return f"{text_sql(record, field.name)} AS {field.name}"
+    text = f"try_variant_get({record}, '$.{field.name}', '{as_text(field.dataType).simpleString()}')"
     return f"{typed_sql(text, field.dataType)} AS {field.name}"

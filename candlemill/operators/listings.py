@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.payloads import (
     allow_repeated_keys,
+    entries_sql,
     evaluate_once,
     read_result_records,
     record_field_sql,
@@ -22,7 +23,7 @@ TRACKED_FIELDS = ["is_active", "tick_size", "taker_commission", "maker_commissio
 
 _REQUEST = ["currency", "kind", "expired"]
 _EXPECTED = f"array{tuple(EXCHANGE_FIELDS.names)}"
-_ID, _NAME, _CURRENCY = (text_sql(f"fields['{name}']") for name in ("instrument_id", "instrument_name", "currency"))
+_ID, _NAME, _CURRENCY = (text_sql("record", name) for name in ("instrument_id", "instrument_name", "currency"))
 _IDENTIFIED = f"{_ID} IS NOT NULL AND {_NAME} IS NOT NULL"
 
 
@@ -39,22 +40,22 @@ def read_listings(landed: DataFrame) -> DataFrame:
 def current_currencies(currency_lists: DataFrame) -> DataFrame:
     """The currencies in the newest response that brings a list."""
     newest = currency_lists.where("records IS NOT NULL").agg(
-        F.expr(f"max_by(transform(records, fields -> {_CURRENCY}), (fetched_at, response_id)) AS names")
+        F.expr(f"max_by(transform(records, record -> {_CURRENCY}), (fetched_at, response_id)) AS names")
     )
     return newest.selectExpr("explode(array_distinct(array_compact(names))) AS currency")
 
 
 def _elements(listings: DataFrame) -> DataFrame:
-    elements = listings.selectExpr("*", "posexplode(records) AS (place, fields)")
-    return elements.selectExpr("response_id", "place + 1 AS position", "fetched_at", *_REQUEST, "fields")
+    elements = listings.selectExpr("*", "posexplode(records) AS (place, record)")
+    fields = f"{entries_sql('record')} AS fields"
+    return elements.selectExpr("response_id", "place + 1 AS position", "fetched_at", *_REQUEST, "record", fields)
 
 
 def listed_records(listings: DataFrame, with_extras: bool = False) -> DataFrame:
     """The typed fields of every record that has an id and a name, and optionally a map of its other keys."""
-    typed = [record_field_sql("fields", field) for field in EXCHANGE_FIELDS]
+    typed = [record_field_sql("record", field) for field in EXCHANGE_FIELDS]
     if with_extras:
-        others = f"map_filter(fields, (name, value) -> NOT array_contains({_EXPECTED}, name))"
-        typed.append(f"transform_values({others}, (name, value) -> string(value)) AS extras")
+        typed.append(f"map_filter(fields, (name, text) -> NOT array_contains({_EXPECTED}, name)) AS extras")
     return _elements(listings).where(_IDENTIFIED).selectExpr(*FETCH_ORDER, "expired", *typed)
 
 
@@ -88,7 +89,7 @@ def listing_rejects(listings: DataFrame) -> DataFrame:
     whole = as_rejects(listings.where("records IS NULL"), _REQUEST, reason="'no_result'")
     nameless = _elements(listings).where(f"NOT ({_IDENTIFIED})")
     return whole.union(
-        as_rejects(nameless, _REQUEST, position="position", reason="'no_id_or_name'", payload="to_json(fields)")
+        as_rejects(nameless, _REQUEST, position="position", reason="'no_id_or_name'", payload="to_json(record)")
     )
 
 
@@ -99,7 +100,7 @@ def listing_coverage(currencies: DataFrame, listings: DataFrame, instruments: Da
     """
     options = listings.where("kind = 'option'")
     # A response without identified records still counts, as one row without an id.
-    ids = f"transform(filter(records, fields -> {_IDENTIFIED}), fields -> {_ID})"
+    ids = f"transform(filter(records, record -> {_IDENTIFIED}), record -> {_ID})"
     requests = options.selectExpr(
         "currency", "fetched_at", "records IS NOT NULL AS is_good", f"posexplode_outer({ids}) AS (place, instrument_id)"
     )
@@ -129,12 +130,10 @@ def schema_drift(listings: DataFrame) -> DataFrame:
     records = _elements(listings).where("fields IS NOT NULL")
     # An entry without a key stands for the record itself, so that one pass also counts the records.
     entries = records.selectExpr(
-        "currency", "fetched_at", "inline(array_append(map_entries(fields), NULL)) AS (field, value)"
+        "currency", "fetched_at", "inline(array_append(map_entries(fields), NULL)) AS (field, text)"
     )
     counts = entries.groupBy("currency", "field").agg(
-        F.count("*").alias("with_key"),
-        F.count_if(~F.is_variant_null("value")).alias("with_value"),
-        F.min("fetched_at").alias("first_seen"),
+        F.count("*").alias("with_key"), F.count("text").alias("with_value"), F.min("fetched_at").alias("first_seen")
     )
     counts = materialize(counts)
     totals = counts.where("field IS NULL").selectExpr("currency", "with_key AS records")
