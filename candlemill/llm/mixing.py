@@ -6,8 +6,10 @@ a node gives its left half a multivariate hypergeometric draw of its blocks and
 equal numbers of blocks, and the blend that a global shuffle would give them, without any global sort. Each shard
 draws its own range of every source's permuted blocks and shuffles its documents by itself.
 
-Every random number is a hash of the seed and of what is drawn, so reruns and retried tasks agree. The sources are
-taken to be few enough to have a weight each: their totals, one row per source, meet in one task.
+A block is a stretch of its source's random order, so a document finds its shards from its own hash and the table of
+blocks, and texts go straight there. Every random number is a hash of the seed and of what is drawn, so reruns and
+retried tasks agree. The sources are taken to be few enough to have a weight each: their totals, one row per source,
+meet in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.columns import WORD, document_key, let, total, whole_text
+from candlemill.llm.columns import WORD, let, total, whole_text
 from candlemill.llm.runtime import lookup_table
 from candlemill.session import materialize, spread
 
@@ -28,42 +30,60 @@ _PRIME = 2**61 - 1
 # Further from its mean than this many times the root of the mean plus one, a draw has less mass than a double resolves.
 _REACH = 20
 _LEVELS_PER_STAGE = 8
+# A document's rank, which gives its place in the random order, is a number below this.
+_RANKS = 2**62
+# Spark's increasing ids count the rows of a partition below this.
+_ROWS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The plan of a mix. ``doc`` is the key of a document's row, and ``source_id`` a source's number from 0.
+    """The plan of a mix. ``source_id`` is a source's number from 0.
 
     - ``sources``: source_id, source, source_size, weight, target and quota (of blocks).
-    - ``documents``: doc, source_id, size and repeats (the input rows with this key).
-    - ``placements``: doc, epoch, shard and position, for each copy of a document that the mix takes.
+    - ``documents``: doc_id, source, rank, size and repeats (the input rows that are equal to this one).
+    - ``blocks``: source_id, epoch, first_rank, last_rank and shard, repeated for each ``cell`` of ranks in between.
     """
 
     sources: DataFrame
     documents: DataFrame
-    placements: DataFrame
+    blocks: DataFrame
+    shards: int
+    seed: int
 
     def report(self) -> DataFrame:
         """For each input row: doc_id, size, source_size, target, taken (words, repeats counted), copies and source."""
-        placed = self.placements.groupBy("doc").agg(F.count("*").alias("copies"))
         return (
-            self.documents.join(placed, "doc", "left")
-            .fillna({"copies": 0})
-            .join(self.sources, "source_id")
+            self._placed(self.documents.withColumn("has_words", F.col("size") > 0), "left")
+            .groupBy(*self.documents.columns, "source_size", "target")
+            .agg(F.count("shard").alias("copies"))
             .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-            .withColumns({"doc_id": F.col("doc.id"), "taken": F.col("size") * F.col("copies")})
-            .select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+            .selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
         )
 
     def rows(self, docs: DataFrame, with_places: bool = True) -> DataFrame:
-        """The mix itself: the rows of ``docs`` as often as they are taken, each shard together and in its order.
+        """The mix itself: the rows of ``docs`` as often as they are taken, with each shard a partition in its order.
 
         ``with_places`` adds the columns epoch, shard and position, which replace earlier ones of these names.
         """
         added = ["epoch", "shard", "position"] if with_places else []
-        keyed = docs.drop(*added).select(_key(), F.struct("*").alias("row"))
-        placed = keyed.join(lookup_table(self.placements, "64"), "doc")
-        return placed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*", *added)
+        has_words = whole_text().rlike(WORD).alias("has_words")
+        ranked = docs.drop(*added).select(*_ranked(self.seed), has_words, F.struct("*").alias("row"))
+        order = F.xxhash64("rank", "epoch"), "rank", "epoch"
+        return (
+            self._placed(ranked, "inner")
+            .repartitionById(self.shards, "shard")
+            .sortWithinPartitions(*order)
+            .withColumn("position", F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
+            .select("row.*", *added)
+        )
+
+    def _placed(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows (source, rank, has_words) to their source, and to the block of each copy that is taken."""
+        in_block = F.expr("source_id = block_source AND cell = block_cell AND rank >= first_rank AND rank <= last_rank")
+        blocks = self.blocks.withColumnsRenamed({"source_id": "block_source", "cell": "block_cell"})
+        located = _with_sources(rows, self.sources).withColumn("cell", _part_of("rank", "cells"))
+        return located.join(blocks, in_block & F.col("has_words"), how)
 
 
 def plan_mix(
@@ -91,26 +111,22 @@ def plan_mix(
     if not values or not all(0 <= value < math.inf for value in [*values, budget_share]):
         raise ValueError("there must be weights, and they and the budget must be finite and not negative")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = materialize(
-        docs.select(_key(), F.col("source").cast("string"), size.alias("size"))
-        .groupBy("doc", "source", "size")
-        .agg(F.count("*").alias("repeats"))
-        .withColumn("words", F.col("size") * F.col("repeats"))
-    )
-    sources = _targets(sized, weights, budget_share, max_epochs)
-    sources = lookup_table(sources.withColumn("quota", F.ceil(F.col("target") / block_words)), "128")
-    documents = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source")
+    sized = docs.select("doc_id", *_ranked(seed), size.alias("size"))
+    documents = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
+    weighed = documents.withColumn("words", F.col("size") * F.col("repeats"))
+    in_blocks = {"quota": F.ceil(F.col("target") / block_words), "cells": F.expr(f"source_size div {block_words} + 1")}
+    sources = lookup_table(_targets(weighed, weights, budget_share, max_epochs).withColumns(in_blocks), "128")
 
     budget = sources.agg(F.sum("target")).first()[0] or 0
     shards = max(min_shards, math.ceil(budget / shard_words))
-    blocks = _draw_blocks(split_quotas(sources, shards, seed), sources, seed)
-    order = Window.partitionBy("shard").orderBy(F.xxhash64("doc", "epoch", F.lit(seed)), "doc", "epoch")
-    placements = (
-        _copies(documents, block_words, seed)
-        .join(blocks, ["source_id", "block"])
-        .select("doc", "epoch", "shard", (F.row_number().over(order) - 1).alias("position"))
+    blocks = (
+        _copies(_with_sources(weighed, sources), block_words)
+        .groupBy("source_id", "block", "epoch", "cells")
+        .agg(F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"))
+        .join(_draw_blocks(split_quotas(sources, shards, seed), sources, seed), ["source_id", "block"])
+        .withColumn("cell", F.explode(F.sequence(_part_of("first_rank", "cells"), _part_of("last_rank", "cells"))))
     )
-    return Mix(sources.drop("n_documents"), documents.select("doc", "source_id", "size", "repeats"), placements)
+    return Mix(sources, documents, lookup_table(blocks.drop("block", "cells"), "56"), shards, seed)
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -157,8 +173,19 @@ def hypergeometric(good: Column, bad: Column, draws: Column, uniform: Callable[[
     return F.aggregate(F.sequence(lowest, highest), state(F.lit(0.0), F.lit(-math.inf), lowest), step).value
 
 
-def _key() -> Column:
-    return document_key("source", F.isnull("source"), "text").alias("doc")
+def _ranked(seed: int) -> list[Column]:
+    """A document's source and rank. Equal rows have equal ranks."""
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return [F.col("source").cast("string"), F.pmod(hashed, F.lit(_RANKS)).alias("rank")]
+
+
+def _part_of(rank: str, parts: str) -> Column:
+    """In which of so many equal stretches of all ranks this one lies."""
+    return F.expr(f"{rank} div ({_RANKS} div {parts} + 1)")
+
+
+def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return rows.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name")).drop("name")
 
 
 def _targets(sized: DataFrame, weights: Mapping | Sequence, budget_share: float, max_epochs: int) -> DataFrame:
@@ -180,7 +207,7 @@ def _targets(sized: DataFrame, weights: Mapping | Sequence, budget_share: float,
     weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before))
     return (
         sized.groupBy(source)
-        .agg(F.sum("words").alias("source_size"), F.count("*").alias("n_documents"))
+        .agg(F.sum("words").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("buckets"))
         .withColumn("source_id", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
         .withColumn("weight", F.zeroifnull(given).cast("double"))
         .withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
@@ -189,17 +216,16 @@ def _targets(sized: DataFrame, weights: Mapping | Sequence, budget_share: float,
     )
 
 
-def _copies(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The copies (doc, epoch) that lie mostly within their source's target, with the block that each starts in.
+def _copies(documents: DataFrame, block_words: int) -> DataFrame:
+    """The copies (rank, epoch) that lie mostly within their source's target, with the block that each starts in.
 
     A source of n documents is summed up in about root n buckets, so no window sees more than about root n rows.
     """
-    shuffled = F.xxhash64("doc", F.lit(seed))
-    bucketed = documents.where("words > 0").withColumn("bucket", F.pmod(shuffled, F.ceil(F.sqrt("n_documents"))))
+    bucketed = documents.where("words > 0").withColumn("bucket", _part_of("rank", "buckets"))
     words, offset = F.col("words"), F.col("offset")
 
-    def words_before(key: list[str], *order: Column | str) -> Column:
-        running = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def words_before(key: list[str], order: str) -> Column:
+        running = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(words).over(running) - words
 
     bucket = ["source_id", "bucket"]
@@ -208,11 +234,11 @@ def _copies(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     start = F.col("epoch") * F.col("source_size") + offset
     return (
         bucketed.join(starts, bucket)
-        .withColumn("offset", F.col("bucket_start") + words_before(bucket, shuffled, "doc"))
+        .withColumn("offset", F.col("bucket_start") + words_before(bucket, "rank"))
         .withColumn("epochs", F.ceil(F.try_divide(F.col("target") - offset - words / 2, "source_size")).cast("int"))
         .where("epochs > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-        .select("doc", "source_id", "epoch", F.floor(start / block_words).alias("block"))
+        .select("source_id", "cells", "rank", "epoch", F.floor(start / block_words).alias("block"))
     )
 
 

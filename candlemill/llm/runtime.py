@@ -52,7 +52,8 @@ def lookup_table(rows: DataFrame, row_bytes: str = "32") -> DataFrame:
     """Compute ``rows`` to join them to texts, which are costly to shuffle.
 
     ``row_bytes`` is an SQL expression for the size of a row. Up to ``BROADCAST_BYTES`` in all, the table is
-    broadcast. Beyond that the join shuffles, and as the table is a plain scan, Spark can split its hot keys.
+    broadcast. Beyond that it is a plain scan: Spark broadcasts it if the session's own threshold allows, and else
+    shuffles the join and splits its hot keys.
     """
     table = materialize(rows)
     size = table.agg(F.sum(F.expr(row_bytes))).first()[0] or 0

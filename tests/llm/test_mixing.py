@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import queries
 from candlemill.llm.mixing import hypergeometric, plan_mix, split_quotas
 from tests.llm.corpus import ODD_TEXTS, runs_python, split_words, table, write_tables
-from tests.support import rows_of, values
+from tests.support import final_plan, rows_of, values
 
 
 def corpus() -> list[dict]:
@@ -40,6 +40,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, tmp_path):
     for doc, row in zip(docs, rows, strict=True):
         assert row["size"] == len(split_words(doc["text"]))
         assert row["taken"] == row["size"] * row["copies"] <= 3 * row["size"]
+        assert row["size"] or not row["copies"]
         sizes[doc["source"]] += row["size"]
         by_source[doc["source"]].append(row)
     for source, target in reshared_targets(sizes).items():
@@ -55,6 +56,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, tmp_path):
 def test_shards_are_even_blends_in_a_shuffled_order(spark):
     docs = table(spark, "documents", [{"doc_id": n, "source": "abc"[n % 3], "text": "w " * 10} for n in range(3000)])
     mix = plan_mix(docs, {"a": 3, "b": 1}, budget_share=0.8, block_words=20, min_shards=5)
+    assert final_plan(mix.rows(docs)).count(" Exchange ") == 1
     rows = mix.rows(docs).toPandas()
     assert rows.groupby("source").size().to_dict() == {"a": 1800, "b": 600}
     assert not rows.duplicated(["doc_id", "epoch"]).any()
