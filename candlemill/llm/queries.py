@@ -22,7 +22,7 @@ from candlemill.llm.quality_classifier import fit_quality
 from candlemill.llm.quality_rules import apply_rules
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.toxicity import fit_toxicity
-from candlemill.llm.training import Sample, Scorer, held_out, labelled_sample, score_documents
+from candlemill.llm.training import Sample, Scorer, held_out, sample_rows, score_documents
 from candlemill.session import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -49,10 +49,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def training_sample(spark: SparkSession, data_dir: str, label: str) -> Sample:
+def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """A bounded sample of the labelled documents outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return labelled_sample(read_table(spark, data_dir, "documents"), labels, label)
+    return sample_rows(read_table(spark, data_dir, "documents"), labels, label)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, fetched_at: datetime = CRAWL_TIME) -> DataFrame:
@@ -114,12 +114,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that never saw the labels of the held-out fold."""
-    return _scores(spark, data_dir, fit_toxicity(training_sample(spark, data_dir, "toxic")), MIN_TOXICITY)
+    sample = Sample.of(training_rows(spark, data_dir, "toxic").toArrow())
+    return _scores(spark, data_dir, fit_toxicity(sample), MIN_TOXICITY)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by neighbours from outside the held-out fold."""
-    return _scores(spark, data_dir, fit_quality(training_sample(spark, data_dir, "quality")), MIN_QUALITY)
+    sample = Sample.of(training_rows(spark, data_dir, "quality").toArrow())
+    return _scores(spark, data_dir, fit_quality(sample), MIN_QUALITY)
 
 
 def minhash_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.llm.columns import whole_text
 from candlemill.llm.runtime import BATCH_BYTES, lookup_table, prepare_workers
@@ -29,6 +31,12 @@ class Sample:
     texts: pa.Array
     labels: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> Sample:
+        """From the result of ``sample_rows``, in the order of the ids."""
+        rows = rows.sort_by("doc_id")
+        return cls(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.int64))
+
     def batches(self) -> Iterator[pa.Array]:
         """The texts in order, about ``BATCH_BYTES`` at a time. An empty sample is one empty batch."""
         batch = np.cumsum(pc.binary_length(self.texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
@@ -46,9 +54,26 @@ def held_out(folds: int = 5) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
 
 
-def labelled_sample(
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, **bounds: int) -> Sample:
+    """The ``sample_rows`` within these ``bounds``, brought into this process."""
+    return Sample.of(sample_rows(docs, labels, label, **bounds).toArrow())
+
+
+def fit_in_task(rows: DataFrame, fit: Callable[[Sample], Scorer]) -> Scorer:
+    """Fit a model to ``sample_rows`` on an executor, so that only the model takes up this process's memory."""
+    schema = to_arrow_schema(rows.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(Sample.of(pa.Table.from_batches([batch.cast(schema) for batch in batches], schema)))
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    return pickle.loads(rows.coalesce(1).mapInArrow(run, "model binary").collect()[0].model)
+
+
+def sample_rows(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 8192, max_bytes: int = 48 << 20
-) -> Sample:
+) -> DataFrame:
     """A sample of the labelled documents, of at most ``max_rows`` whole texts and ``max_bytes`` together.
 
     Documents are drawn by a hash of their id, so the sample doesn't depend on partitions. One that no longer fits is
@@ -74,8 +99,7 @@ def labelled_sample(
             room -= size
         else:
             passed_over.append(doc_id)
-    table = texts.where(~F.col("doc_id").isin(passed_over)).toArrow().sort_by("doc_id")
-    return Sample(table["text"].combine_chunks(), table["label"].to_numpy().astype(np.int64))
+    return texts.where(~F.col("doc_id").isin(passed_over))
 
 
 def score_documents(docs: DataFrame, model: Scorer, threshold: float) -> DataFrame:

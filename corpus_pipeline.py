@@ -12,8 +12,8 @@ from candlemill.llm.minhash import drop_near_duplicates
 from candlemill.llm.mixing import plan_mix
 from candlemill.llm.quality_classifier import fit_quality
 from candlemill.llm.quality_rules import clean_documents
-from candlemill.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, encode_and_decode, read_documents, training_sample
-from candlemill.llm.training import text_score
+from candlemill.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, encode_and_decode, read_documents, training_rows
+from candlemill.llm.training import fit_in_task, text_score
 from candlemill.session import materialize
 
 
@@ -27,7 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The neighbours come from the raw table: its texts are what was labelled, and it still has the bad examples.
     """
-    model = fit_quality(training_sample(spark, sf_dir, "quality"))
+    model = fit_in_task(training_rows(spark, sf_dir, "quality"), fit_quality)
     return docs.where(text_score(docs, model) >= MIN_QUALITY)
 
 

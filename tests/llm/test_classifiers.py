@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import queries
 from candlemill.llm.quality_classifier import fit_quality
 from candlemill.llm.toxicity import fit_toxicity
-from candlemill.llm.training import Sample, labelled_sample, score_documents
+from candlemill.llm.training import Sample, fit_in_task, labelled_sample, sample_rows, score_documents
 from tests.llm.corpus import ODD_TEXTS, column, documents, junk, numbered, prose, table, write_tables
 from tests.support import values
 
@@ -92,6 +92,13 @@ def test_samples_that_are_empty_or_of_one_label(fit):
     assert fit(Sample(texts, np.zeros(2, int))).score(texts).max() < 0.5
 
 
+def test_a_model_fitted_in_a_task_equals_one_fitted_here(spark):
+    texts, labels = labelled(60)
+    inputs = documents(spark, texts), table(spark, "labels", labels), "quality"
+    there, here = fit_in_task(sample_rows(*inputs), fit_quality), fit_quality(labelled_sample(*inputs))
+    assert there.score(pa.array(texts)) == pytest.approx(here.score(pa.array(texts)))
+
+
 def test_the_sample_is_bounded_and_leaves_out_unsound_labels(spark):
     docs = documents(spark, ["a", "b", "c", "d", None, "x" * 100, *"efghij"])
     marks = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (5, 1), (99, 1), (None, 1)]
