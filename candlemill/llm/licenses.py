@@ -3,7 +3,8 @@
 The hash of every run of k words in a document is joined to the places of that run in the templates. A hit votes for
 a diagonal: its place in the document less its place in the template. A copy of a template puts all its votes on one
 diagonal, and each added or missing word moves the rest to a neighbouring one. Neighbours are therefore merged, and
-each span with enough votes is verified by its edit distance in words.
+each span with enough votes is verified by its edit distance in words. A vote takes the few words around its diagonal
+along for that, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ from pyspark.sql.types import StructType
 
 from candlemill.llm.columns import document_key, whole_text, words_of
 from candlemill.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
-from candlemill.llm.runtime import BROADCAST_BYTES, lookup_table
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and anything beyond ASCII. Java tests listed characters much faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# The templates are broadcast, so one scan takes no more words of them than this.
+MAX_TEMPLATE_WORDS = 1 << 18
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Each word of a template is spelled as one character from here on, so that ``levenshtein`` counts words.
 _FIRST_LETTER = 0x10000
 _FOREIGN_LETTER = chr(_FIRST_LETTER - 1)
-_GRAM_BYTES = 64
-_GRAM_SCHEMA = "template int, template_place int, words array<string>"
+_GRAM_SCHEMA = "template int, template_place int, run array<string>"
 _TEMPLATE_SCHEMA = (
     "template int, name string, label string, length int, max_edits int, min_votes int, "
     "letters map<string, string>, spelling string"
@@ -43,7 +44,8 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
     Columns: doc_id, name, label, first_word and end_word (from 0, the end exclusive), similarity (1 less the edits for
     each word of the template) and passage (the words found). Matches of different templates may overlap. Null and
-    empty texts have none, repeated rows count once, and other columns are ignored.
+    empty texts have none, repeated rows count once, and other columns are ignored. Raises ValueError for templates
+    without words, or with more than ``MAX_TEMPLATE_WORDS`` in all.
     """
     return _spans(docs, templates, gram_words).select(F.col("doc.id").alias("doc_id"), "*").drop("doc")
 
@@ -88,14 +90,9 @@ def scan_licenses(
 
 
 def _spans(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    texts = docs.select(document_key("text").alias("doc"), "text")
     described, grams, widths = _index(docs.sparkSession, templates, gram_words)
-    hits = _rolling_hashes(texts, widths).join(grams, "hash")
-    return _verify(_vote(hits, described), texts, described)
-
-
-def _words() -> Column:
-    return words_of(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase), WORD)
+    hits = _rolling_hashes(docs, widths).join(grams, "hash")
+    return _verify(_vote(hits.join(described, "template")).join(described, "template"))
 
 
 def _index(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[DataFrame, DataFrame, list[int]]:
@@ -117,66 +114,67 @@ def _index(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[
         spelling = "".join(map(letters.get, words))
         described.append((number, template.name, template.label, len(words), max_edits, min_votes, letters, spelling))
         grams += voters
-    if not grams:
-        raise ValueError("there are no templates")
+    if not 0 < sum(len(spelling) for *_, spelling in described) <= MAX_TEMPLATE_WORDS:
+        raise ValueError(f"a scan takes templates of 1 to {MAX_TEMPLATE_WORDS} words in all")
 
     def table(rows: list[tuple], schema: str) -> DataFrame:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        frame = spark.createDataFrame(pa.table(list(zip(*rows)), schema=arrow_schema))
-        return F.broadcast(frame) if len(grams) * _GRAM_BYTES <= BROADCAST_BYTES else frame
+        return F.broadcast(spark.createDataFrame(pa.table(list(zip(*rows)), schema=arrow_schema)))
 
-    hashed = table(grams, _GRAM_SCHEMA).select("template", "template_place", F.xxhash64("words").alias("hash"))
+    hashed = table(grams, _GRAM_SCHEMA).select("template", "template_place", F.xxhash64("run").alias("hash"))
     return table(described, _TEMPLATE_SCHEMA), hashed, sorted({len(run) for _, _, run in grams})
 
 
-def _rolling_hashes(texts: DataFrame, widths: list[int]) -> DataFrame:
+def _rolling_hashes(docs: DataFrame, widths: list[int]) -> DataFrame:
     """The hash of the run of each width that starts at each place. These rows exist only inside the join's stage."""
     words, place = F.col("words"), F.col("place")
 
     def run_hash(width: int) -> Column:
         return F.when(place + width <= F.size(words), F.xxhash64(*(words[place + step] for step in range(width))))
 
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    texts = docs.select(document_key("text").alias("doc"), words_of(lowered, WORD).alias("words"))
     # The outer form keeps the optimizer from splitting each text once more to filter out the empty ones.
-    places = texts.select("doc", _words().alias("words")).select("*", F.posexplode_outer(words).alias("place", "word"))
-    return places.select("doc", "place", F.explode(F.array(*map(run_hash, widths))).alias("hash"))
+    places = texts.select("*", F.posexplode_outer(words).alias("place", "word"))
+    return places.select("doc", words, place, F.explode(F.array(*map(run_hash, widths))).alias("hash"))
 
 
-def _vote(hits: DataFrame, templates: DataFrame) -> DataFrame:
-    """The spans of the bands of neighbouring diagonals that have enough votes."""
-    diagonal = F.col("diagonal")
+def _vote(hits: DataFrame) -> DataFrame:
+    """For each band of neighbouring diagonals: its ``votes``, and the ``passage`` it spans from ``first_word`` on."""
+    diagonal, length, slack = map(F.col, ("diagonal", "length", "max_edits"))
+    # No match on a diagonal strays further from it than its edits allow.
+    start = F.greatest(diagonal - slack, F.lit(0))
+    nearby = F.struct(start.alias("start"), F.slice("words", start + 1, length + 2 * slack).alias("words"))
     diagonals = (
-        hits.groupBy("doc", "template", (F.col("place") - F.col("template_place")).alias("diagonal"))
+        hits.withColumn("diagonal", F.col("place") - F.col("template_place"))
+        .select("doc", "template", length, slack, diagonal, "place", nearby.alias("nearby"))
+        .groupBy("doc", "template", length, slack, diagonal, "nearby")
         .agg(F.count("*").alias("votes"), F.min("place").alias("first_hit"), F.max("place").alias("last_hit"))
-        .join(templates.select("template", "length", "max_edits", "min_votes"), "template")
     )
     in_order = Window.partitionBy("doc", "template").orderBy(diagonal)
-    apart = diagonal - F.lag(diagonal).over(in_order) > F.col("max_edits")
+    first, end = F.col("first_word"), F.col("end_word")
+    passage = F.slice("nearby.words", first - F.col("nearby.start") + 1, F.greatest(end - first, F.lit(0)))
     return (
-        diagonals.withColumn("apart", apart)
+        diagonals.withColumn("apart", diagonal - F.lag(diagonal).over(in_order) > slack)
         .withColumn("band", F.count_if("apart").over(in_order))
-        .groupBy("doc", "template", "band", "length", "min_votes")
+        .groupBy("doc", "template", length, "band")
         .agg(
             F.sum("votes").alias("votes"),
-            F.greatest(F.min_by(diagonal, "first_hit"), F.lit(0)).alias("first_word"),
-            (F.max_by(diagonal, "last_hit") + F.col("length")).alias("end_word"),
+            F.max_by("nearby", F.struct("votes", diagonal)).alias("nearby"),
+            F.min_by(diagonal, "first_hit").alias("first_word"),
+            (F.max_by(diagonal, "last_hit") + length).alias("end_word"),
         )
-        .where("votes >= min_votes AND end_word > first_word")
+        .withColumn("first_word", F.greatest(first, "nearby.start"))
+        .select("doc", "template", "votes", first, passage.alias("passage"))
     )
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, templates: DataFrame) -> DataFrame:
-    """Compare the words of each span with its template. A text is split once, however many spans it has."""
-    by_document = candidates.groupBy("doc").agg(
-        F.collect_list(F.struct("template", "first_word", "end_word")).alias("spans")
-    )
+def _verify(candidates: DataFrame) -> DataFrame:
+    """Keep the spans that have enough votes and are within their template's edit distance."""
     first, passage, edits = F.col("first_word"), F.col("passage"), F.col("edits")
     letters = F.transform(passage, lambda word: F.coalesce(F.col("letters")[word], F.lit(_FOREIGN_LETTER)))
     return (
-        texts.join(lookup_table(by_document, "48 + 40 * size(spans)"), "doc")
-        .select("doc", "spans", _words().alias("words"))
-        .select("doc", "words", F.inline("spans"))
-        .select("doc", "template", first, F.slice("words", first + 1, F.col("end_word") - first).alias("passage"))
-        .join(templates, "template")
+        candidates.where("votes >= min_votes")
         .withColumn("edits", F.levenshtein(F.concat_ws("", letters), "spelling"))
         .where(edits <= F.col("max_edits"))
         .select(
@@ -188,5 +186,4 @@ def _verify(candidates: DataFrame, texts: DataFrame, templates: DataFrame) -> Da
             (1 - edits / F.col("length")).alias("similarity"),
             F.concat_ws(" ", passage).alias("passage"),
         )
-        .distinct()
     )

@@ -1,9 +1,10 @@
+import time
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import queries, runtime, sql
+from candlemill.llm import queries, sql
 from candlemill.llm.license_templates import NOTICES, Template
 from candlemill.llm.licenses import license_spans, scan_licenses
 from tests.llm.corpus import (
@@ -22,9 +23,7 @@ TWENTY = [f"w{number}" for number in range(20)]
 LOOSE = Template("twenty", "twenty", " ".join(TWENTY), max_edit_percent=20)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, -1])
-def test_base_places_match_sql(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+def test_base_places_match_sql(spark, tmp_path):
     random = Random(3)
     parts = ["MIT", "mit", "License", "license", "licenses", "Apache", "general", "PUBLIC", "MİT", "é"]
     tangles = ["".join(random.choice(parts) + random.choice(" \n_-.\xa0") for _ in range(30)) for _ in range(150)]
@@ -68,6 +67,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_a_long_text_full_of_hits_takes_linear_time(spark):
+    start = time.monotonic()
+    found = scan_licenses(documents(spark, ["the MIT license, " * 100_000]))
+    assert values(found, "n_words", "n_base", "first_word", "last_word") == [(300_000, 100_000, 1, 299_998)]
+    assert time.monotonic() - start < 120
+
+
 def test_a_template_needs_words(spark):
     with pytest.raises(ValueError, match="empty"):
         license_spans(documents(spark, ["a"]), [Template("empty", "none", "...")])
