@@ -9,16 +9,15 @@ along for that, so texts are never shuffled.
 
 from __future__ import annotations
 
+import json
 import re
 import string
 from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from candlemill.llm.columns import document_key, whole_text, words_of
 from candlemill.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
@@ -116,13 +115,15 @@ def _index(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[
         grams += voters
     if not 0 < sum(len(spelling) for *_, spelling in described) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"a scan takes templates of 1 to {MAX_TEMPLATE_WORDS} words in all")
+    hashed = _literal_table(spark, grams, _GRAM_SCHEMA).withColumn("hash", F.xxhash64("run")).drop("run")
+    return _literal_table(spark, described, _TEMPLATE_SCHEMA), hashed, sorted({len(run) for _, _, run in grams})
 
-    def table(rows: list[tuple], schema: str) -> DataFrame:
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        return F.broadcast(spark.createDataFrame(pa.table(list(zip(*rows)), schema=arrow_schema)))
 
-    hashed = table(grams, _GRAM_SCHEMA).select("template", "template_place", F.xxhash64("run").alias("hash"))
-    return table(described, _TEMPLATE_SCHEMA), hashed, sorted({len(run) for _, _, run in grams})
+def _literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows to broadcast, as a constant of the plan. ``createDataFrame`` would start Python workers to read them."""
+    row_type = StructType.fromDDL(schema)
+    records = F.lit(json.dumps([dict(zip(row_type.names, row)) for row in rows]))
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, ArrayType(row_type)))))
 
 
 def _rolling_hashes(docs: DataFrame, widths: list[int]) -> DataFrame:

@@ -31,6 +31,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 CRAWL_TIME = datetime(2025, 1, 1)
+# The usual size of a Parquet row group. Files with more than this for each core keep all cores busy as they are.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,8 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. A few small files are dealt out to all cores, since one task has to read a whole row group."""
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    leaves_cores_idle = docs.rdd.getNumPartitions() <= cores and len(docs.inputFiles()) < cores
-    return docs.repartition(cores, "doc_id") if leaves_cores_idle else docs
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    sizes = docs.select("_metadata.file_path", "_metadata.file_size").distinct()
+    is_small = (sizes.agg(F.sum("file_size")).first()[0] or 0) <= cores * ROW_GROUP_BYTES
+    return docs.repartition(cores, "doc_id") if is_small else docs
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

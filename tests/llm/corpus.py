@@ -111,4 +111,4 @@ def smallest_linked(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("EvalPython|InPandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(re.search("EvalPython|InPandas|InArrow|ExistingRDD", rows._jdf.queryExecution().executedPlan().toString()))

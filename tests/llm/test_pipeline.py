@@ -6,8 +6,8 @@ import pytest
 
 import corpus_pipeline
 from candlemill.llm import queries
-from tests.llm.corpus import ODD_TEXTS, junk, prose, write_tables
-from tests.support import values
+from tests.llm.corpus import ODD_TEXTS, junk, numbered, prose, write_tables
+from tests.support import final_plan, values
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
@@ -57,3 +57,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(("row_group_bytes", "is_small"), [(queries.ROW_GROUP_BYTES, True), (1, False)])
+def test_only_a_few_small_files_are_dealt_out(spark, tmp_path, monkeypatch, row_group_bytes, is_small):
+    monkeypatch.setattr(queries, "ROW_GROUP_BYTES", row_group_bytes)
+    docs = queries.read_documents(spark, write_tables(tmp_path, documents=numbered("abcdef")))
+    has_idle_cores = spark.sparkContext.defaultParallelism > len(docs.inputFiles())
+    assert ("Exchange" in final_plan(docs)) == (is_small and has_idle_cores)
+    assert values(docs, "text") == list("abcdef")
