@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# What lies between ASCII white space. Java tests listed characters about twice as fast as ranges.
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def whole_text(column: str = "text") -> Column:

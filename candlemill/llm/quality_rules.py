@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from candlemill.llm.columns import WORD, let, total, whole_text, words_of
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*(?:\s|$)|[。！？]"""
 _NOISE = r"[#*$%&<>{}!?=~^_]{2,}"
-_SEPARATOR = r"[|•·›]| [>»/] "
+# What stands between the items of a menu.
+_SEPARATORS = ("|", "•", "·", "›", " > ", " » ", " / ")
 
 # What menus, and the notices around a page's content, commonly say.
 NAVIGATION_WORDS = (
@@ -82,8 +85,9 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def broken_rule(line: Column, rules: Rules = Rules()) -> Column:
     """The first rule that a line breaks: navigation, boilerplate or punctuation. Null for prose and blank lines."""
-    menu = let(
-        F.regexp_count(line, F.lit(_SEPARATOR)),
+    # Plain searches spare most lines the much slower pattern.
+    menu = reduce(or_, map(line.contains, _SEPARATORS)) & let(
+        F.regexp_count(line, F.lit(_any_of(_SEPARATORS))),
         lambda separators: (separators >= rules.min_separators)
         & (F.size(words_of(line)) < separators * rules.min_item_words),
     )
@@ -116,12 +120,26 @@ def repeated_words(words: Column, window: int) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start, window)).alias("run"), start.alias("start"))
 
     # Different hashes prove that all runs differ, which spares most texts the sorting.
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
+    hashes = _run_hashes(words, window)
     may_repeat = (F.size(words) > window) & (F.size(F.array_distinct(hashes)) <= F.size(words) - window)
     counted = let(let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
     return F.when(may_repeat, counted).otherwise(0)
 
 
+def _run_hashes(words: Column, window: int) -> Column:
+    """A hash of each run of ``window`` words. It is made from those of the run's halves, so a word is hashed once."""
+    if window == 1:
+        return F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    step = window // 2
+
+    def joined(halves: Column) -> Column:
+        runs = F.size(halves) - step
+        first, second = F.slice(halves, 1, runs), F.slice(halves, step + 1, runs)
+        return F.zip_with(first, second, lambda head, tail: F.shiftleft(head, 4 * step).bitwiseXOR(tail))
+
+    return let(_run_hashes(words, window - step), joined)
+
+
 def _any_of(phrases: tuple[str, ...]) -> str:
     return f"(?:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
 

@@ -1,9 +1,11 @@
+from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries, sql
-from candlemill.llm.quality_rules import apply_rules, broken_rule, clean_documents
+from candlemill.llm.quality_rules import Rules, apply_rules, broken_rule, clean_documents
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_matches_sql,
@@ -13,6 +15,7 @@ from tests.llm.corpus import (
     numbered,
     prose,
     runs_python,
+    split_words,
     table,
     write_tables,
 )
@@ -32,6 +35,21 @@ def test_base_measures_match_sql(spark, tmp_path):
     assert result.where("base_failed AND kept").isEmpty()
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 7, 13, 33])
+def test_repeated_words_match_brute_force_at_any_window(spark, window):
+    def repeats(text: str | None) -> int:
+        found = split_words(text)
+        runs = [tuple(found[start : start + window]) for start in range(len(found) - window + 1)]
+        counts = Counter(runs)
+        return len({start + step for start, run in enumerate(runs) if counts[run] > 1 for step in range(window)})
+
+    random = Random(window)
+    echoes = [f"{run} {prose(random, 9)} {run}" for run in (prose(random, size) for size in range(40))]
+    texts = [*ODD_TEXTS, *echoes, *("a " * size for size in range(40))]
+    judged = apply_rules(documents(spark, texts), Rules(window_words=window))
+    assert column(judged, "n_repeat_words") == list(map(repeats, texts))
+
+
 def test_each_line_is_judged_by_its_first_broken_rule(spark):
     expected = {
         "A plain sentence.": None,
