@@ -120,19 +120,21 @@ def answer_price_requests(
     """Price each request: with the live price if its moment is recent, else from the spot candles.
 
     The candle is the first from a minute before the moment on, and its price the mean of its four prices.
-    Where several venues have that candle, the first by name answers.
+    Where several venues have that candle, the first by name answers. Only the distinct older moments are sorted
+    among the candles, and only among those of the symbols that they ask for.
     """
     is_live = F.col("ts") > moment(now - live_for)
     asked = requests.withColumn("earliest", F.col("ts") - span(MINUTE))
-    symbols = materialize(requests.where(~is_live).select("price_index").distinct())
+    moments = materialize(asked.where(~is_live).select("price_index", "earliest").distinct())
     candles = index_candles.select(
         price_index_of_symbol("index_name").alias("price_index"),
         F.col("timestamp").alias("candle_time"),
         F.expr("(open + high + low + close) / 4 AS mean_price"),
         "exchange",
         "index_name",
-    ).join(symbols, "price_index", "left_semi")
-    found = asof_lookup(asked, candles, "price_index", "earliest", "candle_time", True, ["exchange", "index_name"])
+    ).join(materialize(moments.select("price_index").distinct()), "price_index", "left_semi")
+    answers = asof_join(moments, candles, "price_index", "earliest", "candle_time", True, ["exchange", "index_name"])
+    found = asked.join(answers, moments.columns, "left")
 
     def by_age(live: Column, old: Column) -> Column:
         return F.when(is_live, live).when(~is_live, old)

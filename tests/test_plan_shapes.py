@@ -57,7 +57,9 @@ def test_asof_join_puts_no_window_over_the_candles_and_forms_no_pairs(plan_of):
 
 def test_price_lookup_shuffles_the_requested_symbols_candles_once(spark, configure, odd_folder):
     configure("spark.sql.maxMetadataStringLength", "1000")
-    [steps] = steps_above(final_plan(markets.index_price_lookup(spark, odd_folder)), "index_data")
+    plan = final_plan(markets.index_price_lookup(spark, odd_folder))
+    [steps], [requests] = steps_above(plan, "index_data"), steps_above(plan, "price_requests")
+    assert "Window" not in requests
     moves = [step for step in steps[: steps.index("Window")] if re.search("Join|Exchange|Aggregate", step)]
     assert moves == ["BroadcastHashJoin", "Exchange"]
 
