@@ -36,11 +36,11 @@ _BAR = record(record(index_name=TEXT, exchange=TEXT, bar_start=TIME), PRICES, ca
 HOURLY_BARS = yearly_layout("index_hourly_bars", _BAR, "bar_start")
 
 
-def _own_table(store: Store) -> Table:
-    """``index_data``, for the jobs that take it to hold all one-minute index candles."""
+def _append_missing(store: Store, candles: DataFrame) -> Written:
+    """Add one-minute candles where the store keeps them: among the options once it has run in lake mode."""
     if marks.has_run_as_lake(store):
-        raise ValueError(f"{store.path} keeps index candles in its lake, which this job doesn't read")
-    return store.index_data
+        return store.market_data.append(index_pages.as_market_data(candles))
+    return store.index_data.append(candles)
 
 
 def _append_past_marks(target: Target, bars: DataFrame) -> Appended:
@@ -78,7 +78,7 @@ def load_as_fetched(store: Store, raw_klines: DataFrame, cutoffs: Sequence[datet
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m").withColumn("cutoff", cutoff)
     bars = materialize(bars.where("cutoff IS NOT NULL"))
 
-    stored = store.index_data.read().select(*INDEX_KEY, "year", "p_day", moment(datetime.min).alias("stored_at"))
+    stored = store.index_candles().select(*INDEX_KEY, "year", "p_day", moment(datetime.min).alias("stored_at"))
     for each in cutoffs:
         appended = _append_past_marks(StoreTarget(store), bars.where(F.col("cutoff") == moment(each)))
         stored = stored.union(appended.rows.select(*INDEX_KEY, "year", "p_day", moment(each)))
@@ -103,10 +103,10 @@ def load_as_fetched(store: Store, raw_klines: DataFrame, cutoffs: Sequence[datet
 
 def repair_gaps(store: Store, raw_klines: DataFrame) -> Written:
     """Fill empty minutes below each series' mark from landed pages, and write what is still missing."""
-    table = _own_table(store)
-    bars = gaps.bars_in_holes(index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m"), table.read())
-    appended = table.append(first_per_key(bars, [*SERIES, "slot"], FETCH_ORDER).withColumn("data_id", index_data_id()))
-    store.table(MISSING_RANGES).replace(gaps.interior_gaps(table.read()))
+    bars = gaps.bars_in_holes(index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m"), store.index_candles())
+    fillers = first_per_key(bars, [*SERIES, "slot"], FETCH_ORDER).withColumn("data_id", index_data_id())
+    appended = _append_missing(store, fillers)
+    store.table(MISSING_RANGES).replace(gaps.interior_gaps(store.index_candles()))
     return appended
 
 
@@ -115,21 +115,30 @@ def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
 
     A series' newest candle is usually stored before its minute is over, and the ordinary load never
     revisits it. ``action`` is 'insert' or 'update', and ``old_close`` what an update replaced.
+
+    A candle is corrected in the table that holds it. If a store has them in both and the job stops between the
+    two, the next run makes the remaining changes.
     """
-    table = _own_table(store)
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
     with cached(index_pages.last_versions(bars).select(*schemas.INDEX_DATA.names)) as latest:
-        old = already_stored(table.read(), latest, INDEX_KEY, *OHLC).select(*INDEX_KEY, F.struct(*OHLC).alias("old"))
+        old = already_stored(store.index_candles(), latest, INDEX_KEY, "in_lake", *OHLC)
+        old = old.select(*INDEX_KEY, "in_lake", F.struct(*OHLC).alias("old"))
         changes = materialize(latest.join(old, INDEX_KEY, "left").where(~F.struct(*OHLC).eqNullSafe(F.col("old"))))
-    written = table.upsert(changes, INDEX_KEY, time="timestamp")
-    return written.rows.join(changes.select(*INDEX_KEY, "old"), INDEX_KEY).selectExpr(
+    in_lake = F.coalesce("in_lake", F.lit(marks.has_run_as_lake(store)))
+
+    def upsert(table: Table, rows: DataFrame) -> DataFrame:
+        return table.upsert(rows, INDEX_KEY, time="timestamp").rows.select(*INDEX_KEY, *OHLC)
+
+    written = upsert(store.index_data, changes.where(~in_lake))
+    written = written.union(upsert(store.market_data, index_pages.as_market_data(changes.where(in_lake))))
+    return written.join(changes.select(*INDEX_KEY, "old"), INDEX_KEY).selectExpr(
         *INDEX_KEY, "IF(old IS NULL, 'insert', 'update') AS action", *OHLC, "old.close AS old_close"
     )
 
 
 def build_hourly_bars(store: Store) -> Written:
     """Write the hourly bars of all stored index candles."""
-    return store.table(HOURLY_BARS).replace(resample(_own_table(store).read(), ["1h"]))
+    return store.table(HOURLY_BARS).replace(resample(store.index_candles(), ["1h"]))
 
 
 def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
@@ -137,8 +146,7 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
 
     Bars are written first: if the job stops in between, the next run finds the same candles missing.
     """
-    table = _own_table(store)
-    stored = table.read()
+    stored = store.index_candles()
     bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
     with cached(index_pages.first_versions(bars).select(*schemas.INDEX_DATA.names)) as offered:
         new = materialize(not_stored(stored, offered, INDEX_KEY).withColumn("bar_start", floor_time("timestamp", HOUR)))
@@ -146,4 +154,4 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
     touched = neighbours.join(new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").select(*new.columns)
     with cached(resample(new.union(touched), ["1h"])) as rebuilt:
         store.table(HOURLY_BARS).upsert(rebuilt, BAR_KEY, time="bar_start")
-    return table.append(new)
+    return _append_missing(store, new)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.times import moment
+from candlemill.jobs import marks
 from candlemill.jobs.loading import LoadReport, not_stored
 from candlemill.jobs.parsing import INDEX_PAGES
 from candlemill.operators import index_pages
 from candlemill.operators.instruments import misfiled, with_true_price_index
 from candlemill.schemas import INDEX_KEY, OPTION_KEY
 from candlemill.session import cached
-from candlemill.sources.layouts import INDEX_ROWS, MARKET_DATA
+from candlemill.sources.layouts import MARKET_DATA
 from candlemill.sources.store import Store
 from candlemill.sources.table import Written
 
@@ -26,6 +27,7 @@ def build(store: Store, market_data: DataFrame, index_data: DataFrame, instrumen
     """Write option and index candles, each once and under its true underlying, as one table."""
     options = with_true_price_index(market_data.select(*schemas.MARKET_DATA.names).distinct(), instruments)
     indexes = index_pages.as_market_data(index_data.select(*schemas.INDEX_DATA.names).distinct())
+    marks.enter_lake_mode(store)
     return store.market_data.replace(options.unionByName(indexes, allowMissingColumns=True))
 
 
@@ -43,6 +45,7 @@ def describe_partitions(lake: DataFrame) -> DataFrame:
 def load_index_candles(store: Store, raw_klines: DataFrame, until: datetime | None = None) -> LoadReport:
     """Append all landed minute bars that are missing, however old, to the table that holds the options."""
     store.check_readable(MARKET_DATA)
+    marks.enter_lake_mode(store)
     table = store.market_data
 
     def append(pages: DataFrame) -> tuple[Written, int]:
@@ -50,7 +53,7 @@ def load_index_candles(store: Store, raw_klines: DataFrame, until: datetime | No
         if until is not None:
             bars = bars.where(F.col("timestamp") < moment(until))
         with cached(index_pages.first_versions(bars, offers=F.count("*"))) as offered:
-            new = not_stored(table.read().where(INDEX_ROWS), offered, INDEX_KEY)
+            new = not_stored(store.index_candles(), offered, INDEX_KEY)
             return table.append(index_pages.as_market_data(new)), offered.agg(F.sum("offers")).first()[0] or 0
 
     (appended, offers), quarantined = INDEX_PAGES.feed(store, raw_klines, append)

@@ -50,5 +50,11 @@ def of_lake_series(store: Store) -> DataFrame:
 
 
 def has_run_as_lake(store: Store) -> bool:
-    """Whether the collector has ever loaded this store in lake mode."""
+    """Whether any job has ever loaded this store in lake mode."""
     return store.table(_LAKE_MARKS).version().number > 0
+
+
+def enter_lake_mode(store: Store) -> None:
+    """Start the lake's marks, still empty, so that later loads look for index candles among the options too."""
+    if not has_run_as_lake(store):
+        store.table(_LAKE_MARKS).adopt()

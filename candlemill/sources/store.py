@@ -44,6 +44,12 @@ class Store:
     def index_data(self) -> Table:
         return self.table(INDEX_DATA)
 
+    def index_candles(self) -> DataFrame:
+        """The one-minute index candles of ``index_data``, and with ``in_lake`` set, those kept among the options."""
+        apart = self.index_data.read().selectExpr("*", "false AS in_lake")
+        filing = "p_year AS year", "date(timestamp) AS p_day", "true AS in_lake"
+        return apart.union(self.market_data.read().where(INDEX_ROWS).selectExpr(*INDEX_DATA.schema.names, *filing))
+
     def quarantine(self, source: str) -> Table:
         """What was set aside from the landed table named ``source``."""
         return self.table(Layout(f"quarantine/{source}", QUARANTINE))
@@ -86,6 +92,5 @@ class Store:
         layouts = [each for each in (INSTRUMENTS, MARKET_DATA, INDEX_DATA) if f"{{{each.name}}}" in statement]
         tables = {layout.name: self.table(layout).read() for layout in layouts}
         if INDEX_DATA.name in tables:
-            in_lake = INDEX_DATA.conform(self.market_data.read().where(INDEX_ROWS))
-            tables[INDEX_DATA.name] = tables[INDEX_DATA.name].union(in_lake)
+            tables[INDEX_DATA.name] = self.index_candles().drop("in_lake")
         return self.spark.sql(statement, args=parameters, **tables)
