@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import bpe, warc
+from candlemill.llm import bpe, warc, word_bpe
 from candlemill.llm.columns import whole_text
 from candlemill.llm.embedding_dedup import near_duplicate_vectors
 from candlemill.llm.licenses import scan_licenses
@@ -27,6 +27,7 @@ from candlemill.session import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
@@ -134,6 +135,18 @@ def minhash_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85
     return near_duplicates(read_documents(spark, data_dir), MinHashJoin(min_percent))
 
 
+def word_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's ids by a vocabulary with word ends, and of the text that they decode to."""
+    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    rows = word_bpe.decode(word_bpe.encode(read_documents(spark, data_dir), path), path)
+    return rows.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(word_bpe.packed_ids(rows), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _scores(spark: SparkSession, data_dir: str, model: Scorer, threshold: float) -> DataFrame:
     scored = score_documents(read_documents(spark, data_dir), model, threshold)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -52,6 +52,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
         queries.toxicity_scores,
         queries.quality_scores,
         queries.minhash_duplicates,
+        queries.word_bpe_round_trip,
         corpus_pipeline.run,
     ],
 )
