@@ -62,13 +62,18 @@ def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, fetched_at: datetime = CRAWL_TIME) -> DataFrame:
-    """Write all pages to WARC archives in the shared folder, and describe the records that are read back."""
+    """Write all pages to WARC archives in the shared folder, and describe the records that are read back.
+
+    Raises OSError unless as many are read as were written.
+    """
     folder = scratch_folder(spark, "warc")
-    warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives", fetched_at)
+    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives", fetched_at)
     measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     entries = warc.read_archives(spark, f"{folder}/archives").withColumns(measures).drop("payload", "fields")
-    records = warc.resolve_revisits(warc.quarantine_gaps(entries, f"{folder}/entries"), *measures)
-    return records.select("page_id", *measures, "record_type", "refers_to")
+    sound = warc.quarantine_gaps(entries, f"{folder}/entries")
+    if (read := sound.count()) != written:
+        raise OSError(f"{written} records were written to {folder}, but {read} were read back")
+    return warc.resolve_revisits(sound, *measures).select("page_id", *measures, "record_type", "refers_to")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def write_archives(
 
     Null html is an empty payload, and a null or empty url is ``about:blank``. A page without an id is a response that
     nothing revisits. Repeated rows give repeated records, other columns are ignored, and an empty table gives an
-    empty folder. Raises FileExistsError if the folder holds archives.
+    empty folder. Very long html and urls are written whole. Raises FileExistsError if the folder holds archives.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
@@ -81,13 +81,14 @@ def write_archives(
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Read all ``*.warc`` and ``*.warc.gz`` below a folder: a row for each sound record, and one for each gap.
 
     A record is sound if its gzip checksum, version line, header, length and digest are. After a failed check, the
     reader searches on for the next gzip member or version line at which all checks pass. The bytes in between are a
-    gap, with ``gap_reason`` set and no record columns. A record or member that inflates beyond ``max_record_bytes``
-    is a gap too. Empty files and folders give no rows.
+    gap, with ``gap_reason`` set and no record columns. Headers, records and members may be of any size. A member
+    is read record by record, and a damaged one still gives up those that pass their own digest. Empty files and folders
+    give no rows.
 
     Columns: archive, start_byte, end_byte (exclusive), gap_reason, fields, payload (without an HTTP head),
     record_type, record_id, refers_to_record, url and page_id.
@@ -98,7 +99,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
         for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             system, path = _locate(archive)
             with system.open_input_file(path) as file:
-                yield from (_entry(archive, found) for found in Salvager(file, max_record_bytes))
+                yield from (_entry(archive, found) for found in Salvager(file))
 
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     found = files.select("path").mapInArrow(lambda batches: _in_batches(entries(batches)), from_arrow_schema(_ENTRY))

@@ -1,12 +1,17 @@
-"""Single WARC records as bytes, and the search for the sound ones in a damaged archive."""
+"""Single WARC records as bytes, and the search for the sound ones in a damaged archive.
+
+Memory follows the largest record, never the archive or a gzip member, and size alone is never taken for damage.
+"""
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
+from copy import copy
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -21,7 +26,10 @@ _FIELD = re.compile(r"([\w.-]+):[ \t]*(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_HEADER_BYTES = 1 << 20
+# What a header looks like before its end: whole or folded fields, and then the start of another.
+_OPEN_HEADER = re.compile(rb"(?:[\w.-]++:[^\n\0]*+(?:\n[ \t][^\n\0]*+)*+\n?)*+[\w.-]*+\r?")
+# Inflating reads a little ahead, so the search after a damaged member's last sound record starts this much earlier.
+_READ_AHEAD_BYTES = 8
 _STEP_BYTES = 1 << 14
 _WINDOW_BYTES = 1 << 22
 
@@ -58,35 +66,131 @@ def record_bytes(fields: Mapping[str, object], block: bytes, level: int | None)
     return record if level is None else zlib.compress(record, level, _GZIP_BITS)
 
 
+class _Inflater:
+    """A place in a gzip member. From ``careful_from`` on it takes single bytes, so that an error loses no output."""
+
+    def __init__(self, read: Callable[[int, int], bytes], start: int, careful_from: int | None = None):
+        self._read, self._careful_from, self._state = read, careful_from, zlib.decompressobj(_GZIP_BITS)
+        self.place, self.inflated, self.damage = start, 0, None
+
+    def fork(self) -> _Inflater:
+        other = copy(self)
+        other._state = self._state.copy()
+        return other
+
+    def take(self, length: int) -> bytes:
+        """The next bytes of the content; fewer where the member ends or is damaged."""
+        parts, end = [], self.inflated + length
+        while self.inflated < end and not self._state.eof and not self.damage:
+            safe = _STEP_BYTES if self._careful_from is None else max(1, self._careful_from - self.place)
+            piece = self._read(self.place, min(safe, _STEP_BYTES))
+            try:
+                parts.append(self._state.decompress(piece, end - self.inflated))
+            except zlib.error:
+                self.damage = "bad_member"
+                break
+            self.inflated += len(parts[-1])
+            self.place += len(piece) - len(self._state.unused_data or self._state.unconsumed_tail)
+            if not piece and not parts[-1] and not self._state.eof:
+                self.damage = "truncated"
+        return b"".join(parts)
+
+    def skip_to(self, offset: float) -> None:
+        while self.take(min(offset - self.inflated, _WINDOW_BYTES)):
+            pass
+
+
+class _Member:
+    """As much of a gzip member as inflates, as a file that can be read anywhere after the last ``skip_to``."""
+
+    def __init__(self, read: Callable[[int, int], bytes], start: int):
+        whole = self._survey(read, start, None)
+        if whole.damage == "bad_member":
+            whole = self._survey(read, start, whole.place)
+        self.end, self.damage, self._size = whole.place, whole.damage, whole.inflated
+
+    def _survey(self, read: Callable[[int, int], bytes], start: int, careful_from: int | None) -> _Inflater:
+        self._cursor, whole = _Inflater(read, start, careful_from), _Inflater(read, start, careful_from)
+        # Most members are a single record, which is then inflated just this once.
+        self._head = whole.take(_WINDOW_BYTES)
+        whole.skip_to(math.inf)
+        return whole
+
+    def size(self) -> int:
+        return self._size
+
+    def skip_to(self, offset: int) -> int:
+        """Give up the content before ``offset``, and return how far into the archive that is."""
+        self._cursor.skip_to(offset)
+        return self._cursor.place
+
+    def read_at(self, length: int, start: int) -> bytes:
+        if start + length <= len(self._head):
+            return self._head[start : start + length]
+        ahead = self._cursor.fork()
+        ahead.skip_to(start)
+        return ahead.take(length)
+
+
 class Salvager:
-    """Yields every byte of an archive as part of a ``Record`` or of a ``Gap``, holding one window of it at a time."""
+    """Yields every byte of an archive as part of a ``Record`` or of a ``Gap``, holding one window of it at a time.
 
-    def __init__(self, file: pa.NativeFile, max_record_bytes: int, inflated: bool = False):
+    The contents of a gzip member all lie at the member's place. Of a damaged member, the records that pass a digest of
+    their own are kept, and its gap is what follows the last of them.
+    """
+
+    def __init__(self, file: pa.NativeFile | _Member):
         self._file, self._size = file, file.size()
-        self._max_record_bytes, self._inflated = max_record_bytes, inflated
+        self._member = file if isinstance(file, _Member) else None
         self._window, self._window_start = b"", 0
+        self._gap: Gap | None = None
 
     def __iter__(self) -> Iterator[Record | Gap]:
-        place, gap = 0, None
+        place = 0
         while place < self._size:
-            try:
-                found, end = self._parse(place)
-            except _Damage as damage:
-                gap = gap or Gap(place, self._size, str(damage))
-                place = self._next_start(place + 1)
-                continue
-            if gap:
-                yield replace(gap, end=place)
-            yield from found
-            place, gap = end, None
-        if gap:
-            yield gap
+            is_member = not self._member and self._read(place, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            place = yield from (self._unpack if is_member else self._take)(place)
+        yield from self._close_gap(self._size)
+
+    def _take(self, start: int) -> Generator[Record | Gap, None, int]:
+        """Yields the record that starts here, if it is sound, and returns where to go on."""
+        try:
+            record = self._record(start)
+        except _Damage as damage:
+            return self._open_gap(start, str(damage), start + 1)
+        yield from self._close_gap(start)
+        yield record
+        return record.end
+
+    def _unpack(self, start: int) -> Generator[Record | Gap, None, int]:
+        """Yields the contents of the member that starts here, and returns where to go on."""
+        member = _Member(self._read, start)
+        end, sound = member.end, member.size()
+        if member.damage:
+            sound = max((each.end for each in Salvager(member) if isinstance(each, Record)), default=0)
+            if not sound:
+                return self._open_gap(start, member.damage, start + 1)
+            end, member = _Member(self._read, start).skip_to(sound) - _READ_AHEAD_BYTES, _Member(self._read, start)
+        yield from self._close_gap(start)
+        yield from (replace(each, start=start, end=end) for each in Salvager(member) if each.start < sound)
+        return self._open_gap(end, member.damage, end) if member.damage else end
+
+    def _open_gap(self, start: int, reason: str, search_from: int) -> int:
+        self._gap = self._gap or Gap(start, self._size, reason)
+        return self._next_start(search_from)
+
+    def _close_gap(self, end: int) -> Iterator[Gap]:
+        if self._gap:
+            yield replace(self._gap, end=end)
+        self._gap = None
 
     def _read(self, start: int, length: int) -> bytes:
         end = min(start + length, self._size)
         if start >= end:
             return b""
         if start < self._window_start or end > self._window_start + len(self._window):
+            if self._member:
+                self._member.skip_to(start)
             self._window = self._file.read_at(min(max(length, _WINDOW_BYTES), self._size - start), start)
             self._window_start = start
         return self._window[start - self._window_start : end - self._window_start]
@@ -98,39 +202,24 @@ class Salvager:
                 return start + found.start()
         return self._size
 
-    def _parse(self, start: int) -> tuple[list[Record | Gap], int]:
-        """What starts here and where it ends. The contents of a member all lie at the member's place."""
-        if self._inflated or self._read(start, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-            record = self._record(start)
-            return [record], record.end
-        content, end = self._inflate(start)
-        inner = Salvager(pa.BufferReader(content), self._max_record_bytes, inflated=True)
-        return [replace(each, start=start, end=end) for each in inner], end
-
-    def _inflate(self, place: int) -> tuple[bytearray, int]:
-        member, content = zlib.decompressobj(_GZIP_BITS), bytearray()
-        while not member.eof:
-            piece = self._read(place, _STEP_BYTES)
-            if not piece:
-                raise _Damage("truncated")
-            try:
-                content += member.decompress(piece)
-            except zlib.error as error:
-                raise _Damage("bad_member") from error
-            if len(content) > self._max_record_bytes:
-                raise _Damage("too_large")
-            place += len(piece)
-        return content, place - len(member.unused_data)
+    def _peek(self, start: int, length: int) -> bytes:
+        """Bytes that may lie far ahead, without reading those in between into the window."""
+        is_held = start + length <= self._window_start + len(self._window)
+        return self._read(start, length) if is_held else self._file.read_at(length, start)
 
     def _header(self, start: int) -> tuple[dict[str, str], int]:
         """The fields of the record that starts here, and where its block starts."""
         if self._read(start, _START_BYTES) not in _VERSION_LINES:
             raise _Damage("no_version_line")
-        head = self._read(start, _STEP_BYTES)
-        head, ended, _ = (head if _BLANK_LINE in head else self._read(start, _HEADER_BYTES)).partition(_BLANK_LINE)
+        length = _STEP_BYTES
+        while _BLANK_LINE not in (head := self._read(start, length)):
+            if len(head) < length or not _OPEN_HEADER.fullmatch(head, _START_BYTES):
+                raise _Damage("bad_header")
+            length *= 2
+        head, ended, _ = head.partition(_BLANK_LINE)
         lines = _FOLD.sub(" ", head[_START_BYTES:].decode(errors="replace")).split("\r\n")
         matches = [_FIELD.fullmatch(line) for line in lines]
-        if not ended or not all(matches):
+        if not all(matches):
             raise _Damage("bad_header")
         names = [match[1].lower() for match in matches]
         # A header that was cut off runs into the next record's, and then has these twice.
@@ -146,24 +235,27 @@ class Salvager:
         end = block_start + length + len(_BLANK_LINE)
         if end > self._size:
             raise _Damage("truncated")
-        if length > self._max_record_bytes:
-            raise _Damage("too_large")
-        block = self._read(block_start, length)
-        if self._read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+        if self._peek(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
             raise _Damage("bad_length")
+        # Reading from the record's start keeps that in reach, should the search have to go on from there.
+        block = self._read(start, block_start + length - start)[block_start - start :]
         is_http = fields.get("content-type", "").lower().startswith("application/http")
         payload = block.partition(_BLANK_LINE)[2] if is_http else block
         if "warc-block-digest" in fields:
-            _check_digest(fields["warc-block-digest"], block)
-        elif "warc-payload-digest" in fields and fields["warc-type"] != "revisit":
-            _check_digest(fields["warc-payload-digest"], payload)
+            is_proven = _check_digest(fields["warc-block-digest"], block)
+        else:
+            is_proven = fields["warc-type"] != "revisit" and _check_digest(fields.get("warc-payload-digest", ""), payload)
+        if self._member and self._member.damage and not is_proven:
+            raise _Damage(self._member.damage)
         return Record(start, end, fields, payload)
 
 
-def _check_digest(stated: str, content: bytes) -> None:
-    """Digests come in base 16 or base 32. One of an unknown kind can't be checked and passes."""
+def _check_digest(stated: str, content: bytes) -> bool:
+    """Whether a digest in base 16 or base 32 proves the content. One of an unknown kind doesn't, but is no damage."""
     name, _, value = stated.lower().replace("-", "").partition(":")
-    if name in _DIGESTS:
-        digest = hashlib.new(name, content).digest()
-        if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-            raise _Damage("bad_digest")
+    if name not in _DIGESTS:
+        return False
+    digest = hashlib.new(name, content).digest()
+    if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+        raise _Damage("bad_digest")
+    return True

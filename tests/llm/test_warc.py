@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from datetime import datetime
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -27,8 +28,8 @@ def record(number: int, level: int | None, payload: bytes | None = None) -> byte
     return record_bytes(fields, prose(Random(number), 40).encode() if payload is None else payload, level)
 
 
-def salvage(content: bytes, max_record_bytes: int = 1 << 30) -> list[Record | Gap]:
-    return list(Salvager(pa.BufferReader(content), max_record_bytes))
+def salvage(content: bytes) -> list[Record | Gap]:
+    return list(Salvager(pa.BufferReader(content)))
 
 
 def outline(found: list[Record | Gap]) -> list[int | str]:
@@ -40,7 +41,8 @@ def odd_pages() -> list[dict]:
     htmls = [*ODD_TEXTS, None, "é" * 50, "é" * 50, "y" * 99, "y" * 99, nested, nested, "z" * 5_000_000]
     htmls += ["h" * 200] * 40
     urls = [None, "", "http://example.com/a b\r\nWARC-Type: x", "http://example.com/é?q=%20"]
-    return [{"page_id": 90 - n, "url": urls[n % 4], "html": html} for n, html in enumerate(htmls)]
+    pages = [{"page_id": 90 - n, "url": urls[n % 4], "html": html} for n, html in enumerate(htmls)]
+    return [*pages, {"page_id": 91, "url": f"http://example.com/{'é' * 1_000_000}WARC/1.1", "html": "long url"}]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, -1])
@@ -87,14 +89,42 @@ def test_each_check_names_its_gap():
         "bad_header": plain[:60],
         "bad_length": plain.replace(b"Content-Length: ", b"Content-Length: -"),
         "bad_digest": plain[:-9] + b"?" + plain[-8:],
-        "bad_member": packed[:-6] + b"??" + packed[-4:],
-        "too_large": record(1, 6, b"x" * 99_999),
+        "bad_member": packed[:10] + b"\xff" + packed[11:],
     }
     for reason, content in damaged.items():
-        found = salvage(record(0, 6) + content + record(2, None) + record(3, 6), max_record_bytes=9999)
+        found = salvage(record(0, 6) + content + record(2, None) + record(3, 6))
         assert outline(found) == [0, reason, 2, 3]
         assert found[1].end - found[1].start == len(content)
-    assert outline(salvage(plain + packed[:-1])) == outline(salvage(packed + plain[:-1])) == [1, "truncated"]
+    assert outline(salvage(plain + packed[:-20])) == outline(salvage(packed + plain[:-1])) == [1, "truncated"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_damaged_member_gives_up_the_records_that_prove_themselves_and_each_once(level):
+    unproven = record(1, None).replace(b"WARC-Block-Digest", b"Other-Field")
+    packed = gzip.compress(record(0, None) + unproven + b"".join(record(n, None) for n in range(2, 1000)), level)
+    assert outline(salvage(packed)) == list(range(1000))
+    assert outline(salvage(packed[:-4])) == [0, "truncated", *range(2, 1000), "truncated"]
+    checksum_wrong = packed[:-6] + b"??" + packed[-4:] + record(1000, 6)
+    assert outline(salvage(checksum_wrong)) == [0, "bad_member", *range(2, 1000), "bad_member", 1000]
+    half = [each for each in outline(salvage(packed[: len(packed) // 2] + record(1000, 6))) if isinstance(each, int)]
+    assert half == [0, *range(2, len(half)), 1000] and len(half) > 480
+
+
+def test_one_huge_member_is_read_in_bounded_memory_even_past_a_false_length():
+    false_length = record(0, None, b"x").replace(b"Content-Length: 1", b"Content-Length: 90000000")
+    records = (record(number, None, bytes([number]) * 1_000_000) for number in range(100))
+    packed = gzip.compress(b"".join([false_length, *records]), 1)
+    tracemalloc.start()
+    found = [outline([each])[0] for each in Salvager(pa.BufferReader(packed))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ["bad_length", *range(100)] and peak < 30_000_000
+
+
+def test_a_round_trip_that_loses_a_record_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "write_archives", lambda *given, write=warc.write_archives: write(*given) + 1)
+    with pytest.raises(OSError, match="2 records were written"):
+        queries.warc_round_trip(spark, write_tables(tmp_path, pages=[{"page_id": 1}]))
 
 
 def test_one_member_may_hold_many_records_and_a_record_may_hold_an_archive():
