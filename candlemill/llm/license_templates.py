@@ -7,12 +7,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A text that stands for a license. A match may differ from it in ``max_edit_percent`` of its words."""
+    """A text that stands for a license. A match may differ from it in ``max_edit_percent`` of its words.
+
+    Whole notices also name the ``variant`` of their license.
+    """
 
     name: str
     label: str
     text: str
     max_edit_percent: int = 0
+    variant: str | None = None
 
 
 def _phrase(text: str, label: str) -> Template:
@@ -23,6 +27,10 @@ def _notice(label: str, text: str) -> Template:
     return Template(f"{label} notice", label, text, max_edit_percent=20)
 
 
+def _whole_notice(variant: str, label: str, *paragraphs: str) -> Template:
+    return Template(variant, label, " ".join(paragraphs), max_edit_percent=10, variant=variant)
+
+
 # The names of the three most common software licenses, matched word for word.
 BASE_PHRASES = (
     _phrase("mit license", "mit"),
@@ -75,4 +83,53 @@ NOTICES = (
     _notice("unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-TEMPLATES = BASE_PHRASES + OTHER_PHRASES + NOTICES
+# The paragraphs of the public BSD licenses.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+
+# The notice that files under the public GNU licenses carry, and for each license the words that differ.
+_GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
+)
+_GNU_VARIANTS = {
+    "gpl-2.0": ("program", "General", "2"),
+    "gpl-3.0": ("program", "General", "3"),
+    "lgpl-2.1": ("library", "Lesser General", "2.1"),
+    "lgpl-3.0": ("library", "Lesser General", "3"),
+    "agpl-3.0": ("program", "Affero General", "3"),
+}
+
+WHOLE_NOTICES = (
+    _whole_notice("bsd-2-clause", "bsd", _BSD_CONDITIONS, _BSD_DISCLAIMER),
+    _whole_notice("bsd-3-clause", "bsd", _BSD_CONDITIONS, "3.", _BSD_ENDORSEMENT, _BSD_DISCLAIMER),
+    _whole_notice(
+        "bsd-4-clause", "bsd", _BSD_CONDITIONS, "3.", _BSD_ADVERTISING, "4.", _BSD_ENDORSEMENT, _BSD_DISCLAIMER
+    ),
+    *(_whole_notice(variant, "gpl", _GNU_NOTICE.format(*words)) for variant, words in _GNU_VARIANTS.items()),
+)
+
+TEMPLATES = BASE_PHRASES + OTHER_PHRASES + NOTICES + WHOLE_NOTICES

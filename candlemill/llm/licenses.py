@@ -5,6 +5,9 @@ a diagonal: its place in the document less its place in the template. A copy of
 diagonal, and each added or missing word moves the rest to a neighbouring one. Neighbours are therefore merged, and
 each span with enough votes is verified by its edit distance in words. A vote takes the few words around its diagonal
 along for that, so texts are never shuffled.
+
+A span's ends are free. A match within its edits leaves some run of the template whole, so it passes through a hit, and
+on either side of that hit the best end can be searched for on its own.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from candlemill.llm.columns import document_key, whole_text, words_of
+from candlemill.llm.columns import document_key, let, whole_text, words_of
 from candlemill.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 
 # Runs of ASCII letters, digits and anything beyond ASCII. Java tests listed characters much faster than ranges.
@@ -33,7 +36,7 @@ _FIRST_LETTER = 0x10000
 _FOREIGN_LETTER = chr(_FIRST_LETTER - 1)
 _GRAM_SCHEMA = "template int, template_place int, run array<string>"
 _TEMPLATE_SCHEMA = (
-    "template int, name string, label string, length int, max_edits int, min_votes int, "
+    "template int, name string, label string, variant string, length int, max_edits int, min_votes int, "
     "letters map<string, string>, spelling string"
 )
 
@@ -41,9 +44,9 @@ _TEMPLATE_SCHEMA = (
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
     """A row for each place where a template stands in a text. Case is ignored for A to Z.
 
-    Columns: doc_id, name, label, first_word and end_word (from 0, the end exclusive), similarity (1 less the edits for
-    each word of the template) and passage (the words found). Matches of different templates may overlap. Null and
-    empty texts have none, repeated rows count once, and other columns are ignored. Raises ValueError for templates
+    Columns: doc_id, name, label, variant, first_word and end_word (from 0, the end exclusive), similarity (1 less the
+    edits for each word of the template) and passage (the words found). Matches of different templates may overlap. Null
+    and empty texts have none, repeated rows count once, and other columns are ignored. Raises ValueError for templates
     without words, or with more than ``MAX_TEMPLATE_WORDS`` in all.
     """
     return _spans(docs, templates, gram_words).select(F.col("doc.id").alias("doc_id"), "*").drop("doc")
@@ -58,12 +61,12 @@ def scan_licenses(
     """Sum up the ``license_spans`` of each document.
 
     Columns: doc_id, n_words; for the matches of the ``base`` templates their number n_base, their smallest and largest
-    start first_word and last_word, and base_labels; for all matches labels and score, the best similarity. Labels are
-    distinct, sorted and joined by commas.
+    start first_word and last_word, and base_labels; for all matches labels and score, the best similarity; and variants,
+    those of the whole notices that fit best where several overlap. Lists are distinct, sorted and joined by commas.
 
     Without a match, as for null and empty texts, the starts are null, the labels empty and the score 0. Each input
-    row gives one row, also if it is repeated or has no id. Other columns are ignored, and an empty table gives an
-    empty one.
+    row gives one row, also if it is repeated or has no id. A very long text is scanned whole, in linear time. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     is_base = F.col("name").isin([template.name for template in base])
 
@@ -71,7 +74,7 @@ def scan_licenses(
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
     found = (
-        _spans(docs, list(dict.fromkeys([*base, *templates])), gram_words)
+        _with_best_variants(_spans(docs, list(dict.fromkeys([*base, *templates])), gram_words))
         .groupBy("doc")
         .agg(
             F.count_if(is_base).alias("n_base"),
@@ -80,11 +83,12 @@ def scan_licenses(
             listed(F.when(is_base, F.col("label"))).alias("base_labels"),
             listed(F.col("label")).alias("labels"),
             F.max("similarity").alias("score"),
+            listed(F.col("variant")).alias("variants"),
         )
     )
     n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     sizes = docs.select(document_key("text").alias("doc"), "doc_id", n_words.alias("n_words"))
-    nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
+    nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0, "variants": ""}
     return sizes.join(found, "doc", "left").drop("doc").fillna(nothing)
 
 
@@ -94,24 +98,45 @@ def _spans(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> D
     return _verify(_vote(hits.join(described, "template")).join(described, "template"))
 
 
+def _with_best_variants(spans: DataFrame) -> DataFrame:
+    """Of whole notices that lie over each other, only the most similar keep their variant."""
+    is_whole = F.col("variant").isNotNull()
+    in_order = Window.partitionBy("doc").orderBy("first_word", "name")
+    reached = F.max(F.when(is_whole, F.col("end_word"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    best = F.max(F.when(is_whole, F.col("similarity"))).over(Window.partitionBy("doc", "notice"))
+    return (
+        spans.withColumn("is_next", is_whole & (F.col("first_word") + F.col("end_word") >= 2 * reached))
+        .withColumn("notice", F.count_if("is_next").over(in_order))
+        .withColumn("variant", F.when(F.col("similarity") == best, F.col("variant")))
+    )
+
+
+def _voters(words: list[str], width: int) -> list[tuple[int, tuple[str, ...]]]:
+    """The runs of this width with their places. One that the template repeats would vote for false diagonals too."""
+    runs = [tuple(words[place : place + width]) for place in range(len(words) - width + 1)]
+    occurrences = Counter(runs)
+    return [(place, run) for place, run in enumerate(runs) if run and occurrences[run] == 1]
+
+
 def _index(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[DataFrame, DataFrame, list[int]]:
-    """The templates, their grams by hash, and the widths of those: a template under ``k`` words is a single gram."""
+    """The templates, their grams by hash, and the widths of those.
+
+    A template under ``k`` words is a single gram. One that is sure of a vote even by grams of twice that width takes
+    these, since ordinary text hardly ever hits them.
+    """
     described, grams = [], []
     for number, template in enumerate(templates):
         words = re.findall(WORD, template.text.translate(_LOWER_CASE))
-        width = min(k, len(words))
-        runs = [tuple(words[place : place + width]) for place in range(len(words) - width + 1)]
-        # A run that the template repeats would vote for false diagonals too.
-        occurrences = Counter(runs)
-        voters = [(number, place, run) for place, run in enumerate(runs) if run and occurrences[run] == 1]
-        if not voters:
-            raise ValueError(f"the template {template.name!r} has no run of {k} words that occurs once")
         max_edits = len(words) * template.max_edit_percent // 100
-        # An edit spoils at most ``width`` runs.
+        # An edit spoils at most as many runs as they are wide.
+        width = 2 * k if len(_voters(words, 2 * k)) > 2 * k * max_edits else min(k, len(words))
+        if not (voters := [(number, *voter) for voter in _voters(words, width)]):
+            raise ValueError(f"the template {template.name!r} has no run of {k} words that occurs once")
         min_votes = max(1, len(voters) - width * max_edits)
         letters = {word: chr(_FIRST_LETTER + place) for place, word in enumerate(words)}
         spelling = "".join(map(letters.get, words))
-        described.append((number, template.name, template.label, len(words), max_edits, min_votes, letters, spelling))
+        names = template.name, template.label, template.variant
+        described.append((number, *names, len(words), max_edits, min_votes, letters, spelling))
         grams += voters
     if not 0 < sum(len(spelling) for *_, spelling in described) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"a scan takes templates of 1 to {MAX_TEMPLATE_WORDS} words in all")
@@ -141,50 +166,79 @@ def _rolling_hashes(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """For each band of neighbouring diagonals: its ``votes``, and the ``passage`` it spans from ``first_word`` on."""
+    """For each diagonal: the template's ``places`` that hit, the words ``nearby``, and the ``votes`` of its ``band``."""
     diagonal, length, slack = map(F.col, ("diagonal", "length", "max_edits"))
-    # No match on a diagonal strays further from it than its edits allow.
+    # No match through a diagonal strays further from it than its edits allow.
     start = F.greatest(diagonal - slack, F.lit(0))
     nearby = F.struct(start.alias("start"), F.slice("words", start + 1, length + 2 * slack).alias("words"))
-    diagonals = (
-        hits.withColumn("diagonal", F.col("place") - F.col("template_place"))
-        .select("doc", "template", length, slack, diagonal, "place", nearby.alias("nearby"))
-        .groupBy("doc", "template", length, slack, diagonal, "nearby")
-        .agg(F.count("*").alias("votes"), F.min("place").alias("first_hit"), F.max("place").alias("last_hit"))
-    )
     in_order = Window.partitionBy("doc", "template").orderBy(diagonal)
-    first, end = F.col("first_word"), F.col("end_word")
-    passage = F.slice("nearby.words", first - F.col("nearby.start") + 1, F.greatest(end - first, F.lit(0)))
     return (
-        diagonals.withColumn("apart", diagonal - F.lag(diagonal).over(in_order) > slack)
+        hits.withColumn("diagonal", F.col("place") - F.col("template_place"))
+        .select("doc", "template", slack, diagonal, "template_place", nearby.alias("nearby"))
+        .groupBy("doc", "template", slack, diagonal, "nearby")
+        .agg(F.sort_array(F.collect_set("template_place")).alias("places"))
+        .withColumn("apart", diagonal - F.lag(diagonal).over(in_order) > slack)
         .withColumn("band", F.count_if("apart").over(in_order))
-        .groupBy("doc", "template", length, "band")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.max_by("nearby", F.struct("votes", diagonal)).alias("nearby"),
-            F.min_by(diagonal, "first_hit").alias("first_word"),
-            (F.max_by(diagonal, "last_hit") + length).alias("end_word"),
-        )
-        .withColumn("first_word", F.greatest(first, "nearby.start"))
-        .select("doc", "template", "votes", first, passage.alias("passage"))
+        .withColumn("votes", F.sum(F.size("places")).over(Window.partitionBy("doc", "template", "band")))
+        .drop("max_edits")
     )
 
 
-def _verify(candidates: DataFrame) -> DataFrame:
-    """Keep the spans that have enough votes and are within their template's edit distance."""
-    first, passage, edits = F.col("first_word"), F.col("passage"), F.col("edits")
-    letters = F.transform(passage, lambda word: F.coalesce(F.col("letters")[word], F.lit(_FOREIGN_LETTER)))
+def _verify(diagonals: DataFrame) -> DataFrame:
+    """The best span of each band that has enough votes, if it is within its template's edit distance."""
+    places, spelling, slack, best = map(F.col, ("places", "spelling", "max_edits", "best"))
+    letters = F.transform("nearby.words", lambda word: F.coalesce(F.col("letters")[word], F.lit(_FOREIGN_LETTER)))
+    # Consecutive hits lead to the same spans.
+    anchors = F.filter(places, lambda place, number: ~F.get(places, number - 1).eqNullSafe(place - 1))
+
+    def through(spelled: Column, anchor: Column) -> Column:
+        hit = F.col("diagonal") + anchor - F.col("nearby.start")
+        before = _best_prefix(F.reverse(F.left(spelled, hit)), F.reverse(F.left(spelling, anchor)), slack)
+        after = _best_prefix(F.substr(spelled, hit + 1), F.substr(spelling, anchor + 1), slack)
+        return let(
+            F.array(before, after),
+            lambda sides: F.struct(
+                F.coalesce(sides[0].edits + sides[1].edits, slack + 1).alias("edits"),
+                (sides[0].drift + sides[1].drift).alias("drift"),
+                (F.col("nearby.start") + hit - sides[0].size).cast("long").alias("first_word"),
+                F.slice("nearby.words", hit - sides[0].size + 1, sides[0].size + sides[1].size).alias("passage"),
+            ),
+        )
+
+    spans = let(F.concat_ws("", letters), lambda spelled: F.transform(anchors, lambda anchor: through(spelled, anchor)))
     return (
-        candidates.where("votes >= min_votes")
-        .withColumn("edits", F.levenshtein(F.concat_ws("", letters), "spelling"))
-        .where(edits <= F.col("max_edits"))
+        diagonals.where("votes >= min_votes")
+        .groupBy("doc", "template", "band", "name", "label", "variant", "length", slack)
+        .agg(F.min(F.array_min(spans)).alias("best"))
+        .where(best.edits <= slack)
         .select(
-            "doc",
-            "name",
-            "label",
-            first.cast("long"),
-            (first + F.size(passage)).cast("long").alias("end_word"),
-            (1 - edits / F.col("length")).alias("similarity"),
-            F.concat_ws(" ", passage).alias("passage"),
+            *("doc", "name", "label", "variant", "best.first_word"),
+            (best.first_word + F.size(best.passage)).alias("end_word"),
+            (1 - best.edits / F.col("length")).alias("similarity"),
+            F.concat_ws(" ", best.passage).alias("passage"),
         )
     )
+
+
+def _best_prefix(text: Column, wanted: Column, slack: Column) -> Column:
+    """The ``edits`` and ``size`` of the start of ``text`` that is closest to ``wanted``; null beyond ``slack`` edits.
+
+    A size can beat the natural one only if its ``drift`` from there is less than the natural one's edits.
+    """
+    natural = F.least(F.length(text), F.length(wanted))
+
+    def edits(size: Column, most: Column) -> Column:
+        return F.call_function("levenshtein", F.left(text, size), wanted, most)
+
+    def search(own: Column) -> Column:
+        reach = F.when(own >= 0, own).otherwise(slack)
+        sizes = F.sequence(F.greatest(natural - reach, F.lit(0)), F.least(natural + reach, F.length(text)))
+        tried = F.transform(
+            sizes,
+            lambda size: F.struct(
+                edits(size, reach).alias("edits"), F.abs(size - natural).alias("drift"), size.alias("size")
+            ),
+        )
+        return F.array_min(F.filter(tried, lambda each: each.edits >= 0))
+
+    return let(edits(natural, slack), search)

@@ -1,11 +1,13 @@
+import re
 import time
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries, sql
-from candlemill.llm.license_templates import NOTICES, Template
+from candlemill.llm.license_templates import NOTICES, TEMPLATES, WHOLE_NOTICES, Template
 from candlemill.llm.licenses import license_spans, scan_licenses
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -58,6 +60,50 @@ def test_labels_of_notices_and_other_names_join_the_base_ones(spark):
     assert found == [(0, "mit", "cc-by-nc,mit", 1.0), (1, "", "bsd", pytest.approx(20 / 21)), (2, "", "", 0.0)]
 
 
+def words_in(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def least_edits(wanted: list[str], texts: np.ndarray) -> np.ndarray:
+    """For each row of word hashes, the edit distance from ``wanted`` to the closest stretch of it."""
+    places = np.arange(texts.shape[1] + 1)
+    costs = np.zeros((len(texts), len(places)), np.int64)
+    for word in wanted:
+        kept = np.minimum(costs[:, :-1] + (texts != hash(word)), costs[:, 1:] + 1)
+        costs = np.minimum.accumulate(np.hstack([costs[:, :1] + 1, kept]) - places, axis=1) + places
+    return costs.min(axis=1)
+
+
+def test_labels_and_scores_of_edited_notices_equal_a_brute_force_edit_distance(spark):
+    random, texts = Random(5), []
+    for notice in random.choices(NOTICES, k=1900) + random.choices(WHOLE_NOTICES, k=100):
+        found = words_in(notice.text)
+        for _ in range(random.randint(0, len(found) * notice.max_edit_percent // 100 + 1)):
+            place, other = random.randrange(len(found)), random.choice(["zz", random.choice(found)])
+            found[place : place + 1] = random.choice([[], [other], [other, found[place]]])
+        texts.append(["qq"] * random.randrange(4) + found + ["qq"] * random.randrange(4))
+
+    labels, scores = [set() for _ in texts], np.zeros(len(texts))
+    for first, group in ((0, texts[:1900]), (1900, texts[1900:])):
+        width = max(map(len, group))
+        hashes = np.array([[*map(hash, found), *[0] * (width - len(found))] for found in group])
+        for template in TEMPLATES:
+            wanted = words_in(template.text)
+            for number, edits in enumerate(least_edits(wanted, hashes), first):
+                if edits <= len(wanted) * template.max_edit_percent // 100:
+                    labels[number].add(template.label)
+                    scores[number] = max(scores[number], 1 - edits / len(wanted))
+    result = values(scan_licenses(documents(spark, map(" ".join, texts))), "doc_id", "labels", "score")
+    assert result == [(n, ",".join(sorted(own)), pytest.approx(scores[n])) for n, own in enumerate(labels)]
+
+
+def test_whole_notices_tell_variants_and_versions_apart(spark):
+    # Made-up holders' names, and bullets in place of numbers, as real notices have them.
+    filled = [re.sub(r" \d\. ", " * ", each.text).replace("copyright holder ", "Acme Ltd ") for each in WHOLE_NOTICES]
+    found = values(scan_licenses(documents(spark, [*filled, f"{filled[1]} {filled[3]} {filled[0]}"])), "doc_id", "variants")
+    assert found == list(enumerate([*(each.variant for each in WHOLE_NOTICES), "bsd-2-clause,bsd-3-clause,gpl-2.0"]))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "mit license"), (1, "mit license"), (1, "a mit license"), (None, "apache license")]
     docs = table(spark, "documents", [{"doc_id": number, "text": text} for number, text in rows])
