@@ -26,9 +26,11 @@ _ARCHIVE = f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the Python workers, once, and have texts reach them in batches of ``BATCH_BYTES``.
 
-    A worker's memory then follows the batch or the longest text, whichever is larger, and not the partition.
+    A worker's memory then follows the batch or the longest text, whichever is larger, and not the partition. The size
+    of batches is a setting of the session, so one that the caller has chosen stays as it is.
     """
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
         return
     content = io.BytesIO()

@@ -50,7 +50,10 @@ class Sample:
 
 
 def held_out(folds: int = 5) -> Column:
-    """Whether a row's ``doc_id`` belongs to the one fold that is kept for evaluation."""
+    """Whether a row's ``doc_id`` belongs to the one fold that is kept for evaluation.
+
+    It is null for a null id: such a row is scored, but it can have no label, so it is neither learned nor evaluated.
+    """
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
 
 
@@ -61,6 +64,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, **bounds: in
 
 def fit_in_task(rows: DataFrame, fit: Callable[[Sample], Scorer]) -> Scorer:
     """Fit a model to ``sample_rows`` on an executor, so that only the model takes up this process's memory."""
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(rows.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,18 @@
 import hashlib
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from candlemill.llm import queries
-from tests.llm.corpus import ODD_TEXTS, junk, numbered, prose, write_tables
+from candlemill.session import materialize
+from tests.llm.corpus import ODD_TEXTS, junk, numbered, prose, table, write_tables
 from tests.support import final_plan, values
 
 
@@ -39,6 +45,50 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     ]
 
 
+def labelled_tables(folder: Path) -> str:
+    random = Random(20)
+    texts = [*(prose(random, 150) for _ in range(30)), *(junk(random, 100) for _ in range(10))]
+    labels = [{"doc_id": number, "quality": int(number < 30)} for number in range(len(texts))]
+    return write_tables(folder, documents=numbered(texts), labels=labels)
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 1, 1, 2, 3]),
+        ("quality_classifier", [None, 1, 1, 2, 3, 4, 5]),
+        ("near_dedup", [None, 1, 1, 3, 4, 5]),
+        ("source_mixing", [None, 1, 1, 2, 3]),
+        ("bpe_encoding", [None, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_on_nulls_repeats_a_very_long_text_and_clashing_columns(spark, tmp_path, name, ids):
+    text, long = prose(Random(1), 150), prose(Random(2), 60_000)
+    rows = [(None, text), (1, text), (1, text), (2, text), (3, long), (4, None), (5, "")]
+    docs = table(spark, "documents", [{"doc_id": each, "text": own} for each, own in rows])
+    docs = docs.withColumns(dict.fromkeys(("kept", "score", "id", "size", "shard", "token_ids"), F.lit("old")))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, labelled_tables(tmp_path)))
+    assert values(result, "doc_id") == ids
+    if name == "bpe_encoding":
+        assert hashlib.sha256(long.encode()).hexdigest() in values(result, "decoded_sha256")
+    else:
+        assert result.dtypes == docs.dtypes and (long, "old", "old") in values(result, "text", "kept", "shard")
+
+
+def test_the_pipeline_runs_first_in_a_session_whose_workers_lack_the_package(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+import corpus_pipeline
+from candlemill.session import build_session
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+print(corpus_pipeline.run(spark, {labelled_tables(tmp_path)!r}).count())
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, env=environment, timeout=900)
+    assert printed.split()[-1] == b"30"
+
+
 @pytest.mark.parametrize(
     "query",
     [
