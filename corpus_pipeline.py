@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix: clean, classify, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, also those whose names clash with working columns. Every stage takes very
+long texts whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from candlemill.session import materialize
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that aren't prose, and the documents that the rules reject."""
+    """Remove the lines that aren't prose, and the documents that the rules reject.
+
+    Null and empty texts have too few words and go. Each row is judged by itself, so repeats and null ids stay.
+    """
     return clean_documents(docs)
 
 
@@ -26,23 +30,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the documents that their labelled neighbours vote against.
 
     The neighbours come from the raw table: its texts are what was labelled, and it still has the bad examples.
+    A score exactly at the threshold passes, and a null text scores as an empty one. Each row is judged by itself, so
+    repeats and null ids stay.
     """
     model = fit_in_task(training_rows(spark, sf_dir, "quality"), fit_quality)
     return docs.where(text_score(docs, model) >= MIN_QUALITY)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80 percent of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by sharing 80 percent of their five-word shingles, keep the one with the smallest id.
+
+    All rows of that id stay, repeated or not. So do rows without an id or without words, which link with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to three times, so that the sources meet their weights, in shuffled shards."""
+    """Take each document zero to three times, so that the sources meet their weights, in shuffled shards.
+
+    Null is a source, and a null id an id. Texts without words are never taken, and equal rows equally often.
+    """
     return plan_mix(docs, SOURCE_WEIGHTS).rows(docs, with_places=False)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, with digests of them and of what they decode to."""
+    """The token ids of each row, with digests of them and of what they decode to.
+
+    Null and empty texts have no ids. Every row gives one, also if it is repeated or has no id. Other columns go.
+    """
     return encode_and_decode(docs)
 
 
