@@ -33,7 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_PERSISTENCE = 0.999
 _FORECAST_HOURS = 24
-# A return has full weight up to its lasting part plus so many times the day's median return.
+# A return has full weight up to its lasting part plus so many times the day's median move. Minutes without a move
+# don't count for that, since with a coarse price step they are the majority.
 _FULL_WEIGHT = 8
 # How many closes on either side of a return witness whether it lasts.
 _WITNESSES = 3
@@ -89,7 +90,7 @@ def _weighted_squares(index_data: DataFrame) -> DataFrame:
     lasting = F.least(*(F.abs(later - earlier) for earlier in before for later in after))
     size = F.when(adjoins, F.abs(after[0] - before[0]))
     moves = {"size": size, "lasting": F.when(is_witnessed, lasting).otherwise(0)}
-    limit = F.col("lasting") + _FULL_WEIGHT * F.median("size").over(day)
+    limit = F.col("lasting") + _FULL_WEIGHT * F.median(F.nullifzero("size")).over(day)
     returns = closes.withColumns(moves).where("size IS NOT NULL")
     return returns.withColumn("square", F.least("size", limit) ** 2).where("is_own")
 

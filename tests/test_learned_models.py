@@ -57,6 +57,19 @@ def test_garch_counts_every_return_and_tells_a_crash_from_a_bad_print(spark):
     assert forecast["doubled"] == pytest.approx(forecast["calm"], rel=0.1)
 
 
+def test_garch_keeps_the_returns_of_a_price_that_mostly_stands_still(spark):
+    random = Random(12)
+    moves = {
+        "flicker": [math.log(1.001) * {0: 1, 5: -1}.get(minute % 10, 0) for minute in range(3000)],
+        "sparse": [random.gauss(0, 0.001) * (random.random() < 0.4) for _ in range(3000)],
+    }
+    closes = {name: np.exp(np.cumsum(own)).tolist() for name, own in moves.items()}
+    candles = [index_candle(minute, close, name) for name in closes for minute, close in enumerate(closes[name])]
+    for fit in garch.fit_garch(frame(spark, "index_data", candles)).collect():
+        realized = 100 * math.sqrt(525_600 * np.mean(np.square(moves[fit.index_name])))
+        assert fit.forecast_volatility == pytest.approx(realized, rel=0.05)
+
+
 def test_feed_errors_that_break_no_rule_are_found(spark):
     random, indexes, options = Random(9), [], []
     for target, make, noise in (
