@@ -1,44 +1,77 @@
-"""Database mode: instruments and candles in keyed relational tables, where repeats are turned away."""
+"""Database mode: instruments and candles in keyed relational tables.
+
+Repeats are turned away by the key. A row that the database refuses for any other reason is set aside in a store, with
+that reason, and the load goes on.
+"""
 
 from __future__ import annotations
 
 import re
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.jobs.loading import not_stored
 from candlemill.operators import high_water
-from candlemill.operators.instruments import with_current_status, with_new_listings, with_steps_as_json
+from candlemill.operators.instruments import changed_flags, new_instruments, with_current_status, with_steps_as_json
 from candlemill.schemas import INDEX_KEY, OPTION_KEY, SERIES, TEXT, record
 from candlemill.session import materialize, no_rows
 from candlemill.sources.database import Database, KeyedTable
 from candlemill.sources.layouts import Layout
 from candlemill.sources.pruning import during
 from candlemill.sources.store import Store
-from candlemill.sources.table import Written
+from candlemill.sources.table import Table, Written
 
 _STEPS = "tick_size_steps"
 _FLAGS = ["is_active", "is_complete"]
 _FLAT_TERMS = record(**{f.name: TEXT if f.name == _STEPS else f.dataType for f in schemas.INSTRUMENTS})
 
 INSTRUMENTS = KeyedTable("instruments", _FLAT_TERMS, ["instrument_id"])
-MARKET_DATA = KeyedTable(
-    "market_data",
-    schemas.MARKET_DATA,
-    OPTION_KEY,
-    filled=["data_id", "instrument_name", "exchange", "price_index", "instrument_type"],
-)
-_PENDING_OPTIONS = Layout("pending/market_data", schemas.MARKET_DATA)
-_PENDING_INDEXES = Layout("pending/index_data", schemas.INDEX_DATA)
+MARKET_DATA = KeyedTable("market_data", schemas.MARKET_DATA, OPTION_KEY)
+# This one stands for all tables ``index_data_<year>``.
+INDEX_DATA = KeyedTable("index_data", schemas.INDEX_DATA, INDEX_KEY)
+
+
+def refused_rows(store: Store, table: KeyedTable) -> Table:
+    """The quarantine for ``INSTRUMENTS``, ``MARKET_DATA`` or ``INDEX_DATA``: each refused key once, with the reason."""
+    layout = Layout(f"quarantine/database/{table.name}", record(table.schema, reason=TEXT), order=table.key[-1:])
+    return store.table(layout)
 
 
-def _index_table(name: str) -> KeyedTable:
-    return KeyedTable(name, schemas.INDEX_DATA, INDEX_KEY, filled=["data_id"])
+def insert_candles(
+    candles: DataFrame, database: Database, table: KeyedTable, store: Store | None = None
+) -> list[tuple[KeyedTable, int]]:
+    """Insert the candles that ``MARKET_DATA`` or ``INDEX_DATA`` lacks, and set refused ones aside in ``store``.
+
+    Returns each table that was offered any, ``during`` their stretch of time, and how many it took.
+    """
+    name = _year_table_name() if table is INDEX_DATA else F.lit(table.name)
+    outcomes = []
+    for own_name, first, last in sorted(candles.groupBy(name).agg(F.min("timestamp"), F.max("timestamp")).collect()):
+        own = replace(table, name=own_name, during=(first, last))
+        insertion = database.insert_new(own, during(candles, first, last).select(*table.schema.names).distinct())
+        _set_aside(insertion.refused, table, store)
+        outcomes.append((own, insertion.inserted))
+    return outcomes
+
+
+def _set_aside(refused: DataFrame | None, table: KeyedTable, store: Store | None) -> None:
+    if refused is None:
+        return
+    if store is None:
+        warnings.warn(f"{table.name} refused {refused.count()} rows, one with: {refused.first().reason}", stacklevel=2)
+        return
+    quarantine, key = refused_rows(store, table), list(table.key)
+    rows = refused.select(*(f"row.{name}" for name in table.schema.names), "reason").dropDuplicates(key)
+    known = quarantine.read()
+    quarantine.append(not_stored(known, rows, key) if "timestamp" in key else rows.join(known, key, "left_anti"))
 
 
 def _year_table_name() -> Column:
@@ -49,46 +82,59 @@ def _stacked(database: Database, schema: StructType, parts: list[DataFrame]) ->
     return reduce(DataFrame.unionByName, parts) if parts else no_rows(database.spark, schema)
 
 
-def _insert_candles(candles: DataFrame, database: Database, table: KeyedTable, name: Column) -> DataFrame:
-    """Insert each new candle into the table like ``table`` that ``name`` gives, and read back their stretches."""
-    candles = candles.select(*table.schema.names)
-    longest = (F.max(F.octet_length(column)) for column in table.filled)
-    read_back = []
-    for own_name, first, last, *lengths in sorted(
-        candles.groupBy(name).agg(F.min("timestamp"), F.max("timestamp"), *longest).collect()
-    ):
-        short = [column for column, length in zip(table.filled, lengths) if length <= database.text_length]
-        own = replace(table, name=own_name, filled=short, during=(first, last))
-        database.insert_new(own, during(candles, first, last).distinct())
-        read_back.append(database.read(own))
-    return _stacked(database, table.schema, read_back)
+def _insert_and_read(candles: DataFrame, database: Database, table: KeyedTable, store: Store | None) -> DataFrame:
+    outcomes = insert_candles(candles, database, table, store)
+    return _stacked(database, table.schema, [database.read(own) for own, _ in outcomes])
+
 
+def _insert_instruments(rows: DataFrame, database: Database, table: KeyedTable, store: Store | None) -> int:
+    insertion = database.insert_new(table, with_steps_as_json(rows))
+    _set_aside(insertion.refused, INSTRUMENTS, store)
+    return insertion.inserted
 
-def write_instruments(instruments: DataFrame, database: Database) -> DataFrame:
+
+def write_instruments(instruments: DataFrame, database: Database, store: Store | None = None) -> DataFrame:
     """Insert the instruments that the table ``instruments`` lacks, and read it back."""
-    database.insert_new(INSTRUMENTS, with_steps_as_json(instruments))
+    _insert_instruments(instruments, database, INSTRUMENTS, store)
     return database.read(INSTRUMENTS)
 
 
-def read_instruments(database: Database) -> DataFrame:
+def read_instruments(database: Database, with_added_columns: bool = False) -> DataFrame:
     """The table ``instruments``, which is created if it is missing, with the tick size steps parsed."""
     database.create(INSTRUMENTS)
-    return database.read(INSTRUMENTS).withColumn(_STEPS, F.from_json(_STEPS, schemas.INSTRUMENTS[_STEPS].dataType))
+    added = [name for name in database.columns(INSTRUMENTS) if with_added_columns and name not in _FLAT_TERMS.names]
+    rows = database.read(replace(INSTRUMENTS, schema=record(_FLAT_TERMS, **dict.fromkeys(added, TEXT))))
+    return rows.withColumn(_STEPS, F.from_json(_STEPS, schemas.INSTRUMENTS[_STEPS].dataType))
 
 
-def write_option_candles(market_data: DataFrame, database: Database) -> DataFrame:
+def write_option_candles(market_data: DataFrame, database: Database, store: Store | None = None) -> DataFrame:
     """Insert the candles that the table ``market_data`` lacks, and read back their stretch of time."""
-    return _insert_candles(market_data, database, MARKET_DATA, F.lit(MARKET_DATA.name))
+    return _insert_and_read(market_data, database, MARKET_DATA, store)
+
+
+def account_for_refusals(market_data: DataFrame, database: Database, store: Store) -> DataFrame:
+    """Offer option candles, and count per instrument those offered, stored, failed and, of these, refused."""
+    key = "instrument_id"
+    stored = write_option_candles(market_data, database, store).groupBy(key).agg(*_stored_figures())
+    refused = refused_rows(store, MARKET_DATA).read().groupBy(key).agg(
+        F.count("*").alias("refused"), F.min("timestamp").alias("first_refused")
+    )
+    offered = market_data.groupBy(key).agg(F.count("*").alias("offered"))
+    report = offered.join(stored, key, "left").join(refused, key, "left").fillna(0, ["written", "refused"])
+    failed = "greatest(offered - written, 0) AS failed"
+    return report.selectExpr(key, "offered", "written", failed, "refused", "first_refused", "last_timestamp")
 
 
-def write_options(instruments: DataFrame, market_data: DataFrame, database: Database) -> DataFrame:
+def write_options(
+    instruments: DataFrame, market_data: DataFrame, database: Database, store: Store | None = None
+) -> DataFrame:
     """Offer instruments and option candles to their tables, and account for each instrument in either.
 
     ``written`` counts the candles that the database then holds over the offered stretch of time, and ``failed`` the
     offered rows beyond those.
     """
-    write_instruments(instruments, database)
-    stored = write_option_candles(market_data, database).groupBy("instrument_id").agg(
+    write_instruments(instruments, database, store)
+    stored = write_option_candles(market_data, database, store).groupBy("instrument_id").agg(
         *_stored_figures(), F.max_by("close", "timestamp").alias("last_close")
     )
     offered = market_data.groupBy("instrument_id").agg(F.count("*").alias("offered"))
@@ -98,9 +144,9 @@ def write_options(instruments: DataFrame, market_data: DataFrame, database: Data
     return _account(report, terms, "last_close")
 
 
-def write_index_candles(index_data: DataFrame, database: Database) -> DataFrame:
+def write_index_candles(index_data: DataFrame, database: Database, store: Store | None = None) -> DataFrame:
     """Offer candles to one table per year, ``index_data_<year>``, and account for each series likewise."""
-    read_back = _insert_candles(index_data, database, _index_table("index_data"), _year_table_name())
+    read_back = _insert_and_read(index_data, database, INDEX_DATA, store)
     offered = index_data.groupBy(_year_table_name(), *SERIES).agg(F.count("*").alias("offered"))
     stored = read_back.groupBy(_year_table_name(), *SERIES).agg(*_stored_figures())
     key = ["table_name", *SERIES]
@@ -122,8 +168,9 @@ def _account(report: DataFrame, leading: list[str], *trailing: str) -> DataFrame
 class DatabaseTarget:
     """A relational database as the collector's ``Target``. The database itself works out the marks.
 
-    Its tasks commit one by one, so a load that stops could leave a mark beyond candles that it never wrote. Each load
-    is therefore first written to a ``pending`` table in ``store``, and finished from there before marks are read again.
+    Its rows are committed in parts, so a load that stops could leave a mark beyond candles that it never wrote. Each
+    load is therefore first written to a ``pending`` table in ``store``, and finished from there before marks are read
+    again. A candle that the database refuses counts as failed.
     """
 
     database: Database
@@ -141,46 +188,50 @@ class DatabaseTarget:
         return self._read(schemas.INDEX_DATA, self._index_tables()).select("*", _year_table_name())
 
     def option_marks(self) -> DataFrame:
-        self._finish(_PENDING_OPTIONS)
+        self._finish(MARKET_DATA)
         return high_water.option_marks(self._latest(schemas.MARKET_DATA, self._option_tables()))
 
     def series_marks(self) -> DataFrame:
-        self._finish(_PENDING_INDEXES)
+        self._finish(INDEX_DATA)
         return high_water.series_marks(self._latest(schemas.INDEX_DATA, self._index_tables()))
 
-    def add_instruments(self, listed: DataFrame) -> int:
-        new = materialize(with_new_listings(self.instruments(), listed).where("inserted = 1"))
-        write_instruments(new, self.database)
-        return new.count()
+    def add_instruments(self, listed: DataFrame, extra_fields: Sequence[str] = ()) -> int:
+        new = materialize(new_instruments(self.instruments(), listed, extra_fields))
+        return _insert_instruments(new, self.database, self.database.widen(INSTRUMENTS, extra_fields), self.store)
 
     def update_status(self, as_of: date) -> None:
-        known, flags = self.instruments(), ["instrument_id", *_FLAGS]
-        current = with_current_status(known, self.option_marks(), as_of)
-        self.database.update(INSTRUMENTS, current.select(*flags).subtract(known.select(*flags)))
+        status = partial(with_current_status, marks=self.option_marks(), as_of=as_of)
+        changes = changed_flags(self.instruments(), status).select("instrument_id", *_FLAGS)
+        self.database.update(INSTRUMENTS, materialize(changes))
 
     def append_options(self, candles: DataFrame) -> Written:
-        return self._append(_PENDING_OPTIONS, candles)
+        return self._append(MARKET_DATA, candles)
 
     def append_indexes(self, candles: DataFrame) -> Written:
-        return self._append(_PENDING_INDEXES, candles)
+        return self._append(INDEX_DATA, candles)
+
+    def _pending(self, table: KeyedTable) -> Table:
+        return self.store.table(Layout(f"pending/{table.name}", table.schema))
 
-    def _append(self, pending: Layout, candles: DataFrame) -> Written:
-        written = self.store.table(pending).append(candles, totals=["offers"])
-        self._finish(pending)
-        return written
+    def _append(self, table: KeyedTable, candles: DataFrame) -> Written:
+        written = self._pending(table).append(candles, totals=["offers"])
+        return replace(written, count=self._finish(table))
 
-    def _finish(self, pending: Layout) -> None:
-        table = self.store.table(pending)
-        write = write_option_candles if pending is _PENDING_OPTIONS else write_index_candles
-        if table.version().paths:
-            write(table.read(), self.database)
-            table.replace(no_rows(self.store.spark, pending.schema))
+    def _finish(self, table: KeyedTable) -> int:
+        """Offer the pending candles to the database, and count those that it takes."""
+        pending = self._pending(table)
+        if not pending.version().paths:
+            return 0
+        outcomes = insert_candles(pending.read(), self.database, table, self.store)
+        pending.replace(no_rows(self.store.spark, table.schema))
+        return sum(inserted for _, inserted in outcomes)
 
     def _option_tables(self) -> list[KeyedTable]:
         return [MARKET_DATA] if MARKET_DATA.name in self.database.table_names() else []
 
     def _index_tables(self) -> list[KeyedTable]:
-        return [_index_table(name) for name in self.database.table_names() if re.fullmatch(r"index_data_\d+", name)]
+        years = (name for name in self.database.table_names() if re.fullmatch(r"index_data_\d+", name))
+        return [replace(INDEX_DATA, name=name) for name in years]
 
     def _read(self, schema: StructType, tables: list[KeyedTable]) -> DataFrame:
         return _stacked(self.database, schema, [self.database.read(self.database.spanned(each)) for each in tables])

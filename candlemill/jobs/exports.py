@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from candlemill.session import WRITE_OPTIONS, materialize
+from candlemill.session import materialize
 from candlemill.sources.files import Folder
 from candlemill.sources.store import Store
-from candlemill.sources.table import Table, Version
+from candlemill.sources.table import Table
 
 
 def export_candles(store: Store, output_path: str | None) -> dict[str, DataFrame]:
@@ -25,15 +27,15 @@ def export_candles(store: Store, output_path: str | None) -> dict[str, DataFrame
         raise ValueError("an output path is required")
     output, read_back = Folder(store.spark, str(output_path)), {}
     for table in (store.market_data, store.index_data):
-        _export(table, output)
-        name, schema = table.layout.name, table.layout.stored_schema
+        name, schema = table.layout.name, export_table(table, output)
         read_back[name] = store.spark.read.schema(schema).parquet(f"{output.path}/{name}")
     return read_back
 
 
-def _export(table: Table, output: Folder) -> None:
+def export_table(table: Table, output: Folder) -> StructType:
+    """Bring one table's folder under ``output`` up to date, as ``export_candles`` does, and return its columns."""
     name, now = table.layout.name, table.version()
-    notes = f"_exports/{name}"
+    layout, notes = table.layout_at(now), f"_exports/{name}"
     if output.exists(name) and not output.exists(notes):
         raise FileExistsError(f"{output.path}/{name} is not an export")
     output.make_folder(notes)
@@ -41,19 +43,22 @@ def _export(table: Table, output: Folder) -> None:
     exported = json.loads(output.read_text(f"{notes}/{last}")) if last else {}
     note = {"table": table.folder.path, "version": now.number}
     if exported == note:
-        return
+        return layout.stored_schema
 
     rows, folders = table.read(now), [name]
     earlier = table.version(exported["version"]) if exported.get("table") == table.folder.path else None
     if earlier and (earlier.adopted, earlier.moved) == (now.adopted, now.moved):
-        changed = sorted(set(table.partition_folders(earlier.paths)) ^ set(table.partition_folders(now.paths)))
-        partitions = table.read(Version(paths=changed)).select(*table.layout.partitions).distinct()
-        rows = rows.join(materialize(partitions), list(table.layout.partitions), "left_semi")
-        folders = sorted({f"{name}/{path.partition('/')[2]}" for path in changed})
+        current = set(table.partition_folders(now.paths))
+        changed = {path.partition("/")[2] for path in current ^ set(table.partition_folders(earlier.paths))}
+        rows = table.read(now.only(path for path in current if path.partition("/")[2] in changed))
+        if now.adopted:
+            partitions = materialize(rows.select(*layout.partitions).distinct())
+            rows = rows.unionByName(table.read(replace(now, paths=[])).join(partitions, partitions.columns, "left_semi"))
+        folders = sorted(f"{name}/{partition}" for partition in changed)
 
     run = uuid.uuid4().hex
-    once_each = table.layout.arrange(rows.select(*table.layout.schema.names).distinct())
-    writer = once_each.write.options(**WRITE_OPTIONS).partitionBy(*table.layout.partitions)
+    once_each = layout.arrange(rows.select(*layout.columns).distinct())
+    writer = once_each.write.options(**table.write_options).partitionBy(*layout.partitions)
     writer.parquet(f"{output.path}/_drafts/{run}/{name}")
     for folder in folders:
         if output.exists(folder):
@@ -61,3 +66,4 @@ def _export(table: Table, output: Folder) -> None:
         if output.exists(f"_drafts/{run}/{folder}"):
             output.move(f"_drafts/{run}/{folder}", folder)
     output.create_text(f"{notes}/{int(last or 0) + 1:010d}", json.dumps(note))
+    return layout.stored_schema

@@ -13,17 +13,21 @@ from candlemill.functions.intervals import check_interval
 from candlemill.functions.keys import index_data_id
 from candlemill.functions.times import HOUR, floor_time, moment
 from candlemill.jobs import marks
-from candlemill.jobs.loading import Appended, LoadReport, already_stored, not_stored
-from candlemill.jobs.parsing import INDEX_PAGES
+from candlemill.jobs.archive import INDEX_PAGES, Delivery
+from candlemill.jobs.loading import Appended, LoadReport, already_stored, in_range, not_stored
+from candlemill.jobs.spans import load_open_ranges
 from candlemill.jobs.targets import StoreTarget, Target
 from candlemill.operators import gaps, index_pages
 from candlemill.operators.bars import resample
-from candlemill.operators.high_water import past_marks
-from candlemill.operators.ordering import first_per_key
-from candlemill.schemas import FETCH_ORDER, INDEX_KEY, LONG, OHLC, PRICES, SERIES, TEXT, TIME, record
+from candlemill.operators.high_water import past_marks, with_series_ranges
+from candlemill.operators.ordering import first_per_key, last_per_key
+from candlemill.operators.overlaps import overlapping
+from candlemill.operators.presence import presence
+from candlemill.operators.watchlist import Watchlist
+from candlemill.schemas import FETCH_ORDER, INDEX_KEY, LONG, OHLC, PRICES, RANGE, SERIES, TEXT, TIME, record
 from candlemill.session import cached, materialize
 from candlemill.sources.layouts import Layout, yearly_layout
-from candlemill.sources.pruning import around
+from candlemill.sources.pruning import around, near
 from candlemill.sources.store import Store
 from candlemill.sources.table import Table, Written
 
@@ -49,21 +53,33 @@ def _append_past_marks(target: Target, bars: DataFrame) -> Appended:
 
 
 def load(
-    store: Store, raw_klines: DataFrame, until: datetime, interval: str = "1m", target: Target | None = None
+    store: Store,
+    raw_klines: DataFrame,
+    until: datetime,
+    interval: str = "1m",
+    target: Target | None = None,
+    watchlist: Watchlist = Watchlist(),
 ) -> LoadReport:
-    """Append the bars after each series' high-water mark and before ``until``, for all series at once.
+    """Append the bars after each watched series' high-water mark and before ``until``, for all series at once.
 
     ``failed`` counts the repeats among them. Without a ``target``, they go to the store's table for the interval.
-    Other targets hold one-minute candles only.
+    Other targets hold one-minute candles only. Pages that are passed over stay in the archive for a later load.
     """
     if check_interval(interval) != "1m" and target:
         raise ValueError(f"only the store has a table for the interval {interval}")
+    target, is_due = target or StoreTarget(store, interval), F.col("is_watched") & (F.col("bar_interval") == interval)
 
     def append(pages: DataFrame) -> Appended:
-        bars = index_pages.landed_bars(pages, interval).where(F.col("timestamp") < moment(until))
-        return _append_past_marks(target or StoreTarget(store, interval), bars)
+        bars = in_range(index_pages.landed_bars(pages, interval, *RANGE))
+        return target.append_indexes(index_pages.first_versions(bars, offers=F.count("*")))
 
-    appended, quarantined = INDEX_PAGES.feed(store, raw_klines, append)
+    def work(delivery: Delivery) -> Appended:
+        loaded = target.series_marks()
+        return load_open_ranges(
+            delivery, lambda rows: with_series_ranges(watchlist.flagged(rows), loaded, until, is_due), append
+        )
+
+    appended, quarantined = INDEX_PAGES.feed(store, raw_klines, work)
     return LoadReport(appended, appended.totals["offers"] - appended.count, quarantined)
 
 
@@ -102,16 +118,54 @@ def load_as_fetched(store: Store, raw_klines: DataFrame, cutoffs: Sequence[datet
 
 
 def repair_gaps(store: Store, raw_klines: DataFrame) -> Written:
-    """Fill empty minutes below each series' mark from landed pages, and write what is still missing."""
-    bars = gaps.bars_in_holes(index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m"), store.index_candles())
-    fillers = first_per_key(bars, [*SERIES, "slot"], FETCH_ORDER).withColumn("data_id", index_data_id())
-    appended = _append_missing(store, fillers)
+    """Fill all empty minutes below each series' mark from these and earlier pages, and write what is still missing."""
+
+    def work(delivery: Delivery) -> Written:
+        words = materialize(presence(store.index_candles(), SERIES))
+        return _fill(delivery, materialize(gaps.empty_ranges(words)), words)
+
+    appended, _ = INDEX_PAGES.feed(store, raw_klines, work)
     store.table(MISSING_RANGES).replace(gaps.interior_gaps(store.index_candles()))
     return appended
 
 
+def reload_ranges(store: Store, raw_klines: DataFrame, wanted: DataFrame) -> Written:
+    """Do what ``repair_gaps`` does, but only from gap_start through gap_end of the series in the rows of ``wanted``.
+
+    These may come from a gap report, or name any stretch, such as a day. Only the stored candles and archived pages
+    near them are read. The table of missing ranges then holds what is still missing of each of them.
+    """
+    ranges = materialize(gaps.whole_minutes(wanted))
+    stored = near(store.index_candles(), ranges).select(*INDEX_KEY)
+    appended, _ = INDEX_PAGES.feed(store, raw_klines, lambda given: _fill(given, ranges, presence(stored, SERIES)))
+    present = presence(stored.union(appended.rows.select(*INDEX_KEY)), SERIES)
+    store.table(MISSING_RANGES).replace(gaps.missing_within(ranges, present).drop(*RANGE).distinct())
+    return appended
+
+
+def _fill(delivery: Delivery, ranges: DataFrame, words: DataFrame) -> Written:
+    """Append the first bar of each minute that lies in a range and below the mark, and that ``words`` lack."""
+    pages = delivery.overlapping(ranges.withColumn("bar_interval", F.lit("1m")))
+    absent = gaps.bars_in_holes(index_pages.landed_bars(pages), words, StoreTarget(delivery.store).series_marks())
+    fillers = overlapping(first_per_key(absent, [*SERIES, "slot"], FETCH_ORDER), ranges, SERIES, "timestamp", "timestamp")
+    return _append_missing(delivery.store, fillers.withColumn("data_id", index_data_id()))
+
+
+def _last_versions(delivery: Delivery) -> DataFrame:
+    """Each minute candle of the given pages as it was last fetched, which an earlier page may have done."""
+    given = delivery.given.where("bar_interval = '1m' AND first_time IS NOT NULL")
+    pages = given.withColumn("is_given", F.lit(True))
+    if delivery.version.paths:
+        spans = given.selectExpr(*INDEX_PAGES.key, "first_time AS range_start", "last_time AS range_end")
+        rivals = delivery.overlapping(spans).join(given, "response_id", "left_anti")
+        pages = pages.unionByName(rivals.withColumn("is_given", F.lit(False)))
+    bars = index_pages.landed_bars(pages, None, "is_given")
+    latest = last_per_key(bars, INDEX_KEY, FETCH_ORDER, is_offered=F.bool_or("is_given")).where("is_offered")
+    return materialize(latest.withColumn("data_id", index_data_id()).select(*schemas.INDEX_DATA.names))
+
+
 def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
-    """Make the last fetched version of each candle the stored one, and return what changed, read back.
+    """Make the last fetched version of each candle of these pages the stored one, and return what changed, read back.
 
     A series' newest candle is usually stored before its minute is over, and the ordinary load never
     revisits it. ``action`` is 'insert' or 'update', and ``old_close`` what an update replaced.
@@ -119,11 +173,10 @@ def merge_revisions(store: Store, raw_klines: DataFrame) -> DataFrame:
     A candle is corrected in the table that holds it. If a store has them in both and the job stops between the
     two, the next run makes the remaining changes.
     """
-    bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
-    with cached(index_pages.last_versions(bars).select(*schemas.INDEX_DATA.names)) as latest:
-        old = already_stored(store.index_candles(), latest, INDEX_KEY, "in_lake", *OHLC)
-        old = old.select(*INDEX_KEY, "in_lake", F.struct(*OHLC).alias("old"))
-        changes = materialize(latest.join(old, INDEX_KEY, "left").where(~F.struct(*OHLC).eqNullSafe(F.col("old"))))
+    latest, _ = INDEX_PAGES.feed(store, raw_klines, _last_versions)
+    old = already_stored(store.index_candles(), latest, INDEX_KEY, "in_lake", *OHLC)
+    old = old.select(*INDEX_KEY, "in_lake", F.struct(*OHLC).alias("old"))
+    changes = materialize(latest.join(old, INDEX_KEY, "left").where(~F.struct(*OHLC).eqNullSafe(F.col("old"))))
     in_lake = F.coalesce("in_lake", F.lit(marks.has_run_as_lake(store)))
 
     def upsert(table: Table, rows: DataFrame) -> DataFrame:
@@ -146,10 +199,14 @@ def extend_hourly_bars(store: Store, raw_klines: DataFrame) -> Written:
 
     Bars are written first: if the job stops in between, the next run finds the same candles missing.
     """
+
+    def first_versions(delivery: Delivery) -> DataFrame:
+        bars = index_pages.landed_bars(delivery.given, "1m")
+        return materialize(index_pages.first_versions(bars).select(*schemas.INDEX_DATA.names))
+
     stored = store.index_candles()
-    bars = index_pages.landed_bars(index_pages.read_pages(raw_klines), "1m")
-    with cached(index_pages.first_versions(bars).select(*schemas.INDEX_DATA.names)) as offered:
-        new = materialize(not_stored(stored, offered, INDEX_KEY).withColumn("bar_start", floor_time("timestamp", HOUR)))
+    offered, _ = INDEX_PAGES.feed(store, raw_klines, first_versions)
+    new = materialize(not_stored(stored, offered, INDEX_KEY).withColumn("bar_start", floor_time("timestamp", HOUR)))
     neighbours = around(stored, new).withColumn("bar_start", floor_time("timestamp", HOUR))
     touched = neighbours.join(new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi").select(*new.columns)
     with cached(resample(new.union(touched), ["1h"])) as rebuilt:

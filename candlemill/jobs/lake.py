@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.times import moment
 from candlemill.jobs import marks
+from candlemill.jobs.archive import INDEX_PAGES, Delivery
 from candlemill.jobs.loading import LoadReport, not_stored
-from candlemill.jobs.parsing import INDEX_PAGES
 from candlemill.operators import index_pages
 from candlemill.operators.instruments import misfiled, with_true_price_index
 from candlemill.schemas import INDEX_KEY, OPTION_KEY
 from candlemill.session import cached
+from candlemill.sources.compaction import SizeTiers, merge_fragments
 from candlemill.sources.layouts import MARKET_DATA
 from candlemill.sources.store import Store
 from candlemill.sources.table import Written
@@ -48,8 +49,8 @@ def load_index_candles(store: Store, raw_klines: DataFrame, until: datetime | No
     marks.enter_lake_mode(store)
     table = store.market_data
 
-    def append(pages: DataFrame) -> tuple[Written, int]:
-        bars = index_pages.landed_bars(pages, "1m")
+    def append(delivery: Delivery) -> tuple[Written, int]:
+        bars = index_pages.landed_bars(delivery.given, "1m")
         if until is not None:
             bars = bars.where(F.col("timestamp") < moment(until))
         with cached(index_pages.first_versions(bars, offers=F.count("*"))) as offered:
@@ -60,11 +61,12 @@ def load_index_candles(store: Store, raw_klines: DataFrame, until: datetime | No
     return LoadReport(appended, offers - appended.count, quarantined)
 
 
-def compact(store: Store) -> DataFrame:
-    """Rewrite the table without copies and into few files, and compare each partition before and after."""
+def compact(store: Store, tiers: SizeTiers = SizeTiers()) -> DataFrame:
+    """Rewrite just the partitions that have copies or are fragmented, and compare each partition before and after."""
     table = store.market_data
     before = table.read()
     table.compact()
+    merge_fragments(table, tiers)
     copies = before.groupBy(*PARTITION, *OPTION_KEY, "index_name").count()
     old = copies.groupBy(*PARTITION).agg(
         F.sum("count").alias("rows_before"), F.expr("count_if(count > 1) AS repeated_candles")

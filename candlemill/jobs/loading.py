@@ -8,11 +8,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from candlemill.schemas import RANGE
 from candlemill.sources.pruning import around
 
 
 class Appended(Protocol):
-    """The outcome of a write: the rows, their number, and the sums that were asked for."""
+    """The outcome of a write: the rows handed over, how many were stored, and the sums that were asked for."""
 
     rows: DataFrame
     count: int
@@ -37,6 +38,11 @@ class LoadReport:
         return self.appended.rows
 
 
+def in_range(candles: DataFrame) -> DataFrame:
+    """The candles that lie between their own range_start and range_end, without those two."""
+    return candles.where("timestamp BETWEEN range_start AND range_end").drop(*RANGE)
+
+
 def already_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
     """The key and ``columns`` of one stored candle for each key that ``offered`` has too.
 

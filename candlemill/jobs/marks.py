@@ -1,7 +1,6 @@
 """High-water marks kept next to the candles, so that a load doesn't scan the whole store to find them.
 
-A marks table notes which version of its candles it has seen. If they have only been appended to since, just the
-new folders are read. After any other change the marks are worked out afresh, so they can never be stale.
+They are summaries (``sources.summaries``), which follow appends and compactions by reading only what is new.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from candlemill.operators.high_water import option_marks, series_marks
 from candlemill.schemas import TEXT, TIME, record
 from candlemill.sources.layouts import INDEX_ROWS, OPTION_ROWS, Layout, index_layout
 from candlemill.sources.store import Store
+from candlemill.sources.summaries import current_summary
 from candlemill.sources.table import Table
 
 OPTION_MARKS = Layout("marks/options", record(instrument_id=TEXT, max_timestamp=TIME))
@@ -22,15 +22,8 @@ _LAKE_MARKS = Layout("marks/lake_series", _SERIES_MARK)
 
 
 def _current(marks: Table, candles: Table, wanted: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    now, seen = candles.version(), marks.version().label
-    if seen == str(now.number):
-        return marks.read()
-    if seen and now.extends(earlier := candles.version(int(seen))):
-        *key, _ = marks.layout.schema.names
-        rows = candles.written_since(earlier).where(wanted).select(*key, "timestamp").union(marks.read())
-    else:
-        rows = candles.read(now).where(wanted)
-    return marks.replace(summarize(rows), label=str(now.number)).rows
+    *key, _ = marks.layout.schema.names
+    return current_summary(marks, candles, lambda rows: rows.where(wanted).select(*key, "timestamp"), summarize)
 
 
 def of_options(store: Store) -> DataFrame:

@@ -5,8 +5,10 @@ The loads are the same for all of them. They ask a target for its instruments an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,10 +17,9 @@ from candlemill.jobs import marks
 from candlemill.jobs.loading import Appended
 from candlemill.operators import index_pages
 from candlemill.operators.high_water import series_marks
-from candlemill.operators.instruments import with_current_status, with_new_listings
-from candlemill.sources.layouts import index_layout
+from candlemill.operators.instruments import changed_flags, new_instruments, with_current_status
+from candlemill.sources.layouts import INSTRUMENTS, index_layout
 from candlemill.sources.store import Store
-from candlemill.sources.table import Written
 
 
 class Target(Protocol):
@@ -30,8 +31,8 @@ class Target(Protocol):
 
     def series_marks(self) -> DataFrame: ...
 
-    def add_instruments(self, listed: DataFrame) -> int:
-        """Add those that aren't known, and count them."""
+    def add_instruments(self, listed: DataFrame, extra_fields: Sequence[str] = ()) -> int:
+        """Add those that aren't known, and count them. These keys of their ``extras`` become columns."""
 
     def update_status(self, as_of: date) -> object:
         """Flag the instruments that expired before the day ``as_of``, and those that are completely loaded."""
@@ -49,7 +50,7 @@ class StoreTarget:
     interval: str = "1m"
 
     def instruments(self) -> DataFrame:
-        return self.store.instruments.read()
+        return self.store.instruments.read().selectExpr(*INSTRUMENTS.columns)
 
     def option_marks(self) -> DataFrame:
         return marks.of_options(self.store)
@@ -59,13 +60,13 @@ class StoreTarget:
             return LakeTarget(self.store).series_marks()
         return marks.of_index_series(self.store, self.interval)
 
-    def add_instruments(self, listed: DataFrame) -> int:
-        written = self.store.instruments.update(lambda known: with_new_listings(known, listed), ["inserted"])
-        return written.totals["inserted"]
+    def add_instruments(self, listed: DataFrame, extra_fields: Sequence[str] = ()) -> int:
+        new = partial(new_instruments, listed=listed, extra_fields=extra_fields)
+        return self.store.instruments.merge(new, ["instrument_id"], extra_fields)
 
-    def update_status(self, as_of: date) -> Written:
-        loaded = self.option_marks()
-        return self.store.instruments.update(lambda known: with_current_status(known, loaded, as_of))
+    def update_status(self, as_of: date) -> int:
+        status = partial(with_current_status, marks=self.option_marks(), as_of=as_of)
+        return self.store.instruments.merge(partial(changed_flags, change=status), ["instrument_id"])
 
     def append_options(self, candles: DataFrame) -> Appended:
         return self.store.market_data.append(candles, totals=["offers"])

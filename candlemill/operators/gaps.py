@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import (
     DAY,
     HOUR,
+    MICROSECOND,
     MINUTE,
     day_of,
+    floor_time,
     from_epoch,
+    moment,
+    span,
     to_epoch,
     year_start,
 )
-from candlemill.operators.high_water import series_marks
+from candlemill.operators.lookups import look_up
 from candlemill.operators.periods import by_day
 from candlemill.operators.presence import WORD, exact_presence, gap_columns, holes, presence, present_runs, with_slots
-from candlemill.schemas import INDEX_KEY, OHLC, SERIES
+from candlemill.schemas import INDEX_KEY, OHLC, RANGE, SERIES
 
 _DAY_MINUTES = DAY // MINUTE
 
@@ -56,13 +60,41 @@ def interior_gaps(index_data: DataFrame) -> DataFrame:
     return found.withColumns(gap_columns()).drop("first_absent", "last_absent")
 
 
-def bars_in_holes(bars: DataFrame, index_data: DataFrame) -> DataFrame:
-    """The bars, with their minute as ``slot``, that fall in an empty minute below their series' mark."""
-    below_mark = bars.join(series_marks(index_data), SERIES).where("timestamp < mark")
-    placed = with_slots(below_mark).join(presence(index_data, SERIES), [*SERIES, "word"], "left")
+def empty_ranges(words: DataFrame) -> DataFrame:
+    """The ranges in which a series' ``presence`` has no minute: its interior gaps, and all before its first candle."""
+    runs = present_runs(words, SERIES).where("previous_slot IS NULL OR first_slot - previous_slot > 1")
+    start = F.coalesce(from_epoch(F.col("previous_slot") + 1, MINUTE), moment(datetime.min))
+    return runs.select(*SERIES, start, from_epoch("first_slot", MINUTE) - span(MICROSECOND)).toDF(*SERIES, *RANGE)
+
+
+def whole_minutes(gaps: DataFrame) -> DataFrame:
+    """Gap rows as distinct ranges that take in all of their first and last minute. Those that span none are dropped."""
+    end = floor_time("gap_end", MINUTE) + span(MINUTE - MICROSECOND)
+    ranges = gaps.select(*SERIES, floor_time("gap_start", MINUTE), end).toDF(*SERIES, *RANGE)
+    return ranges.dropna().where("range_start <= range_end").distinct()
+
+
+def bars_in_holes(bars: DataFrame, words: DataFrame, marks: DataFrame) -> DataFrame:
+    """The bars, with their minute as ``slot``, that lie below their series' mark where ``presence`` has no minute."""
+    below_mark = look_up(bars, marks, key=SERIES).where("timestamp < mark")
+    placed = with_slots(below_mark).join(words, [*SERIES, "word"], "left")
     return placed.where("mask IS NULL OR getbit(mask, bit) = 0").select(*bars.columns, "slot")
 
 
+def missing_within(ranges: DataFrame, words: DataFrame) -> DataFrame:
+    """The gaps that ``presence`` leaves in each of these ranges."""
+    slots = {"first": to_epoch("range_start", MINUTE), "last": to_epoch("range_end", MINUTE)}
+    hours = F.expr(f"explode(sequence(floor((first - 1) / {WORD}), floor((last + 1) / {WORD})))")
+    before, through = (
+        f"~shiftleft(-1L, int(least(greatest({slot} - word * {WORD}, 0), {WORD})))" for slot in ("first", "last + 1")
+    )
+    # The minutes on either side of a range count as present, which closes a gap at its edge.
+    mask = F.expr(f"(coalesce(mask, 0) | {before} | ~{through}) & {2**WORD - 1}")
+    own = ranges.withColumns(slots).withColumn("word", hours).join(words, [*SERIES, "word"], "left")
+    found = holes(own.withColumn("mask", mask).where("mask != 0"), [*SERIES, *RANGE])
+    return found.withColumns(gap_columns()).drop("first_absent", "last_absent")
+
+
 def exchange_outages(index_data: DataFrame) -> DataFrame:
     """Runs of minutes in which no series of an exchange has a candle, and the series on either side."""
     series_words = presence(index_data, SERIES)

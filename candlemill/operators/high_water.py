@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import MINUTE, SECOND, elapsed, moment, span, to_epoch, year_start
+from candlemill.functions.times import MICROSECOND, MINUTE, SECOND, elapsed, moment, span, to_epoch, year_start
 from candlemill.operators.lookups import look_up
 from candlemill.operators.ordering import with_position
-from candlemill.schemas import SERIES
+from candlemill.schemas import RANGE, SERIES
 
 
 def option_marks(market_data: DataFrame) -> DataFrame:
@@ -51,11 +51,17 @@ def open_ranges(instruments: DataFrame, marks: DataFrame) -> DataFrame:
     return ranges.select("instrument_id", "instrument_name", "price_index", "is_active", *bounds)
 
 
-def within_ranges(candles: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The landed candles inside their instrument's open range, with its name and price_index."""
-    terms = ranges.select("instrument_id", "instrument_name", "price_index", "range_start", "range_end")
-    joined = look_up(candles.drop("instrument_name"), terms)
-    return joined.where("timestamp BETWEEN range_start AND range_end").drop("range_start", "range_end")
+def with_option_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Give rows their instrument's name, price_index and open range. All are null if nothing of it is due."""
+    terms = ranges.select("instrument_id", "instrument_name", "price_index", *RANGE)
+    return look_up(rows.drop("instrument_name"), terms, "left")
+
+
+def with_series_ranges(rows: DataFrame, marks: DataFrame, until: datetime, is_due: Column) -> DataFrame:
+    """Give the rows that are due their series' open range: after its mark, if it has one, and before ``until``."""
+    start = F.coalesce(F.col("mark") + span(MICROSECOND), moment(datetime.min))
+    bounds = {"range_start": F.when(is_due, start), "range_end": F.when(is_due, moment(until - MICROSECOND))}
+    return look_up(rows, marks, "left", SERIES).withColumns(bounds).drop("mark")
 
 
 def fetch_plan(ranges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from candlemill.functions.intervals import INTERVALS, check_interval
 from candlemill.functions.keys import index_data_id, price_index_of_symbol
 from candlemill.functions.payloads import evaluate_once, read_json, timestamp_sql
 from candlemill.operators.ordering import first_per_key, last_per_key
-from candlemill.operators.responses import as_rejects, once_each
+from candlemill.operators.responses import as_rejects, once_each, with_time_bounds
 from candlemill.schemas import FETCH_ORDER, INDEX_KEY, NUMBER, OHLC, SERIES
 
 _REQUEST = [*SERIES, "bar_interval"]
@@ -27,8 +27,16 @@ def read_pages(raw_klines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.expr(_REASON))
 
 
-def landed_bars(pages: DataFrame, interval: str | None = None) -> DataFrame:
-    """One row per timed entry of each loadable page, at one interval or all. Repeated bars all stay."""
+def read_timed_pages(raw_klines: DataFrame) -> DataFrame:
+    """``read_pages`` with the time of each page's first and last bar."""
+    return with_time_bounds(read_pages(raw_klines), "transform(body, entry -> get(entry, 0))")
+
+
+def landed_bars(pages: DataFrame, interval: str | None = None, *carried: str) -> DataFrame:
+    """One row per timed entry of each loadable page, at one interval or all, with the page's columns ``carried``.
+
+    Repeated bars all stay.
+    """
     if interval is not None:
         pages = pages.where(F.col("bar_interval") == check_interval(interval))
     entries = pages.where("reason IS NULL").selectExpr("*", "posexplode(body) AS (place, entry)")
@@ -39,6 +47,7 @@ def landed_bars(pages: DataFrame, interval: str | None = None) -> DataFrame:
         *_REQUEST,
         f"{timestamp_sql('get(entry, 0)')} AS timestamp",
         *(f"get(entry, {place}) AS {name}" for place, name in enumerate(OHLC, 1)),
+        *carried,
     )
     return bars.where("timestamp IS NOT NULL")
 

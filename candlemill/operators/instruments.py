@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import midnight, moment
 from candlemill.operators.lookups import look_up
-from candlemill.schemas import EXCHANGE_FIELDS
+from candlemill.schemas import EXCHANGE_FIELDS, TIME
 
 
 def in_state(instruments: DataFrame, is_active: bool = True, is_complete: bool = False) -> DataFrame:
@@ -22,21 +23,31 @@ def unfinished(instruments: DataFrame) -> DataFrame:
     return instruments.where("NOT is_complete AND is_active IS NOT NULL")
 
 
-def with_new_listings(instruments: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add the listed instruments that aren't known yet, marked ``inserted``. Known rows stay as they are."""
-    new = listed.join(instruments, "instrument_id", "left_anti").selectExpr(
-        *EXCHANGE_FIELDS.names, "CAST(NULL AS TIMESTAMP_NTZ) AS not_found", "false AS is_complete"
-    )
-    return instruments.withColumn("inserted", F.lit(0)).unionByName(new.withColumn("inserted", F.lit(1)))
+def new_instruments(instruments: DataFrame, listed: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """The listed instruments that aren't known yet, with a column for each of these keys of their ``extras``."""
+    own = F.lit(None).cast(TIME).alias("not_found"), F.lit(False).alias("is_complete")
+    extras = (F.col("extras")[F.lit(name)].alias(name) for name in extra_fields)
+    unknown = listed.join(instruments.select("instrument_id"), "instrument_id", "left_anti")
+    return unknown.select(*EXCHANGE_FIELDS.names, *own, *extras)
 
 
-def with_listed_terms(instruments: DataFrame, listed: DataFrame) -> DataFrame:
-    """Take all exchange fields of the listed instruments, known or new. The collector's own two stay."""
-    marks = instruments.selectExpr("instrument_id", "not_found", "is_complete", "true AS is_known")
-    relisted = listed.join(marks, "instrument_id", "left").selectExpr(
-        *EXCHANGE_FIELDS.names, "not_found", "IF(is_known, is_complete, false) AS is_complete"
+def relisted(instruments: DataFrame, listed: DataFrame) -> DataFrame:
+    """The listed instruments that are new or have other exchange fields than stored. The collector's own two stay."""
+    terms = f"struct({', '.join(EXCHANGE_FIELDS.names)})"
+    known = instruments.selectExpr("instrument_id", "not_found", "is_complete", f"{terms} AS stored")
+    return (
+        listed.join(known, "instrument_id", "left")
+        .where(f"NOT stored <=> {terms}")
+        .selectExpr(*EXCHANGE_FIELDS.names, "not_found", "IF(stored IS NULL, false, is_complete) AS is_complete")
     )
-    return instruments.join(listed, "instrument_id", "left_anti").unionByName(relisted)
+
+
+def changed_flags(instruments: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The id and the new flags of just those instruments whose flags ``change`` alters."""
+    flags = "is_active", "is_complete", "not_found"
+    terms = "instrument_id", "instrument_name", "expiration_timestamp"
+    changed = change(instruments.select(*terms, *flags, F.struct(*flags).alias("before")))
+    return changed.where(~F.struct(*flags).eqNullSafe(F.col("before"))).select("instrument_id", *flags)
 
 
 def with_current_status(instruments: DataFrame, marks: DataFrame, as_of: date) -> DataFrame:

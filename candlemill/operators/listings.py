@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ _IDENTIFIED = f"{_ID} IS NOT NULL AND {_NAME} IS NOT NULL"
 
 
 class SchemaDrift(ValueError):
-    """The exchange stopped sending a field that the instruments table has."""
+    """The exchange's listings no longer fit the instruments table."""
 
 
 def read_listings(landed: DataFrame) -> DataFrame:
@@ -59,9 +61,15 @@ def listed_records(listings: DataFrame, with_extras: bool = False) -> DataFrame:
     return _elements(listings).where(_IDENTIFIED).selectExpr(*FETCH_ORDER, "expired", *typed)
 
 
-def latest_records(listings: DataFrame) -> DataFrame:
+def latest_records(listings: DataFrame, with_extras: bool = False) -> DataFrame:
     """Each instrument as it was last listed."""
-    return last_per_key(listed_records(listings), ["instrument_id"], FETCH_ORDER)
+    return last_per_key(listed_records(listings, with_extras), ["instrument_id"], FETCH_ORDER)
+
+
+def listed_ids(listings: DataFrame) -> DataFrame:
+    """Each response's columns next to the ``instrument_id`` of each of its records that has an id and a name."""
+    ids = f"transform(filter(records, record -> {_IDENTIFIED}), record -> {_ID})"
+    return listings.selectExpr("*", f"explode({ids}) AS instrument_id")
 
 
 def catalogue(listings: DataFrame) -> DataFrame:
@@ -70,11 +78,17 @@ def catalogue(listings: DataFrame) -> DataFrame:
     return last_per_key(records, ["instrument_id"], FETCH_ORDER, responses=F.count_distinct("response_id"))
 
 
-def require_exchange_fields(listings: DataFrame) -> None:
-    """Raise SchemaDrift if there are records and some exchange field is in none of them."""
+def require_exchange_fields(listings: DataFrame, history: Callable[[], DataFrame] | None = None) -> None:
+    """Raise SchemaDrift if there are records and some exchange field is in none of them, nor in any of ``history()``.
+
+    Those earlier listings are searched only for a field that is missing, and only up to the first record that has it.
+    """
     checks = (f"max(map_contains_key(fields, '{name}')) AS {name}" for name in EXCHANGE_FIELDS.names)
     seen = _elements(listings).where(_IDENTIFIED).selectExpr(*checks).first().asDict()
     missing = [name for name, found in seen.items() if found is False]
+    if missing and history:
+        earlier = _elements(history()).where(_IDENTIFIED)
+        missing = [name for name in missing if earlier.where(F.map_contains_key("fields", name)).isEmpty()]
     if missing:
         raise SchemaDrift(f"no listed instrument has the field(s) {', '.join(missing)}")
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from candlemill.functions.keys import option_data_id, price_index_of_option
 from candlemill.functions.payloads import evaluate_once, read_json, timestamp_sql
 from candlemill.operators.ordering import with_running
-from candlemill.operators.responses import as_rejects, once_each
+from candlemill.operators.responses import as_rejects, once_each, with_time_bounds
 from candlemill.schemas import NUMBER, OHLCV, TEXT, record
 
 OPTIONS_EXCHANGE = "optvenue"
@@ -40,7 +40,12 @@ def read_responses(raw_candles: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.expr(_REASON)).withColumn("detail", F.expr(_DETAIL))
 
 
-def _positions(responses: DataFrame) -> DataFrame:
+def read_timed_responses(raw_candles: DataFrame) -> DataFrame:
+    """``read_responses`` with the time of each response's first and last candle."""
+    return with_time_bounds(read_responses(raw_candles), "body.ticks")
+
+
+def _positions(responses: DataFrame, *carried: str) -> DataFrame:
     ticks = responses.where("reason IS NULL").selectExpr("*", "posexplode(body.ticks) AS (place, tick)")
     return ticks.selectExpr(
         "response_id",
@@ -50,12 +55,13 @@ def _positions(responses: DataFrame) -> DataFrame:
         "instrument_name",
         f"{timestamp_sql('tick')} AS timestamp",
         *(f"body.{name}[place] AS {name}" for name in OHLCV),
+        *carried,
     )
 
 
-def landed_candles(responses: DataFrame) -> DataFrame:
-    """One row per timed position of each loadable response. Candles that were fetched again all stay."""
-    return _positions(responses).where("timestamp IS NOT NULL")
+def landed_candles(responses: DataFrame, *carried: str) -> DataFrame:
+    """One row per timed position of each loadable response, with its columns ``carried``. Repeated candles all stay."""
+    return _positions(responses, *carried).where("timestamp IS NOT NULL")
 
 
 def rejects(responses: DataFrame) -> DataFrame:

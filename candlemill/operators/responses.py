@@ -6,12 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from candlemill.functions.payloads import timestamp_sql
+
 
 def once_each(landed: DataFrame) -> DataFrame:
     """Drop the copies of responses that landed more than once, before anything is spent on parsing them."""
     return landed.dropDuplicates(["response_id"])
 
 
+def with_time_bounds(responses: DataFrame, millis: str) -> DataFrame:
+    """Add ``first_time`` and ``last_time`` of the SQL array ``millis``. Both are null if there is nothing to load."""
+    times = f"IF(reason IS NULL, transform({millis}, time -> {timestamp_sql('time')}), NULL) AS _times"
+    bounds = "array_min(_times) AS first_time", "array_max(_times) AS last_time"
+    return responses.selectExpr("*", times).selectExpr(*responses.columns, *bounds)
+
+
 def as_rejects(
     responses: DataFrame,
     request: Sequence[str],

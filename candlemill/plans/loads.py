@@ -2,21 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR
+from candlemill.jobs import database as database_jobs
 from candlemill.jobs import index_candles, lake, option_candles
+from candlemill.jobs.archive import BOUNDS, INDEX_PAGES, OPTION_RESPONSES, Source
 from candlemill.jobs.database import write_index_candles, write_options
 from candlemill.jobs.exports import export_candles
+from candlemill.operators import gaps
+from candlemill.operators.presence import presence
 from candlemill.plans.trial import RUN_TIME, trial_database, trial_store
-from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY
-from candlemill.session import materialize, scratch_folder
+from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY, SERIES, TEXT, record
+from candlemill.session import materialize, scratch_folder, together
+from candlemill.sources.compaction import merge_fragments
 from candlemill.sources.database import Database
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.layouts import INDEX_DATA, INSTRUMENTS, MARKET_DATA
+from candlemill.streaming.replay import moments_passed
+
+# What the owner of a candle table might demand of its rows.
+OWNER_RULES = (
+    'CONSTRAINT known_instrument FOREIGN KEY ("instrument_id") REFERENCES instruments ("instrument_id")',
+    'CONSTRAINT positive_close CHECK ("close" IS NOT NULL AND "close" > 0)',
+    'CONSTRAINT high_not_below_low CHECK ("high" >= "low")',
+    'CONSTRAINT volume_not_negative CHECK ("volume" >= 0)',
+)
+
+
+def response_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all candle responses and pages, and list each with the time it covers and where it is filed."""
+    data = Dataset(spark, data_dir)
+    store = trial_store(data)
+
+    def filed(source: Source) -> DataFrame:
+        source.feed(store, data[source.name], lambda _: None)
+        places = "p_fetched AS fetch_day", "p_last_day AS last_day", "p_reach AS reach_days"
+        return source.archive(store).read().selectExpr(f"'{source.name}' AS source", "response_id", *BOUNDS, *places)
+
+    return reduce(DataFrame.union, together(spark, partial(filed, OPTION_RESPONSES), partial(filed, INDEX_PAGES)))
 
 
 def load_option_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +96,20 @@ def repair_index_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.rows.select(*INDEX_KEY, "data_id", *OHLC)
 
 
+def reload_index_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload just the ranges of a gap report from landed pages, and show how much of each gap that fills."""
+    data = Dataset(spark, data_dir)
+    store, wanted = trial_store(data, INDEX_DATA), materialize(gaps.interior_gaps(data["index_data"]))
+    filled = index_candles.reload_ranges(store, data["raw_klines"], wanted).rows
+    left = gaps.missing_within(gaps.whole_minutes(wanted), presence(filled, SERIES)).groupBy(
+        *SERIES, F.col("range_start").alias("gap_start")
+    )
+    totals = left.agg(F.sum("missing_points").alias("points_left"), F.count("*").alias("gaps_left"))
+    return wanted.join(totals, [*SERIES, "gap_start"], "left").fillna(0).selectExpr(
+        *SERIES, "gap_start", "gap_end", "missing_points", "missing_points - points_left AS filled", "gaps_left"
+    )
+
+
 def upsert_revised_index_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest landed version of each index candle into the store."""
     data = Dataset(spark, data_dir)
@@ -100,6 +143,20 @@ def write_option_database(spark: SparkSession, data_dir: str, database: Database
         return materialize(write_options(data["instruments"], data["market_data"], target))
 
 
+def load_database_with_refusals(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Load option candles into a table with rules of its own, and account for the rows that it refuses.
+
+    A database that has no ``market_data`` yet gets one with ``OWNER_RULES``, and the ids of the instruments.
+    """
+    data = Dataset(spark, data_dir)
+    with trial_database(spark, database) as target:
+        if database_jobs.MARKET_DATA.name not in target.table_names():
+            ids = replace(database_jobs.INSTRUMENTS, schema=record(instrument_id=TEXT))
+            target.insert_new(ids, data["instruments"])
+            target.create(database_jobs.MARKET_DATA, *OWNER_RULES)
+        return materialize(database_jobs.account_for_refusals(data["market_data"], target, trial_store(data)))
+
+
 def _exported_series(files: dict[str, DataFrame]) -> DataFrame:
     values = ["exchange", "timestamp", "close"]
     options = files[MARKET_DATA.name].selectExpr("'option' AS source", "instrument_id AS series", *values)
@@ -142,6 +199,28 @@ def compact_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.compact(trial_store(Dataset(spark, data_dir), MARKET_DATA))
 
 
+def merge_index_fragments(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, loads: int = 4, every: timedelta = HOUR
+) -> DataFrame:
+    """Store the index candles, the last hours in a load each, and show per day what size-tiered compaction merges."""
+    data = Dataset(spark, data_dir)
+    table = trial_store(data).index_data
+    load = moments_passed("timestamp", [run_time - every * back for back in range(1, loads + 1)])
+    for number in range(loads + 1):
+        table.append(data["index_data"].where(load == number))
+    before = table.read(with_file=True).selectExpr("p_day AS day", "file", "false AS is_after")
+    merge_fragments(table)
+    rows = before.union(table.read(with_file=True).selectExpr("p_day", "file", "true"))
+    files = rows.groupBy("day", "file").agg(F.expr("count_if(NOT is_after) AS had"), F.expr("count_if(is_after) AS has"))
+    return files.groupBy("day").agg(
+        F.expr("sum(had) AS rows_before"),
+        F.expr("sum(has) AS rows_after"),
+        F.expr("count_if(had > 0) AS files_before"),
+        F.expr("count_if(has > 0) AS files_after"),
+        F.expr("sum(IF(had = 0, has, 0)) AS rows_rewritten"),
+    )
+
+
 def repair_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move option candles filed under a three-letter guess to their instrument's true price index."""
     data = Dataset(spark, data_dir)

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import DAY
-from candlemill.models import anomalies, forwards, garch, hedging, implied, liquidity, price_range, surface
+from candlemill.models import anomalies, forwards, garch, hedging, implied, liquidity, price_range, risk, surface
+from candlemill.operators.snapshots import greeks
 from candlemill.plans.trial import RUN_TIME
 from candlemill.schemas import OPTION_KEY
 from candlemill.sources.dataset import Dataset
@@ -48,6 +49,15 @@ def backtest_delta_hedge(spark: SparkSession, data_dir: str, run_time: datetime
     )
 
 
+def option_value_at_risk(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, one_in: int = 20
+) -> DataFrame:
+    """Each unexpired option's one-hour value at risk and expected shortfall, under its underlying's past moves."""
+    data = Dataset(spark, data_dir)
+    priced = greeks(data["instruments"], data["index_prices"], data["volatility_history"], run_time)
+    return risk.value_at_risk(priced, data["instruments"], data["index_data"], one_in)
+
+
 def fit_index_garch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A conditional volatility model of each index series, with its forecast for the next day."""
     return garch.fit_garch(Dataset(spark, data_dir)["index_data"])

@@ -14,6 +14,8 @@ TIME = T.TimestampNTZType()
 SERIES = ["index_name", "exchange"]
 INDEX_KEY = [*SERIES, "timestamp"]
 OPTION_KEY = ["instrument_id", "timestamp"]
+# The first and the last moment of a stretch of time.
+RANGE = ["range_start", "range_end"]
 OHLC = ["open", "high", "low", "close"]
 OHLCV = [*OHLC, "volume"]
 
@@ -27,6 +29,11 @@ def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark SQL takes it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 PRICES = record(open=NUMBER, high=NUMBER, low=NUMBER, close=NUMBER)
 
 # What the options exchange says about an instrument.

@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.schemas import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make the jobs cheaper.
@@ -61,7 +63,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 

@@ -1,55 +1,72 @@
-"""Keyed tables in a relational database, reached through JDBC."""
+"""Keyed tables in a relational database, reached through JDBC.
+
+Tasks write rows to a staging table, and the database itself moves over those whose key it lacks, so no stored key is
+read back. It takes or refuses a statement as a whole. A refused stretch of rows is therefore split until the rows that
+it objects to stand alone, and all others go in. The application only sends row numbers for that, never rows.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from candlemill.schemas import FLAG, LONG, NUMBER, TEXT, TIME
-from candlemill.session import is_local
+from candlemill.operators.ordering import with_position
+from candlemill.schemas import FLAG, LONG, NUMBER, TEXT, TIME, quoted, record
+from candlemill.session import is_local, materialize, together
 
 _SQL_TYPES = {NUMBER: "DOUBLE PRECISION", LONG: "BIGINT", FLAG: "BOOLEAN", TIME: "TIMESTAMP"}
-_TIME = '"timestamp"'
 # Other filters stay in Spark, where text compares exactly whatever the database's collation.
 _READ = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
 _WRITE = {"batchsize": "10000", "isolationLevel": "READ_COMMITTED"}
 _WRITE_ATTEMPTS = 3
+# The SQLSTATE classes that blame a row: bad data, a broken constraint or check option, and errors raised by triggers.
+_REFUSALS = ("22", "23", "27", "38", "44", "45", "P0")
+_SPLIT_INTO = 4
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with a primary key, and further columns that are always ``filled`` with short text.
-
-    For candles, ``during`` is the first and last timestamp that a job is concerned with.
-    """
+    """A table with a primary key. For candles, ``during`` is the first and last timestamp that a job looks at."""
 
     name: str
     schema: StructType
     key: Sequence[str]
-    filled: Sequence[str] = ()
     during: tuple[datetime, datetime] | None = None
 
 
+@dataclass(frozen=True)
+class Insertion:
+    """How many rows went in. ``refused`` has each ``row`` that was refused with the ``reason``, if there are any."""
+
+    inserted: int
+    refused: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with its ``properties`` (user, password, ...). ``connections`` bounds the load on it.
 
-    ``text_length`` is the size of the VARCHAR that keys and short text get; other text is of unlimited length. The
-    database refuses a value that is too long for its column, and never cuts it.
+    In tables that are created here, text in a key is a VARCHAR of ``key_length`` and all other text is unlimited,
+    whatever the first rows are like. One statement moves up to ``statement_rows`` rows. Columns match by name,
+    whatever their case in the database.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_length: int = 32_000
+    key_length: int = 32_000
+    statement_rows: int = 256
 
     @classmethod
     @contextmanager
@@ -68,6 +85,11 @@ class Database:
             with suppress(Py4JJavaError):
                 java.sql.DriverManager.getConnection(f"{url};drop=true")
 
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        with self._connect() as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def table_names(self) -> list[str]:
         """The names of all tables, in lower case."""
         with self._connect() as connection:
@@ -76,82 +98,209 @@ class Database:
                 names.append(found.getString("TABLE_NAME").lower())
             return sorted(names)
 
-    def create(self, table: KeyedTable) -> bool:
-        """Create the table unless it exists, and tell whether it is new."""
+    def columns(self, table: KeyedTable) -> dict[str, str]:
+        """The columns that the table has in the database: their names in lower case, and how SQL refers to them."""
+        with self._connect() as connection:
+            described = connection.prepareStatement(f"SELECT * FROM {table.name}").getMetaData()
+            names = [described.getColumnName(place + 1) for place in range(described.getColumnCount())]
+        return {name.lower(): _identifier(name) for name in names}
+
+    def create(self, table: KeyedTable, *constraints: str) -> bool:
+        """Create the table, with any further ``constraints`` in SQL, unless it exists. Tells whether it is new."""
         if table.name in self.table_names():
             return False
-        with self._connect() as connection:
-            columns = ", ".join(self._column(table, column) for column in table.schema)
-            key = _quoted(table.key)
-            connection.createStatement().executeUpdate(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
-            return True
+        columns = (self._column(column, column.name in table.key) for column in table.schema)
+        key = f"CONSTRAINT {table.name}_key PRIMARY KEY ({', '.join(map(_identifier, table.key))})"
+        self.execute(f"CREATE TABLE {table.name} ({', '.join([*columns, key, *constraints])})")
+        return True
+
+    def widen(self, table: KeyedTable, names: Sequence[str]) -> KeyedTable:
+        """Add those of these text columns that the table lacks, and return the table with all of them."""
+        for name in sorted(set(names) - self.columns(table).keys()):
+            self.execute(f"ALTER TABLE {table.name} ADD COLUMN {self._column(StructField(name, TEXT), False)}")
+        return replace(table, schema=record(table.schema, **dict.fromkeys(names, TEXT)))
 
     def read(self, table: KeyedTable) -> DataFrame:
         """The table's rows. Those ``during`` a stretch of time are read in one slice per connection."""
-        slices = None
+        names, own, slices = table.schema.names, self.columns(table), None
         if table.during:
-            first, last = table.during
+            (first, last), time = table.during, f"c{names.index('timestamp')}"
             starts = sorted({first + (last - first) * place / self.connections for place in range(self.connections)})
             ends = [*(f"< '{start}'" for start in starts[1:]), f"<= '{last}'"]
-            slices = [f"{_TIME} >= '{start}' AND {_TIME} {end}" for start, end in zip(starts, ends)]
-        return self.spark.read.jdbc(self.url, table.name, predicates=slices, properties={**self.properties, **_READ})
+            slices = [f"{time} >= '{start}' AND {time} {end}" for start, end in zip(starts, ends)]
+        return self._select({name: own[name] for name in names}, table.name, slices)
 
     def spanned(self, table: KeyedTable) -> KeyedTable:
         """A table of candles, ``during`` the whole stretch of time that it holds."""
-        first, last = self._query(f"SELECT MIN({_TIME}) AS earliest, MAX({_TIME}) AS latest FROM {table.name}").first()
+        time = self.columns(table)["timestamp"]
+        first, last = self._select({"first": f"MIN({time})", "last": f"MAX({time})"}, table.name).first()
         return replace(table, during=(first, last) if first else None)
 
     def latest(self, table: KeyedTable) -> DataFrame:
         """The key of each series' latest candle. The database aggregates, so no candle leaves it."""
-        series = _quoted(name for name in table.key if name != "timestamp")
-        return self._query(f"SELECT {series}, MAX({_TIME}) AS {_TIME} FROM {table.name} GROUP BY {series}")
+        own = self.columns(table)
+        series = {name: own[name] for name in table.key if name != "timestamp"}
+        grouped = f"{table.name} GROUP BY {', '.join(series.values())}"
+        return self._select(series | {"timestamp": f"MAX({own['timestamp']})"}, grouped)
 
     def update(self, table: KeyedTable, changes: DataFrame) -> None:
-        """Give the rows with the keys of ``changes`` its other columns, all in one statement.
+        """Give the rows with the keys of ``changes`` its other columns, all in one statement."""
+        own = self.columns(table)
+        with self._staged(changes, table.key) as staging:
+            same_key = " AND ".join(f"changed.{_identifier(name)} = {table.name}.{own[name]}" for name in table.key)
+            match = f"FROM {staging.name} changed WHERE {same_key}"
+            others = changes.drop(*table.key).columns
+            values = ", ".join(f"{own[name]} = (SELECT changed.{_identifier(name)} {match})" for name in others)
+            self.execute(f"UPDATE {table.name} SET {values} WHERE EXISTS (SELECT 1 {match})")
+
+    def insert_new(self, table: KeyedTable, rows: DataFrame) -> Insertion:
+        """Insert the rows whose key the table lacks. A table that exists keeps its definition and its own rules.
 
-        Tasks write the changes to a staging table of this call's own, which is dropped afterwards.
+        A row that the database refuses takes no other row with it. A row whose key is there already is neither
+        inserted nor refused, so a write that is made again doubles nothing.
         """
-        staging = KeyedTable(f"changes_{uuid.uuid4().hex}", changes.schema, table.key)
-        same_key = " AND ".join(f'changed."{name}" = {table.name}."{name}"' for name in table.key)
-        match = f"FROM {staging.name} changed WHERE {same_key}"
-        values = ", ".join(f'"{name}" = (SELECT changed."{name}" {match})' for name in changes.drop(*table.key).columns)
-        self.create(staging)
+        rows = rows.select(*map(quoted, table.schema.names))
+        if not self.create(table):
+            return self._insert_absent(table, rows)
+        # A new table has neither rows nor rules, so tasks can write to it straight away.
+        try:
+            self._write(table, rows)
+            refused = None
+        except Py4JJavaError:
+            refused = self._insert_absent(table, rows).refused
+        return Insertion(self._select({"rows": "COUNT(*)"}, table.name).first()[0], refused)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _insert_absent(self, table: KeyedTable, rows: DataFrame) -> Insertion:
+        places = {name: f"c{place}" for place, name in enumerate(table.schema.names)}
+        key = [places[name] for name in table.key]
+        numbered = with_position(rows.toDF(*places.values()), list(map(F.col, key)), "serial")
+        flaws = (self._flaw(column, F.col(places[column.name]), column.name in table.key) for column in table.schema)
+        numbered = numbered.withColumn("flaw", F.coalesce(*flaws))
+        total, flawed = numbered.agg(F.count("*"), F.count("flaw")).first()
+        if not total:
+            return Insertion(0)
+        cuts = [1 + total * place // self.connections for place in range(self.connections + 1)]
+        shares = [range(start, end) for start, end in pairwise(cuts) if start < end]
+        with (
+            self._staged(numbered.where("flaw IS NULL").drop("flaw"), ["serial", *key]) as staging,
+            self._scratch(record(serial=LONG, reason=TEXT), ["serial"]) as reasons,
+        ):
+            move = self._move_statement(table, staging, places)
+            counts = together(self.spark, *(partial(self._move, move, reasons, share) for share in shares))
+            inserted, refused = map(sum, zip(*counts))
+            if not refused and not flawed:
+                return Insertion(inserted)
+            slices = [f"c0 BETWEEN {share[0]} AND {share[-1]}" for share in shares]
+            judged = numbered.join(self._select(self.columns(reasons), reasons.name, slices), "serial", "left")
+            row = F.struct(*(F.col(place).alias(name) for name, place in places.items()))
+            judged = judged.select(row.alias("row"), F.coalesce("flaw", "reason").alias("reason"))
+            return Insertion(inserted, materialize(judged.where("reason IS NOT NULL")))
+
+    def _flaw(self, column: StructField, value: Column, is_key: bool) -> Column:
+        """Why not even a staging table could hold a value; null if it can."""
+        reason = F.when(value.isNull() & F.lit(is_key), f"{column.name} is null in a key")
+        if column.dataType == TEXT and is_key:
+            units = F.octet_length(F.encode(value, "UTF-16BE")) / 2 if self._is_derby else F.length(value)
+            reason = reason.when(units > self.key_length, f"{column.name} is too long for a key")
+        if column.dataType == TEXT and self.url.startswith("jdbc:postgresql:"):
+            reason = reason.when(value.contains("\0"), f"{column.name} has a zero character")
+        if column.dataType == NUMBER and self._is_derby:
+            reason = reason.when(F.isnan(value - value), f"{column.name} is not a finite number")
+        return reason
+
+    def _move_statement(self, table: KeyedTable, staging: KeyedTable, places: Mapping[str, str]) -> str:
+        """SQL that inserts the staged rows between two serial numbers, but for those whose key is stored."""
+        own, offered = self.columns(table), {name: f"offered.{_identifier(place)}" for name, place in places.items()}
+        same_key = " AND ".join(f"stored.{own[name]} = {offered[name]}" for name in table.key)
+        # Derby plans without the parameters' values, and would scan both tables for every statement.
+        by_serial, by_key = (
+            f"--DERBY-PROPERTIES {hint}\n" if self._is_derby else ""
+            for hint in (f"constraint={staging.name}_key", "joinStrategy=NESTEDLOOP")
+        )
+        return (
+            f"INSERT INTO {table.name} ({', '.join(own[name] for name in places)}) "
+            f"SELECT {', '.join(offered.values())} FROM {staging.name} offered {by_serial}"
+            f'WHERE offered."serial" BETWEEN ? AND ? '
+            f"AND NOT EXISTS (SELECT 1 FROM {table.name} stored {by_key}WHERE {same_key})"
+        )
+
+    def _move(self, statement: str, reasons: KeyedTable, serials: range) -> tuple[int, int]:
+        """Move these staged rows, noting in ``reasons`` why any is refused. Counts the inserted and the refused."""
+        inserted = refused = 0
         with self._connect() as connection:
-            statement = connection.createStatement()
-            try:
-                self.insert_new(staging, changes)
-                statement.executeUpdate(f"UPDATE {table.name} SET {values} WHERE EXISTS (SELECT 1 {match})")
-            finally:
-                statement.executeUpdate(f"DROP TABLE {staging.name}")
-
-    def insert_new(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Insert those of ``rows``, which have distinct keys, that the table lacks. Columns match by name.
-
-        Each task inserts in one transaction. One that is run again after its commit, because its executor
-        was lost, is turned away by the key; the write then starts over with what is still missing.
+            move = connection.prepareStatement(statement)
+            note = connection.prepareStatement(f"INSERT INTO {reasons.name} VALUES (?, ?)")
+
+            def offer(rows: range) -> None:
+                nonlocal inserted, refused
+                move.setLong(1, rows[0])
+                move.setLong(2, rows[-1])
+                try:
+                    inserted += move.executeUpdate()
+                    return
+                except Py4JJavaError as error:
+                    objection = error.java_exception
+                    if not (objection.getSQLState() or "").startswith(_REFUSALS):
+                        raise
+                if len(rows) > 1:
+                    for part in _parts(rows, -(-len(rows) // _SPLIT_INTO)):
+                        offer(part)
+                else:
+                    note.setLong(1, rows[0])
+                    note.setString(2, objection.getMessage())
+                    refused += note.executeUpdate()
+
+            for stretch in _parts(serials, self.statement_rows):
+                offer(stretch)
+        return inserted, refused
+
+    @contextmanager
+    def _scratch(self, schema: StructType, key: Sequence[str]) -> Iterator[KeyedTable]:
+        """A table of this call's own, which is dropped afterwards."""
+        table = KeyedTable(f"staging_{uuid.uuid4().hex}", schema, key)
+        self.create(table)
+        try:
+            yield table
+        finally:
+            self.execute(f"DROP TABLE {table.name}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[KeyedTable]:
+        """A scratch table with these rows.
+
+        A task that is run again after its commit, because its executor was lost, is turned away by the key. The write
+        then starts over on a new table.
         """
-        is_empty = self.create(table)
-        options = {**self.properties, **_WRITE}
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
-            missing = rows if is_empty else rows.join(self.read(table), list(table.key), "left_anti")
-            # Writers that each fill their own range of the key don't fight over index pages.
-            ordered = missing.repartitionByRange(self.connections, *table.key).sortWithinPartitions(*table.key)
-            try:
-                return ordered.select(*table.schema.names).write.jdbc(self.url, table.name, "append", options)
-            except Py4JJavaError:
-                if not attempts_left:
+            with self._scratch(rows.schema, key) as table:
+                try:
+                    self._write(table, rows)
+                except Py4JJavaError:
+                    if attempts_left:
+                        continue
                     raise
-                is_empty = False
+                yield table
+                return
+
+    def _write(self, table: KeyedTable, rows: DataFrame) -> None:
+        # Writers that each fill their own range of the key don't fight over index pages.
+        ordered = rows.repartitionByRange(self.connections, *table.key).sortWithinPartitions(*table.key)
+        ordered.write.jdbc(self.url, table.name, "append", {**self.properties, **_WRITE})
 
-    def _query(self, statement: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties={**self.properties, **_READ})
+    def _select(self, values: Mapping[str, str], source: str, slices: list[str] | None = None) -> DataFrame:
+        """Named SQL ``values`` from ``source``. The conditions of ``slices`` know them as c0, c1 and so on."""
+        listed = ", ".join(f"{value} AS c{place}" for place, value in enumerate(values.values()))
+        query, properties = f"(SELECT {listed} FROM {source}) answer", {**self.properties, **_READ}
+        return self.spark.read.jdbc(self.url, query, predicates=slices, properties=properties).toDF(*values)
 
-    def _column(self, table: KeyedTable, column: StructField) -> str:
-        if column.name in (*table.key, *table.filled):
-            types = _SQL_TYPES | {TEXT: f"VARCHAR({self.text_length})"}
-            return f'"{column.name}" {types[column.dataType]} NOT NULL'
-        types = _SQL_TYPES | {TEXT: "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"}
-        return f'"{column.name}" {types[column.dataType]}'
+    def _column(self, column: StructField, is_key: bool) -> str:
+        text = f"VARCHAR({self.key_length})" if is_key else "CLOB" if self._is_derby else "TEXT"
+        kind = (_SQL_TYPES | {TEXT: text})[column.dataType]
+        return f"{_identifier(column.name)} {kind}{' NOT NULL' if is_key else ''}"
 
     @contextmanager
     def _connect(self) -> Iterator:
@@ -163,5 +312,9 @@ class Database:
             yield connection
 
 
-def _quoted(names: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
+def _identifier(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _parts(whole: range, size: int) -> Iterator[range]:
+    return (whole[start : start + size] for start in range(0, len(whole), size))

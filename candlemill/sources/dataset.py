@@ -62,17 +62,17 @@ class Dataset:
         stored = self._stored(table)
         return stored.locations() if stored else [self.path(table)]
 
-    def stream(self, table: str, max_files: int | None = None) -> DataFrame:
-        """The table as a stream of the files that land in its folder.
+    def stream(self, table: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+        """The table as a ``file_stream`` of the files that land in its folder.
 
         A store's table streams all rows that were ever written to it, so those that are rewritten come again.
         """
         holders, is_plain = self._holders(table)
-        parts = [file_stream(self.spark, self.path(table), TABLES[table], max_files)] if is_plain else []
+        parts = [file_stream(self.spark, self.path(table), TABLES[table], max_files, max_bytes)] if is_plain else []
         for stored, condition in holders:
             # Only as a pattern may a streamed path be a single file.
             for path in (*(f"{each[:-1]}[{each[-1]}]" for each in stored.version(1).adopted), stored.folder.path):
-                files = file_stream(self.spark, path, stored.layout.schema, max_files)
+                files = file_stream(self.spark, path, stored.layout.schema, max_files, max_bytes)
                 parts.append(stored.layout.conform(files).where(condition))
         return _stacked(parts, table)
 
@@ -97,10 +97,18 @@ class Dataset:
         return parts
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder or below it, oldest first and up to ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder or below it, oldest first.
+
+    A batch takes up to ``max_files`` of them, or as many as fit in ``max_bytes``. A larger file is a batch of its own.
+    """
+    if max_files and max_bytes:
+        raise ValueError("bound a batch either by files or by bytes")
+    bounds = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
+    reader = spark.readStream.schema(schema).options(**{name: bound for name, bound in bounds.items() if bound})
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def _stacked(parts: list[DataFrame], table: str) -> DataFrame:

@@ -1,15 +1,23 @@
-"""Small control files (versions, logs, progress notes) on any file system that Spark can reach."""
+"""Small control files (versions, logs, progress notes), and lists of data files, wherever Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CAN_APPEND = "fs.capability.paths.append"
 
 
+def data_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """The path, bytes and time ``modified`` of each file that is in or below these folders now. None is opened."""
+    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    return files.selectExpr(
+        "path", "_metadata.file_size AS bytes", "unix_micros(_metadata.file_modification_time) AS modified"
+    )
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 

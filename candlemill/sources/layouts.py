@@ -11,7 +11,9 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from candlemill import schemas
 from candlemill.functions.intervals import check_interval
-from candlemill.schemas import INT, SERIES, TEXT, record
+from candlemill.schemas import INT, SERIES, TEXT, quoted, record
+
+INSTRUMENT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,8 @@ class Layout:
     """A table's name and columns, and how its rows are filed.
 
     ``partitions`` gives each partition column's type and the SQL that derives it. Rows that agree in the SQL
-    expressions of ``clustering`` go to the same files. Files are sorted by these and then by ``order``.
+    expressions of ``clustering`` go to the same files. Files are sorted by these and then by ``order``. ``added``
+    names the text columns that a table has gained since it was declared; they are null where rows lack them.
     """
 
     name: str
@@ -27,12 +30,23 @@ class Layout:
     partitions: Mapping[str, tuple[DataType, str]] = field(default_factory=dict)
     order: Sequence[str] = ()
     clustering: Sequence[str] = ()
+    added: Sequence[str] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        """The quoted names of all columns but those of the partitions."""
+        return [quoted(name) for name in (*self.schema.names, *self.added)]
+
+    @property
+    def filing(self) -> list[str]:
+        """The SQL of the partition columns."""
+        return [f"{sql} AS {name}" for name, (_, sql) in self.partitions.items()]
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Pick the table's columns by name and derive its partition columns."""
         columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
-        derived = [f"{sql} AS {name}" for name, (_, sql) in self.partitions.items()]
-        return rows.selectExpr(*columns, *derived, *extra)
+        added = [f"string({quoted(name) if name in rows.columns else 'NULL'}) AS {quoted(name)}" for name in self.added]
+        return rows.selectExpr(*columns, *added, *self.filing, *extra)
 
     def arrange(self, rows: DataFrame, *extra: str) -> DataFrame:
         """``conform`` rows, and deal and sort them for writing."""
@@ -44,7 +58,8 @@ class Layout:
 
     @property
     def stored_schema(self) -> StructType:
-        return record(self.schema, **{name: kind for name, (kind, _) in self.partitions.items()})
+        partitions = {name: kind for name, (kind, _) in self.partitions.items()}
+        return record(self.schema, **dict.fromkeys(self.added, TEXT), **partitions)
 
 
 def daily_layout(name: str, schema: StructType, time: str, order: Sequence[str] = ()) -> Layout:
@@ -65,7 +80,12 @@ def index_layout(interval: str) -> Layout:
     return yearly_layout(f"index_data{suffix}", schemas.INDEX_DATA)
 
 
-INSTRUMENTS = Layout("instruments", schemas.INSTRUMENTS)
+def bucket_layout(name: str, schema: StructType) -> Layout:
+    """Partitioned by a hash of instrument_id, so that a change to one instrument rewrites only its bucket."""
+    return Layout(name, schema, {"p_bucket": (INT, f"pmod(hash(instrument_id), {INSTRUMENT_BUCKETS})")})
+
+
+INSTRUMENTS = bucket_layout("instruments", schemas.INSTRUMENTS)
 
 # index_name is null for options. It names the series of the index candles that lake mode keeps here too.
 MARKET_DATA = Layout(

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, time
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, day_of, moment
+from candlemill.functions.times import MINUTE, day_of, moment
+
+Stretch = tuple[datetime, datetime]
 
 _YEAR_COLUMNS = ("year", "p_year")
 _DAY_COLUMN = "p_day"
@@ -40,7 +42,8 @@ def on_days(stored: DataFrame, days: Iterable[date], column: str = "timestamp")
         stored = stored.where(F.col(name).isin(sorted({day.year for day in days})))
     day = _DAY_COLUMN if _DAY_COLUMN in stored.columns else f"date({column})"
     listed = ", ".join(f"DATE '{each}'" for each in days)
-    stretches = (F.col(column).between(moment(first), moment(last)) for first, last in _stretches(days))
+    whole_days = [(datetime.combine(each, time.min), datetime.combine(each, time.max)) for each in days]
+    stretches = (F.col(column).between(moment(first), moment(last)) for first, last in _stretches(whole_days))
     return stored.where(f"{day} IN ({listed})").where(reduce(or_, stretches))
 
 
@@ -54,9 +57,27 @@ def around(stored: DataFrame, offered: DataFrame, column: str = "timestamp") ->
     return on_days(stored, days_of(offered, column), column)
 
 
-def _stretches(days: list[date]) -> list[tuple[datetime, datetime]]:
-    """Stretches of time that cover the sorted days, cut at the longest pauses between them."""
-    pauses = sorted(((after - before, before, after) for before, after in pairwise(days)), reverse=True)
-    cuts = sorted((before, after) for length, before, after in pauses[: _MAX_STRETCHES - 1] if length > DAY)
-    firsts, lasts = [days[0], *(after for _, after in cuts)], [*(before for before, _ in cuts), days[-1]]
-    return [(datetime.combine(first, time.min), datetime.combine(last, time.max)) for first, last in zip(firsts, lasts)]
+def near(stored: DataFrame, ranges: DataFrame, column: str = "timestamp") -> DataFrame:
+    """At least the stored rows that lie in any (range_start, range_end). Partitions far from them aren't read."""
+    stretches = [(moment(first), moment(last)) for first, last in stretches_of(ranges)]
+    parts = {column: lambda time: time, _DAY_COLUMN: day_of, **dict.fromkeys(_YEAR_COLUMNS, F.year)}
+    for name in sorted(parts.keys() & stored.columns):
+        inside = (F.col(name).between(parts[name](first), parts[name](last)) for first, last in stretches)
+        stored = stored.where(reduce(or_, inside, F.lit(False)))
+    return stored
+
+
+def stretches_of(ranges: DataFrame) -> list[Stretch]:
+    """A few stretches of time that cover all rows (range_start, range_end). One row for each day is collected."""
+    daily = ranges.groupBy(day_of("range_start")).agg(F.min("range_start"), F.max("range_end"))
+    return _stretches(sorted((first, last) for _, first, last in daily.collect()))
+
+
+def _stretches(spans: list[Stretch]) -> list[Stretch]:
+    """Stretches of time that cover the sorted spans, cut at the longest pauses between them."""
+    if not spans:
+        return []
+    starts, reached = [first for first, _ in spans], list(accumulate((last for _, last in spans), max))
+    pauses = sorted(((after - before, before, after) for before, after in zip(reached, starts[1:])), reverse=True)
+    cuts = sorted((before, after) for length, before, after in pauses[: _MAX_STRETCHES - 1] if length > MINUTE)
+    return list(zip([starts[0], *(after for _, after in cuts)], [*(before for before, _ in cuts), reached[-1]]))

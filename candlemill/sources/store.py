@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.schemas import INT, LONG, TEXT, TIME, record
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.layouts import INDEX_DATA, INDEX_ROWS, INSTRUMENTS, MARKET_DATA, Layout
-from candlemill.sources.table import Audit, Table
+from candlemill.sources.table import FILE_ROWS, Audit, Table
 
 # position is 0 where a whole response is set aside, else the place of one element in its payload.
 QUARANTINE = record(
@@ -20,17 +21,18 @@ class UnreadableTable(RuntimeError):
 
 
 class Store:
-    """All tables under one folder, on any file system that Spark can reach."""
+    """All tables under one folder, on any file system that Spark can reach. No file gets over ``file_rows``."""
 
-    def __init__(self, spark: SparkSession, path: str | None, audit: Audit | None = None):
+    def __init__(self, spark: SparkSession, path: str | None, audit: Audit | None = None, file_rows: int = FILE_ROWS):
         if not path:
             raise ValueError("an output path is required")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._audit = audit
+        self._file_rows = file_rows
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, self.path, layout, self._audit)
+        return Table(self.spark, self.path, layout, self._audit, self._file_rows)
 
     @property
     def instruments(self) -> Table:
@@ -58,7 +60,11 @@ class Store:
         """Quarantine the rejects that aren't there yet, and count them."""
         table = self.quarantine(source)
         if table.version().paths:
-            rejects = rejects.join(table.read(), ["response_id", "position"], "left_anti")
+            first, last = rejects.agg(F.min("response_id"), F.max("response_id")).first()
+            if first is None:
+                return 0
+            known = table.read().where(F.col("response_id").between(first, last))
+            rejects = rejects.join(known, ["response_id", "position"], "left_anti")
         return table.append(rejects).count
 
     def adopt(self, data: Dataset, *layouts: Layout) -> Store:

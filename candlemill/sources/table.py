@@ -18,13 +18,14 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.schemas import TEXT, record
-from candlemill.session import WRITE_OPTIONS, no_rows
+from candlemill.session import WRITE_OPTIONS, cached, no_rows
 from candlemill.sources.files import Folder
 from candlemill.sources.layouts import Layout
 from candlemill.sources.pruning import days_of, on_days
@@ -32,6 +33,9 @@ from candlemill.sources.pruning import days_of, on_days
 Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[str, DataFrame], None]
 
+# No file gets more rows than this, unless its store names another bound.
+FILE_ROWS = 5_000_000
+
 _BATCH = "batch="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,7 +44,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Version:
     """What a table consists of: its own folders, and adopted paths that it reads where they lie.
 
-    A folder is a whole write or one partition of it. ``moved`` names the partitions whose adopted rows are replaced.
+    A folder is a whole write or one partition of it. ``moved`` names the partitions whose adopted rows are replaced,
+    and ``columns`` those that were added to the layout's. A compaction has the rows of the version before it, at most
+    without their copies.
     """
 
     number: int = 0
@@ -48,13 +54,19 @@ class Version:
     adopted: list[str] = field(default_factory=list)
     moved: list[str] = field(default_factory=list)
     label: str | None = None
+    columns: list[str] = field(default_factory=list)
+    is_compaction: bool = False
 
     def extends(self, earlier: Version) -> bool:
-        """Whether rows have only been added since ``earlier``."""
+        """Whether folders have only been added since ``earlier``."""
         return (self.adopted, self.moved) == (earlier.adopted, earlier.moved) and set(earlier.paths) <= set(self.paths)
 
-    def followed_by(self, **changes: object) -> Version:
-        return replace(self, number=self.number + 1, **changes)
+    def followed_by(self, is_compaction: bool = False, **changes: object) -> Version:
+        return replace(self, number=self.number + 1, is_compaction=is_compaction, **changes)
+
+    def only(self, paths: Iterable[str]) -> Version:
+        """Just these folders, with the same columns."""
+        return Version(paths=sorted(paths), columns=self.columns)
 
 
 @dataclass
@@ -62,25 +74,36 @@ class Written:
     """The outcome of one write: how many rows, the totals that were asked for, and the rows themselves."""
 
     table: Table
-    paths: list[str]
+    part: Version = field(default_factory=Version)
     count: int = 0
     totals: Mapping[str, int] = field(default_factory=dict)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The written rows, read back from disk."""
-        return self.table.read(Version(paths=self.paths))
+        return self.table.read(self.part)
 
 
 class Table:
     """One table under ``root``. ``audit`` sees every write before it shows, and stops it by raising."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout, audit: Audit | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout, audit: Audit | None = None, file_rows: int = FILE_ROWS
+    ):
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, f"{root}/{layout.name}")
+        self.write_options = {**WRITE_OPTIONS, "maxRecordsPerFile": file_rows}
         self._audit = audit
 
+    @property
+    def fixed_names(self) -> list[str]:
+        """The names that no added column can have."""
+        return [*self.layout.stored_schema.names, _BATCH.removesuffix("=")]
+
+    def layout_at(self, version: Version) -> Layout:
+        return replace(self.layout, added=version.columns)
+
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. A table that was never written is at number 0."""
         if number is None and (thousands := self.folder.last_name("_versions/*")):
@@ -92,23 +115,35 @@ class Table:
     def read(self, version: Version | None = None, with_file: bool = False) -> DataFrame:
         """The rows, with partition columns and optionally their ``file``. A missing table is empty."""
         version = version or self.version()
-        schema, extra = self.layout.stored_schema, ["_metadata.file_path AS file"] if with_file else []
-        parts = []
+        layout, extra = self.layout_at(version), ["_metadata.file_path AS file"] if with_file else []
+        schema, parts = layout.stored_schema, []
         if version.adopted:
-            adopted = self.spark.read.schema(self.layout.schema).parquet(*version.adopted, recursiveFileLookup=True)
-            adopted = self.layout.conform(adopted, *extra)
+            adopted = self.spark.read.schema(layout.schema).parquet(*version.adopted, recursiveFileLookup=True)
+            adopted = layout.conform(adopted, *extra)
             parts.append(adopted.where(~self._partition().isin(version.moved)) if version.moved else adopted)
         if version.paths:
             reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
             own = reader.parquet(*(f"{self.folder.path}/{path}" for path in version.paths))
-            parts.append(own.selectExpr(*schema.names, *extra))
+            parts.append(own.selectExpr(*layout.columns, *layout.partitions, *extra))
         if not parts:
             return no_rows(self.spark, record(schema, file=TEXT) if with_file else schema)
         return reduce(DataFrame.union, parts)
 
-    def written_since(self, earlier: Version) -> DataFrame:
-        """The rows of the folders that were added after an earlier version."""
-        return self.read(Version(paths=sorted(set(self.version().paths) - set(earlier.paths))))
+    def written_since(self, earlier: Version, now: Version | None = None) -> DataFrame | None:
+        """The rows that were appended after an earlier version, from the folders that they came in.
+
+        Compactions in between don't matter. The answer is None if rows were replaced or those folders are gone.
+        """
+        now = now or self.version()
+        if now.extends(earlier):
+            return self.read(now.only(set(now.paths) - set(earlier.paths)))
+        paths = set()
+        for before, after in pairwise(map(self.version, range(earlier.number, now.number + 1))):
+            if not after.is_compaction:
+                if not after.extends(before):
+                    return None
+                paths |= set(after.paths) - set(before.paths)
+        return self.read(now.only(paths)) if all(map(self.folder.exists, paths)) else None
 
     def locations(self) -> list[str] | None:
         """The full paths that hold the rows, or None if they also hold rows that are replaced."""
@@ -137,24 +172,37 @@ class Table:
         """
         base = self.version()
         if label is not None and label == base.label:
-            return Written(self, [])
-        written = self._write(rows, totals)
+            return Written(self)
+        written = self._write(base, rows, totals)
         if written.count or not base.number:
-            self._publish(base.followed_by(paths=[*base.paths, *written.paths], label=label))
+            self._publish(base.followed_by(paths=[*base.paths, *written.part.paths], label=label))
         return written
 
-    def update(self, change: Transform, totals: Sequence[str] = ()) -> Written:
+    def update(self, change: Transform) -> Written:
         """Put ``change(rows)`` in place of all rows."""
         base = self.version()
-        return self._supersede(base, change(self.read(base)), base.label, totals)
+        return self._supersede(base, change(self.read(base)), base.label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Written:
         """Make ``rows`` the whole content."""
         return self._supersede(self.version(), rows, label)
 
     def compact(self) -> Written:
-        """Rewrite the table without copies, into one folder of few files."""
-        return self.update(lambda rows: rows.select(*self.layout.schema.names).distinct())
+        """Rewrite, without copies, the partitions that have copies or adopted rows. The others keep their files."""
+        base, folders = self.version(), []
+        columns = self.layout_at(base).columns
+        if base.paths:
+            alike = self.read(base.only(base.paths)).groupBy(*self.layout.partitions, F.xxhash64(*columns)).count()
+            adopted = self._partitions(self.read(replace(base, paths=[])))
+            folders = self._folders(base, self._partitions(alike.where("count > 1")) | adopted)
+        if not folders and not base.adopted:
+            return Written(self)
+        rows = self.read(replace(base, paths=folders)).select(*columns).distinct()
+        return self._exchange(base, folders, rows, adopted=[], moved=[], is_compaction=True)
+
+    def fold(self, base: Version, folders: Sequence[str]) -> Written:
+        """Put the rows of some of a version's ``partition_folders`` into one folder for each partition."""
+        return self._exchange(base, folders, self.read(base.only(folders)), is_compaction=True)
 
     def rewrite(self, affected: Transform, change: Transform) -> Written:
         """Put ``change(rows)`` in place of the rows of the partitions in which ``affected`` selects one.
@@ -163,21 +211,28 @@ class Table:
         and adds no row, the table keeps its version.
         """
         base = self.version()
-        partitions = {key for key, in affected(self.read(base)).select(self._partition()).distinct().collect()}
-        replaced, kept = [], []
-        for path in base.paths:
-            folders = self.partition_folders([path]) if partitions else []
-            own = [each for each in folders if _partition_of(each) in partitions]
-            replaced += own
-            kept += sorted(set(folders) - set(own)) if own else [path]
-        moved = sorted({*base.moved, *partitions}) if base.adopted else []
-        rows = self.read(Version(paths=replaced))
-        if moved != base.moved:
-            rows = rows.union(self.read(replace(base, paths=[])).where(self._partition().isin(partitions)))
-        written = self._write(change(rows))
-        if partitions or written.count or not base.number:
-            self._publish(base.followed_by(paths=[*kept, *written.paths], moved=moved))
-        return written
+        return self._rewrite(base, self._partitions(affected(self.read(base))), change)
+
+    def merge(self, changed: Transform, key: Sequence[str], columns: Sequence[str] = ()) -> int:
+        """Apply the new and changed rows that ``changed(rows)`` gives, and count them.
+
+        The partitions must follow from ``key``. Only those of these rows are rewritten, and without any nothing is
+        written. Columns that they lack keep their values. The text ``columns`` join the table in the same step.
+        """
+        stored, key = self.version(), list(key)
+        base = replace(stored, columns=list(dict.fromkeys([*stored.columns, *columns])))
+        with cached(changed(self.read(stored))) as changes:
+            counts = dict(changes.selectExpr(*self.layout.filing).groupBy(self._partition()).count().collect())
+
+            def change(rows: DataFrame) -> DataFrame:
+                completed = changes.join(rows.drop(*set(changes.columns) - set(key)), key, "left")
+                return rows.join(changes.select(*key), key, "left_anti").unionByName(completed)
+
+            if counts:
+                self._rewrite(base, set(counts), change)
+            elif base != stored or not base.number:
+                self._publish(base.followed_by())
+        return sum(counts.values())
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], resolve: Transform | None = None, time: str | None = None
@@ -190,7 +245,7 @@ class Table:
         key, rows = list(key), self.layout.conform(rows)
         days = days_of(rows, time) if time else None
         if days == []:
-            return Written(self, [])
+            return Written(self)
 
         def change(stored: DataFrame) -> DataFrame:
             if resolve:
@@ -212,29 +267,54 @@ class Table:
         if self.version().number:
             raise ValueError(f"{self.layout.name} already exists in {self.folder.path}")
 
-    def _supersede(self, base: Version, rows: DataFrame, label: str | None, totals: Sequence[str] = ()) -> Written:
-        written = self._write(rows, totals)
-        self._publish(Version(base.number + 1, written.paths, label=label))
+    def _supersede(self, base: Version, rows: DataFrame, label: str | None) -> Written:
+        written = self._write(base, rows)
+        self._publish(replace(written.part, number=base.number + 1, label=label))
+        return written
+
+    def _rewrite(self, base: Version, partitions: set[str], change: Transform) -> Written:
+        folders = self._folders(base, partitions)
+        moved = sorted({*base.moved, *partitions}) if base.adopted else []
+        rows = self.read(base.only(folders))
+        if moved != base.moved:
+            rows = rows.union(self.read(replace(base, paths=[])).where(self._partition().isin(partitions)))
+        return self._exchange(base, folders, change(rows), moved=moved)
+
+    def _exchange(self, base: Version, folders: Sequence[str], rows: DataFrame, **changes: object) -> Written:
+        """Put ``rows`` in place of these folders. A write that loses some of its partitions is spelled out."""
+        gone, split = set(folders), {folder.split("/")[0] for folder in folders}
+        spelled = [each for path in base.paths for each in (self.partition_folders([path]) if path in split else [path])]
+        written = self._write(base, rows)
+        after = base.followed_by(paths=[*(path for path in spelled if path not in gone), *written.part.paths], **changes)
+        if written.count or not after.extends(base) or not base.number:
+            self._publish(after)
         return written
 
     def _partition(self) -> Column:
         """The values of a row's partition, as one text. Two partitions that read alike would merely move together."""
         return F.concat_ws("/", *(F.col(name).cast("string") for name in self.layout.partitions))
 
-    def _write(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
+    def _partitions(self, rows: DataFrame) -> set[str]:
+        return {key for key, in rows.select(self._partition()).distinct().collect()}
+
+    def _folders(self, base: Version, partitions: set[str]) -> list[str]:
+        folders = self.partition_folders(base.paths) if partitions else []
+        return [folder for folder in folders if _partition_of(folder) in partitions]
+
+    def _write(self, base: Version, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
         path = f"{_BATCH}b{uuid.uuid4().hex}"
         # Until it has passed its audit, a write lies where streams that follow the table's files don't look.
         draft = f"_audited/{path}" if self._audit else path
         observation = Observation()
         figures = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals]
-        rows = self.layout.arrange(rows, *totals).observe(observation, F.expr("count(*) AS count"), *figures)
-        writer = rows.drop(*totals).write.options(**WRITE_OPTIONS)
+        rows = self.layout_at(base).arrange(rows, *totals).observe(observation, F.expr("count(*) AS count"), *figures)
+        writer = rows.drop(*totals).write.options(**self.write_options)
         writer.parquet(f"{self.folder.path}/{draft}", partitionBy=list(self.layout.partitions))
         measured = observation.get
         if self._audit:
-            self._audit(self.layout.name, self.read(Version(paths=[draft] if measured["count"] else [])))
+            self._audit(self.layout.name, self.read(base.only([draft] if measured["count"] else [])))
             self.folder.move(draft, path)
-        return Written(self, [path] if measured["count"] else [], measured["count"], measured)
+        return Written(self, base.only([path] if measured["count"] else []), measured["count"], measured)
 
     def _publish(self, version: Version) -> None:
         try:

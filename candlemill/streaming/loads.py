@@ -13,19 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlemill.functions.payloads import allow_repeated_keys
 from candlemill.jobs.loading import not_stored
 from candlemill.jobs.option_candles import first_offers
+from candlemill.jobs.targets import StoreTarget
 from candlemill.operators import index_pages, listings, option_responses
-from candlemill.operators.instruments import with_listed_terms
-from candlemill.operators.ordering import last_per_key
-from candlemill.schemas import EXCHANGE_FIELDS, FETCH_ORDER, INDEX_DATA, INDEX_KEY, INT, LONG, OPTION_KEY, TIME, record
+from candlemill.operators.instruments import relisted
+from candlemill.schemas import FETCH_ORDER, INDEX_DATA, INDEX_KEY, INT, LONG, OPTION_KEY, TEXT, TIME, record
 from candlemill.session import cached, together
-from candlemill.sources.layouts import Layout, yearly_layout
+from candlemill.sources.layouts import INSTRUMENTS, bucket_layout, yearly_layout
 from candlemill.sources.store import Store
 from candlemill.streaming.sinks import each_batch
 
 # Rows keep their place in fetch order, so that a response that lands late can't replace a newer one.
 _FETCH = record(response_id=LONG, fetched_at=TIME, position=INT)
 CURRENT_INDEX_CANDLES = yearly_layout("current_index_candles", record(INDEX_DATA, _FETCH))
-LATEST_LISTINGS = Layout("latest_listings", record(EXCHANGE_FIELDS, _FETCH))
+LISTING_TIMES = bucket_layout("listing_times", record(record(instrument_id=TEXT), _FETCH))
 
 
 def load_option_batch(store: Store, raw_candles: DataFrame) -> None:
@@ -69,16 +69,21 @@ def upsert_index_candles(raw_klines: DataFrame, store: Store) -> DataStreamWrite
 
 
 def upsert_listing_batch(store: Store, raw_instruments: DataFrame) -> None:
-    """Give instruments the terms of their latest listing, keeping what the collector has marked."""
-    allow_repeated_keys(store.spark)
-    records = listings.listed_records(listings.read_listings(raw_instruments.where("kind = 'option'")))
-
-    def merge(earlier: DataFrame) -> DataFrame:
-        return last_per_key(earlier.union(LATEST_LISTINGS.conform(records)), ["instrument_id"], FETCH_ORDER)
+    """Give instruments the terms of their latest listing, keeping what the collector has marked.
 
-    # Applying earlier batches' listings again would reactivate what the collector has deactivated since.
-    fresh = store.table(LATEST_LISTINGS).update(merge).rows.join(raw_instruments, "response_id", "left_semi")
-    store.instruments.update(lambda known: with_listed_terms(known, fresh))
+    Only the buckets of the listed instruments are read. A listing with the same terms as before moves nothing but its
+    time, and one that is repeated or overtaken writes nothing at all.
+    """
+    allow_repeated_keys(store.spark)
+    key, order, times = ["instrument_id"], F.struct(*FETCH_ORDER), store.table(LISTING_TIMES)
+    with cached(listings.latest_records(listings.read_listings(raw_instruments.where("kind = 'option'")))) as records:
+        buckets = [bucket for bucket, in records.selectExpr(*INSTRUMENTS.filing).distinct().collect()]
+        is_near = F.col("p_bucket").isin(buckets)
+        applied = times.read().where(is_near).select(*key, order.alias("applied"))
+        newer = records.join(applied, key, "left").where(F.col("applied").isNull() | (order > F.col("applied")))
+        # In this order, a batch that stops in between finds its records still newer when it is replayed.
+        store.instruments.merge(lambda known: relisted(known.where(is_near), newer), key)
+        times.merge(lambda _: newer.select(*LISTING_TIMES.schema.names), key)
 
 
 def upsert_instruments(raw_instruments: DataFrame, store: Store) -> DataStreamWriter:
@@ -88,5 +93,5 @@ def upsert_instruments(raw_instruments: DataFrame, store: Store) -> DataStreamWr
 
 def listed_instruments(store: Store) -> DataFrame:
     """The instruments table, with the time at which each row was last listed."""
-    times = store.table(LATEST_LISTINGS).read().selectExpr("instrument_id", "fetched_at AS listed_at")
-    return store.instruments.read().join(times, "instrument_id", "left")
+    times = store.table(LISTING_TIMES).read().selectExpr("instrument_id", "fetched_at AS listed_at")
+    return StoreTarget(store).instruments().join(times, "instrument_id", "left")

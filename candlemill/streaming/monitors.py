@@ -1,7 +1,7 @@
 """Streams that keep a live picture of the collection: latest candles, open gaps and failing requests.
 
-Their tables are all the state there is, so no row is ever too late. Each is partitioned by day, and a batch rewrites
-only the days in which it changes something.
+They have no watermark, so no row is ever too late. Each table is partitioned by day, and a batch rewrites only the days
+in which it changes something.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.times import DAY, HOUR, MINUTE, duration_text
+from candlemill.functions.times import DAY, HOUR, MINUTE, duration_text, midnight, to_epoch
 from candlemill.operators.option_responses import outcomes
-from candlemill.operators.presence import gap_columns, presence, present_runs
+from candlemill.operators.presence import gap_columns, mask_of, present_runs, with_slots
 from candlemill.schemas import FLAG, LONG, NUMBER, SERIES, TEXT, TIME, record
 from candlemill.session import cached
 from candlemill.sources.layouts import daily_layout
@@ -35,19 +35,10 @@ LATEST_CANDLES = daily_layout(
     "max_timestamp",
 )
 
-# One row per run of absent minutes. The endless runs before and after a series have one bound null.
+# The runs of absent minutes in each day on which a series has candles. The run before the day's first candle has no
+# start here, and the one after its last no end; ``open_gaps`` joins those of neighbouring days.
 OPEN_GAPS = daily_layout(
-    "open_index_gaps",
-    record(
-        index_name=TEXT,
-        exchange=TEXT,
-        gap_start=TIME,
-        gap_end=TIME,
-        missing_points=LONG,
-        first_absent=LONG,
-        last_absent=LONG,
-    ),
-    "coalesce(gap_start, gap_end)",
+    "open_index_gaps", record(index_name=TEXT, exchange=TEXT, day=TIME, first_absent=LONG, last_absent=LONG), "day"
 )
 
 FETCH_OUTCOMES = daily_layout("fetch_outcomes", record(response_id=LONG, fetched_at=TIME, outcome=TEXT), "fetched_at")
@@ -57,8 +48,8 @@ FETCH_HEALTH = daily_layout(
     "window_start",
 )
 
-# A minute beyond all timestamps, which stands for no bound.
-_ENDLESS = 1 << 40
+_SERIES_DAY = [*SERIES, "day"]
+_DAY_WORDS = DAY // HOUR
 
 
 def _combine_latest(summaries: DataFrame) -> DataFrame:
@@ -93,55 +84,44 @@ def track_latest_candles(market_data: DataFrame, store: Store) -> DataStreamWrit
     return each_batch(candles, store, "latest_candles", lambda batch, _: update_latest_candles(store, batch))
 
 
-def _less_runs(gaps: DataFrame, runs: DataFrame) -> DataFrame:
-    """What is left of gaps once the runs of present minutes are taken out, by a sweep over their ends."""
-    gap_ends = f"stack(2, coalesce(first_absent, -{_ENDLESS}), 1, coalesce(last_absent + 1, {_ENDLESS}), -1)"
-    ends = gaps.selectExpr(*SERIES, f"{gap_ends} AS (slot, step)").union(
-        runs.selectExpr(*SERIES, "stack(2, first_slot, -1, last_slot + 1, 1)")
-    )
-    in_order = Window.partitionBy(*SERIES).orderBy("slot")
-    bounds = f"nullif(slot, -{_ENDLESS}) AS first_absent", f"nullif(next, {_ENDLESS}) - 1 AS last_absent"
-    return (
-        ends.withColumns({"absent": F.sum("step").over(in_order), "next": F.lead("slot").over(in_order)})
-        .where("absent = 1 AND next > slot")
-        .selectExpr(*SERIES, *bounds)
-        .withColumns(gap_columns())
-    )
+def day_masks(index_data: DataFrame) -> DataFrame:
+    """Per series and day: the ``masks`` of its present minutes, one for each hour."""
+    masks = F.array(*(mask_of(f"pmod(word, {_DAY_WORDS}) = {hour}") for hour in range(_DAY_WORDS)))
+    return with_slots(index_data).groupBy(*SERIES, midnight("timestamp").alias("day")).agg(masks.alias("masks"))
 
 
-def update_index_gaps(store: Store, index_data: DataFrame) -> None:
-    """Take in candles. Only the gaps that a day's new candles overlap are worked out again."""
-    table = store.table(OPEN_GAPS)
-    with cached(present_runs(presence(index_data, SERIES), SERIES).select(*SERIES, "first_slot", "last_slot")) as runs:
-        spans = runs.groupBy(*SERIES, F.floor(F.col("first_slot") / (DAY // MINUTE))).agg(
-            F.min("first_slot"), F.max("last_slot")
-        )
-        spans = spans.toDF("name", "venue", "day", "first", "last")
-        overlap = F.expr(
-            "index_name = name AND exchange = venue"
-            " AND coalesce(first_absent <= last, true) AND coalesce(last_absent >= first, true)"
-        )
-        new_series = runs.select(*SERIES).subtract(table.read().where("last_absent IS NULL").select(*SERIES))
-
-        def overlapped(gaps: DataFrame) -> DataFrame:
-            return gaps.join(spans, overlap, "left_semi")
-
-        def change(gaps: DataFrame) -> DataFrame:
-            left = _less_runs(overlapped(gaps).unionByName(new_series, allowMissingColumns=True), runs)
-            return gaps.join(spans, overlap, "left_anti").select(*left.columns).union(left)
-
-        table.rewrite(overlapped, change)
+def update_index_gaps(store: Store, days: DataFrame) -> None:
+    """Put the gaps of these ``day_masks`` in place of the stored ones. No other day's partition is read."""
+    words = days.select(*_SERIES_DAY, F.posexplode("masks").alias("hour", "mask")).where("mask != 0")
+    runs = present_runs(words.withColumn("word", to_epoch("day", HOUR) + F.col("hour")), _SERIES_DAY)
+    around_run = """
+        stack(2, previous_slot + 1, first_slot - 1, previous_slot IS NULL OR first_slot - previous_slot > 1,
+                 last_slot + 1, NULL, is_final
+        ) AS (first_absent, last_absent, is_gap)
+    """
+    with cached(runs.selectExpr(*_SERIES_DAY, around_run).where("is_gap")) as gaps:
+        store.table(OPEN_GAPS).upsert(gaps, _SERIES_DAY, time="day")
 
 
 def track_index_gaps(index_data: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the list of open gaps current. A late candle shrinks, splits or closes the gap it falls in."""
-    candles = index_data.select(*SERIES, "timestamp")
-    return each_batch(candles, store, "index_gaps", lambda batch, _: update_index_gaps(store, batch))
+    """Keep the list of open gaps current. A late candle shrinks, splits or closes the gap it falls in.
+
+    Spark's state store holds the ``day_masks``, 24 numbers for each series and day. Candles are combined into them
+    before the shuffle, and a batch hands on only the days that it has candles for.
+    """
+    days = day_masks(index_data.select(*SERIES, "timestamp"))
+    return each_batch(days, store, "index_day_masks", lambda changed, _: update_index_gaps(store, changed))
 
 
 def open_gaps(store: Store) -> DataFrame:
     """The gaps that are open now."""
-    gaps = store.table(OPEN_GAPS).read().where("missing_points IS NOT NULL")
+    pieces = store.table(OPEN_GAPS).read().select(*OPEN_GAPS.schema.names)
+    in_order = Window.partitionBy(*SERIES).orderBy("day", "first_absent")
+    # A day's last run ends where the first run of the series' next day does.
+    across_days = pieces.where("first_absent IS NULL OR last_absent IS NULL").withColumn(
+        "last_absent", F.lead("last_absent").over(in_order)
+    )
+    gaps = pieces.union(across_days).where("first_absent <= last_absent").withColumns(gap_columns())
     return gaps.select(*SERIES, "gap_start", "gap_end", "missing_points")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,37 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.times import moment
 from candlemill.session import WRITE_OPTIONS, scratch_folder
-from candlemill.sources.dataset import file_stream
+from candlemill.sources.dataset import Dataset, file_stream
 from candlemill.sources.files import Folder
 from candlemill.streaming.sinks import catch_up
 
 
+class Deliveries:
+    """Holds back the rows of tables, unchanged, and lands them in a dataset's folder one delivery after the other."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._tables: list[str] = []
+        self.landed = Dataset(spark, f"{self._folder.path}/landed")
+
+    def hold(self, table: str, rows: DataFrame, delivery: Column) -> None:
+        """Hold back each row until the ``delivery`` of that number."""
+        writer = rows.withColumn("delivery", delivery).write.options(**WRITE_OPTIONS)
+        writer.parquet(f"{self._folder.path}/held/{table}", partitionBy="delivery")
+        self._folder.make_folder(f"landed/{table}.parquet")
+        self._tables.append(table)
+
+    def land(self, delivery: int) -> None:
+        for table in self._tables:
+            if self._folder.exists(held := f"held/{table}/delivery={delivery}"):
+                self._folder.move(held, f"landed/{table}.parquet/{delivery}")
+
+
+def moments_passed(time: str, moments: Iterable[datetime]) -> Column:
+    """How many of these moments lie before a row's ``time``."""
+    return sum(((F.col(time) > moment(each)).cast("int") for each in moments), F.lit(0))
+
+
 class Replay:
     """Lands all rows of tables, unchanged, in several deliveries. The job is restarted for each of them."""
 
@@ -23,7 +50,7 @@ class Replay:
             raise ValueError("a replay needs at least two deliveries")
         self._spark = spark
         self._deliveries = deliveries
-        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._held = Deliveries(spark)
         self._streams = 0
         self._cuts: list[datetime] = []
 
@@ -32,8 +59,7 @@ class Replay:
         if not self._cuts:
             shares = [place / self._deliveries for place in range(1, self._deliveries)]
             self._cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
-        passed = ((F.col(time) > moment(cut)).cast("int") for cut in self._cuts)
-        return self._stage(rows, sum(passed, F.lit(0)))
+        return self._stage(rows, moments_passed(time, self._cuts))
 
     def out_of_order(self, rows: DataFrame, *together: Column | str) -> DataFrame:
         """A stream of the rows in no order. Those that agree in ``together`` land at once."""
@@ -42,14 +68,10 @@ class Replay:
     def run(self, writer: DataStreamWriter) -> None:
         """Land one delivery after the other, each time starting the job from its checkpoint."""
         for delivery in range(self._deliveries):
-            for stream in range(self._streams):
-                if self._folder.exists(staged := f"staged/{stream}/delivery={delivery}"):
-                    self._folder.move(staged, f"landed/{stream}/{delivery}")
+            self._held.land(delivery)
             catch_up(self._spark, writer)
 
     def _stage(self, rows: DataFrame, delivery: Column) -> DataFrame:
-        stream, self._streams = self._streams, self._streams + 1
-        writer = rows.withColumn("delivery", delivery).write.options(**WRITE_OPTIONS)
-        writer.parquet(f"{self._folder.path}/staged/{stream}", partitionBy="delivery")
-        self._folder.make_folder(f"landed/{stream}")
-        return file_stream(self._spark, f"{self._folder.path}/landed/{stream}", rows.schema)
+        self._streams += 1
+        self._held.hold(name := f"stream{self._streams}", rows, delivery)
+        return file_stream(self._spark, self._held.landed.path(name), rows.schema)

@@ -6,8 +6,8 @@ import io
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.functions.times import EPOCH, MILLISECOND
 from candlemill.schemas import EXCHANGE_FIELDS, OHLC, OHLCV, TABLES
+from candlemill.sources.store import Store
 
 START = datetime(2024, 6, 1)
 
@@ -134,6 +135,19 @@ def listing(response_id: int, records: list, fetched=0, **request) -> dict:
     return response(response_id, {"result": records}, fetched, **request)
 
 
+@contextmanager
+def spoil(store: Store, *patterns: str) -> Iterator[None]:
+    """For the length of a block, fill the data files below these folders with made-up bytes that fail any reader."""
+    found = [list(Path(store.path).glob(f"{pattern}/**/*.parquet")) for pattern in patterns]
+    assert all(found)
+    contents = {file: file.read_bytes() for files in found for file in files}
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def rows_of(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -1,6 +1,7 @@
 import pytest
 
 from candlemill.cli import main
+from candlemill.jobs.named_tables import NamedTables
 from candlemill.plans.catalog import named_queries
 from candlemill.sources.database import Database
 from candlemill.streaming.monitors import open_gaps
@@ -37,6 +38,19 @@ def test_import_collect_repair_and_ask(spark, store, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "answer")), "timestamp") == [at(minute) for minute in range(6)]
 
 
+def test_poll_a_watchlist_reload_a_day_and_ask_by_name(spark, store, tmp_path):
+    pages = [page(1, [-1, 1, 3]), page(2, [0], index_name="XYZUSDT")]
+    data = write_dataset(tmp_path / "data", index_data=[index_candle(2)], raw_klines=pages)
+    main(["import", data, store.path, "--in-place"])
+    polling = ["--pause", "0", "--iterations", "2", "--stages", "load_index_candles"]
+    main(["collect", data, store.path, *polling, "--exchange", "spot", "--symbols", "ABCUSDT"])
+    main(["reload", data, store.path, "--day", "2024-06-01"])
+    main(["upkeep", "merge-fragments", store.path])
+    main(["sql", store.path, "SELECT timestamp FROM index_data", "--output", str(tmp_path / "answer")])
+    NamedTables(store).drop()
+    assert values(spark.read.parquet(str(tmp_path / "answer")), "timestamp") == [at(1), at(2), at(3)]
+
+
 def test_a_query_takes_parameters(spark, tmp_path):
     data = write_dataset(tmp_path / "data", index_data=[index_candle("2023-01-01"), index_candle(0)])
     settings = ["--set", "run_time", at(7).isoformat(), "--set", "year", "2024", "--set", "index_name", "ABCUSDT"]

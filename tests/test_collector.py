@@ -84,13 +84,13 @@ def test_old_payloads_are_not_parsed_again_yet_serve_an_option_that_is_listed_la
 
 
 def test_database_mode_settles_flags_and_finishes_a_load_that_stopped_halfway(spark, store, landed, monkeypatch):
-    def write_the_last_and_stop(candles, database, write=database_jobs.write_option_candles):
-        write(candles.where("minute(timestamp) = 2"), database)
+    def write_the_last_and_stop(candles, *place, write=database_jobs.insert_candles):
+        write(candles.where("minute(timestamp) = 2"), *place)
         raise InterruptedError
 
     with Database.in_process(spark) as database:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(database_jobs, "write_option_candles", write_the_last_and_stop)
+            patch.setattr(database_jobs, "insert_candles", write_the_last_and_stop)
             collect(spark, landed, store.path, at(60), database=database)
         *_, last = collect(spark, landed, store.path, at(60), iterations=2, database=database)
         target = database_jobs.DatabaseTarget(database, store)

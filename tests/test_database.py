@@ -1,11 +1,26 @@
 """Database mode, against an in-process database that needs no server."""
 
+import math
+from dataclasses import replace
+
 import pytest
 
 from candlemill.jobs import database as jobs
+from candlemill.jobs.collector import collect
 from candlemill.schemas import INDEX_DATA, INDEX_KEY
 from candlemill.sources.database import Database, KeyedTable
-from tests.support import assert_same_rows, at, frame, index_candle, instrument, option_candle, rows_of, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    index_candle,
+    instrument,
+    option_candle,
+    page,
+    rows_of,
+    values,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -53,9 +68,53 @@ def test_known_instruments_and_option_candles_stay_as_they_are(spark, database):
 
 def test_long_and_non_ascii_text_is_kept_whole(spark, database):
     name = "é😀" * 20_000
+    jobs.write_option_candles(frame(spark, "market_data", [option_candle("1", -5)]), database)
     terms = frame(spark, "instruments", [instrument("1", instrument_name=name, tick_size_steps=[])])
     candles = frame(spark, "market_data", [option_candle("1", 0, instrument_name=name)] * 2)
     for _ in range(2):
         report = jobs.write_options(terms, candles, database)
         assert values(report, "instrument_name", "tick_size_steps", "written", "failed") == [(name, [], 1, 1)]
     assert values(jobs.write_option_candles(candles, database), "instrument_name") == [name]
+
+
+@pytest.mark.parametrize("statement_rows", [7, 1000])
+def test_refused_rows_are_set_aside_once_and_no_stored_key_is_read(spark, store, database, monkeypatch, statement_rows):
+    database = replace(database, statement_rows=statement_rows, key_length=9)
+    database.create(jobs.MARKET_DATA, 'CONSTRAINT positive_close CHECK ("close" > 0)')
+    bad = {0, 57, 199, *range(100, 130)}
+    candles = [option_candle("1", minute, -1.0 if minute in bad else 1.0) for minute in range(200)]
+    unstorable = [option_candle("1234567890", 0), option_candle("2", 0, math.inf)]
+    with monkeypatch.context() as patch:
+        patch.delattr(Database, "read")
+        offers = [frame(spark, "market_data", rows) for rows in (candles[50:150], candles * 2 + unstorable)]
+        inserted = [jobs.insert_candles(rows, database, jobs.MARKET_DATA, store)[0][1] for rows in offers]
+    assert inserted == [69, 98]
+    assert_same_rows(rows_of(database.read(jobs.MARKET_DATA)), [each for each in candles if each["close"] > 0])
+    refused = values(jobs.refused_rows(store, jobs.MARKET_DATA).read(), "instrument_id", "timestamp", "reason")
+    assert [(time, "POSITIVE_CLOSE" in reason) for _, time, reason in refused[:-2]] == [(at(m), True) for m in sorted(bad)]
+    assert [row[2] for row in refused[-2:]] == ["instrument_id is too long for a key", "close is not a finite number"]
+    assert database.table_names() == ["market_data"]
+
+
+def test_the_collector_counts_a_refused_candle_and_goes_on_in_the_owners_table(spark, store, database, tmp_path):
+    database.execute(
+        'CREATE TABLE index_data_2024 (note INT DEFAULT 7, "TIMESTAMP" TIMESTAMP, exchange VARCHAR(9),'
+        ' index_name VARCHAR(7), data_id VARCHAR(99), "OPEN" DOUBLE, high DOUBLE, low DOUBLE, "CLOSE" DOUBLE NOT NULL,'
+        ' PRIMARY KEY (index_name, exchange, "TIMESTAMP"))'
+    )
+    deliveries = [page(1, [0, 2]), page(2, [1], None)], [page(3, [3]), page(4, [0], index_name="LONGUSDT")]
+    counts = []
+    for number, pages in enumerate(deliveries):
+        folder = write_dataset(tmp_path / str(number), raw_klines=pages)
+        [entry] = collect(spark, folder, store.path, at(9), database=database, stages=["load_index_candles"])
+        counts.append((entry.data_written, entry.data_failed))
+    assert counts == [(2, 1), (1, 1)]
+    assert values(jobs.DatabaseTarget(database, store).index_candles(), "timestamp") == [at(0), at(2), at(3)]
+    refused = jobs.refused_rows(store, jobs.INDEX_DATA).read()
+    assert values(refused, "index_name", "timestamp") == [("ABCUSDT", at(1)), ("LONGUSDT", at(0))]
+
+
+def test_without_a_store_refused_rows_are_warned_of(spark, database):
+    rows = frame(spark, "instruments", [instrument("1"), instrument("2", strike=math.nan)])
+    with pytest.warns(UserWarning, match="refused 1 rows"):
+        assert values(jobs.write_instruments(rows, database), "instrument_id") == ["1"]
