@@ -7,50 +7,79 @@ shares a bucket.
 
 Close signatures in a bucket form candidate clusters. Within those, links are confirmed on the full shingle sets. Only
 connections matter at both steps, so neither lists a group's pairs: each member is compared with the group's leader,
-and just those that don't link to it are compared with all others, in tiles. A group of true copies costs as much as it
-has members, and no link is lost in any other.
+and just those that don't link to it are compared with the others, in tiles.
+
+In a chain, such as the revisions of a page, few members link to the leader. Where the rest fill more than a block,
+each tries its nearest neighbours, and then goes only to the blocks in which it shares a bucket with a document that it
+still doesn't reach. So groups and chains of true copies cost as much as they have members, and no link is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import offsets_of, to_python
+from candlemill.llm.arrays import chain_hash, fingerprints, offsets_of, to_python
 from candlemill.llm.columns import whole_text
 from candlemill.llm.components import connected_components, smallest_reachable
 from candlemill.llm.runtime import lookup_table, prepare_workers
 from candlemill.llm.shingles import ShingleSets
-from candlemill.llm.tiles import deal_blocks, linked_rows, tiles
+from candlemill.llm.tiles import deal_blocks, linked_rows, meet, with_partners
+from candlemill.schemas import FLAG, LONG, record
 from candlemill.session import materialize, spread
 
+# The recall that a derived number of chunks reaches, and the least that a chosen one may have.
+DERIVED_RECALL, MIN_RECALL = 0.99, 0.9
+
+_CHUNK_COUNTS = range(12, 129)
 _CHUNK_SYMBOLS = 8
 _SYMBOL_BITS = 8
+# For each place in a chunk, the bits of all its other symbols.
+_BLANKS = [~np.uint64((2**_SYMBOL_BITS - 1) << place * _SYMBOL_BITS) for place in range(_CHUNK_SYMBOLS)]
 # A block of sets holds as many shingles as its rows would if each had so many.
 _SHINGLES_PER_ROW = 1024
+# So many neighbours are tried one by one. They only spare work: tiles take care of all others.
+_NEAREST = 4
+_FILED = record(group=LONG, id=LONG, deputy=LONG, is_shared=FLAG)
+_COPY = ["group", "id", "block", "partner"]
 
 
 @dataclass(frozen=True)
 class MinHashJoin:
     """What counts as a near copy, and how the search is laid out.
 
-    Documents are linked if their sets of ``shingle_words``-word shingles share ``min_percent`` of their union.
-    ``block_rows`` bounds the tasks and doesn't change the result.
+    Documents are linked if their sets of ``shingle_words``-word shingles share ``min_percent`` of their union. A lower
+    threshold takes more ``chunks``: by default 12 from 75 percent up, about 40 at 60 and 125 at 50. Raises ValueError
+    if ``recall`` would stay under ``MIN_RECALL``. ``block_rows`` bounds the tasks and changes no candidate.
     """
 
     min_percent: int = 80
     shingle_words: int = 5
-    chunks: int = 12
+    chunks: int | None = None
     block_rows: int = 512
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be above 0 and at most 100")
+        if self.chunks is None:
+            enough = (chunks for chunks in _CHUNK_COUNTS if self._recall_with(chunks) >= DERIVED_RECALL)
+            object.__setattr__(self, "chunks", next(enough, _CHUNK_COUNTS[-1]))
+        if self.recall < MIN_RECALL:
+            raise ValueError(f"{self.chunks} chunks find only {self.recall:.0%} of the pairs at {self.min_percent}%")
+
+    @property
+    def recall(self) -> float:
+        """The chance that a pair exactly at the threshold shares a bucket. It is higher for all other links."""
+        return self._recall_with(self.chunks)
+
     @property
     def symbols(self) -> int:
         return self.chunks * _CHUNK_SYMBOLS
@@ -67,26 +96,44 @@ class MinHashJoin:
         likely = self.symbols * differ + 5 * math.sqrt(self.symbols * differ * (1 - differ))
         return max(self.guaranteed_distance, math.ceil(likely))
 
+    def _recall_with(self, chunks: int) -> float:
+        agree = self.min_percent / 100
+        one_error_at_most = agree ** (_CHUNK_SYMBOLS - 1) * (agree + _CHUNK_SYMBOLS * (1 - agree))
+        return 1 - (1 - one_error_at_most) ** chunks
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """What the Hamming join finds.
+
+    - ``clusters``: id, group and leader of each signature that is close to another.
+    - ``buckets``: bucket and id, for the buckets with several members.
+    - ``neighbours``: id, other and their distance, for each bucket's first member and those close to it.
+    """
+
+    clusters: DataFrame
+    buckets: DataFrame
+    neighbours: DataFrame
+
 
 def near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) -> DataFrame:
     """For each row: doc_id, n_shingles, component_id (the smallest id that it reaches by links) and kept.
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
-    shingle. A pair exactly at ``min_percent`` is linked, and no pair below it ever is. With the defaults, such a pair
-    is missed once in 4,000 times; one at 85 percent, once in 300,000.
+    shingle, and a very long one is taken whole. A pair exactly at ``min_percent`` is linked, and no pair below it ever
+    is. With the defaults, such a pair is missed once in 4,000 times; one at 85 percent, once in 300,000.
 
-    A row without words, text or id links with nothing and is kept. Rows with one id are one document, and each gets
-    its result. Other columns are ignored, and an empty table gives an empty one.
+    A row without words, text or id links with nothing and is kept. Other rows with one id are one document, which links
+    by each of its texts, and they all get its result. Other columns are ignored, and an empty table gives an empty one.
     """
-    if not 0 < join.min_percent <= 100:
-        raise ValueError("min_percent must be above 0 and at most 100")
     sketches = materialize(sketch(docs, join))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     firsts = materialize(sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("id")))
     signatures = materialize(
         sketches.withColumnRenamed("doc_id", "id").join(firsts, ["id", "digest"], "left_semi").select("id", "signature")
     )
-    components = connected_components(_confirmed_links(docs, candidate_clusters(signatures, join), join))
+    links = _confirmed_links(docs, hamming_join(signatures, join), join)
+    components = connected_components(links.union(_links_by_id(sketches.where(linkable), firsts)))
 
     sizes = sketches.select("doc_id", "n_shingles", "digest")
     grouped = sizes.where(linkable).join(materialize(firsts.join(components, "id", "left")), "digest")
@@ -118,33 +165,58 @@ def sketch(docs: DataFrame, join: MinHashJoin) -> DataFrame:
     return sketched.select("doc_id", "sketch.*")
 
 
-def candidate_clusters(signatures: DataFrame, join: MinHashJoin) -> DataFrame:
-    """Join rows (id, signature) by Hamming distance, and return id, group and leader for those close to another.
+def hamming_join(signatures: DataFrame, join: MinHashJoin) -> Candidates:
+    """Join rows (id, signature) by Hamming distance.
 
     A cluster's leader is the member that shares the most buckets with others, so the likeliest to link with all.
     """
     prepare_workers(signatures.sparkSession)
-    filed = spread(signatures, "id").select("id", F.explode(_buckets(F.col("signature"), join.chunks)).alias("group"))
-    buckets = filed.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    shared = materialize(filed.join(materialize(buckets).hint("shuffle_hash"), "group"))
+    filed = materialize(_shared_buckets(signatures, join))
+    buckets = materialize(filed.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("size")))
+    shared = materialize(filed.join(buckets, "group"))
     items = signatures.select("id", F.col("signature").alias("item"), F.lit(1 / join.block_rows).alias("load"))
-    joined = connected_components(_spanning_links(shared, items, _CloseSignatures(join)))
+    test = _CloseSignatures(join)
+    neighbours, dealt = _try_leaders(shared, items, test)
+    joined = connected_components(neighbours.select("id", "other").union(_forests(with_partners(dealt), items, test)))
 
     members = joined.select(F.explode(F.array("id", "component_id")).alias("id"), F.col("component_id").alias("group"))
     members = materialize(members.distinct().join(shared.groupBy("id").agg(F.sum("size").alias("company")), "id"))
     leaders = members.groupBy("group").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"))
-    return materialize(members.join(materialize(leaders), "group").select("id", "group", "leader"))
+    clusters = materialize(members.join(materialize(leaders), "group").select("id", "group", "leader"))
+    return Candidates(clusters, filed.withColumnRenamed("group", "bucket"), neighbours)
+
+
+def _shared_buckets(signatures: DataFrame, join: MinHashJoin) -> DataFrame:
+    """Rows (group, id) for the buckets with several members. The keys of all buckets are shuffled just this once.
+
+    A bucket's first member in a batch is the deputy of any others there, and they all know that it is shared. Only
+    deputies meet, so a bucket of any size is one row for each batch.
+    """
+    seeds = fingerprints([b"bucket %d" % number for number in range(join.symbols)])
 
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            chunks = batch["signature"].flatten().to_numpy().view(np.uint64).reshape(-1, join.chunks)
+            for seed, (chunk, blank) in zip(seeds, product(chunks.T, _BLANKS)):
+                keys = chain_hash(chunk & blank, seed).view(np.int64)
+                _, firsts, own, sizes = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                deputies = pa.array(ids[firsts][own], mask=ids[firsts][own] == ids)
+                yield pa.record_batch([keys, ids, deputies, sizes[own] > 1], _FILED.names)
 
-def _buckets(signature: Column, chunks: int) -> Column:
-    """A key for each chunk and each place in it where the one allowed error may be."""
-    symbol = F.lit(2**_SYMBOL_BITS - 1).cast("long")
-    blanks = [F.bitwise_not(F.shiftleft(symbol, place * _SYMBOL_BITS)) for place in range(_CHUNK_SYMBOLS)]
-    places = product(range(chunks), blanks)
-    return F.array(*(F.xxhash64(F.lit(chunk), blank, signature[chunk].bitwiseAND(blank)) for chunk, blank in places))
+    company = F.count("*").over(Window.partitionBy("group", "deputy"))
+    filed = spread(signatures, "id").mapInArrow(file, _FILED).withColumn("company", company)
+    return filed.where("is_shared OR company > 1").select("group", "id")
 
 
-def _confirmed_links(docs: DataFrame, clusters: DataFrame, join: MinHashJoin) -> DataFrame:
+def _links_by_id(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Links from each id that has several texts to the first document with each of them."""
+    texts = sketches.groupBy("doc_id").agg(F.expr("min(xxhash64(digest)) <> max(xxhash64(digest)) AS differ"))
+    several = lookup_table(texts.where("differ").select("doc_id"), "16")
+    return sketches.join(several, "doc_id").join(firsts, "digest").select("id", F.col("doc_id").alias("other"))
+
+
+def _confirmed_links(docs: DataFrame, candidates: Candidates, join: MinHashJoin) -> DataFrame:
     """Only the texts of candidates are shingled again, and only their sets are shuffled."""
 
     @F.arrow_udf("binary")
@@ -152,60 +224,115 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, join: MinHashJoin) ->
         return ShingleSets.of_texts(texts, join.shingle_words).pack()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    candidates = texts.join(lookup_table(clusters.select("id"), "16"), "id")
-    sets = candidates.select("id", shingle_set(whole_text()).alias("item"))
+    sets = _of_members(texts, candidates.clusters).select("id", shingle_set(whole_text()).alias("item"))
     rows = F.greatest(F.octet_length("item") / (8 * _SHINGLES_PER_ROW), F.lit(1.0))
-    return _spanning_links(clusters, materialize(sets.withColumn("load", rows / join.block_rows)), _SimilarSets(join))
+    sets, test = materialize(sets.withColumn("load", rows / join.block_rows)), _SimilarSets(join)
+    to_leaders, dealt = _try_leaders(candidates.clusters, sets, test)
+    links = to_leaders.select("id", "other")
+    # One block of hosts can meet the whole cluster at the price of about two more copies of it.
+    copies = with_partners(dealt.where("host_blocks = 1")).select(*_COPY)
+    sprawling = materialize(dealt.where("host_blocks > 1").select("group", "id", "host", "block"))
+    if not sprawling.isEmpty():
+        nearest = _nearest(candidates.neighbours.join(sprawling.where("host"), "id", "left_semi"))
+        to_neighbours = _verdicts(nearest, _of_members(sets, sprawling), test).where("linked")
+        links = connected_components(links.union(to_neighbours.select("id", "other"))).toDF("id", "other")
+        copies = copies.union(_open_partners(sprawling, links, candidates.buckets))
+    return links.union(_forests(copies, sets, test))
+
+
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(lookup_table(members.select("id"), "16"), "id", "left_semi")
+
+
+def _nearest(neighbours: DataFrame) -> DataFrame:
+    """Each id's closest neighbours. It has at most one for each of its buckets."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
+    return neighbours.withColumn("place", place).where(F.col("place") <= _NEAREST).select("id", "other")
+
+
+def _open_partners(dealt: DataFrame, components: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each member with the ``partner`` blocks in which it shares a bucket with a member of another component."""
+    placed = dealt.join(components, "id", "left").selectExpr("group", "id", "block", "coalesce(other, id) AS component")
+    filed = materialize(buckets.join(placed, "id"))
+    blocks = filed.groupBy("bucket", "group", F.col("block").alias("partner")).agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    )
+    apart = filed.join(materialize(blocks), ["bucket", "group"]).where("component <> lowest OR component <> highest")
+    return apart.select(*_COPY).distinct()
 
 
 @dataclass(frozen=True)
 class _CloseSignatures:
-    """Links signatures by the number of symbols in which they differ."""
+    """Links signatures by their distance: the number of symbols in which they differ."""
 
     join: MinHashJoin
 
     def _symbols(self, signatures: pa.Array) -> np.ndarray:
         return signatures.flatten().to_numpy().view(np.uint8).reshape(-1, self.join.symbols)
 
-    def _close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((left != right).view(np.uint64)).sum(axis=-1) <= self.join.accepted_distance
+    def _distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        # Some symbols at a time, so that a tile's memory doesn't grow with the length of the signatures.
+        step = _CHUNK_COUNTS[0] * _CHUNK_SYMBOLS
+        parts = (np.s_[..., start : start + step] for start in range(0, self.join.symbols, step))
+        return sum(np.bitwise_count((left[part] != right[part]).view(np.uint64)).sum(-1, np.int64) for part in parts)
 
-    def row_by_row(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        return self._close(self._symbols(left), self._symbols(right))
+    def row_by_row(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        distances = self._distances(self._symbols(left), self._symbols(right))
+        return distances, distances <= self.join.accepted_distance
 
     def within(self, items: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        symbols = self._symbols(items)
-        return lambda left, right: self._close(symbols[left, None], symbols[None, right])
+        symbols, limit = self._symbols(items), self.join.accepted_distance
+        return lambda left, right: self._distances(symbols[left, None], symbols[None, right]) <= limit
 
 
 @dataclass(frozen=True)
 class _SimilarSets:
-    """Links shingle sets by their Jaccard similarity, in whole numbers."""
+    """Links shingle sets by their Jaccard similarity, in whole numbers. Their distance is what they don't share."""
 
     join: MinHashJoin
 
     def _similar(self, common: np.ndarray, both: np.ndarray) -> np.ndarray:
         return 100 * common >= self.join.min_percent * (both - common)
 
-    def row_by_row(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+    def row_by_row(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ours, theirs = ShingleSets.unpack(left), ShingleSets.unpack(right)
-        common = [len(np.intersect1d(ours[row], theirs[row], assume_unique=True)) for row in range(len(left))]
-        return self._similar(np.array(common, np.int64), ours.sizes + theirs.sizes)
+        shared = (np.intersect1d(ours[row], theirs[row], assume_unique=True) for row in range(len(left)))
+        common, both = np.fromiter(map(len, shared), np.int64), ours.sizes + theirs.sizes
+        return both - 2 * common, self._similar(common, both)
 
     def within(self, items: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         sets = ShingleSets.unpack(items)
         return lambda left, right: self._similar(sets.overlaps(left, right), sets.sizes[left, None] + sets.sizes[right])
 
 
-def _spanning_links(members: DataFrame, items: DataFrame, test: _CloseSignatures | _SimilarSets) -> DataFrame:
-    """Links (id, other) that connect all that the pairs within each group would, by ``test`` of their items.
+_Test = _CloseSignatures | _SimilarSets
+
 
-    ``members`` has group, id and leader; ``items`` has id, item and load (the item's share of a block).
+def _try_leaders(members: DataFrame, items: DataFrame, test: _Test) -> tuple[DataFrame, DataFrame]:
+    """The links of members (group, id, leader) to their leaders, and the blocks of the groups that this leaves open.
+
+    ``items`` has id, item and load (the item's share of a block).
     """
+    followers = members.where("id <> leader").select("group", "id", F.col("leader").alias("other"))
+    verdicts = _verdicts(followers.select("id", "other").distinct(), items, test)
+    # Members that link to the leader are connected already, so they are guests: nobody compares two of them.
+    judged = followers.join(verdicts, ["id", "other"]).select("group", "id", "load", (~F.col("linked")).alias("host"))
+    return verdicts.where("linked").select("id", "other", "distance"), deal_blocks(judged, F.col("load"))
+
+
+def _verdicts(pairs: DataFrame, items: DataFrame, test: _Test) -> DataFrame:
+    """Store pairs (id, other) with the first one's load, their items' distance and whether they are ``linked``."""
 
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(test.row_by_row(left, right), pa.bool_())
+    @F.arrow_udf("distance long, linked boolean")
+    def judge(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(test.row_by_row(left, right), ["distance", "linked"])
+
+    both = pairs.join(items.hint("merge"), "id").join(_contents(items).toDF("other", "other_item"), "other")
+    return materialize(both.withColumn("verdict", judge("item", "other_item")).select("id", "other", "load", "verdict.*"))
+
+
+def _forests(copies: DataFrame, items: DataFrame, test: _Test) -> DataFrame:
+    """Links (id, other) that connect all that the pairs in the tiles of these copies would."""
 
     def forest(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
@@ -213,18 +340,9 @@ def _spanning_links(members: DataFrame, items: DataFrame, test: _CloseSignatures
         others = ids[smallest_reachable(len(ids), *linked_rows(tile, test.within(tile["item"].combine_chunks())))]
         return pa.table({"id": ids[ids != others], "other": others[ids != others]})
 
+    return meet(copies.select(*_COPY).join(_contents(items), "id"), "item").applyInArrow(forest, "id long, other long")
+
+
+def _contents(items: DataFrame) -> DataFrame:
     # Stored sets of near copies compress so well that Spark would take them for small enough to broadcast.
-    contents = items.select("id", "item").hint("merge")
-    followers = members.where("id <> leader")
-    verdicts = materialize(
-        followers.select("id", "leader")
-        .distinct()
-        .join(items.hint("merge"), "id")
-        .join(contents.toDF("leader", "leader_item"), "leader")
-        .select("id", "leader", "load", linked("item", "leader_item").alias("linked"))
-    )
-    # Members that link to the leader are connected already, so they are guests: nobody compares two of them.
-    judged = followers.join(verdicts, ["id", "leader"]).select("group", "id", "load", (~F.col("linked")).alias("host"))
-    dealt = deal_blocks(judged, F.col("load")).join(contents, "id")
-    to_leaders = verdicts.where("linked").select("id", F.col("leader").alias("other"))
-    return to_leaders.unionByName(tiles(dealt, "item").applyInArrow(forest, "id long, other long"))
+    return items.select("id", "item").hint("merge")

@@ -40,10 +40,19 @@ def deal_blocks(members: DataFrame, load: Column) -> DataFrame:
 
 def tiles(dealt: DataFrame, *columns: str) -> GroupedData:
     """Send the rows of ``deal_blocks``, with their id and these columns, to each tile of their block."""
-    hosts, block, partner = F.col("host_blocks"), F.col("block"), F.col("partner")
+    return meet(with_partners(dealt), *columns)
+
+
+def with_partners(dealt: DataFrame) -> DataFrame:
+    """Each row of ``deal_blocks`` once for every ``partner`` block that its own is compared with."""
+    hosts = F.col("host_blocks")
     partners = F.when(F.col("host"), hosts + F.col("guest_blocks")).otherwise(hosts)
-    corners = F.least(block, partner).alias("low_block"), F.greatest(block, partner).alias("high_block")
-    copies = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+
+
+def meet(copies: DataFrame, *columns: str) -> GroupedData:
+    """Send rows (group, block, partner), with their id and these columns, to the tile of those two blocks."""
+    corners = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
     key = "group", "low_block", "high_block"
     return spread(copies.select("group", *corners, "block", "id", *columns), *key).groupBy(*key)
 

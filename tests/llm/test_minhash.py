@@ -6,9 +6,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import queries, runtime
+from candlemill.llm import minhash, queries, runtime
 from candlemill.llm.components import connected_components
-from candlemill.llm.minhash import MinHashJoin, candidate_clusters, drop_near_duplicates, near_duplicates
+from candlemill.llm.minhash import MinHashJoin, drop_near_duplicates, hamming_join, near_duplicates
 from candlemill.llm.shingles import ShingleSets
 from candlemill.llm.tiles import deal_blocks, tiles
 from tests.llm.corpus import ODD_TEXTS, lower_ascii, numbered, smallest_linked, split_words, table, words, write_tables
@@ -66,10 +66,59 @@ def test_all_signatures_within_the_guaranteed_distance_meet(spark):
             other[chunk] = signature[chunk] + (np.arange(8) == place)
             assert (signature != other).sum() == join.guaranteed_distance
         rows += enumerate((each.view(np.int64).ravel().tolist() for each in (signature, other)), 2 * pair)
-    clusters = candidate_clusters(spark.createDataFrame(rows, "id long, signature array<long>"), join)
+    clusters = hamming_join(spark.createDataFrame(rows, "id long, signature array<long>"), join).clusters
     assert values(clusters, "id", "group") == [(each, each - each % 2) for each in range(2 * join.symbols)]
 
 
+def test_chains_move_sets_in_proportion_to_their_length_and_part_only_where_they_break(spark, monkeypatch):
+    sent, verdicts, forests = [], minhash._verdicts, minhash._forests
+
+    def counting(step, sets_per_row: int):
+        def run(rows, items, test):
+            sent.append(rows.count() * sets_per_row if isinstance(test, minhash._SimilarSets) else 0)
+            return step(rows, items, test)
+
+        return run
+
+    def sets_sent(length: int) -> int:
+        # Each text is the one before moved on by three words, but the middle one by just too many to link.
+        starts = [3 * place + (place >= length // 2) * 10 for place in range(length)]
+        ids = Random(length).sample(range(length), length)
+        chain = [" ".join(f"w{word}" for word in range(start, start + 104)) for start in starts]
+        docs = table(spark, "documents", ({"doc_id": each, "text": text} for each, text in zip(ids, chain)))
+        sent.clear()
+        found = dict(values(near_duplicates(docs, MinHashJoin(block_rows=32)), "doc_id", "component_id"))
+        halves = ids[: length // 2], ids[length // 2 :]
+        assert found == {each: min(half) for half in halves for each in half}
+        return sum(sent)
+
+    monkeypatch.setattr(minhash, "_verdicts", counting(verdicts, 2))
+    monkeypatch.setattr(minhash, "_forests", counting(forests, 1))
+    assert sets_sent(1200) <= 4.5 * sets_sent(300)
+
+
+@pytest.mark.parametrize("percent", [46, 50, 60, 70, 75, 85])
+def test_every_accepted_threshold_has_the_recall_that_it_states(percent):
+    join, pairs = MinHashJoin(percent, shingle_words=1), 1000
+    nested = [" ".join(f"w{pair}-{n}" for n in range(size)) for pair in range(pairs) for size in (100, percent)]
+    signatures = ShingleSets.of_texts(pa.array(nested), 1).signatures(join.symbols)
+    errors = (signatures[::2] != signatures[1::2]).reshape(pairs, join.chunks, -1).sum(axis=2)
+    found = ((errors.min(axis=1) <= 1) & (errors.sum(axis=1) <= join.accepted_distance)).mean()
+    assert found >= max(0.9, join.recall - 0.02)
+
+
+def test_a_low_threshold_finds_its_pairs(spark):
+    nested = [" ".join(f"w{pair}-{n}" for n in range(size)) for pair in range(20) for size in (104, 60, 12)]
+    result = near_duplicates(table(spark, "documents", numbered(nested)), MinHashJoin(50))
+    assert values(result, "doc_id", "n_shingles", "component_id", "kept") == brute_force(nested, 50)
+
+
+@pytest.mark.parametrize("layout", [{"min_percent": 40}, {"min_percent": 60, "chunks": 12}, {"min_percent": 101}])
+def test_a_layout_that_would_lose_links_is_refused(layout):
+    with pytest.raises(ValueError):
+        MinHashJoin(**layout)
+
+
 def test_signatures_agree_as_often_as_their_sets_overlap():
     pairs = [" ".join(f"w{pair}-{n}" for n in range(start, start + 94)) for pair in range(300) for start in (0, 10)]
     signatures = ShingleSets.of_texts(pa.array(pairs), 5).signatures(96)
@@ -99,3 +148,10 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "kept") == [(each, "old") for each in (None, 1, 1)]
+
+
+def test_an_id_with_several_texts_links_by_each_of_them(spark):
+    long = " ".join(f"w{number}" for number in range(100))
+    rows = [(1, "a b"), (2, "c d"), (3, long), (7, "a b"), (7, "c d"), (7, f"{long} more"), (7, None), (8, "e f")]
+    result = near_duplicates(table(spark, "documents", ({"doc_id": each, "text": text} for each, text in rows)))
+    assert values(result, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 1), *[(7, 1)] * 3, (7, 7), (8, 8)]
