@@ -8,8 +8,10 @@ draws its own range of every source's permuted blocks and shuffles its documents
 
 A block is a stretch of its source's random order, so a document finds its shards from its own hash and the table of
 blocks, and texts go straight there. Every random number is a hash of the seed and of what is drawn, so reruns and
-retried tasks agree. The sources are taken to be few enough to have a weight each: their totals, one row per source,
-meet in one task.
+retried tasks agree.
+
+Sources may be as many as hosts, so they form a tree too. Bundles of them are dealt out as if each were one source, and
+then each bundle deals what it got among its own. No row or task holds more than a bundle.
 """
 
 from __future__ import annotations
@@ -23,13 +25,18 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.columns import WORD, let, total, whole_text
 from candlemill.llm.runtime import lookup_table
+from candlemill.operators.ordering import with_position, with_running
 from candlemill.session import materialize, spread
 
+Weights = Mapping[str | None, float] | Sequence[float] | DataFrame
+
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _PRIME = 2**61 - 1
 # Further from its mean than this many times the root of the mean plus one, a draw has less mass than a double resolves.
 _REACH = 20
-_LEVELS_PER_STAGE = 8
+# A tier of either tree has so many binary levels. One row splits that many sources among that many bins of shards.
+_TIER_LEVELS = 6
+_FAN_OUT = 1 << _TIER_LEVELS
 # A document's rank, which gives its place in the random order, is a number below this.
 _RANKS = 2**62
 # Spark's increasing ids count the rows of a partition below this.
@@ -88,7 +95,7 @@ class Mix:
 
 def plan_mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
+    weights: Weights,
     budget_share: float = 1.0,
     max_epochs: int = 3,
     block_words: int = 4096,
@@ -98,16 +105,20 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of whole documents (doc_id, text, source) that has ``budget_share`` of all their words.
 
-    ``weights`` maps sources to weights, with 0 for those it doesn't name. A sequence of weights is instead dealt out
-    again and again to the sources by code point, the null source last. No target exceeds ``max_epochs`` times its
-    source's size; the excess is shared by weight among the others. A source's words taken lie within half a document
-    of its target. There is a shard for each ``shard_words``, but at least ``min_shards``.
+    ``weights`` maps sources to weights, with 0 for those it doesn't name. For many sources, give it as a table (source,
+    weight); of a source's rows there, the largest counts. A sequence of weights is instead dealt out again and again
+    to the sources by code point, the null source last. No target exceeds ``max_epochs`` times its source's size; the
+    excess is shared by weight among the others. A source's words taken lie within half a document of its target.
+    There is a shard for each ``shard_words``, but at least ``min_shards``.
 
-    Null is a source like any other. Null and empty texts have size 0 and are never taken. Rows equal in id, text and
-    source count each and are taken equally often, and a null id is an id. Other columns play no part. An empty table
-    gives an empty mix.
+    Null is a source like any other. Null and empty texts have size 0 and are never taken, and very long ones are taken
+    whole. Rows equal in id, text and source count each and are taken equally often, and a null id is an id. Other
+    columns play no part. An empty table gives an empty mix.
     """
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if isinstance(weights, DataFrame):
+        values = [value or 0 for value in weights.agg(F.min("weight"), F.max("weight")).first()]
+    else:
+        values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in [*values, budget_share]):
         raise ValueError("there must be weights, and they and the budget must be finite and not negative")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
@@ -134,20 +145,17 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
     Returns shard, source_id, first_slot and slots. A source's ranges of slots are disjoint and cover its quota.
     """
-    quotas = F.sort_array(F.collect_list(F.struct("source_id", "quota"))).quota
-    nodes = sources.agg(quotas.alias("counts")).select(
-        F.lit(0).alias("shard"),
-        F.lit(shards).alias("width"),
-        F.transform("counts", lambda count: count * 0).alias("starts"),
-        "counts",
-    )
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed))).where("width > 0")
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = spread(nodes, "shard")
-    by_source = F.posexplode(F.arrays_zip("starts", "counts")).alias("source_id", "own")
-    leaves = materialize(nodes).select("shard", by_source)
-    return leaves.selectExpr("shard", "source_id", "own.starts AS first_slot", "own.counts AS slots").where("slots > 0")
+    blocks, last_source = (value or 0 for value in sources.agg(F.sum("quota"), F.max("source_id")).first())
+    shares = sources.where("quota > 0").selectExpr("0L AS node", "source_id AS id", "0L AS start", "quota AS blocks")
+    for tier in reversed(range(_tiers_for(shards - 1))):
+        low, high = (
+            f"{blocks}L * least((node * {_FAN_OUT} + {edge}) * {_FAN_OUT**tier}L, {shards}) div {shards}"
+            for edge in ("bin", "bin + 1")
+        )
+        room = f"transform(sequence(0, {_FAN_OUT - 1}), bin -> named_struct('bin', bin, 'blocks', {high} - {low}))"
+        dealt = _deal(shares, F.expr(room), _tiers_for(last_source), [seed, tier])
+        shares = materialize(dealt.selectExpr(f"node * {_FAN_OUT} + bin AS node", "id", "start", "blocks"))
+    return shares.selectExpr("int(node) AS shard", "id AS source_id", "start AS first_slot", "blocks AS slots")
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, uniform: Callable[[Column], Column]) -> Column:
@@ -188,32 +196,40 @@ def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name")).drop("name")
 
 
-def _targets(sized: DataFrame, weights: Mapping | Sequence, budget_share: float, max_epochs: int) -> DataFrame:
+def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add the ``weight`` of rows (source, source_id)."""
+    source = F.col("source")
+    if isinstance(weights, DataFrame):
+        listed = weights.groupBy(source.cast("string").alias("name")).agg(F.max("weight").alias("weight"))
+        sources, given = sources.join(listed, F.expr("source <=> name"), "left").drop("name"), F.col("weight")
+    elif isinstance(weights, Mapping):
+        named = [F.lit(part) for name, value in weights.items() if name is not None for part in (name, float(value))]
+        given = F.when(source.isNull(), weights.get(None, 0)).otherwise(F.create_map(*named)[source] if named else 0)
+    else:
+        given = F.lit([float(value) for value in weights])[F.col("source_id") % len(weights)]
+    return sources.withColumn("weight", F.zeroifnull(given).cast("double"))
+
+
+def _targets(sized: DataFrame, weights: Weights, budget_share: float, max_epochs: int) -> DataFrame:
     """Each source's weight and target.
 
     Sources reach their limits in the order of limit per weight. Holding the first few at their limits leaves the
     others some number of words per weight, and the largest such number is the one that uses up the budget.
     """
-    source, weight, limit = F.col("source"), F.col("weight"), F.col("source_size") * float(max_epochs)
-    if isinstance(weights, Mapping):
-        named = [F.lit(part) for name, value in weights.items() if name is not None for part in (name, float(value))]
-        given = F.when(source.isNull(), weights.get(None, 0)).otherwise(F.create_map(*named)[source] if named else 0)
-    else:
-        given = F.lit([float(value) for value in weights])[F.col("source_id") % len(weights)]
-    by_limit = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_id")
-    before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
-    everything = by_limit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everything) * budget_share - F.zeroifnull(F.sum(limit).over(before))
-    weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before))
-    return (
-        sized.groupBy(source)
-        .agg(F.sum("words").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("buckets"))
-        .withColumn("source_id", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
-        .withColumn("weight", F.zeroifnull(given).cast("double"))
-        .withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-        .withColumn("target", F.least(limit, F.zeroifnull(F.max("level").over(everything)) * weight))
-        .drop("level")
+    weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
+    totals = sized.groupBy("source").agg(F.sum("words").alias("source_size"), F.expr("ceil(sqrt(count(*))) AS buckets"))
+    numbered = with_position(totals, [F.col("source").asc_nulls_last()], "source_id")
+    sources = _weighed(numbered.withColumn("source_id", F.col("source_id") - 1), weights)
+    budget = (numbered.agg(F.sum("source_size")).first()[0] or 0) * float(budget_share)
+    in_turn = with_running(
+        sources.where(weight > 0).withColumn("reached_at", limit / weight),
+        [],
+        ["reached_at", "source_id"],
+        earlier={"held": ("sum", limit)},
+        later={"others": ("sum", weight)},
     )
+    level = in_turn.agg(F.max((budget - F.zeroifnull("held")) / (weight + F.zeroifnull("others")))).first()[0]
+    return sources.withColumn("target", F.least(limit, weight * (level or 0.0)))
 
 
 def _copies(documents: DataFrame, block_words: int) -> DataFrame:
@@ -242,36 +258,66 @@ def _copies(documents: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _children(seed: int) -> Column:
-    """The two halves of a node that covers ``width`` shards from ``shard`` on."""
-    shard, width, starts, counts = map(F.col, ("shard", "width", "starts", "counts"))
-    left_width = F.shiftright(width, 1)
+def _tiers_for(last: int) -> int:
+    """How many tiers a tree needs whose leaves are numbered from 0 to ``last``."""
+    return max(1, -(-last.bit_length() // _TIER_LEVELS))
+
 
-    def urn(blocks: Column, draws: Column, taken: Column) -> Column:
+def _deal(shares: DataFrame, room: Column, tiers: int, seeds: list[int]) -> DataFrame:
+    """Split the ranges (node, id, start, blocks) among their node's bins, which have ``room`` for just that many.
+
+    Each piece gets its ``bin``. With more tiers of ids, a bundle's room is what it is dealt on the tier above.
+    """
+    bundled = spread(shares.withColumn("bundle", F.shiftright("id", _TIER_LEVELS)), "node", "bundle")
+    urns = bundled.groupBy("node", "bundle").agg(
+        F.sort_array(F.collect_list(F.struct("id", "start", "blocks"))).alias("shares"), F.sum("blocks").alias("held")
+    )
+    if tiers > 1:
+        urns = materialize(urns)
+        dealt = _deal(urns.selectExpr("node", "bundle AS id", "0L AS start", "held AS blocks"), room, tiers - 1, seeds)
+        rooms = dealt.groupBy("node", "id").agg(F.collect_list(F.struct("bin", "blocks"))).toDF("node", "bundle", "room")
+        urns, room = spread(urns.join(materialize(rooms), ["node", "bundle"]), "node", "bundle"), F.col("room")
+    urns = urns.select("node", F.lit(0).alias("bin"), F.lit(_FAN_OUT).alias("width"), room.alias("room"), "shares")
+    halves = F.inline(_halves([*seeds, tiers]))
+    for _ in range(_TIER_LEVELS):
+        urns = urns.select("node", halves).where("size(shares) > 0")
+    return urns.select("node", "bin", F.inline("shares"))
+
+
+def _halves(seeds: list[int]) -> Column:
+    """The two halves of an urn whose ``shares`` go to ``width`` bins from ``bin`` on. Empty shares are left out."""
+    first, room, shares = map(F.col, ("bin", "room", "shares"))
+    width = F.shiftright("width", 1)
+    left_room, right_room = (F.filter(room, lambda each: (each.bin < first + width) == side) for side in (True, False))
+
+    def state(blocks: Column, draws: Column, taken: Column) -> Column:
         return F.struct(blocks.alias("blocks"), draws.alias("draws"), taken.alias("taken"))
 
-    def draw_source(rest: Column, count: Column) -> Column:
+    def draw(rest: Column, share: Column) -> Column:
         def uniform(value: Column) -> Column:
-            bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), shard, width, F.size(rest.taken), value), 12)
+            bits = F.shiftrightunsigned(F.xxhash64(*map(F.lit, seeds), "node", first, width, share.id, value), 12)
             return (bits + 0.5) / 2.0**52
 
+        others = rest.blocks - share.blocks
         return let(
-            hypergeometric(count, rest.blocks - count, rest.draws, uniform),
-            lambda drawn: urn(rest.blocks - count, rest.draws - drawn, F.concat(rest.taken, F.array(drawn))),
+            hypergeometric(share.blocks, others, rest.draws, uniform),
+            lambda drawn: state(others, rest.draws - drawn, F.concat(rest.taken, F.array(drawn))),
         )
 
-    def node(*values: Column) -> Column:
-        return F.struct(*(value.alias(name) for value, name in zip(values, ("shard", "width", "starts", "counts"))))
+    def urn(start: Column, own_room: Column, pieces: Column) -> Column:
+        filled = F.filter(pieces, lambda piece: piece.blocks > 0)
+        return F.struct(start.alias("bin"), width.alias("width"), own_room.alias("room"), filled.alias("shares"))
 
-    def halves(left: Column) -> Column:
-        right_starts = F.zip_with(starts, left, lambda start, taken: start + taken)
-        right = F.zip_with(counts, left, lambda count, taken: count - taken)
-        return F.array(
-            node(shard, left_width, starts, left), node(shard + left_width, width - left_width, right_starts, right)
-        )
+    def piece(share: Column, skipped: Column, blocks: Column) -> Column:
+        return F.struct(share.id.alias("id"), (share.start + skipped).alias("start"), blocks.alias("blocks"))
+
+    def split(taken: Column) -> Column:
+        left = F.zip_with(shares, taken, lambda share, drawn: piece(share, F.lit(0), drawn))
+        right = F.zip_with(shares, taken, lambda share, drawn: piece(share, drawn, share.blocks - drawn))
+        return F.array(urn(first, left_room, left), urn(first + width, right_room, right))
 
-    full = urn(total(counts), F.floor(total(counts) * left_width / width), F.array().cast("array<long>"))
-    return let(F.aggregate(counts, full, draw_source).taken, halves)
+    full = state(total(shares.blocks), total(left_room.blocks), F.array().cast("array<long>"))
+    return let(F.aggregate(shares, full, draw).taken, split)
 
 
 def _draw_blocks(ranges: DataFrame, sources: DataFrame, seed: int) -> DataFrame:

@@ -77,6 +77,29 @@ def test_the_tree_splits_quotas_exactly_and_with_hypergeometric_spread(spark):
     assert ranges[ranges["source_id"] == 0]["slots"].var() == pytest.approx(333 * 0.3 * 0.7, rel=0.25)
 
 
+def test_a_hundred_thousand_sources_are_split_exactly_and_blend_like_a_few(spark):
+    sources = spark.range(100_000).selectExpr("id AS source_id", "IF(id = 77777, 60000, id % 3) AS quota")
+    ranges = split_quotas(sources, 200, seed=2).toPandas().sort_values(["source_id", "first_slot"])
+    totals, by_source = ranges.groupby("shard")["slots"].sum(), ranges.groupby("source_id")["slots"]
+    assert (list(totals.index), totals.min(), totals.max()) == (list(range(200)), 799, 800)
+    assert by_source.sum().to_dict() == dict(values(sources.where("quota > 0"), "source_id", "quota"))
+    assert (ranges["first_slot"] + ranges["slots"] == by_source.cumsum()).all()
+    # One source, sources that share their bundles, and sources from all bundles.
+    for chosen in (ranges["source_id"] == 77_777, ranges["source_id"] < 30_000, ranges["source_id"] % 5 == 0):
+        drawn = ranges[chosen].groupby("shard")["slots"].sum()
+        assert drawn.var() == pytest.approx(drawn.mean() * (1 - drawn.mean() / 800), rel=0.3)
+
+
+def test_thousands_of_sources_meet_targets_whose_weights_come_as_a_table(spark):
+    random = Random(10)
+    sizes = {f"host{number:04d}": random.choice([1, 2, 50, 400]) for number in range(4200)} | {None: 9}
+    docs = table(spark, "documents", [{"doc_id": 1, "source": name, "text": "w " * size} for name, size in sizes.items()])
+    listed = [(name, place % 3 + 1) for place, name in enumerate(sizes)] + [("host0002", 1), ("absent", 9)]
+    rows = rows_of(plan_mix(docs, spark.createDataFrame(listed, "source string, weight int"), block_words=64).report())
+    assert {row["source"]: row["target"] for row in rows} == pytest.approx(reshared_targets(sizes))
+    assert all(abs(row["taken"] - row["target"]) <= row["size"] / 2 for row in rows)
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     def uniform(value):
         return (F.pmod(F.xxhash64("id", value), 2**40) + 0.5) / 2**40
