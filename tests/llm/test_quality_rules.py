@@ -1,11 +1,21 @@
+import re
+import string
 from collections import Counter
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries, sql
-from candlemill.llm.quality_rules import Rules, apply_rules, broken_rule, clean_documents
+from candlemill.llm.quality_rules import (
+    BOILERPLATE_PHRASES,
+    NAVIGATION_WORDS,
+    Rules,
+    apply_rules,
+    broken_rule,
+    clean_documents,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_matches_sql,
@@ -71,6 +81,35 @@ def test_each_line_is_judged_by_its_first_broken_rule(spark):
     assert dict(map(tuple, lines.collect())) == expected
 
 
+def is_prose(line: str) -> bool:
+    found, lowered = split_words(line), line.lower()
+    separators = len(re.findall(r"[|•·›]| [>»/] ", line))
+    is_menu = separators >= 2 and len(found) < 5 * separators
+    is_link = lowered.strip(string.whitespace + string.punctuation) in NAVIGATION_WORDS
+    is_notice = any(re.search(rf"\b{phrase}\b", lowered) for phrase in BOILERPLATE_PHRASES)
+    has_end = "。" in line or any(word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in found)
+    runs = [len(list(run)) for is_noise, run in groupby(line, "#*$%&<>{}!?=~^_".__contains__) if is_noise]
+    is_noisy = 10 * sum(run for run in runs if run > 1) > len(line)
+    return not found or (has_end and not is_noisy and not is_menu and not (len(line) < 200 and (is_link or is_notice)))
+
+
+def test_cleaned_texts_and_verdicts_match_plain_python(spark):
+    random = Random(4)
+    scraps = ["|", "•", ">", "/", "Home", "Read More.", "Privacy Policy", "terms of users", "!!", "#*#", 'so.")', "。", "\t"]
+
+    def line() -> str:
+        pieces = [*scraps, junk(random, 8), *(prose(random, size) for size in (2, 5, 10, 10, 20, 30))]
+        return " ".join(random.choices(pieces, k=random.randint(0, 5)))
+
+    pages = [[line() for _ in range(random.randint(1, 6))] for _ in range(400)]
+    judged = values(apply_rules(documents(spark, map("\n".join, pages))), "doc_id", "base_failed", "clean_text", "kept")
+    for lines, (_, base_failed, clean_text, kept) in zip(pages, judged, strict=True):
+        left = list(filter(is_prose, lines))
+        assert clean_text == "\n".join(left)
+        assert kept == (not base_failed and 2 * len("".join(left)) >= len("".join(lines)))
+    assert {kept for _, base_failed, _, kept in judged if not base_failed} == {False, True}
+
+
 def test_a_document_may_lose_half_its_text(spark):
     good = prose(Random(6), 30)
     texts = [f"{'x' * len(good)}\n\n{good}", f"{'x' * (len(good) + 1)}\n{good}", f"Menu\n{good}\nWe use cookies."]
