@@ -81,8 +81,12 @@ def catalogue(listings: DataFrame) -> DataFrame:
 def require_exchange_fields(listings: DataFrame, history: Callable[[], DataFrame] | None = None) -> None:
     """Raise SchemaDrift if there are records and some exchange field is in none of them, nor in any of ``history()``.
 
-    Those earlier listings are searched only for a field that is missing, and only up to the first record that has it.
+    The search ends at the first record that has all fields. Earlier listings are searched only for a field that is
+    missing, and only up to the first record that has it.
     """
+    is_whole = f"size(array_except({_EXPECTED}, map_keys(fields))) = 0"
+    if not _elements(listings).where(_IDENTIFIED).where(is_whole).isEmpty():
+        return
     checks = (f"max(map_contains_key(fields, '{name}')) AS {name}" for name in EXCHANGE_FIELDS.names)
     seen = _elements(listings).where(_IDENTIFIED).selectExpr(*checks).first().asDict()
     missing = [name for name, found in seen.items() if found is False]

@@ -225,8 +225,11 @@ class Table:
             counts = dict(changes.selectExpr(*self.layout.filing).groupBy(self._partition()).count().collect())
 
             def change(rows: DataFrame) -> DataFrame:
-                completed = changes.join(rows.drop(*set(changes.columns) - set(key)), key, "left")
-                return rows.join(changes.select(*key), key, "left_anti").unionByName(completed)
+                rows = rows.drop(*self.layout.partitions)
+                lacking = rows.drop(*set(changes.columns) - set(key))
+                completed = changes.join(lacking, key, "left") if len(lacking.columns) > len(key) else changes
+                others = rows.join(changes.select(*key), key, "left_anti")
+                return others.unionByName(completed.drop(*self.layout.partitions))
 
             if counts:
                 self._rewrite(base, set(counts), change)
