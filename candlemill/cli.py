@@ -20,6 +20,7 @@ from candlemill.jobs.exports import export_candles
 from candlemill.jobs.named_tables import NamedTables
 from candlemill.jobs.targets import StoreTarget
 from candlemill.jobs.upkeep import merge_all_fragments
+from candlemill.jobs.usage import stage_usage
 from candlemill.operators.option_responses import refusals
 from candlemill.plans.catalog import named_queries
 from candlemill.session import build_session
@@ -56,6 +57,7 @@ UPKEEP: dict[str, Callable[[Store], DataFrame | Written]] = {
     "compact-priced-trades": lambda store: merge_fragments(store.table(ticks.PRICED_TRADES)),
     "compact-fetch-outcomes": lambda store: merge_fragments(store.table(monitors.FETCH_OUTCOMES)),
     "refile": lake.refile,
+    "stage-usage": stage_usage,
     "hourly-bars": index_candles.build_hourly_bars,
     "ingest-log": lambda store: audits.ingest_log(store, read_log_files(store.spark, f"{store.path}/log")),
 }

@@ -6,14 +6,20 @@ The job is stopped after every delivery and started again from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR, to_epoch
 from candlemill.plans.trial import trial_store
 from candlemill.schemas import INDEX_KEY, OHLC, OHLCV, OPTION_KEY, SERIES
+from candlemill.session import scratch_folder
 from candlemill.sources.dataset import Dataset
+from candlemill.sources.files import data_files
 from candlemill.sources.layouts import INSTRUMENTS, MARKET_DATA
+from candlemill.sources.store import Store
+from candlemill.sources.table import FILE_ROWS
 from candlemill.streaming import loads, monitors, ticks
-from candlemill.streaming.replay import Replay
+from candlemill.streaming.replay import Deliveries, Replay
+from candlemill.streaming.sinks import catch_up
 
 DELIVERIES = 3
 
@@ -36,6 +42,28 @@ def stream_upsert_index_candles(spark: SparkSession, data_dir: str, deliveries:
     return candles.select(*INDEX_KEY, "data_id", *OHLC, "response_id", "fetched_at")
 
 
+def drain_index_backlog(
+    spark: SparkSession, data_dir: str, batches: int = DELIVERIES, file_rows: int = FILE_ROWS
+) -> DataFrame:
+    """Work off a backlog of index pages in batches bounded by bytes, and report each series' candles per day.
+
+    All pages land at once. No batch admits more than the share of their bytes that so many ``batches`` would have, and
+    no file gets more than ``file_rows``. Neither bound changes the result.
+    """
+    backlog, files = Deliveries(spark), batches * max(spark.sparkContext.defaultParallelism, 4)
+    backlog.hold("raw_klines", Dataset(spark, data_dir)["raw_klines"].repartition(files, "response_id"), F.lit(0))
+    backlog.land(0)
+    size = data_files(spark, backlog.landed.path("raw_klines")).agg(F.sum("bytes")).first()[0] or 0
+    store = Store(spark, scratch_folder(spark, "store"), file_rows=file_rows)
+    catch_up(spark, loads.upsert_index_candles(backlog.landed.stream("raw_klines", max_bytes=size // batches), store))
+    days = store.table(loads.CURRENT_INDEX_CANDLES).read().groupBy(*SERIES, F.col("p_day").alias("day"))
+    return days.agg(
+        F.count("*").alias("candles"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.max_by("close", "timestamp").alias("last_close"),
+    )
+
+
 def stream_instrument_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep the instruments current from listings in any order, without resetting the collector's marks."""
     data = Dataset(spark, data_dir)
