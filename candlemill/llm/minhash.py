@@ -10,8 +10,10 @@ connections matter at both steps, so neither lists a group's pairs: each member
 and just those that don't link to it are compared with the others, in tiles.
 
 In a chain, such as the revisions of a page, few members link to the leader. Where the rest fill more than a block,
-each tries its nearest neighbours, and then goes only to the blocks in which it shares a bucket with a document that it
-still doesn't reach. So groups and chains of true copies cost as much as they have members, and no link is lost.
+each tries its nearest neighbours. If that still leaves more than a block outside the cluster's largest component, a
+member goes only to the blocks in which it shares a bucket with one that it doesn't reach. Only a dense cluster, whose
+buckets would rule out next to nothing, is compared whole. So groups and chains of true copies cost as much as they have
+members, and no link is lost.
 """
 
 from __future__ import annotations
@@ -48,8 +50,12 @@ _BLANKS = [~np.uint64((2**_SYMBOL_BITS - 1) << place * _SYMBOL_BITS) for place i
 _SHINGLES_PER_ROW = 1024
 # So many neighbours are tried one by one. They only spare work: tiles take care of all others.
 _NEAREST = 4
+# A cluster is dense if most of its members are in a bucket of at least this share of its size.
+_DENSE_SHARE = 0.25
 _FILED = record(group=LONG, id=LONG, deputy=LONG, is_shared=FLAG)
 _COPY = ["group", "id", "block", "partner"]
+# One block of hosts can meet its whole cluster, at the price of about two more copies of it.
+_FEW_HOSTS = "host_blocks = 1"
 
 
 @dataclass(frozen=True)
@@ -106,7 +112,7 @@ class MinHashJoin:
 class Candidates:
     """What the Hamming join finds.
 
-    - ``clusters``: id, group and leader of each signature that is close to another.
+    - ``clusters``: id, group, leader and is_dense, for each signature that is close to another.
     - ``buckets``: bucket and id, for the buckets with several members.
     - ``neighbours``: id, other and their distance, for each bucket's first member and those close to it.
     """
@@ -177,12 +183,16 @@ def hamming_join(signatures: DataFrame, join: MinHashJoin) -> Candidates:
     items = signatures.select("id", F.col("signature").alias("item"), F.lit(1 / join.block_rows).alias("load"))
     test = _CloseSignatures(join)
     neighbours, dealt = _try_leaders(shared, items, test)
-    joined = connected_components(neighbours.select("id", "other").union(_forests(with_partners(dealt), items, test)))
+    joined = connected_components(neighbours.select("id", "other").union(_forests(_all_partners(dealt), items, test)))
 
     members = joined.select(F.explode(F.array("id", "component_id")).alias("id"), F.col("component_id").alias("group"))
-    members = materialize(members.distinct().join(shared.groupBy("id").agg(F.sum("size").alias("company")), "id"))
-    leaders = members.groupBy("group").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"))
-    clusters = materialize(members.join(materialize(leaders), "group").select("id", "group", "leader"))
+    company = shared.groupBy("id").agg(F.sum("size").alias("company"), F.max("size").alias("widest"))
+    members = materialize(members.distinct().join(company, "id"))
+    groups = members.groupBy("group").agg(
+        F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"),
+        (F.percentile_approx("widest", 0.5, 100) >= F.count("*") * _DENSE_SHARE).alias("is_dense"),
+    )
+    clusters = materialize(members.join(materialize(groups), "group").select("id", "group", "leader", "is_dense"))
     return Candidates(clusters, filed.withColumnRenamed("group", "bucket"), neighbours)
 
 
@@ -228,18 +238,23 @@ def _confirmed_links(docs: DataFrame, candidates: Candidates, join: MinHashJoin)
     rows = F.greatest(F.octet_length("item") / (8 * _SHINGLES_PER_ROW), F.lit(1.0))
     sets, test = materialize(sets.withColumn("load", rows / join.block_rows)), _SimilarSets(join)
     to_leaders, dealt = _try_leaders(candidates.clusters, sets, test)
-    links = to_leaders.select("id", "other")
-    # One block of hosts can meet the whole cluster at the price of about two more copies of it.
-    copies = with_partners(dealt.where("host_blocks = 1")).select(*_COPY)
-    sprawling = materialize(dealt.where("host_blocks > 1").select("group", "id", "host", "block"))
+    links, copies = to_leaders.select("id", "other"), _all_partners(dealt.where(_FEW_HOSTS))
+    sprawling = materialize(dealt.where(f"NOT {_FEW_HOSTS}").select("group", "id", "load", "host", "is_dense"))
     if not sprawling.isEmpty():
         nearest = _nearest(candidates.neighbours.join(sprawling.where("host"), "id", "left_semi"))
         to_neighbours = _verdicts(nearest, _of_members(sets, sprawling), test).where("linked")
         links = connected_components(links.union(to_neighbours.select("id", "other"))).toDF("id", "other")
-        copies = copies.union(_open_partners(sprawling, links, candidates.buckets))
+        dealt = materialize(deal_blocks(_with_strays_as_hosts(sprawling, links), F.col("load")))
+        whole = F.expr(_FEW_HOSTS) | F.col("is_dense")
+        by_bucket = _open_partners(dealt.where(~whole), candidates.buckets)
+        copies = copies.union(_all_partners(dealt.where(whole))).union(by_bucket)
     return links.union(_forests(copies, sets, test))
 
 
+def _all_partners(dealt: DataFrame) -> DataFrame:
+    return with_partners(dealt).select(*_COPY)
+
+
 def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(lookup_table(members.select("id"), "16"), "id", "left_semi")
 
@@ -250,10 +265,17 @@ def _nearest(neighbours: DataFrame) -> DataFrame:
     return neighbours.withColumn("place", place).where(F.col("place") <= _NEAREST).select("id", "other")
 
 
-def _open_partners(dealt: DataFrame, components: DataFrame, buckets: DataFrame) -> DataFrame:
+def _with_strays_as_hosts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``component`` that ``links`` point each member to. Those of a cluster's largest one are its guests."""
+    placed = members.join(links, "id", "left").withColumn("component", F.coalesce("other", "id")).drop("other")
+    sizes = placed.groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    return placed.join(materialize(largest), "group").withColumn("host", F.expr("component <> largest"))
+
+
+def _open_partners(dealt: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each member with the ``partner`` blocks in which it shares a bucket with a member of another component."""
-    placed = dealt.join(components, "id", "left").selectExpr("group", "id", "block", "coalesce(other, id) AS component")
-    filed = materialize(buckets.join(placed, "id"))
+    filed = materialize(buckets.join(dealt.select("group", "id", "block", "component"), "id"))
     blocks = filed.groupBy("bucket", "group", F.col("block").alias("partner")).agg(
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     )
@@ -313,10 +335,10 @@ def _try_leaders(members: DataFrame, items: DataFrame, test: _Test) -> tuple[Dat
 
     ``items`` has id, item and load (the item's share of a block).
     """
-    followers = members.where("id <> leader").select("group", "id", F.col("leader").alias("other"))
+    followers = members.where("id <> leader").withColumnRenamed("leader", "other")
     verdicts = _verdicts(followers.select("id", "other").distinct(), items, test)
     # Members that link to the leader are connected already, so they are guests: nobody compares two of them.
-    judged = followers.join(verdicts, ["id", "other"]).select("group", "id", "load", (~F.col("linked")).alias("host"))
+    judged = followers.join(verdicts, ["id", "other"]).withColumn("host", ~F.col("linked"))
     return verdicts.where("linked").select("id", "other", "distance"), deal_blocks(judged, F.col("load"))
 
 
@@ -328,7 +350,8 @@ def _verdicts(pairs: DataFrame, items: DataFrame, test: _Test) -> DataFrame:
         return pa.StructArray.from_arrays(test.row_by_row(left, right), ["distance", "linked"])
 
     both = pairs.join(items.hint("merge"), "id").join(_contents(items).toDF("other", "other_item"), "other")
-    return materialize(both.withColumn("verdict", judge("item", "other_item")).select("id", "other", "load", "verdict.*"))
+    judged = both.withColumn("verdict", judge("item", "other_item"))
+    return materialize(judged.select("id", "other", "load", "verdict.*"))
 
 
 def _forests(copies: DataFrame, items: DataFrame, test: _Test) -> DataFrame:
@@ -340,7 +363,7 @@ def _forests(copies: DataFrame, items: DataFrame, test: _Test) -> DataFrame:
         others = ids[smallest_reachable(len(ids), *linked_rows(tile, test.within(tile["item"].combine_chunks())))]
         return pa.table({"id": ids[ids != others], "other": others[ids != others]})
 
-    return meet(copies.select(*_COPY).join(_contents(items), "id"), "item").applyInArrow(forest, "id long, other long")
+    return meet(copies.join(_contents(items), "id"), "item").applyInArrow(forest, "id long, other long")
 
 
 def _contents(items: DataFrame) -> DataFrame:
