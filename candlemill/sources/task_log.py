@@ -17,7 +17,8 @@ from candlemill.session import is_local
 from candlemill.sources.files import Folder
 
 _MIB = 2**20
-# Jobs are grouped by a property of their own, so that the caller's job group stays as it is.
+# Jobs are grouped by a property of their own, so that the caller's job group stays as it is. A log has all jobs of its
+# time, so the property names the one log that counts them, followed by the group.
 _GROUP = "candlemill.group"
 # Events with whole query plans in them would be most of the log.
 _PLAN_EVENTS = ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate", "SQLAdaptiveSQLMetricUpdates")
@@ -61,19 +62,19 @@ class TaskLog:
     def group(self, name: str) -> Iterator[None]:
         """Record the jobs that this thread, and threads that inherit from it, run during the block."""
         context, folder = self.spark.sparkContext, Folder(self.spark, self.path)
-        jvm, scheduler = context._jvm, context._jsc.sc()
+        jvm, scheduler, log_name = context._jvm, context._jsc.sc(), uuid.uuid4().hex
         folder.make_folder(".")
         settings = scheduler.getConf()
         for setting, value in _LOG_SETTINGS.items():
             settings.set(setting, value)
         location, attempt = jvm.org.apache.hadoop.fs.Path(folder.path).toUri(), jvm.scala.Option.empty()
         listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-            uuid.uuid4().hex, attempt, location, settings, scheduler.hadoopConfiguration()
+            log_name, attempt, location, settings, scheduler.hadoopConfiguration()
         )
         listener.start()
         scheduler.addSparkListener(listener)
         outer = context.getLocalProperty(_GROUP)
-        context.setLocalProperty(_GROUP, name)
+        context.setLocalProperty(_GROUP, f"{log_name} {name}")
         try:
             yield
         finally:
@@ -89,8 +90,8 @@ class TaskLog:
         # One thread wrote these events, so one task can sum them up, which takes no shuffle.
         events = self.spark.read.json(self.path, _EVENT).select("*", "_metadata.file_name").coalesce(1)
         stage = "file_name, coalesce(`Stage ID`, `Stage Info`.`Stage ID`)"
-        tasks = events.selectExpr(
-            f"max(Properties.`{_GROUP}`) OVER (PARTITION BY {stage}) AS name",
+        tasks = events.withColumn("owner", F.split(f"Properties.`{_GROUP}`", " ", 2)).selectExpr(
+            f"max(IF(startswith(file_name, owner[0]), owner[1], NULL)) OVER (PARTITION BY {stage}) AS name",
             "`Task Info`.*",
             "`Task Metrics`.`Peak On Heap Execution Memory` + `Task Metrics`.`Peak Off Heap Execution Memory` AS memory",
             "`Task Metrics`.`Input Metrics`.*",

@@ -25,3 +25,12 @@ def test_the_drivers_heap_counts_only_where_tasks_have_their_own(spark, monkeypa
     assert DriverHeap(spark).peak_mib == 0
     monkeypatch.setattr(task_log, "is_local", lambda _: False)
     assert DriverHeap(spark).peak_mib > 1
+
+
+def test_a_task_counts_once_although_several_logs_are_open(spark, tmp_path):
+    log = TaskLog(spark, str(tmp_path))
+    with log.group("outer work"):
+        spark.range(5).collect()
+        with log.group("inner work"):
+            spark.range(70).collect()
+    assert {name: usage.rows_read for name, usage in log.usage().items()} == {"outer work": 5, "inner work": 70}
