@@ -1,17 +1,17 @@
 """An iteration pays for what is new, and still finds the old responses that it needs."""
 
-import json
 from datetime import datetime, timedelta
 from itertools import count
-from pathlib import Path
 from random import Random
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from candlemill.jobs import index_candles, instruments, option_candles
-from candlemill.jobs.collector import LANDED_TABLES, collect
+from candlemill.jobs.collector import LANDED_TABLES, STAGES, collect
+from candlemill.jobs.usage import stage_usage
 from candlemill.operators.overlaps import overlapping
 from candlemill.plans import collector, sql
 from candlemill.schemas import TABLES
@@ -74,9 +74,13 @@ def test_twenty_equal_deliveries_are_read_at_equal_cost_and_a_late_option_finds_
 
     entries = collect(spark, land(), store.path, schedule())
     assert [(entry.data_written, entry.data_failed) for entry in entries] == [(600, 0)] * 20 + [(600 + 21 * 300, 0)]
-    notes = [json.loads(file.read_text()) for file in sorted(Path(store.path).glob("iterations/*/1/usage.json"))]
-    for stage in notes[0]:
-        rows, sizes = ([note[stage][figure] for note in notes[2:20]] for figure in ("rows_read", "bytes_read"))
+    usage = stage_usage(store).toPandas().sort_values("run_time").groupby("stage")
+    assert len(usage) == 4
+    for stage, own in usage:
+        # Of the files that still lie there, only the names are read: twice as listed, and from the ledger for each table.
+        tables = len(STAGES[stage])
+        names = np.arange(len(own)) * tables * (2 + tables)
+        rows, sizes = list(own["rows_read"] - names)[2:20], list(own["bytes_read"])[2:20]
         assert 0 < max(rows[9:]) <= max(rows[:9]) and 0 < max(sizes[9:]) <= 1.02 * max(sizes[:9]), (stage, rows, sizes)
 
 
