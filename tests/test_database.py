@@ -45,7 +45,8 @@ def test_a_write_that_runs_into_its_own_rows_finishes_with_the_rest(spark, datab
     candles = [index_candle(minute) for minute in range(100)]
     database.insert_new(table, frame(spark, "index_data", candles[:10]))
     # Taking the table for new is like a task that is run again after it has committed.
-    monkeypatch.setattr(Database, "create", lambda *_: True)
+    create = Database.create
+    monkeypatch.setattr(Database, "create", lambda *arguments: create(*arguments) or True)
     database.insert_new(table, frame(spark, "index_data", candles))
     assert_same_rows(rows_of(database.read(table)), candles)
 
@@ -83,7 +84,7 @@ def test_refused_rows_are_set_aside_once_and_no_stored_key_is_read(spark, store,
     database.create(jobs.MARKET_DATA, 'CONSTRAINT positive_close CHECK ("close" > 0)')
     bad = {0, 57, 199, *range(100, 130)}
     candles = [option_candle("1", minute, -1.0 if minute in bad else 1.0) for minute in range(200)]
-    unstorable = [option_candle("1234567890", 0), option_candle("2", 0, math.inf)]
+    unstorable = [option_candle("1234567890", 0), option_candle("2", 0) | {"close": math.inf}]
     with monkeypatch.context() as patch:
         patch.delattr(Database, "read")
         offers = [frame(spark, "market_data", rows) for rows in (candles[50:150], candles * 2 + unstorable)]
