@@ -63,8 +63,9 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - ``base_failed`` tells that the text is too short or too repetitive, and ``kept`` that it is neither and doesn't
       lose too much.
 
-    Null and empty texts have all counts 0 and aren't kept. Every row stays, repeated or not, with its other columns;
-    earlier ones with the names above are replaced. An empty table gives an empty one.
+    Null and empty texts have all counts 0 and aren't kept, and very long ones are judged whole. Every row stays,
+    repeated or not, with its other columns; earlier ones with the names above are replaced. An empty table gives an
+    empty one.
     """
     report = let(whole_text(), lambda text: _report(text, rules))
     names = docs.select(report.alias("report")).schema["report"].dataType.names

@@ -110,8 +110,9 @@ def score_documents(docs: DataFrame, model: Scorer, threshold: float) -> DataFra
     """Add the model's ``score`` of each whole text, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     The model is broadcast; its size is fixed by the parameters it was fitted with. Nothing is shuffled, and only the
-    text enters a score. A null text scores as an empty one. Every row stays, repeated or not, with its other columns;
-    earlier ones of these two names are replaced. An empty table gives an empty one.
+    text enters a score. A null text scores as an empty one, and a very long one is scored whole. Every row stays,
+    repeated or not, with its other columns; earlier ones of these two names are replaced. An empty table gives an empty
+    one.
     """
     scored = docs.withColumn("score", text_score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
