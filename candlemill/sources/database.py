@@ -15,7 +15,8 @@ from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject
+from py4j.protocol import CALL_COMMAND_NAME, END_COMMAND_PART, Py4JJavaError, get_return_value
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -240,7 +241,7 @@ class Database:
                 move.setLong(1, rows[0])
                 move.setLong(2, rows[-1])
                 try:
-                    inserted += move.executeUpdate()
+                    inserted += _execute_update(move)
                     return
                 except Py4JJavaError as error:
                     objection = error.java_exception
@@ -312,6 +313,13 @@ class Database:
             yield connection
 
 
+def _execute_update(statement: JavaObject) -> int:
+    """Run a prepared statement without PySpark's translation of errors, which costs far more than a refusal itself."""
+    client, target = statement._gateway_client, statement._target_id
+    answer = client.send_command(f"{CALL_COMMAND_NAME}{target}\nexecuteUpdate\n{END_COMMAND_PART}")
+    return get_return_value(answer, client, target, "executeUpdate")
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
