@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlemill.llm.arrays import Words, binaries, offsets_of, to_python
+from candlemill.llm.arrays import Words, binaries, distinct, offsets_of, to_python
 from candlemill.llm.columns import whole_text
 from candlemill.llm.runtime import prepare_workers
 
@@ -37,6 +37,8 @@ INDEX_BYTES = 1 << 21
 
 # What stands between two words, and what a merge leaves of its right token.
 BORDER, _MERGED_AWAY = -1, -2
+# From so many places on, a rank is cheaper to apply to all of them at once.
+_MANY_PLACES = 24
 
 _UNSUPPORTED_MODEL = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
@@ -89,36 +91,96 @@ def packed_ids(rows: DataFrame) -> Column:
     return packed("token_ids")
 
 
-def merge_pairs(tokens: array, ranks: Mapping[tuple[int, int], int], results: Sequence[int]) -> np.ndarray:
-    """Merge words that have a ``BORDER`` on either side. ``results`` has the token that each rank makes."""
-    following, preceding = array("i", range(1, len(tokens) + 1)), array("i", range(-1, len(tokens) - 1))
-    occurrences: dict[int | None, list[int]] = defaultdict(list)
-    for place, rank in enumerate(map(ranks.get, pairwise(tokens))):
-        occurrences[rank].append(place)
-    occurrences.pop(None, None)
-    # The ranks and each list of places are heaps, since a merge may make a pair that outranks its own.
-    active = sorted(occurrences)
-    while active:
-        rank = active[0]
-        place = heappop(occurrences[rank])
-        if not occurrences[rank]:
-            del occurrences[heappop(active)]
-        right = following[place]
-        # A place stays listed when another merge takes one of its tokens, and is passed over here.
-        if ranks.get((tokens[place], tokens[right])) != rank:
-            continue
-        tokens[place], tokens[right] = results[rank], _MERGED_AWAY
-        following[place] = after = following[right]
-        preceding[after] = place
-        for first, second in ((preceding[place], place), (place, after)):
-            if (made := ranks.get((tokens[first], tokens[second]))) is not None:
-                if made not in occurrences:
-                    heappush(active, made)
-                heappush(occurrences[made], first)
+class Merges:
+    """A vocabulary's ``ranks`` of pairs, and the token that each rank ``results`` in."""
+
+    def __init__(self, ranks: Mapping[tuple[int, int], int], results: Sequence[int]):
+        self.ranks, self.results, self.pairs = ranks, results, {rank: pair for pair, rank in ranks.items()}
+        self._first_use = {token: rank for rank in sorted(self.pairs, reverse=True) for token in self.pairs[rank]}
+        # The last key is above that of any pair, so that every search ends at an entry.
+        keyed = [*sorted((left << 32 | right, rank) for (left, right), rank in ranks.items()), (2**63 - 1, 0)]
+        self._keys, self._key_ranks = np.array(keyed, np.int64).T.copy()
+
+    def applies_in_any_order(self, rank: int) -> bool:
+        """Whether the pair can neither overlap itself nor make one that outranks it."""
+        left, right = self.pairs[rank]
+        return left != right and self._first_use.get(self.results[rank], rank + 1) > rank
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these pairs have a rank, and those ranks."""
+        keys = left.astype(np.int64) << 32 | right
+        entries = np.searchsorted(self._keys, keys)
+        found = self._keys[entries] == keys
+        return found, self._key_ranks[entries[found]]
+
+
+def merge_pairs(tokens: array, merges: Merges) -> np.ndarray:
+    """Merge words that have a ``BORDER`` on either side."""
+    _PairIndex(tokens, merges).merge_all()
     merged = np.frombuffer(tokens, np.int32)
     return merged[merged != _MERGED_AWAY]
 
 
+class _PairIndex:
+    """The places of each rank's pair in a linked list of tokens, which it merges where they are.
+
+    The ranks and each list of places are heaps, since a merge may make a pair that outranks its own. A place stays
+    listed when another merge takes one of its tokens, and is passed over when its turn comes.
+    """
+
+    def __init__(self, tokens: array, merges: Merges):
+        places = np.arange(len(tokens), dtype=np.int32)
+        self._chain = tokens, array("i", (places + 1).tobytes()), array("i", (places - 1).tobytes())
+        self._views = [np.frombuffer(each, np.int32) for each in self._chain]
+        self._merges = merges
+        self._occurrences: dict[int, list[int]] = defaultdict(list)
+        for rank, place in self._ranked(places[:-1]):
+            self._occurrences[rank].append(place)
+        self._active = sorted(self._occurrences)
+
+    def merge_all(self) -> None:
+        while self._active:
+            rank = self._active[0]
+            places = self._occurrences[rank]
+            if len(places) >= _MANY_PLACES and self._merges.applies_in_any_order(rank):
+                made = self._merge_many(rank, distinct(np.array(places)))
+                places.clear()
+            else:
+                made = self._merge_one(rank, heappop(places))
+            if not places:
+                del self._occurrences[heappop(self._active)]
+            for rank, place in made:
+                if rank not in self._occurrences:
+                    heappush(self._active, rank)
+                heappush(self._occurrences[rank], place)
+
+    def _merge_one(self, rank: int, place: int) -> Iterable[tuple[int, int]]:
+        tokens, following, preceding = self._chain
+        right = following[place]
+        if (tokens[place], tokens[right]) != self._merges.pairs[rank]:
+            return ()
+        tokens[place], tokens[right] = self._merges.results[rank], _MERGED_AWAY
+        following[place] = following[right]
+        preceding[following[place]] = place
+        pairs = {first: (tokens[first], tokens[following[first]]) for first in (preceding[place], place)}
+        return [(self._merges.ranks[pair], first) for first, pair in pairs.items() if pair in self._merges.ranks]
+
+    def _merge_many(self, rank: int, places: np.ndarray) -> Iterable[tuple[int, int]]:
+        (tokens, following, preceding), (left, right) = self._views, self._merges.pairs[rank]
+        places = places[(tokens[places] == left) & (tokens[following[places]] == right)]
+        rights = following[places]
+        tokens[places], tokens[rights] = self._merges.results[rank], _MERGED_AWAY
+        following[places] = following[rights]
+        preceding[following[places]] = places
+        return self._ranked(np.concatenate([preceding[places], places]))
+
+    def _ranked(self, places: np.ndarray) -> Iterable[tuple[int, int]]:
+        """The rank and place of each pair that starts at one of these places and has a rank."""
+        tokens, following, _ = self._views
+        found, ranks = self._merges.look_up(tokens[places], tokens[following[places]])
+        return zip(ranks.tolist(), places[found].tolist())
+
+
 class Encoder:
     """A worker's vocabulary. Only normalizing and splitting are left to ``tokenizers``, for its Unicode tables."""
 
@@ -127,8 +189,8 @@ class Encoder:
         model = described["model"]
         self._ids, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(self._ids[left], self._ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._results = [self._ids[left + right] for left, right in merges]
+        ranks = {(self._ids[left], self._ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._merges = Merges(ranks, [self._ids[left + right] for left, right in merges])
         self._added = {token["content"]: token["id"] for token in described["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -163,7 +225,7 @@ class Encoder:
         tokens = array("i", [BORDER])
         for word in numbers:
             tokens.extend([*self._letters(word), BORDER])
-        merged = merge_pairs(tokens, self._ranks, self._results)
+        merged = merge_pairs(tokens, self._merges)
         borders = np.flatnonzero(merged == BORDER)
         words = pa.ListArray.from_arrays(pa.array(borders - np.arange(len(borders)), pa.int32()), merged[merged >= 0])
         of_runs = pa.array(parts, pa.list_(pa.int32()))

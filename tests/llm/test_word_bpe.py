@@ -2,6 +2,7 @@
 
 import hashlib
 import time
+from array import array
 from pathlib import Path
 from random import Random
 
@@ -93,3 +94,17 @@ def test_repeated_rows_null_ids_clashing_columns_and_unknown_ids(spark, path):
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="drops white space"):
         word_bpe.encode(documents(spark, ["a"]), queries.tokenizer_file(queries.COUNTING_TOKENIZER))
+
+
+def test_ranks_applied_to_many_places_at_once_equal_one_merge_after_the_other(monkeypatch):
+    random = Random(41)
+    for _ in range(200):
+        # Made-up merges in any order, so that pairs overlap themselves and outrank those that make their tokens.
+        made = [((random.randrange(token), random.randrange(token)), token) for token in range(3, 12)]
+        random.shuffle(made)
+        merges = word_bpe.Merges({pair: rank for rank, (pair, _) in enumerate(made)}, [token for _, token in made])
+        tokens, results = [word_bpe.BORDER, *random.choices([0, 1, 2] * 3 + [word_bpe.BORDER], k=200), word_bpe.BORDER], []
+        for many in (1, 10**9):
+            monkeypatch.setattr(word_bpe, "_MANY_PLACES", many)
+            results.append(word_bpe.merge_pairs(array("i", tokens), merges).tolist())
+        assert results[0] == results[1]
