@@ -3,6 +3,9 @@
 Tasks write rows to a staging table, and the database itself moves over those whose key it lacks, so no stored key is
 read back. It takes or refuses a statement as a whole. A refused stretch of rows is therefore split until the rows that
 it objects to stand alone, and all others go in. The application only sends row numbers for that, never rows.
+
+Stretches double while the database takes them and halve when it doesn't. So a clean load needs few statements, and one
+with many refusals has little work undone.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ _WRITE = {"batchsize": "10000", "isolationLevel": "READ_COMMITTED"}
 _WRITE_ATTEMPTS = 3
 # The SQLSTATE classes that blame a row: bad data, a broken constraint or check option, and errors raised by triggers.
 _REFUSALS = ("22", "23", "27", "38", "44", "45", "P0")
+_FIRST_STRETCH = 256
 _SPLIT_INTO = 4
 
 
@@ -67,7 +71,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     key_length: int = 32_000
-    statement_rows: int = 256
+    statement_rows: int = 16_384
 
     @classmethod
     @contextmanager
@@ -236,13 +240,14 @@ class Database:
             move = connection.prepareStatement(statement)
             note = connection.prepareStatement(f"INSERT INTO {reasons.name} VALUES (?, ?)")
 
-            def offer(rows: range) -> None:
+            def offer(rows: range) -> bool:
+                """Tells whether the rows were taken at the first try."""
                 nonlocal inserted, refused
                 move.setLong(1, rows[0])
                 move.setLong(2, rows[-1])
                 try:
                     inserted += _execute_update(move)
-                    return
+                    return True
                 except Py4JJavaError as error:
                     objection = error.java_exception
                     if not (objection.getSQLState() or "").startswith(_REFUSALS):
@@ -254,9 +259,12 @@ class Database:
                     note.setLong(1, rows[0])
                     note.setString(2, objection.getMessage())
                     refused += note.executeUpdate()
+                return False
 
-            for stretch in _parts(serials, self.statement_rows):
-                offer(stretch)
+            size = min(_FIRST_STRETCH, self.statement_rows)
+            while serials:
+                stretch, serials = serials[:size], serials[size:]
+                size = min(2 * size, self.statement_rows) if offer(stretch) else max(size // 2, 1)
         return inserted, refused
 
     @contextmanager

@@ -2,12 +2,14 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
 from candlemill.jobs import database as jobs
 from candlemill.jobs.collector import collect
-from candlemill.schemas import INDEX_DATA, INDEX_KEY
+from candlemill.schemas import INDEX_DATA, INDEX_KEY, LONG, record
+from candlemill.sources import database as sink
 from candlemill.sources.database import Database, KeyedTable
 from tests.support import (
     assert_same_rows,
@@ -97,6 +99,19 @@ def test_refused_rows_are_set_aside_once_and_no_stored_key_is_read(spark, store,
     assert database.table_names() == ["market_data"]
 
 
+@pytest.mark.parametrize("bad, most_statements", [([], 7), ([9_000], 40), (range(300), 440)])
+def test_statements_grow_while_rows_are_taken_and_shrink_at_refusals(spark, database, monkeypatch, bad, most_statements):
+    database, table = replace(database, connections=1), KeyedTable("sizes", record(id=LONG, size=LONG), ["id"])
+    database.create(table, 'CHECK ("size" > 0)')
+    execute, rows = Mock(wraps=sink._execute_update), spark.range(20_000)
+    monkeypatch.setattr(sink, "_execute_update", execute)
+    insertion = database.insert_new(table, rows.withColumn("size", (~rows["id"].isin(*bad, -1)).cast("long")))
+    assert execute.call_count <= most_statements
+    assert insertion.inserted == 20_000 - len(bad)
+    assert (values(insertion.refused.select("row.id"), "id") if bad else []) == list(bad)
+    assert values(database.read(table), "id") == sorted(set(range(20_000)) - set(bad))
+
+
 def test_the_collector_counts_a_refused_candle_and_goes_on_in_the_owners_table(spark, store, database, tmp_path):
     database.execute(
         'CREATE TABLE index_data_2024 (note INT DEFAULT 7, "TIMESTAMP" TIMESTAMP, exchange VARCHAR(9),'
