@@ -62,7 +62,7 @@ class StoreTarget:
 
     def add_instruments(self, listed: DataFrame, extra_fields: Sequence[str] = ()) -> int:
         new = partial(new_instruments, listed=listed, extra_fields=extra_fields)
-        return self.store.instruments.merge(new, ["instrument_id"], extra_fields)
+        return self.store.instruments.insert(new, extra_fields)
 
     def update_status(self, as_of: date) -> int:
         status = partial(with_current_status, marks=self.option_marks(), as_of=as_of)

@@ -178,6 +178,20 @@ class Table:
             self._publish(base.followed_by(paths=[*base.paths, *written.part.paths], label=label))
         return written
 
+    def insert(self, missing: Transform, columns: Sequence[str] = ()) -> int:
+        """Add the rows that ``missing(rows)`` gives, and count them.
+
+        Stored rows keep their files, and without a new row nothing is written. The text ``columns`` join the table in
+        the same step, also then.
+        """
+        stored = self.version()
+        base = replace(stored, columns=list(dict.fromkeys([*stored.columns, *columns])))
+        with cached(missing(self.read(stored))) as new:
+            written = self._write(base, new) if new.count() else Written(self)
+        if written.count or base != stored or not base.number:
+            self._publish(base.followed_by(paths=[*base.paths, *written.part.paths]))
+        return written.count
+
     def update(self, change: Transform) -> Written:
         """Put ``change(rows)`` in place of all rows."""
         base = self.version()
@@ -213,15 +227,14 @@ class Table:
         base = self.version()
         return self._rewrite(base, self._partitions(affected(self.read(base))), change)
 
-    def merge(self, changed: Transform, key: Sequence[str], columns: Sequence[str] = ()) -> int:
+    def merge(self, changed: Transform, key: Sequence[str]) -> int:
         """Apply the new and changed rows that ``changed(rows)`` gives, and count them.
 
         The partitions must follow from ``key``. Only those of these rows are rewritten, and without any nothing is
-        written. Columns that they lack keep their values. The text ``columns`` join the table in the same step.
+        written. Columns that they lack keep their values.
         """
-        stored, key = self.version(), list(key)
-        base = replace(stored, columns=list(dict.fromkeys([*stored.columns, *columns])))
-        with cached(changed(self.read(stored))) as changes:
+        base, key = self.version(), list(key)
+        with cached(changed(self.read(base))) as changes:
             counts = dict(changes.selectExpr(*self.layout.filing).groupBy(self._partition()).count().collect())
 
             def change(rows: DataFrame) -> DataFrame:
@@ -233,7 +246,7 @@ class Table:
 
             if counts:
                 self._rewrite(base, set(counts), change)
-            elif base != stored or not base.number:
+            elif not base.number:
                 self._publish(base.followed_by())
         return sum(counts.values())
 
