@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.operators.copies import combine_frequent
 from candlemill.session import materialize
 from candlemill.sources.files import Folder
 from candlemill.sources.store import Store
-from candlemill.sources.table import Table
+from candlemill.sources.table import Table, Version
+
+# A task sorts its rows by partition unless it may keep a file open for each.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 40
 
 
 def export_candles(store: Store, output_path: str | None) -> dict[str, DataFrame]:
     """Bring the folders ``market_data`` and ``index_data`` under ``output_path`` up to date, and read them back.
 
     Each holds every stored candle exactly once, partitioned like the table. A later export writes only the partitions
-    that have changed. What it supersedes is kept under ``_superseded``, outside the two folders, for a retention
-    policy to clear. An export that stopped is made good by running it again. Raises FileExistsError for a folder that
-    no export made.
+    that have changed, and only the new candles if these were merely appended. What it supersedes is kept under
+    ``_superseded``, outside the two folders, for a retention policy to clear. An export that stopped is made good by
+    running it again. Raises FileExistsError for a folder that no export made.
     """
     if not output_path:
         raise ValueError("an output path is required")
@@ -45,25 +52,83 @@ def export_table(table: Table, output: Folder) -> StructType:
     if exported == note:
         return layout.stored_schema
 
-    rows, folders = table.read(now), [name]
+    number, run = f"{int(last or 0) + 1:010d}", uuid.uuid4().hex
+    begun, draft = f"_begun/{name}/{number}", f"_drafts/{run}"
     earlier = table.version(exported["version"]) if exported.get("table") == table.folder.path else None
-    if earlier and (earlier.adopted, earlier.moved) == (now.adopted, now.moved):
-        current = set(table.partition_folders(now.paths))
-        changed = {path.partition("/")[2] for path in current ^ set(table.partition_folders(earlier.paths))}
-        rows = table.read(now.only(path for path in current if path.partition("/")[2] in changed))
-        if now.adopted:
-            partitions = materialize(rows.select(*layout.partitions).distinct())
-            rows = rows.unionByName(table.read(replace(now, paths=[])).join(partitions, partitions.columns, "left_semi"))
-        folders = sorted(f"{name}/{partition}" for partition in changed)
-
-    run = uuid.uuid4().hex
-    once_each = layout.arrange(rows.select(*layout.columns).distinct())
-    writer = once_each.write.options(**table.write_options).partitionBy(*layout.partitions)
-    writer.parquet(f"{output.path}/_drafts/{run}/{name}")
-    for folder in folders:
-        if output.exists(folder):
-            output.move(folder, f"_superseded/{run}/{folder}")
-        if output.exists(f"_drafts/{run}/{folder}"):
-            output.move(f"_drafts/{run}/{folder}", folder)
-    output.create_text(f"{notes}/{int(last or 0) + 1:010d}", json.dumps(note))
+    # An export that stopped among its moves has left partitions that are neither old nor new, so none is added to.
+    if earlier and not output.exists(begun) and (added := _additions(table, earlier, now)):
+        _write_once_each(table, now, table.read(added), f"{output.path}/{draft}/{name}")
+        files = output.matches(f"{draft}/{name}{'/*' * len(layout.partitions)}/*.parquet")
+        renewed = [file.removeprefix(f"{draft}/") for file in files]
+    else:
+        changed = _changed_partitions(table, earlier, now)
+        _write_partitions(table, now, changed, f"{output.path}/{draft}/{name}")
+        renewed = [name] if changed is None else sorted(f"{name}/{partition}" for partition in changed)
+
+    output.make_folder(begun)
+    for path in renewed:
+        if output.exists(path):
+            output.move(path, f"_superseded/{run}/{path}")
+        if output.exists(f"{draft}/{path}"):
+            output.move(f"{draft}/{path}", path)
+    output.create_text(f"{notes}/{number}", json.dumps(note))
     return layout.stored_schema
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _changed_partitions(table: Table, earlier: Version | None, now: Version) -> set[str] | None:
+    """The partitions that have gained or lost a folder, or None if any may have changed."""
+    if not earlier or (earlier.adopted, earlier.moved) != (now.adopted, now.moved):
+        return None
+    return set(map(_partition, set(table.partition_folders(now.paths)) ^ set(table.partition_folders(earlier.paths))))
+
+
+def _additions(table: Table, earlier: Version, now: Version) -> Version | None:
+    """The folders appended since ``earlier``, or None if more has changed or they may repeat one of its rows.
+
+    Copies agree in the columns that order a file, so only a hash of those is compared.
+    """
+    if not now.extends(earlier):
+        return None
+    added = now.only(set(now.paths) - set(earlier.paths))
+    grown = set(map(_partition, table.partition_folders(added.paths)))
+    beside = replace(now, paths=[path for path in table.partition_folders(earlier.paths) if _partition(path) in grown])
+    fingerprint = F.xxhash64(*(table.layout.order or table.layout.columns)).alias("fingerprint")
+    old, new = (table.read(part).select(fingerprint) for part in (beside, added))
+    return added if old.join(new, "fingerprint", "left_semi").isEmpty() else None
+
+
+def _write_partitions(table: Table, now: Version, wanted: set[str] | None, path: str) -> None:
+    """Write these partitions, or else all. One that is a single write without copies is neither shuffled nor sorted."""
+    folders = [each for each in table.partition_folders(now.paths) if wanted is None or _partition(each) in wanted]
+    pieces = Counter(map(_partition, folders))
+    alone = [] if now.adopted else [folder for folder in folders if pieces[_partition(folder)] == 1]
+    ready = {folder for folder in alone if folder.partition("/")[0] in now.copy_free}
+
+    rows = table.read(now.only(set(folders) - ready))
+    if now.adopted:
+        adopted = table.read(replace(now, paths=[]))
+        if wanted is not None:
+            partitions = materialize(rows.select(*table.layout.partitions).distinct())
+            adopted = adopted.join(partitions, partitions.columns, "left_semi")
+        rows = rows.unionByName(adopted)
+    _write_once_each(table, now, rows, path)
+    if ready:
+        setting = table.spark.conf.get(_OPEN_FILES_SETTING)
+        table.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+        try:
+            _write(table, table.read(now.only(ready)), path)
+        finally:
+            table.spark.conf.set(_OPEN_FILES_SETTING, setting)
+
+
+def _write_once_each(table: Table, now: Version, rows: DataFrame, path: str) -> None:
+    layout = table.layout_at(now)
+    _write(table, layout.arrange_once_each(combine_frequent(rows.select(*layout.columns))).drop("_repeats"), path)
+
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    rows.write.options(**table.write_options).parquet(path, "append", list(table.layout.partitions))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
@@ -50,12 +50,31 @@ class Layout:
 
     def arrange(self, rows: DataFrame, *extra: str) -> DataFrame:
         """``conform`` rows, and deal and sort them for writing."""
-        clusters = {f"_cluster{place}": F.expr(sql) for place, sql in enumerate(self.clustering)}
+        clusters = self._clusters
         # Rebalancing merges small partitions into few files and spreads a hot one over many tasks.
         rows = self.conform(rows, *extra).withColumns(clusters).hint("rebalance", *self.partitions, *clusters)
         order = [*self.partitions, *clusters, *self.order]
         return (rows.sortWithinPartitions(*order) if order else rows).drop(*clusters)
 
+    def arrange_once_each(self, rows: DataFrame, *apart: str) -> DataFrame:
+        """``arrange`` rows and drop their copies, in one shuffle and one sort. ``rows`` is evaluated twice.
+
+        Tasks get ranges of about equal size, so there are about as many files as partitions and tasks together. Rows
+        that differ only in the further columns ``apart`` all stay, and ``_repeats`` is 1 on those after the first.
+        """
+        clusters = self._clusters
+        place = [*self.partitions, *clusters, *(self.order or self.schema.names[:1])]
+        others = [quoted(name) for name in (*self.schema.names, *self.added) if name not in place]
+        alike = Window.partitionBy(*place, *others).orderBy(*(apart or place[:1]))
+        ranged = self.conform(rows, *apart).withColumns(clusters).repartitionByRange(*place)
+        numbers = {"_number": F.row_number().over(alike), "_first": F.rank().over(alike) if apart else F.lit(1)}
+        kept = ranged.withColumns(numbers).where("_number = _first").sortWithinPartitions(*place)
+        return kept.selectExpr(*self.columns, *self.partitions, "int(_number > 1) AS _repeats")
+
+    @property
+    def _clusters(self) -> dict[str, Column]:
+        return {f"_cluster{place}": F.expr(sql) for place, sql in enumerate(self.clustering)}
+
     @property
     def stored_schema(self) -> StructType:
         partitions = {name: kind for name, (kind, _) in self.partitions.items()}

@@ -24,6 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.copies import combine_frequent
 from candlemill.schemas import TEXT, record
 from candlemill.session import WRITE_OPTIONS, cached, no_rows
 from candlemill.sources.files import Folder
@@ -46,7 +47,7 @@ class Version:
 
     A folder is a whole write or one partition of it. ``moved`` names the partitions whose adopted rows are replaced,
     and ``columns`` those that were added to the layout's. A compaction has the rows of the version before it, at most
-    without their copies.
+    without their copies. ``copy_free`` names the writes that are known to hold no row twice.
     """
 
     number: int = 0
@@ -56,6 +57,7 @@ class Version:
     label: str | None = None
     columns: list[str] = field(default_factory=list)
     is_compaction: bool = False
+    copy_free: list[str] = field(default_factory=list)
 
     def extends(self, earlier: Version) -> bool:
         """Whether folders have only been added since ``earlier``."""
@@ -201,6 +203,13 @@ class Table:
         """Make ``rows`` the whole content."""
         return self._supersede(self.version(), rows, label)
 
+    def replace_once_each(self, rows: DataFrame, *apart: str) -> Written:
+        """``replace`` without the copies among ``rows``. Rows that differ in the further columns ``apart`` are none."""
+        base = self.version()
+        written = self._write_once_each(base, rows, *apart)
+        self._publish(replace(written.part, number=base.number + 1))
+        return written
+
     def compact(self) -> Written:
         """Rewrite, without copies, the partitions that have copies or adopted rows. The others keep their files."""
         base, folders = self.version(), []
@@ -318,12 +327,20 @@ class Table:
         return [folder for folder in folders if _partition_of(folder) in partitions]
 
     def _write(self, base: Version, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
+        return self._write_arranged(base, self.layout_at(base).arrange(rows, *totals), totals)
+
+    def _write_once_each(self, base: Version, rows: DataFrame, *apart: str) -> Written:
+        written = self._write_arranged(base, self.layout_at(base).arrange_once_each(rows, *apart), ["_repeats"])
+        copy_free = [] if written.totals["_repeats"] else written.part.paths
+        return Written(self, replace(written.part, copy_free=copy_free), written.count)
+
+    def _write_arranged(self, base: Version, rows: DataFrame, totals: Sequence[str]) -> Written:
         path = f"{_BATCH}b{uuid.uuid4().hex}"
         # Until it has passed its audit, a write lies where streams that follow the table's files don't look.
         draft = f"_audited/{path}" if self._audit else path
         observation = Observation()
         figures = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals]
-        rows = self.layout_at(base).arrange(rows, *totals).observe(observation, F.expr("count(*) AS count"), *figures)
+        rows = rows.observe(observation, F.expr("count(*) AS count"), *figures)
         writer = rows.drop(*totals).write.options(**self.write_options)
         writer.parquet(f"{self.folder.path}/{draft}", partitionBy=list(self.layout.partitions))
         measured = observation.get

@@ -6,8 +6,9 @@ import duckdb
 import pytest
 
 from candlemill.jobs import lake
-from candlemill.jobs.exports import export_candles
+from candlemill.jobs.exports import export_candles, export_table
 from candlemill.schemas import INDEX_KEY
+from candlemill.sources.files import Folder
 from tests.support import at, frame, index_candle, instrument, option_candle
 
 
@@ -45,3 +46,23 @@ def test_an_export_needs_a_path_and_leaves_foreign_folders_alone(store, tmp_path
     (tmp_path / "other/market_data").mkdir(parents=True)
     with pytest.raises(FileExistsError, match="not an export"):
         export_candles(store, str(tmp_path / "other"))
+
+
+def test_appended_candles_are_added_once_and_a_stopped_export_is_made_good(spark, store, tmp_path):
+    class Stopping(Folder):
+        def create_text(self, name, text):
+            raise InterruptedError
+
+    def export_with(*minutes, folder=Folder):
+        if minutes:
+            store.index_data.append(frame(spark, "index_data", map(index_candle, minutes)))
+        export_table(store.index_data, folder(spark, str(tmp_path / "export")))
+        return found(tmp_path / "export/index_data", "minute(timestamp)")
+
+    export_with(0)
+    [first] = tmp_path.glob("export/index_data/*/*/*.parquet")
+    assert export_with(1, 1, 1442) == [(0,), (1,), (2,)] and first.exists()
+    with pytest.raises(InterruptedError):
+        export_with(3, folder=Stopping)
+    assert export_with() == [(0,), (1,), (2,), (3,)]
+    assert export_with(0, 4) == [(0,), (1,), (2,), (3,), (4,)]
