@@ -220,12 +220,13 @@ class Table:
             folders = self._folders(base, self._partitions(alike.where("count > 1")) | adopted)
         if not folders and not base.adopted:
             return Written(self)
-        rows = self.read(replace(base, paths=folders)).select(*columns).distinct()
-        return self._exchange(base, folders, rows, adopted=[], moved=[], is_compaction=True)
+        rows = combine_frequent(self.read(replace(base, paths=folders)).select(*columns))
+        written = self._write_once_each(base, rows)
+        return self._exchange(base, folders, written, adopted=[], moved=[], is_compaction=True)
 
     def fold(self, base: Version, folders: Sequence[str]) -> Written:
         """Put the rows of some of a version's ``partition_folders`` into one folder for each partition."""
-        return self._exchange(base, folders, self.read(base.only(folders)), is_compaction=True)
+        return self._exchange(base, folders, self._write(base, self.read(base.only(folders))), is_compaction=True)
 
     def rewrite(self, affected: Transform, change: Transform) -> Written:
         """Put ``change(rows)`` in place of the rows of the partitions in which ``affected`` selects one.
@@ -303,14 +304,15 @@ class Table:
         rows = self.read(base.only(folders))
         if moved != base.moved:
             rows = rows.union(self.read(replace(base, paths=[])).where(self._partition().isin(partitions)))
-        return self._exchange(base, folders, change(rows), moved=moved)
+        return self._exchange(base, folders, self._write(base, change(rows)), moved=moved)
 
-    def _exchange(self, base: Version, folders: Sequence[str], rows: DataFrame, **changes: object) -> Written:
-        """Put ``rows`` in place of these folders. A write that loses some of its partitions is spelled out."""
+    def _exchange(self, base: Version, folders: Sequence[str], written: Written, **changes: object) -> Written:
+        """Put what was ``written`` in place of these folders. A write that loses some of its partitions is spelled out."""
         gone, split = set(folders), {folder.split("/")[0] for folder in folders}
         spelled = [each for path in base.paths for each in (self.partition_folders([path]) if path in split else [path])]
-        written = self._write(base, rows)
-        after = base.followed_by(paths=[*(path for path in spelled if path not in gone), *written.part.paths], **changes)
+        paths = [*(path for path in spelled if path not in gone), *written.part.paths]
+        copy_free = {*base.copy_free, *written.part.copy_free} & {path.split("/")[0] for path in paths}
+        after = base.followed_by(paths=paths, copy_free=sorted(copy_free), **changes)
         if written.count or not after.extends(base) or not base.number:
             self._publish(after)
         return written

@@ -7,9 +7,11 @@ import pytest
 from candlemill.jobs import marks
 from candlemill.jobs.archive import INDEX_PAGES
 from candlemill.jobs.collector import collect
-from candlemill.jobs.exports import export_candles
+from candlemill.jobs.exports import export_candles, export_table
 from candlemill.plans import loads
 from candlemill.sources.compaction import SizeTiers, merge_fragments, pieces
+from candlemill.sources.files import Folder
+from tests.shuffles import shuffled_rows
 from tests.support import at, frame, index_candle, page, spoil, values, write_dataset
 
 OLD = "2023-05-05"
@@ -89,3 +91,14 @@ def test_the_day_of_the_last_loads_is_the_only_one_rewritten(ask):
     times = [OLD, *(f"2025-01-01 {hour:02}:30" for hour in range(7, 12))]
     report = ask(loads.merge_index_fragments, index_data=map(index_candle, times))
     assert values(report, *report.columns[1:]) == [(1, 1, 1, 1, 0), (5, 5, 5, 1, 5)]
+
+
+def test_dropping_copies_takes_one_shuffle_and_exporting_the_result_none(spark, store, tmp_path):
+    table, output = store.index_data, Folder(spark, str(tmp_path / "export"))
+    plain = write_dataset(tmp_path / "plain", index_data=[index_candle(time) for time in (OLD, OLD, *range(1000))])
+    table.adopt(f"{plain}/index_data.parquet")
+    assert 1000 < shuffled_rows(spark, tmp_path, table.compact) < 1100
+    table.append(frame(spark, "index_data", [index_candle(OLD)]))
+    assert shuffled_rows(spark, tmp_path, lambda: export_table(table, output)) < 10
+    exported = spark.read.parquet(f"{output.path}/index_data")
+    assert values(exported, "timestamp") == [at(time) for time in (OLD, *range(1000))]
