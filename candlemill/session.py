@@ -95,8 +95,14 @@ def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time and return their results. An error waits for the others."""
+
+    def in_session(action: Callable[[], object]) -> object:
+        # A new thread has no active session. It would cache rows under default settings, where no query finds them.
+        getattr(spark.sparkContext._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        results = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [result.result() for result in results]
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from candlemill.session import cached, materialize, shared_folder, together
 from candlemill.sources.database import Database
+from tests.support import final_plan
 
 
 def cluster(folder):
@@ -44,3 +45,14 @@ def test_no_action_is_left_running_when_another_fails(spark):
     with pytest.raises(InterruptedError):
         together(spark, fail, lambda: failed.wait(30) and finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_rows_cached_by_a_concurrent_action_are_found_again(spark, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def plan() -> str:
+        with cached(spark.range(2).selectExpr("try_parse_json(string(id)) AS parsed")) as rows:
+            return final_plan(rows.selectExpr("to_json(parsed)"))
+
+    with cached(spark.range(1)):
+        assert "InMemoryTableScan" in together(spark, plan)[0]
