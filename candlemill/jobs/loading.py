@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from candlemill.operators.presence import not_among
 from candlemill.schemas import RANGE
 from candlemill.sources.pruning import around
 
@@ -54,5 +55,5 @@ def already_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str], *c
 
 
 def not_stored(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The offered candles whose key the store lacks."""
-    return offered.join(already_stored(stored, offered, key), list(key), "left_anti")
+    """The offered candles whose key the store lacks. Only their days are read, and packed by the hour for the join."""
+    return not_among(offered, around(stored, offered), [name for name in key if name != "timestamp"])

@@ -41,6 +41,14 @@ def exact_presence(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataF
     return presence(rows.withColumn("_offset", minute_offset("timestamp")), [*key, "_offset"], *extra).drop("_offset")
 
 
+def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key and exact timestamp none of ``others`` has. Of those, only the words are shuffled."""
+    offset, series = {"_offset": minute_offset("timestamp")}, [*key, "_offset"]
+    words = presence(others.select(*key, "timestamp").withColumns(offset), series)
+    marked = with_slots(rows.withColumns(offset)).join(words, [*series, "word"], "left")
+    return marked.where("mask IS NULL OR getbit(mask, bit) = 0").select(*rows.columns)
+
+
 def count_distinct_times(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key: ``candles``, the exact number of its distinct timestamps, and ``max_timestamp``."""
     words = exact_presence(rows, key, F.max("timestamp").alias("latest"))

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from candlemill.jobs.loading import not_stored
 from candlemill.operators.lookups import look_up
 from candlemill.plans import coverage, instruments, markets, responses
+from candlemill.schemas import INDEX_KEY
 from candlemill.sources.pruning import around, during
+from tests.shuffles import shuffled_rows
 from tests.support import at, final_plan, frame, index_candle, values
 
 
@@ -108,3 +111,12 @@ def test_one_old_candle_adds_one_day_to_a_key_lookup(spark, store, configure):
 def test_many_scattered_days_are_picked_exactly(spark):
     stored, offered = (frame(spark, "index_data", map(index_candle, range(0, 90 * 1440, by))) for by in (1440, 2880))
     assert values(around(stored, offered), "timestamp") == values(offered, "timestamp")
+
+
+def test_a_key_lookup_shuffles_the_stored_hours_and_not_their_candles(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    known, missing = [0, 59, "2024-06-01 00:01:30", "1969-12-31 23:59"], ["2024-06-01 00:01:31", 1201, 1201]
+    stored = frame(spark, "index_data", map(index_candle, [*known, *range(1201)]))
+    new = not_stored(stored, frame(spark, "index_data", map(index_candle, known + missing)), INDEX_KEY)
+    assert shuffled_rows(spark, tmp_path, new.collect) < 300
+    assert sorted(row.timestamp for row in new.collect()) == list(map(at, missing))
