@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.times import moment
+from candlemill.functions.times import day_of, moment
 from candlemill.jobs import marks
 from candlemill.jobs.archive import INDEX_PAGES, Delivery
 from candlemill.jobs.loading import LoadReport, not_stored
 from candlemill.operators import index_pages
+from candlemill.operators.copies import combine_frequent
 from candlemill.operators.instruments import misfiled, with_true_price_index
 from candlemill.schemas import INDEX_KEY, OPTION_KEY
 from candlemill.session import cached
@@ -26,10 +27,20 @@ PARTITION = list(MARKET_DATA.partitions)
 
 def build(store: Store, market_data: DataFrame, index_data: DataFrame, instruments: DataFrame) -> Written:
     """Write option and index candles, each once and under its true underlying, as one table."""
-    options = with_true_price_index(market_data.select(*schemas.MARKET_DATA.names).distinct(), instruments)
-    indexes = index_pages.as_market_data(index_data.select(*schemas.INDEX_DATA.names).distinct())
+    options = combine_frequent(market_data.select(*schemas.MARKET_DATA.names))
+    indexes = index_pages.as_market_data(combine_frequent(index_data.select(*schemas.INDEX_DATA.names)))
+    options, is_doubtful = options.withColumn("filed_under", F.col("price_index")), _doubtful(market_data, instruments)
+    corrected = with_true_price_index(options.where(is_doubtful), instruments)
+    candles = options.where(~is_doubtful).unionByName(corrected).unionByName(indexes, allowMissingColumns=True)
     marks.enter_lake_mode(store)
-    return store.market_data.replace(options.unionByName(indexes, allowMissingColumns=True))
+    return store.market_data.replace_once_each(candles, "filed_under")
+
+
+def _doubtful(candles: DataFrame, instruments: DataFrame) -> Column:
+    """Whether a candle has no price_index, or one under which any is misfiled. The others need no join."""
+    filings = candles.select("instrument_id", "price_index").distinct()
+    wrong = [name for name, in misfiled(filings, instruments).select("price_index").distinct().collect()]
+    return F.col("price_index").isNull() | F.col("price_index").isin(wrong)
 
 
 def describe_partitions(lake: DataFrame) -> DataFrame:
