@@ -78,7 +78,11 @@ def compact(store: Store, tiers: SizeTiers = SizeTiers()) -> DataFrame:
     before = table.read()
     table.compact()
     merge_fragments(table, tiers)
-    copies = before.groupBy(*PARTITION, *OPTION_KEY, "index_name").count()
+    key = [*PARTITION, *OPTION_KEY, "index_name"]
+    # Nearly every candle is a group of its own, so grouping waits until the shuffle has cut the rows to size.
+    candles = combine_frequent(before.select(*key)).withColumn("day", day_of("timestamp"))
+    dealt = candles.repartition("instrument_id", "index_name", "day")
+    copies = dealt.groupBy(*key, "day").agg(F.sum("_copies").alias("count"))
     old = copies.groupBy(*PARTITION).agg(
         F.sum("count").alias("rows_before"), F.expr("count_if(count > 1) AS repeated_candles")
     )
